@@ -27,3 +27,7 @@ class UnsupportedQueryError(ReshelveError):
 
 class VerificationError(ReshelveError):
     """A target does not hold what it should after a write."""
+
+
+class ClusterError(ReshelveError):
+    """A search cluster refused a request, or stayed busy for too long."""

@@ -1,16 +1,17 @@
 """Act on the stored migration plans: describe, create, copy, and move aliases."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshelve.jobs.tables import read_table
+from reshelve.jobs.tables import SCHEMAS, read_table
 from reshelve.operators import mappings
 from reshelve.operators.python_rows import from_records
 from reshelve.plans import indices
-from reshelve.plans.settings import Plan, run_plan
+from reshelve.plans.settings import Plan, of_type, run_plan
 from reshelve.storage.store import Store
 
 CONCURRENT_PLANS = 8
@@ -49,24 +50,23 @@ def run_copy_plans(spark: SparkSession, data_dir: str) -> DataFrame:
         private = Store.scratch(spark, f"plan-{plan.plan_id}")
         if plan.to_index in listed:
             private.collection(plan.to_index).clone(original.collection(plan.to_index))
-        outcome = run_plan(plan, original, private)
-        row = {"plan_id": plan.plan_id, "status": outcome.status}
-        if outcome.report is None:
-            return row
-        target = private.collection(plan.to_index).read().where(F.col("_type") == plan.to_type)
-        return row | {
-            "matched": outcome.report.matched,
-            "skipped": outcome.report.dropped,
-            "rejected": outcome.report.rejected,
-            "applied": outcome.report.written,
-            "target_rows": target.count(),
-        }
-
-    # Aliases are left alone, since moving one would change the store that all runs read.
-    plans = [Plan(**row.asDict()) for row in indices.settings_rows(stored_plans.drop("alias_name"), "plan_id")]
-    with ThreadPoolExecutor(CONCURRENT_PLANS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(rehearse), plan) for plan in plans]
-        return from_records(spark, [run.result() for run in runs], PLAN_REPORT)
+        return _run_and_report(plan, original, private)
+
+    return _rehearse_all(stored_plans, rehearse)
+
+
+def run_query_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each stored plan that has a query, from the sales into a private copy of the target."""
+    stored_plans = read_table(spark, data_dir, "migration_plans").where("search_query IS NOT NULL")
+
+    def rehearse(plan: Plan) -> dict:
+        source, target = Store.scratch(spark, "source"), Store.scratch(spark, "target")
+        for store, index, table in ((source, plan.from_index, "sale_docs"), (target, plan.to_index, "target_docs")):
+            if index:
+                store.collection(index).attach(f"{data_dir}/{table}.parquet", SCHEMAS[table])
+        return _run_and_report(plan, source, target)
+
+    return _rehearse_all(stored_plans, rehearse)
 
 
 def switch_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +101,26 @@ def _loaded_dump(spark: SparkSession, data_dir: str) -> tuple[Store, set[str]]:
     store = Store.scratch(spark, "indices")
     catalog = read_table(spark, data_dir, "index_catalog")
     return store, indices.load_dump(store, catalog, read_table(spark, data_dir, "raw_docs"))
+
+
+def _rehearse_all(stored_plans: DataFrame, rehearse: Callable[[Plan], dict]) -> DataFrame:
+    """Run several plans at a time. No alias is moved, since all runs may share a source store."""
+    spark = stored_plans.sparkSession
+    rows = indices.settings_rows(stored_plans.drop("alias_name"), "plan_id")
+    with ThreadPoolExecutor(CONCURRENT_PLANS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(rehearse), Plan(**row.asDict())) for row in rows]
+        return from_records(spark, [run.result() for run in runs], PLAN_REPORT)
+
+
+def _run_and_report(plan: Plan, source: Store, target: Store) -> dict:
+    outcome = run_plan(plan, source, target)
+    row = {"plan_id": plan.plan_id, "status": outcome.status}
+    if outcome.report is None:
+        return row
+    return row | {
+        "matched": outcome.report.matched,
+        "skipped": outcome.report.dropped,
+        "rejected": outcome.report.rejected,
+        "applied": outcome.report.written,
+        "target_rows": of_type(target.collection(plan.to_index).read(), plan.to_type).count(),
+    }

@@ -1,5 +1,7 @@
 """Whole migrations of the sale collection: into another collection, or in place."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +107,18 @@ def keep_empty_results(spark: SparkSession, data_dir: str, market: str = "fr") -
     return target.read()
 
 
+def sync_fields_to_target(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = ("title", "meta.tag")
+) -> DataFrame:
+    """Carry a few fields over as partial updates, and leave the rest of each target as it is.
+
+    A null in the source changes nothing, and sales that the target lacks are rejected.
+    """
+    target = stored_copy(spark, data_dir, "target_docs")
+    Migration(fields=fields, action="update").run(read_table(spark, data_dir, "sale_docs"), target)
+    return target.read()
+
+
 def rekey_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each sale under the id in its body. Of rivals, the greatest former id wins.
 

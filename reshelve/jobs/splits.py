@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshelve.columns import CLAIMS, ID, POSITION, document_schema
+from reshelve.columns import CLAIMS, ID, POSITION, REASON, document_schema
 from reshelve.jobs import sales
-from reshelve.jobs.tables import empty_collection, read_spread, read_table, stored_copy
+from reshelve.jobs.tables import empty_collection, read_spread, read_table, saved, stored_copy
 from reshelve.operators import graphs, verbs
 from reshelve.operators.lookup import Lookup
 from reshelve.operators.running import OrderedGroups
@@ -147,3 +147,21 @@ def resolve_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = moves.groupBy("old_id").agg(F.max_by("new_id", "move_id")).toDF("start", "end")
     chains = graphs.follow_chains(latest)
     return chains.selectExpr("start AS old_id", "end AS final_id", "hops", "end IS NULL AS in_loop")
+
+
+def repoint_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the price history with each sale id replaced by the one that the sale has now.
+
+    `former_sale_id` is set where the id changed. Prices whose id moves in circles are rejected.
+    """
+    chains = resolve_id_chains(spark, data_dir).where("in_loop OR hops > 0")
+    moved = Lookup(chains.selectExpr("old_id AS sale_id", "final_id", "in_loop"), ["sale_id"])
+    prices = moved.attach(read_table(spark, data_dir, "unit_prices"), "moved", spread_by=["price_id"])
+    repointed = prices.withColumns(
+        {
+            "sale_id": F.expr("coalesce(moved.final_id, sale_id)"),
+            "former_sale_id": F.expr("nvl2(moved.final_id, sale_id, NULL)"),
+            REASON: F.expr("if(moved.in_loop, 'id_moves_in_circles', NULL)"),
+        }
+    )
+    return saved("unit_price", repointed.drop("moved"), ["price_id"]).read()

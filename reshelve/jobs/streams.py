@@ -32,7 +32,8 @@ def stream_migrate_documents(spark: SparkSession, data_dir: str, label: str = "v
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the target current from a live feed. Each document notes its last change's position."""
     store, checkpoint = Store.scratch(spark, "live"), scratch_folder(spark, "progress")
-    target = store.save("sale", read_spread(spark, data_dir, "target_docs"))
+    documents = read_spread(spark, data_dir, "target_docs")
+    target = store.save("sale", documents.selectExpr("*", f"bigint(NULL) AS {feeds.LAST_SEQ}"))
     follower = upkeep.FeedFollower(target, target, store.collection("journal"))
     rehearse(lambda feed: follower.follow(feed, checkpoint), read_feed(spark, data_dir))
     return target.read()

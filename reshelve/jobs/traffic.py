@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reshelve.columns import ACTION, COLLECTION_KEY, DUMP_KEY, ID, REASON, SEQ, SOURCE
 from reshelve.functions import schemas, variants
 from reshelve.jobs.tables import SALE_BODY, read_feed, read_spread, read_table, saved, stored_copy
-from reshelve.operators import feeds, regression, results
+from reshelve.operators import feeds, regression
 from reshelve.operators.running import number_rows
 from reshelve.plans import feed_writes
 from reshelve.session import materialize
@@ -74,8 +74,7 @@ def send_bulk_batches(
 ) -> DataFrame:
     """Send all sales in batches and keep each one's answer. Refusals are kept apart."""
     answers = batches.send_in_batches(read_spread(spark, data_dir, "sale_docs"), sender, batch_size)
-    refusal = F.expr("if(http_status BETWEEN 200 AND 299, NULL, 'refused')")
-    receipts = saved("receipt", results.reject(answers, refusal))
+    receipts = saved("receipt", batches.reject_refused(answers))
     everything = receipts.read().unionByName(receipts.rejects(), allowMissingColumns=True)
     return everything.select(answers.columns)
 

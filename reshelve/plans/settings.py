@@ -75,24 +75,26 @@ def run_plan(plan: Plan, source_store: Store, target_store: Store | None = None)
     except UnsupportedQueryError:
         return Outcome("bad_query")
 
-    report = migration.run(_of_type(source.read(origin), plan), target)
+    documents = of_type(source.read(origin), plan.from_type)
+    if "_type" in documents.columns:
+        documents = documents.withColumn("_type", F.lit(plan.to_type))
+    report = migration.run(documents, target)
     _patch_mappings(plan, origin, target)
     if plan.alias_name:
         _move_alias(plan, source_store, target_store)
     return Outcome("done", report)
 
 
+def of_type(documents: DataFrame, type_name: str) -> DataFrame:
+    """The documents of one type. A collection without a `_type` column has only one."""
+    return documents.where(F.col("_type") == type_name) if "_type" in documents.columns else documents
+
+
 def _nothing_like(target: Collection) -> Version:
     version = target.version()
     return Version(0, version.schema, version.key, version.format, version.options, settings={})
 
 
-def _of_type(documents: DataFrame, plan: Plan) -> DataFrame:
-    if "_type" not in documents.columns:
-        return documents
-    return documents.where(F.col("_type") == plan.from_type).withColumn("_type", F.lit(plan.to_type))
-
-
 def _migration(plan: Plan, origin: Version) -> Migration:
     common = {"action": plan.bulk_action, "page": plan.page, "keep_empty": bool(plan.keep_empty)}
     query = plan.search_query

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reshelve.columns import ID, body_schema, quoted
 from reshelve.operators.python_rows import to_python
+from reshelve.operators.results import reject
 from reshelve.operators.verbs import check_action
 
 
@@ -58,3 +59,8 @@ def send_in_batches(
 
     bodies = documents.select(ID, F.struct(*map(quoted, body_schema(documents).names)).alias("body"))
     return bodies.mapInArrow(send, f"{ID} string, http_status int, batch_id string, batch_items int")
+
+
+def reject_refused(answers: DataFrame) -> DataFrame:
+    """Mark for quarantine the answers that are not a success."""
+    return reject(answers, F.expr("if(http_status BETWEEN 200 AND 299, NULL, 'refused')"))

@@ -60,7 +60,7 @@ def hourly_progress(
     and "this document was addressed in this hour", and each fact is counted when it is first
     seen. A busy document is seen per salt first, so that its rows do not meet in one task.
     """
-    lag = "timestampdiff(MICROSECOND, sent_at, received_at)"
+    lag = _micros_between("sent_at", "received_at")
     facts = (
         feed.where("sent_at IS NOT NULL")
         .withColumn(SALT, salt([SEQ], STREAM_SALTS))
@@ -189,9 +189,14 @@ def _merged(known: DataFrame, slots: DataFrame, keep_alive: timedelta) -> DataFr
 
 
 def _slot(time: str, length: timedelta) -> Column:
-    micros = f"timestampdiff(MICROSECOND, {_EPOCH}, {time})"
+    micros = _micros_between(_EPOCH, time)
     return F.expr(f"({micros} - pmod({micros}, {_micros(length)})) DIV {_micros(length)}")
 
 
+def _micros_between(earlier: str, later: str) -> str:
+    """Not `timestampdiff`, which would read times without a zone in that of the session."""
+    return f"bigint(CAST({later} - {earlier} AS DECIMAL(24, 6)) * 1000000)"
+
+
 def _micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)

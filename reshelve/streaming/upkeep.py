@@ -91,8 +91,8 @@ class FeedFollower:
 
         touched = feeds.valid_changes(batch).select(*key).distinct()
         changes = self.journal.read(journal).join(touched, key, "left_semi")
-        documents = feeds.fold(changes, self.source.lookup(touched, origin), key)
-        self.target.upsert(self.transform(documents))
+        original = self.source.lookup(touched, origin).drop(feeds.LAST_SEQ)
+        self.target.upsert(self.transform(feeds.fold(changes, original, key)))
 
 
 def follow_split(
