@@ -28,7 +28,8 @@ def run(spark: SparkSession, job: str, data_dir: str, output: str | None = None)
 
 def migrate(spark: SparkSession, plan_file: str) -> int:
     """Run the plan in a JSON file. Its hosts are the root folders of stores."""
-    plan = Plan(**json.loads(Path(plan_file).read_text(encoding="utf-8")))
+    settings = json.loads(Path(plan_file).read_text(encoding="utf-8"))
+    plan = Plan(**{k: json.dumps(v) if isinstance(v, dict) else v for k, v in settings.items()})
     source = Store(spark, plan.from_host or ".")
     outcome = run_plan(plan, source, Store(spark, plan.to_host) if plan.to_host else None)
     print(json.dumps(asdict(outcome)))
@@ -88,5 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             flag = name if parameter.default is parameter.empty else f"--{name}"
-            subparser.add_argument(flag, metavar=name, choices=all_jobs() if name == "job" else None)
+            subparser.add_argument(
+                flag, metavar=name, choices=all_jobs() if name == "job" else None
+            )
     return parser

@@ -89,5 +89,8 @@ def _change_where(
 ) -> DataFrame:
     values = {path.split(".")[0]: nested.updated_column(documents, path, change), **new_history}
     return documents.withColumns(
-        {name: F.when(condition, new).otherwise(F.col(quoted(name))) for name, new in values.items()}
+        {
+            name: F.when(condition, new).otherwise(F.col(quoted(name)))
+            for name, new in values.items()
+        }
     )

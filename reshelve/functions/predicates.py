@@ -20,6 +20,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
+def term(field: Column, value: object) -> Column:
+    """The field equals `value`. Being never null, it reaches the file scan even when negated."""
+    return field.eqNullSafe(value)
+
+
 def match(field: Column | str, text: str) -> Column:
     """The field shares a token with `text`. There is no stemming and no accent folding."""
     return F.arrays_overlap(tokens(field), tokens(F.lit(text)))

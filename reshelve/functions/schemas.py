@@ -142,7 +142,9 @@ def convert(value: Column, old: DataType, new: DataType) -> Column:
 
 def _misfit(value: Column, old: DataType, new: DataType, path: str) -> Column:
     if _both(ArrayType, old, new):
-        found = F.transform(value, lambda item: _misfit(item, old.elementType, new.elementType, path))
+        found = F.transform(
+            value, lambda item: _misfit(item, old.elementType, new.elementType, path)
+        )
         return F.get(F.array_compact(found), 0)
     if _both(StructType, old, new):
         checks = [

@@ -89,7 +89,7 @@ def _match_all(body: dict, scope: _Scope) -> Column:
 
 def _term(body: dict, scope: _Scope) -> Column:
     path, wanted = _only_entry(body)
-    return _compare(scope, path, operator.eq, wanted)
+    return _compare(scope, path, predicates.term, wanted)
 
 
 def _range(body: dict, scope: _Scope) -> Column:
@@ -130,7 +130,9 @@ def _nested(body: dict, scope: _Scope) -> Column:
     if not isinstance(data_type, ArrayType):
         # The inner query is still translated, so that a broken one is refused.
         return _condition(query, scope) & F.lit(False)
-    return predicates.nested(elements, lambda element: _condition(query, scope.enter(path, element)))
+    return predicates.nested(
+        elements, lambda element: _condition(query, scope.enter(path, element))
+    )
 
 
 _CLAUSES = {

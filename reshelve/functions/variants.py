@@ -59,7 +59,7 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     return with_computed(rows, name, parse(rows.sparkSession, text))
 
 
-def at(value: Column | str, path: str) -> Column:
+def at(value: Column | str, path: Column | str) -> Column:
     """The value at a JSON path such as `$.hits.total`, or null."""
     return F.try_variant_get(value, path, "variant")
 

@@ -7,7 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshelve.jobs.tables import SCHEMAS, read_table
+from reshelve.jobs.tables import SCHEMAS, read_table, table_path
 from reshelve.operators import mappings
 from reshelve.operators.python_rows import from_records
 from reshelve.plans import indices
@@ -61,9 +61,11 @@ def run_query_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rehearse(plan: Plan) -> dict:
         source, target = Store.scratch(spark, "source"), Store.scratch(spark, "target")
-        for store, index, table in ((source, plan.from_index, "sale_docs"), (target, plan.to_index, "target_docs")):
+        for store, index, table in (
+            (source, plan.from_index, "sale_docs"), (target, plan.to_index, "target_docs")
+        ):
             if index:
-                store.collection(index).attach(f"{data_dir}/{table}.parquet", SCHEMAS[table])
+                store.collection(index).attach(table_path(data_dir, table), SCHEMAS[table])
         return _run_and_report(plan, source, target)
 
     return _rehearse_all(stored_plans, rehearse)
@@ -72,7 +74,9 @@ def run_query_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 def switch_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each plan's alias from its source to its target, and list what readers then reach."""
     store, listed = _loaded_dump(spark, data_dir)
-    plans = read_table(spark, data_dir, "migration_plans").where("alias_name != '' AND from_index != ''")
+    plans = read_table(spark, data_dir, "migration_plans").where(
+        "alias_name != '' AND from_index != ''"
+    )
     for plan in indices.settings_rows(plans, "plan_id"):
         if plan.to_index in listed:
             store.alias(plan.alias_name).switch(plan.from_index, plan.to_index)
@@ -82,7 +86,9 @@ def switch_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
         for alias in store.alias_names()
         for member in store.alias(alias).members()
     ]
-    sizes = read_table(spark, data_dir, "raw_docs").groupBy(F.col("_index").alias("index_name")).count()
+    sizes = (
+        read_table(spark, data_dir, "raw_docs").groupBy(F.col("_index").alias("index_name")).count()
+    )
     return (
         from_records(spark, memberships, "alias_name string, index_name string")
         .join(sizes, "index_name", "left")
@@ -108,7 +114,10 @@ def _rehearse_all(stored_plans: DataFrame, rehearse: Callable[[Plan], dict]) ->
     spark = stored_plans.sparkSession
     rows = indices.settings_rows(stored_plans.drop("alias_name"), "plan_id")
     with ThreadPoolExecutor(CONCURRENT_PLANS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(rehearse), Plan(**row.asDict())) for row in rows]
+        runs = [
+            pool.submit(inheritable_thread_target(spark)(rehearse), Plan(**row.asDict()))
+            for row in rows
+        ]
         return from_records(spark, [run.result() for run in runs], PLAN_REPORT)
 
 

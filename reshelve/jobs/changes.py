@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reshelve.columns import ACTION, ID, SEQ
-from reshelve.jobs.tables import read_feed, read_table, stored_copy
+from reshelve.jobs.tables import bucketed_copy, read_feed, read_table, stored_copy
 from reshelve.operators import feeds, profiling
 from reshelve.plans import feed_writes
 from reshelve.session import scratch_folder
@@ -31,14 +31,16 @@ def write_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_mixed_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole feed in order, and quarantine each change that is invalid or fails."""
-    target = stored_copy(spark, data_dir, "target_docs")
+    target = bucketed_copy(spark, data_dir, "target_docs")
     feed_writes.apply_feed(target, read_feed(spark, data_dir))
     return target.read()
 
 
 def bulk_item_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each change does to the target, so that no conflict or missing document is silent."""
-    return feeds.item_outcomes(read_feed(spark, data_dir), read_table(spark, data_dir, "target_docs"))
+    return feeds.item_outcomes(
+        read_feed(spark, data_dir), read_table(spark, data_dir, "target_docs")
+    )
 
 
 def compact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,6 @@ def approx_hot_documents(spark: SparkSession, data_dir: str, share: float = 0.00
 
 
 def _apply_one_action(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
-    target = stored_copy(spark, data_dir, "target_docs")
+    target = (bucketed_copy if action == "update" else stored_copy)(spark, data_dir, "target_docs")
     feed_writes.apply_one_action(target, read_feed(spark, data_dir), action)
     return target.read()

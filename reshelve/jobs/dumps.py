@@ -21,13 +21,17 @@ def stamp_fields_in_place(
 
     A `run_time` of None means now. Bodies that are not objects are rejected and stay as stored.
     """
-    run_time = run_time or spark.sql(f"SELECT date_format(now(), '{variants.TIME_FORMAT}')").first()[0]
+    run_time = (
+        run_time or spark.sql(f"SELECT date_format(now(), '{variants.TIME_FORMAT}')").first()[0]
+    )
 
     def stamp(body: dict, doc_id: str) -> dict:
         return {**body, "far": STAMP_PREFIX + doc_id, "DT": run_time}
 
     dump = stored_copy(spark, data_dir, "raw_docs", DUMP_KEY)
-    Migration(transform=lambda docs: callbacks.map_documents(docs, stamp, key=DUMP_KEY)).run(dump, dump)
+    Migration(
+        transform=lambda docs: callbacks.map_documents(docs, stamp, key=DUMP_KEY)
+    ).run(dump, dump)
     return (
         dump.read()
         .withColumn("members", variants.members(variants.parse(spark, SOURCE)))
@@ -46,7 +50,9 @@ def split_legs(body: dict, doc_id: str) -> dict | list | None:
     if body.get("state") == "cancelled":
         return None
     legs = body.get("legs")
-    return [leg if isinstance(leg, dict) else None for leg in legs] if isinstance(legs, list) else body
+    return (
+        [leg if isinstance(leg, dict) else None for leg in legs] if isinstance(legs, list) else body
+    )
 
 
 def flat_map_documents(
@@ -54,9 +60,18 @@ def flat_map_documents(
 ) -> DataFrame:
     """Every document that a callback emits, with its source, its position and its new id."""
     emitted = (
-        callbacks.flat_map_documents(read_spread(spark, data_dir, "raw_docs"), callback, key=DUMP_KEY)
+        callbacks.flat_map_documents(
+            read_spread(spark, data_dir, "raw_docs"), callback, key=DUMP_KEY
+        )
         .where(f"NOT {EMPTY}")
-        .selectExpr(*COLLECTION_KEY, f"{ORIGIN} AS {ID}", f"{POSITION} AS leg_pos", f"{ID} AS new_id", SOURCE, REASON)
+        .selectExpr(
+            *COLLECTION_KEY,
+            f"{ORIGIN} AS {ID}",
+            f"{POSITION} AS leg_pos",
+            f"{ID} AS new_id",
+            SOURCE,
+            REASON,
+        )
     )
     table = saved("emitted", emitted, [*DUMP_KEY, "leg_pos"])
     without_id = table.rejects().where(f"{REASON} = 'missing_id'")

@@ -21,7 +21,9 @@ def enrich_with_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     providers = Lookup(read_table(spark, data_dir, "providers"), ["provider_id"])
     enriched = providers.attach(read_spread(spark, data_dir, "sale_docs"), "provider")
     misses = Observation()
-    target = saved("sale", enriched.observe(misses, F.expr("count_if(provider IS NULL) AS unmatched")))
+    target = saved(
+        "sale", enriched.observe(misses, F.expr("count_if(provider IS NULL) AS unmatched"))
+    )
     target.report("enrichment", misses.get)
     return target.read()
 
@@ -36,12 +38,18 @@ def enrich_with_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "unit_prices").withColumnsRenamed(
         {"sale_id": "id", "valid_from": "updated_at"}
     )
-    wanted = source.selectExpr(ID, "id", "updated_at", "explode(array_distinct(bus.bu)) AS bu").dropna()
+    wanted = source.selectExpr(
+        ID, "id", "updated_at", "explode(array_distinct(bus.bu)) AS bu"
+    ).dropna()
     per_sale = (
         lookup.as_of(wanted, prices, ["id", "bu"], "updated_at", "price_id", "price")
         .where("price.price_cents >= 0")
         .groupBy(ID)
-        .agg(F.expr("map_from_entries(collect_list((bu, struct(price.price_cents, price.currency))))"))
+        .agg(
+            F.expr(
+                "map_from_entries(collect_list((bu, struct(price.price_cents, price.currency))))"
+            )
+        )
         .toDF(ID, "prices")
     )
 
@@ -54,8 +62,12 @@ def enrich_with_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_rows_into_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one document per order, with its customer's name and the sorted list of its lines."""
-    orders = read_table(spark, data_dir, "orders").selectExpr("o_orderkey AS id", "o_custkey AS c_custkey")
-    customers = Lookup(read_table(spark, data_dir, "customer").select("c_custkey", "c_name"), ["c_custkey"])
+    orders = read_table(spark, data_dir, "orders").selectExpr(
+        "o_orderkey AS id", "o_custkey AS c_custkey"
+    )
+    customers = Lookup(
+        read_table(spark, data_dir, "customer").select("c_custkey", "c_name"), ["c_custkey"]
+    )
     lines = read_table(spark, data_dir, "lineitem").selectExpr(
         "l_orderkey AS id",
         "l_linenumber AS line_no",
@@ -103,7 +115,9 @@ def learn_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = store.save("predicted_tag", guesses.observe(accuracy, on_test)).read()
     model.report("held-out", accuracy.get)
 
-    fills = predictions.where("role = 'fill' AND predicted_tag IS NOT NULL").select(ID, "predicted_tag")
+    fills = predictions.where(
+        "role = 'fill' AND predicted_tag IS NOT NULL"
+    ).select(ID, "predicted_tag")
     filled_meta = F.expr("nvl2(predicted_tag, struct(meta.rank, predicted_tag AS tag), meta)")
     filled = source.join(fills, ID, "left").withColumn("meta", filled_meta)
     store.save("sale", filled.drop("predicted_tag"))

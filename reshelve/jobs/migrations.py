@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from reshelve.columns import CLAIMS, ID, REASON
 from reshelve.functions import history, nested, predicates
 from reshelve.jobs import sales
-from reshelve.jobs.tables import SCHEMAS, empty_collection, read_spread, read_table, stored_copy
+from reshelve.jobs.tables import (
+    SCHEMAS, bucketed_copy, empty_collection, read_spread, read_table, stored_copy, table_path
+)
 from reshelve.operators import results, verbs
 from reshelve.operators.paging import Page
 from reshelve.plans import moves
@@ -37,10 +39,12 @@ def copy_unpublished_sales(
     source_store = Store(spark, source_root) if source_root else Store.scratch(spark, "sale")
     target_store = Store(spark, target_root) if target_root else source_store
     source = source_store.collection("sale")
-    source.attach(f"{data_dir}/sale_docs.parquet", SCHEMAS["sale_docs"])
+    source.attach(table_path(data_dir, "sale_docs"), SCHEMAS["sale_docs"])
     target = target_store.save("sale_copy", read_spread(spark, data_dir, "target_docs"))
 
-    unpublished = predicates.nested("bus", lambda unit: predicates.must_not(sales.is_published(unit)))
+    unpublished = predicates.nested(
+        "bus", lambda unit: predicates.must_not(sales.is_published(unit))
+    )
     Migration(where=unpublished).run(source, target)
     return target.read()
 
@@ -53,7 +57,9 @@ def add_image_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return unit.withField("nr_of_images", F.zeroifnull(F.array_size(images)))
 
     target = stored_copy(spark, data_dir, "target_docs")
-    migration = Migration(transform=lambda docs: nested.update_field(docs, "bus", nested.each(counted)))
+    migration = Migration(
+        transform=lambda docs: nested.update_field(docs, "bus", nested.each(counted))
+    )
     migration.run(read_spread(spark, data_dir, "sale_docs"), target)
     return target.read()
 
@@ -114,7 +120,7 @@ def sync_fields_to_target(
 
     A null in the source changes nothing, and sales that the target lacks are rejected.
     """
-    target = stored_copy(spark, data_dir, "target_docs")
+    target = bucketed_copy(spark, data_dir, "target_docs")
     Migration(fields=fields, action="update").run(read_table(spark, data_dir, "sale_docs"), target)
     return target.read()
 

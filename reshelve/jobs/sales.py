@@ -109,7 +109,13 @@ def unit_documents(sales: DataFrame, *inherited: str) -> DataFrame:
     return (
         units.withColumn("id", unit_id(F.col("id"), unit["bu"]))
         .where("id IS NOT NULL")
-        .select(new_id.cast("string").alias(ID), "id", renumbered(unit, new_id).alias("bus"), *inherited, POSITION)
+        .select(
+            new_id.cast("string").alias(ID),
+            "id",
+            renumbered(unit, new_id).alias("bus"),
+            *inherited,
+            POSITION,
+        )
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reshelve.columns import COLLECTION_KEY, ID, SOURCE
 from reshelve.errors import UnsupportedQueryError
 from reshelve.functions import schemas, search_queries
-from reshelve.functions.predicates import match, must_not, nested
+from reshelve.functions.predicates import match, must_not, nested, term
 from reshelve.jobs import sales
 from reshelve.jobs.tables import SCHEMAS, empty_collection, read_table, saved
 from reshelve.operators import paging, relevance
@@ -18,7 +18,9 @@ from reshelve.operators.paging import Page
 from reshelve.operators.python_rows import from_records
 from reshelve.plans.indices import settings_rows
 
-RECENT_BEACH_OR_SKI = "updated_at >= TIMESTAMP_NTZ '2024-04-01 00:00:00' AND meta.tag IN ('beach', 'ski')"
+RECENT_BEACH_OR_SKI = (
+    "updated_at >= TIMESTAMP_NTZ '2024-04-01 00:00:00' AND meta.tag IN ('beach', 'ski')"
+)
 QUERIES_PER_SCAN = 200
 
 
@@ -44,7 +46,7 @@ def filter_match(
 
 def filter_must_not(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that are not tagged 'beach' and have no published unit."""
-    neither = must_not(F.col("meta.tag") == "beach", nested("bus", sales.is_published))
+    neither = must_not(term(F.col("meta.tag"), "beach"), nested("bus", sales.is_published))
     return scan_collection(spark, data_dir).where(neither)
 
 
@@ -72,7 +74,9 @@ def select_by_stored_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     A query that cannot be translated gives a single row with a null id.
     """
     documents = scan_collection(spark, data_dir)
-    plans = read_table(spark, data_dir, "migration_plans").select("plan_id", "search_query").dropna()
+    plans = (
+        read_table(spark, data_dir, "migration_plans").select("plan_id", "search_query").dropna()
+    )
     tests, refused = [], []
     for plan_id, query in settings_rows(plans, "plan_id"):
         try:
@@ -83,7 +87,9 @@ def select_by_stored_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         documents.select(F.explode(F.array_compact(F.array(*some))), ID)
         for some in batched(tests, QUERIES_PER_SCAN)
     ]
-    return reduce(DataFrame.union, matches, from_records(spark, refused, f"plan_id long, {ID} string"))
+    return reduce(
+        DataFrame.union, matches, from_records(spark, refused, f"plan_id long, {ID} string")
+    )
 
 
 def top_recent_documents(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:

@@ -17,7 +17,9 @@ from reshelve.storage.store import Store
 
 def migration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the split would do to every sale and unit, without writing anything."""
-    return Migration(transform=sales.split_by_unit).dry_run(read_table(spark, data_dir, "sale_docs"))
+    return Migration(transform=sales.split_by_unit).dry_run(
+        read_table(spark, data_dir, "sale_docs")
+    )
 
 
 def split_sales_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def split_enrich_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     providers = read_table(spark, data_dir, "providers").select("provider_id", "provider_name")
     source = read_spread(spark, data_dir, "sale_docs")
     enriched = Lookup(providers, ["provider_id"]).attach(source, "provider")
-    parents = enriched.selectExpr(f"{ID} AS parent_key", "id", "bus", "title", "provider.provider_name")
+    parents = enriched.selectExpr(
+        f"{ID} AS parent_key", "id", "bus", "title", "provider.provider_name"
+    )
     units = (
         sales.unit_documents(parents, "title", "provider_name", "parent_key")
         .where("bus.active = 'published'")
@@ -88,7 +92,9 @@ def find_split_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("n_claims > 1")
     )
     rivals = spread_join(claims, contested, ["new_id"], ["parent_key"], "inner")
-    return rivals.selectExpr("* EXCEPT (is_first_claim, winner)", "winner = (parent_key, unit_pos) AS wins")
+    return rivals.selectExpr(
+        "* EXCEPT (is_first_claim, winner)", "winner = (parent_key, unit_pos) AS wins"
+    )
 
 
 def group_colliding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,9 @@ def group_colliding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each claimant of an id is linked to its least claimant only, never to all the others.
     """
-    claims = sales.id_claims(read_table(spark, data_dir, "sale_docs")).select("parent_key", "new_id")
+    claims = sales.id_claims(
+        read_table(spark, data_dir, "sale_docs")
+    ).select("parent_key", "new_id")
     shared = (
         claims.groupBy("new_id")
         .agg(F.min("parent_key").alias("least"), F.max("parent_key").alias("greatest"))
@@ -119,7 +127,9 @@ def renumber_split_units(
     Sales are numbered by a running sum of their unit counts, so units need no sort of their own.
     """
     source = read_table(spark, data_dir, "sale_docs").selectExpr(f"{ID} AS parent_key", "bus")
-    positions = F.array_compact(F.transform("bus", lambda unit, i: F.when(sales.is_split_off(unit), i)))
+    positions = F.array_compact(
+        F.transform("bus", lambda unit, i: F.when(sales.is_split_off(unit), i))
+    )
     parents = OrderedGroups.of(source.withColumn("positions", positions), [], ["parent_key"])
     units = (
         parents.sum_before("offset", F.array_size("positions"))
@@ -156,7 +166,9 @@ def repoint_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     chains = resolve_id_chains(spark, data_dir).where("in_loop OR hops > 0")
     moved = Lookup(chains.selectExpr("old_id AS sale_id", "final_id", "in_loop"), ["sale_id"])
-    prices = moved.attach(read_table(spark, data_dir, "unit_prices"), "moved", spread_by=["price_id"])
+    prices = moved.attach(
+        read_table(spark, data_dir, "unit_prices"), "moved", spread_by=["price_id"]
+    )
     repointed = prices.withColumns(
         {
             "sale_id": F.expr("coalesce(moved.final_id, sale_id)"),

@@ -86,7 +86,9 @@ def stream_enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     providers = Lookup(read_table(spark, data_dir, "providers"), ["provider_id"])
     folder, checkpoint = scratch_folder(spark, "clean-feed"), scratch_folder(spark, "progress")
     recorded = read_feed(spark, data_dir)
-    rehearse(lambda feed: monitors.clean_feed(feed, providers, "provider", folder, checkpoint), recorded)
+    rehearse(
+        lambda feed: monitors.clean_feed(feed, providers, "provider", folder, checkpoint), recorded
+    )
     schema = providers.attach(recorded, "provider").schema.add("verdict", "string")
     return spark.read.schema(schema).parquet(folder).where("verdict = 'valid'").drop("verdict")
 

@@ -48,6 +48,12 @@ SCHEMAS = {
 
 # Below this many bytes per core, Spark's splits of a file leave some cores without work.
 SMALL_BYTES_PER_CORE = 4 * 2**20
+BYTES_PER_BUCKET = 256 * 2**20
+MAX_BUCKETS = 100_000
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(
@@ -56,13 +62,13 @@ def read_table(
     """Scan a table with its declared schema. A narrower `schema` reads only those fields."""
     schema = schema or SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose rows are costly to process. A small one is dealt out to all cores."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, data_dir).size(f"{name}.parquet") < cores * SMALL_BYTES_PER_CORE
+    is_small = _bytes_of(spark, data_dir, name) < cores * SMALL_BYTES_PER_CORE
     return table.repartition(cores) if is_small else table
 
 
@@ -78,6 +84,16 @@ def stored_copy(
     return Store.scratch(spark, name).save(name, read_spread(spark, data_dir, name), key)
 
 
+def bucketed_copy(
+    spark: SparkSession, data_dir: str, name: str, key: Sequence[str] = (ID,)
+) -> Collection:
+    """As `stored_copy`, but shuffled by key once, for jobs that join on it again and again."""
+    by_size = _bytes_of(spark, data_dir, name) // BYTES_PER_BUCKET
+    buckets = min(max(by_size, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+    table = read_table(spark, data_dir, name)
+    return Store.scratch(spark, name).save(name, table, key, {"buckets": buckets})
+
+
 def empty_collection(
     spark: SparkSession, name: str, schema: StructType | str, key: Sequence[str] = (ID,)
 ) -> Collection:
@@ -90,3 +106,7 @@ def empty_collection(
 def saved(name: str, documents: DataFrame, key: Sequence[str] = (ID,)) -> Collection:
     """Documents, stored as a collection in a new store, with rejected rows in its quarantine."""
     return Store.scratch(documents.sparkSession, name).save(name, documents, key)
+
+
+def _bytes_of(spark: SparkSession, data_dir: str, name: str) -> int:
+    return Folder(spark, table_path(data_dir, name)).size()

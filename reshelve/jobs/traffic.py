@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reshelve.columns import ACTION, COLLECTION_KEY, DUMP_KEY, ID, REASON, SEQ, SOURCE
 from reshelve.functions import schemas, variants
-from reshelve.jobs.tables import SALE_BODY, read_feed, read_spread, read_table, saved, stored_copy
+from reshelve.jobs.tables import SALE_BODY, bucketed_copy, read_feed, read_spread, read_table, saved
 from reshelve.operators import feeds, regression
 from reshelve.operators.running import number_rows
 from reshelve.plans import feed_writes
@@ -58,7 +58,7 @@ def import_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the dumped collections up to date by replaying the saved write requests."""
-    dump = stored_copy(spark, data_dir, "raw_docs", DUMP_KEY)
+    dump = bucketed_copy(spark, data_dir, "raw_docs", DUMP_KEY)
     feed_writes.replay_requests(dump, read_spread(spark, data_dir, "bulk_requests"))
     n_keys = F.array_size(F.map_keys(variants.members(variants.parse(spark, SOURCE))))
     return dump.read().select(*DUMP_KEY, "last_request_id", n_keys.alias("n_keys"), SOURCE)
@@ -70,7 +70,10 @@ def offline_sender(batch: Sequence[batches.Change]) -> list[int]:
 
 
 def send_bulk_batches(
-    spark: SparkSession, data_dir: str, sender: batches.Sender = offline_sender, batch_size: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    sender: batches.Sender = offline_sender,
+    batch_size: int = 500,
 ) -> DataFrame:
     """Send all sales in batches and keep each one's answer. Refusals are kept apart."""
     answers = batches.send_in_batches(read_spread(spark, data_dir, "sale_docs"), sender, batch_size)
@@ -93,7 +96,9 @@ def learn_bulk_cost(
         .where("payload IS NOT NULL")
         .select(
             "request_id",
-            F.expr(r"bigint(octet_length(payload) - octet_length(replace(payload, '\n'))) AS n_lines"),
+            F.expr(
+                r"bigint(octet_length(payload) - octet_length(replace(payload, '\n'))) AS n_lines"
+            ),
             F.expr("bigint(octet_length(payload)) AS n_bytes"),
             (is_early & F.isnotnull("took_ms")).alias("is_training"),
             "took_ms",
@@ -101,10 +106,14 @@ def learn_bulk_cost(
     )
     # Payloads are read once. Fitting and predicting then work on five numbers per request.
     sizes = saved("request_size", requests, ["request_id"])
-    model = regression.fit_least_squares(sizes.read().where("is_training"), ["n_lines", "n_bytes"], "took_ms")
+    model = regression.fit_least_squares(
+        sizes.read().where("is_training"), ["n_lines", "n_bytes"], "took_ms"
+    )
     sizes.configure(model=model and asdict(model))
     prediction = model.prediction() if model else F.lit(None).cast("double")
     predicted = sizes.read().withColumn("predicted_ms", prediction)
-    error = predicted.where("NOT is_training").selectExpr("avg(abs(took_ms - predicted_ms))").first()[0]
+    error = (
+        predicted.where("NOT is_training").selectExpr("avg(abs(took_ms - predicted_ms))").first()[0]
+    )
     sizes.report("held-out", {"mean_absolute_error_ms": error})
     return predicted

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reshelve.columns import ID
-from reshelve.jobs.tables import read_spread, read_table
+from reshelve.jobs.tables import bucketed_copy, read_table
 from reshelve.operators import compare
 from reshelve.plans import moves
 from reshelve.storage.store import Store
@@ -30,15 +30,16 @@ def diff_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_group_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which providers' sales are in sync, from a checksum that each side computes alone."""
     groups = ["provider_id"]
-    source, target = (compare.group_checksums(side, groups) for side in _both_sides(spark, data_dir))
+    source, target = (
+        compare.group_checksums(side, groups) for side in _both_sides(spark, data_dir)
+    )
     return compare.compare_checksums(source, target, groups)
 
 
 def mirror_source_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the target equal to the source, and return the changes that this took."""
-    store = Store.scratch(spark, "mirror")
-    target = store.save("sale", read_spread(spark, data_dir, "target_docs"))
-    changes = store.collection("sent_change")
+    target = bucketed_copy(spark, data_dir, "target_docs")
+    changes = Store.scratch(spark, "mirror").collection("sent_change")
     moves.mirror(read_table(spark, data_dir, "sale_docs"), target, changes)
     return changes.read()
 

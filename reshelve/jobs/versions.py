@@ -20,10 +20,14 @@ def dry_run_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "sale_docs")
         .where(~history.has_code(sales.criteria_rewrite().code))
         .selectExpr(ID, "posexplode(bus.locales) AS (unit_pos, locales)")
-        .selectExpr("* EXCEPT (locales)", "posexplode(locales.criteria_filters) AS (locale_pos, criteria)")
+        .selectExpr(
+            "* EXCEPT (locales)", "posexplode(locales.criteria_filters) AS (locale_pos, criteria)"
+        )
         .selectExpr("* EXCEPT (criteria)", "posexplode(criteria) AS (criterion_pos, old)")
         .withColumn("new", sales.rewritten(F.col("old")))
-        .selectExpr("* EXCEPT (old, new)", f"stack(3, {sides}) AS (field_name, old_value, new_value)")
+        .selectExpr(
+            "* EXCEPT (old, new)", f"stack(3, {sides}) AS (field_name, old_value, new_value)"
+        )
         .where("NOT old_value <=> new_value")
     )
 

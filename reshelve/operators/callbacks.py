@@ -77,7 +77,9 @@ def _run(
         documents,
         lambda stored, doc_id: _results(callback, stored, doc_id, schema is None, may_split),
         inputs=[body, ID],
-        outputs=StructType([StructField(ID, StringType()), StructField(_BODY, body_type), *bookkeeping]),
+        outputs=StructType(
+            [StructField(ID, StringType()), StructField(_BODY, body_type), *bookkeeping]
+        ),
         keep=[name for name in key if name != ID],
     )
     return results.select(*key, body_columns, *(field.name for field in bookkeeping))
@@ -96,7 +98,15 @@ def _results(
         yield doc_id, None, doc_id, UNSPLIT, True, True, None
     for n, (position, new_id, result) in enumerate(made):
         result = json_text.dump(result) if is_json else result
-        yield new_id, result, doc_id, position, n == 0, False, "missing_id" if new_id is None else None
+        yield (
+            new_id,
+            result,
+            doc_id,
+            position,
+            n == 0,
+            False,
+            "missing_id" if new_id is None else None,
+        )
 
 
 def _identified(result: object, doc_id: str, may_split: bool) -> Iterator[tuple]:
@@ -111,6 +121,8 @@ def _identified(result: object, doc_id: str, may_split: bool) -> Iterator[tuple]
     for position, child in enumerate(result):
         if isinstance(child, dict):
             child_id = json_text.as_id(child.get(ID))
-            yield position, json_text.as_id(child.get("id")) if child_id is None else child_id, child
+            yield (
+                position, json_text.as_id(child.get("id")) if child_id is None else child_id, child
+            )
         elif child is not None:
             raise TypeError(f"the callback split {doc_id!r} into a {type(child).__name__}")

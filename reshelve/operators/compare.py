@@ -13,7 +13,7 @@ from reshelve.columns import ACTION, ID, body_schema, quoted
 from reshelve.functions import schemas
 from reshelve.functions.json_text import EXACT_TIMES
 from reshelve.functions.predicates import any_of
-from reshelve.operators.skew import in_row_order
+from reshelve.operators.skew import in_column_order
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
@@ -71,7 +71,9 @@ def diff_elements(
         .withColumn(identified_by, F.col("_element")[identified_by])
     )
     nth = F.row_number().over(Window.partitionBy(*key, identified_by, "_side").orderBy("_place"))
-    compared = [name for name in elements.schema["_element"].dataType.names if name != identified_by]
+    compared = [
+        name for name in elements.schema["_element"].dataType.names if name != identified_by
+    ]
     difference = """CASE WHEN _target IS NULL THEN 'source_only'
                          WHEN _source IS NULL THEN 'target_only' ELSE 'changed' END"""
     return (
@@ -82,7 +84,9 @@ def diff_elements(
             F.expr("first(_element) FILTER (WHERE _side = 1) AS _target"),
         )
         .where("NOT _source <=> _target")
-        .withColumns({"difference": F.expr(difference), "differing_fields": _differing_fields(compared)})
+        .withColumns(
+            {"difference": F.expr(difference), "differing_fields": _differing_fields(compared)}
+        )
     )
 
 
@@ -93,11 +97,16 @@ def group_checksums(documents: DataFrame, groups: Sequence[str]) -> DataFrame:
     formed inside each task, so only one short row per group and task is shuffled.
     """
     content = F.to_json(F.struct(*map(quoted, sorted(documents.columns))), EXACT_TIMES)
-    halves = [f"sum(CAST(conv(substr(_hash, {at}, 15), 16, 10) AS DECIMAL(28, 0)))" for at in (1, 16)]
+    halves = [
+        f"sum(CAST(conv(substr(_hash, {at}, 15), 16, 10) AS DECIMAL(28, 0)))" for at in (1, 16)
+    ]
     return (
         documents.select(*groups, F.md5(content).alias("_hash"))
         .groupBy(*groups)
-        .agg(F.count("*").alias("count"), F.expr(f"md5(concat_ws(':', {', '.join(halves)})) AS digest"))
+        .agg(
+            F.count("*").alias("count"),
+            F.expr(f"md5(concat_ws(':', {', '.join(halves)})) AS digest"),
+        )
     )
 
 
@@ -119,7 +128,7 @@ def newer_documents(
     """The source documents that `stored` lacks or holds with an earlier `version`."""
     held = stored.select(*key, F.struct(version).alias("_held"))
     newer = source.join(held, list(key), "left").where(_is_newer(F.struct(version), F.col("_held")))
-    return in_row_order(newer, source, source)
+    return in_column_order(newer, source)
 
 
 def newer_outcomes(

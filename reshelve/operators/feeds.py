@@ -18,7 +18,7 @@ from reshelve.columns import ACTION, DELETED, ID, REASON, SEQ, body_schema, quot
 from reshelve.functions import schemas
 from reshelve.operators import verbs
 from reshelve.operators.running import OrderedGroups
-from reshelve.operators.skew import spread_join
+from reshelve.operators.skew import in_column_order, spread_join
 from reshelve.session import materialize
 
 START = "_start"
@@ -115,7 +115,9 @@ def item_outcomes(feed: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)
         .sum_before("_versions", F.expr(f"int({succeeds})"))
         .rows()
         .where(f"{SEQ} IS NOT NULL")
-        .selectExpr(SEQ, *key, ACTION, "outcome", f"if({succeeds}, _versions + 1, NULL) AS doc_version")
+        .selectExpr(
+            SEQ, *key, ACTION, "outcome", f"if({succeeds}, _versions + 1, NULL) AS doc_version"
+        )
     )
     invalid = invalid_changes(feed, key).drop(REASON).withColumn("outcome", F.lit("invalid"))
     return valid.unionByName(invalid, allowMissingColumns=True)
@@ -185,7 +187,9 @@ def undelivered_changes(feed: DataFrame, acks: DataFrame) -> DataFrame:
         .groupBy(ID)
         .agg(F.max(SEQ).alias("_reset_at"))
     )
-    undelivered = feed.dropDuplicates([SEQ]).join(answers, SEQ, "left").where("_delivered IS NOT TRUE")
+    undelivered = (
+        feed.dropDuplicates([SEQ]).join(answers, SEQ, "left").where("_delivered IS NOT TRUE")
+    )
     decision = f"""CASE WHEN ({_IS_VALID}) IS NOT TRUE THEN 'invalid'
                         WHEN _reset_at > {SEQ} THEN 'superseded'
                         WHEN last_status BETWEEN 400 AND 499 AND last_status != 429 THEN 'dead_letter'
@@ -198,8 +202,7 @@ def undelivered_changes(feed: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def _at_positions(changes: DataFrame, positions: DataFrame) -> DataFrame:
-    kept = changes.dropDuplicates([SEQ]).join(positions, SEQ, "left_semi")
-    return kept.select(*map(quoted, changes.columns))
+    return in_column_order(changes.dropDuplicates([SEQ]).join(positions, SEQ, "left_semi"), changes)
 
 
 def _seq_of(action: str) -> Column:
@@ -219,7 +222,9 @@ def _with_outcomes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     """Each distinct change with its `outcome`. A stored document leads as an unnumbered index."""
     already_there = stored.select(*key, F.lit("index").alias(ACTION))
     headers = changes.select(*key, SEQ, ACTION).distinct()
-    events = materialize(headers.unionByName(already_there, allowMissingColumns=True), "feed-events")
+    events = materialize(
+        headers.unionByName(already_there, allowMissingColumns=True), "feed-events"
+    )
     presence = f"if({ACTION} = 'update', NULL, struct({SEQ}, {ACTION} != 'delete' AS is_present))"
     outcome = f"""if(_before.is_present,
         CASE {ACTION} WHEN 'index' THEN 'replaced' WHEN 'create' THEN 'exists'

@@ -23,7 +23,8 @@ def follow_chains(moves: DataFrame) -> DataFrame:
     the `hops` to it. Both are null where the moves run into a cycle.
     """
     walking = materialize(
-        moves.selectExpr("start", "end", "bigint(start != end) AS hops", "false AS arrived"), "chains"
+        moves.selectExpr("start", "end", "bigint(start != end) AS hops", "false AS arrived"),
+        "chains",
     )
     arrived = []
     while True:
@@ -58,7 +59,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        distinct = (
+            links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        )
         links, found = materialize_measured(distinct, "links", links=F.count("*"))
         if not found["links"]:
             break
@@ -72,7 +75,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not merges:
         return links.toDF("node", "component")
     # Composing from the last pass backwards joins the largest table only once.
-    return reduce(lambda later, merge: _follow(merge, later), reversed(merges)).toDF("node", "component")
+    return reduce(
+        lambda later, merge: _follow(merge, later), reversed(merges)
+    ).toDF("node", "component")
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:

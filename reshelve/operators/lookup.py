@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reshelve.columns import ID, quoted
 from reshelve.errors import RepeatedKeyError
 from reshelve.operators.running import OrderedGroups
-from reshelve.operators.skew import SALT, in_row_order, salt, spread_join
+from reshelve.operators.skew import SALT, in_column_order, salt, spread_join
+from reshelve.session import MAX_BROADCAST_BYTES, materialize_measured, total_bytes
 
-MAX_BROADCAST_BYTES = 32 * 2**20
 STREAM_SALTS = 16
 
 
@@ -23,9 +23,8 @@ class Lookup:
         self.key = list(key)
         self.table = table.dropna(subset=self.key)
         n_bytes, repeated = (
-            self.table.withColumn("_bytes", F.expr("octet_length(to_json(struct(*)))"))
-            .groupBy(*key)
-            .agg(F.sum("_bytes").alias("_bytes"), F.count("*").alias("_rows"))
+            self.table.groupBy(*key)
+            .agg(total_bytes(table.columns).alias("_bytes"), F.count("*").alias("_rows"))
             .agg(F.sum("_bytes"), F.max(F.when(F.expr("_rows > 1"), F.struct(*key))))
             .first()
         )
@@ -42,13 +41,30 @@ class Lookup:
         values = [quoted(name) for name in self.table.columns if name not in self.key]
         table = self.table.select(*self.key, F.struct(*values).alias(field))
         if self.is_small:
-            return in_row_order(rows.join(F.broadcast(table), self.key, "left"), rows, table)
+            return in_column_order(rows.join(F.broadcast(table), self.key, "left"), rows, table)
         if not rows.isStreaming:
             return spread_join(rows, table, self.key, spread_by)
         # A stream cannot be asked which salts it uses, so the table is copied for all of them.
         copies = table.withColumn(SALT, F.expr(f"explode(sequence(0L, {STREAM_SALTS - 1}))"))
         salted = rows.withColumn(SALT, salt(spread_by, STREAM_SALTS))
-        return in_row_order(salted.join(copies, [*self.key, SALT], "left"), rows, table)
+        return in_column_order(salted.join(copies, [*self.key, SALT], "left"), rows, table)
+
+
+class KeySet:
+    """Distinct keys, computed once and measured, by which to pick rows out of large tables."""
+
+    def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        copy, found = materialize_measured(
+            keys.distinct(), "keys", n_bytes=total_bytes(keys.columns)
+        )
+        self.is_small = found["n_bytes"] <= max_broadcast_bytes
+        self.keys = F.broadcast(copy) if self.is_small else copy
+
+    def pick(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The rows that have one of the keys. If those are few, `rows` is not shuffled."""
+        if self.is_small:
+            return in_column_order(rows.join(self.keys, self.keys.columns, "left_semi"), rows)
+        return spread_join(rows, self.keys, self.keys.columns, spread_by, "inner")
 
 
 def as_of(
@@ -68,7 +84,10 @@ def as_of(
     details = [name for name in history.columns if name not in (*key, time, tie_break)]
     identity = [name for name in requests.columns if name not in (*key, time)]
     entries = history.dropna(subset=[*key, time]).select(
-        *key, time, F.col(tie_break).alias("_tie"), F.struct(time, tie_break, *details).alias("_entry")
+        *key,
+        time,
+        F.col(tie_break).alias("_tie"),
+        F.struct(time, tie_break, *details).alias("_entry"),
     )
     # `_request` is null for history rows, which puts them before the requests of the same time.
     asked = requests.select(*key, time, F.struct(*identity).alias("_request"))
@@ -96,5 +115,5 @@ def nest_children(
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(child)).alias(field))
     )
-    joined = in_row_order(parents.join(lists, list(key), "left"), parents, lists)
+    joined = in_column_order(parents.join(lists, list(key), "left"), parents, lists)
     return joined.withColumn(field, F.coalesce(field, F.array()))

@@ -62,7 +62,9 @@ def to_schema(declaration: object, like: T.DataType | None = None) -> T.StructTy
 
 def alias_members(catalog: DataFrame) -> DataFrame:
     """The distinct pairs of `alias_name` and `index_name`."""
-    return catalog.selectExpr("explode(array_distinct(array_compact(aliases))) AS alias_name", "index_name")
+    return catalog.selectExpr(
+        "explode(array_distinct(array_compact(aliases))) AS alias_name", "index_name"
+    )
 
 
 def describe_collections(catalog: DataFrame, documents: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ def describe_collections(catalog: DataFrame, documents: DataFrame) -> DataFrame:
         F.explode(variants.members(variants.parse(spark, "mappings"))).alias("_type", "schema"),
     ).select(
         *COLLECTION_KEY,
-        F.sort_array(F.map_keys(variants.members(variants.at("schema", "$.properties")))).alias("fields"),
+        F.sort_array(
+            F.map_keys(variants.members(variants.at("schema", "$.properties")))
+        ).alias("fields"),
     )
     sizes = documents.groupBy(*COLLECTION_KEY).agg(
         F.count("*").alias("n_docs"), F.sum(F.octet_length(SOURCE)).alias("n_bytes")
@@ -144,7 +148,9 @@ def find_conflicts(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _patched_scalars(mappings: str | None, type_name: str | None, patch_text: str) -> Iterator[tuple]:
+def _patched_scalars(
+    mappings: str | None, type_name: str | None, patch_text: str
+) -> Iterator[tuple]:
     patch = json_text.load_object(patch_text)
     if not patch:
         return
@@ -166,7 +172,9 @@ def _scalars(value: object, path: str = "") -> Iterator[tuple[str, object]]:
 
 def _declared_objects(mappings: str | None) -> Iterator[tuple]:
     """Yield (type name, path, what each field accepts) for every object that has properties."""
-    pending = [(name, "", schema) for name, schema in (json_text.load_object(mappings) or {}).items()]
+    pending = [
+        (name, "", schema) for name, schema in (json_text.load_object(mappings) or {}).items()
+    ]
     for type_name, path, declaration in pending:
         if _accepted_types(declaration) == ["object"]:
             fields = {json_text.pointer(path, k): d for k, d in declaration["properties"].items()}

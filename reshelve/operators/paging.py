@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshelve.columns import ID
+from reshelve.operators.lookup import Lookup
 from reshelve.operators.running import number_rows
-from reshelve.operators.skew import in_row_order
+from reshelve.operators.skew import in_column_order
 from reshelve.session import materialize
 
 # Up to this depth a page is a top-k, whose rows all pass through one task.
@@ -50,14 +51,18 @@ def take_page(
     ascending = documents.orderBy(*order).select(*key, F.monotonically_increasing_id().alias("_at"))
     places = number_rows(materialize(ascending, "page-order"), [], ["_at"], "_place")
     wanted = places.where(F.col("_place").between(page.offset, page.offset + page.size - 1))
-    chosen = in_row_order(documents.join(wanted, list(key)), documents, wanted.drop("_at"))
+    chosen = in_column_order(documents.join(wanted, list(key)), documents, wanted.drop("_at"))
     ranked = chosen.select((F.col("_place") + 1).alias(rank), "*") if rank else chosen
     return ranked.drop("_place")
 
 
-def page_bounds(documents: DataFrame, groups: Sequence[str], size: int, n_bytes: Column) -> DataFrame:
+def page_bounds(
+    documents: DataFrame, groups: Sequence[str], size: int, n_bytes: Column
+) -> DataFrame:
     """Cut each group into pages of `size` by id, and give each page's id range and volume."""
-    places = number_rows(documents.select(*groups, ID, n_bytes.alias("_bytes")), groups, [ID], "_place")
+    places = number_rows(
+        documents.select(*groups, ID, n_bytes.alias("_bytes")), groups, [ID], "_place"
+    )
     return places.groupBy(*groups, F.expr(f"_place DIV {Page(0, size).size}").alias("page_no")).agg(
         F.min(ID).alias("first_id"),
         F.max(ID).alias("last_id"),
@@ -70,24 +75,29 @@ def stratified_sample(documents: DataFrame, groups: Sequence[str], one_in: int)
     """From each group of n documents, the ceil(n / one_in) with the least MD5 digest of the id.
 
     Digests are uniform, so their first digits cut even the largest group into even buckets.
-    Counting the buckets tells how many documents each one still has to supply.
+    Counting the buckets tells in which one a group's sample ends, and only that one is ranked.
+    The documents themselves are then just filtered against their group's last chosen digest.
     """
     if one_in < 1:
         raise ValueError(f"cannot take one document in {one_in}")
-    digests = documents.select(ID, F.struct(*groups).alias("_group"), F.md5(ID).alias("_digest"))
-    digests = digests.withColumn("_bucket", F.substring("_digest", 1, DIGEST_PREFIX))
-    quotas = (
+    placed = documents.withColumns({"_group": F.struct(*groups), "_place": F.struct(F.md5(ID), ID)})
+    digests = placed.select("_group", "_place", F.md5(ID).substr(1, DIGEST_PREFIX).alias("_bucket"))
+    last_buckets = (
         digests.groupBy("_group", "_bucket")
         .agg(F.count("*").alias("n"))
         .selectExpr(
-            "_group",
-            "_bucket",
+            "*",
             f"""(sum(n) OVER (PARTITION BY _group) + {one_in - 1}) DIV {one_in}
-                - (sum(n) OVER (PARTITION BY _group ORDER BY _bucket) - n) AS _quota""",
+                - (sum(n) OVER (PARTITION BY _group ORDER BY _bucket) - n) AS still_wanted""",
         )
-        .where("_quota > 0")
+        .where("still_wanted BETWEEN 1 AND n")
+    )
+    last_chosen = (
+        digests.join(last_buckets, ["_group", "_bucket"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY _group, _bucket ORDER BY _place) AS nth")
+        .where("nth = still_wanted")
+        .select("_group", "_place")
     )
-    place = F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy("_digest", ID))
-    chosen = digests.join(quotas, ["_group", "_bucket"]).withColumn("_place", place)
-    sample = documents.join(chosen.where("_place <= _quota"), ID, "left_semi")
-    return in_row_order(sample, documents, documents)
+    limits = Lookup(materialize(last_chosen, "sample-limits"), ["_group"])
+    sample = limits.attach(placed, "_last").where("_place <= _last._place")
+    return sample.drop("_group", "_place", "_last")

@@ -48,7 +48,9 @@ def field_types(documents: DataFrame, groups: Sequence[str] = COLLECTION_KEY) ->
     )
 
 
-def text_field_cardinality(documents: DataFrame, groups: Sequence[str] = COLLECTION_KEY) -> DataFrame:
+def text_field_cardinality(
+    documents: DataFrame, groups: Sequence[str] = COLLECTION_KEY
+) -> DataFrame:
     """For each top-level key, its number of string values and an estimate of the distinct ones."""
     return (
         schemaless.with_body(documents)
@@ -59,7 +61,9 @@ def text_field_cardinality(documents: DataFrame, groups: Sequence[str] = COLLECT
         .agg(
             F.count("*").alias("n_values"),
             # The sketch would ignore an empty string, but not its hash.
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {SKETCH_BITS})) AS approx_distinct"),
+            F.expr(
+                f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {SKETCH_BITS})) AS approx_distinct"
+            ),
         )
     )
 

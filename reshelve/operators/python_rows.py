@@ -73,7 +73,11 @@ def to_python(array: pa.Array) -> list:
     return values
 
 
-def from_records(spark: SparkSession, records: Sequence[dict], schema: StructType | str) -> DataFrame:
+def from_records(
+    spark: SparkSession, records: Sequence[dict], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few records, such as reports, made without starting Python workers."""
     schema = as_schema(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema
+    )

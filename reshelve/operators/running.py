@@ -15,47 +15,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reshelve.functions.json_text import EXACT_TIMES
-from reshelve.functions.predicates import all_of
+from reshelve.functions.nested import with_computed
 from reshelve.session import parallelism
 
 BLOCKS_PER_TASK = 8
 MAX_BLOCKS = 2**15
 SAMPLES_PER_BLOCK = 16
 
+_GROUP = "_group"
 _BLOCK = "_block"
-_BEGAN_EARLIER = "_began_earlier"
-_GOES_ON = "_goes_on"
 _CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and ordered by `order`, ascending with nulls first."""
+    """Rows in groups, each ordered ascending with nulls first. Make one with `of`."""
 
     _rows: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
+    _order: Sequence[str]
+    # True for the rows of every group that a block begins in. No other group can span blocks.
+    _may_span: Column
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Cut `rows` into blocks. `order` must tell the rows of a group apart.
+        """Cut `rows` into blocks. `order` must tell the rows with equal `keys` apart.
 
         The key and order columns are read several times, so materialize a costly input first.
         """
-        place = F.struct(*keys, *order)
-        cuts, n_cuts = _sample_cuts(rows.select(place.alias("place")))
-
-        def shares_group_with(cut: Column) -> Column:
-            return cut.isNotNull() & all_of(cut[name].eqNullSafe(F.col(name)) for name in keys)
-
-        block = F.col(_BLOCK)
-        rows = rows.withColumn(_BLOCK, _count_up_to(cuts, n_cuts, place)).withColumns(
-            {
-                _BEGAN_EARLIER: shares_group_with(F.get(cuts, block - 1)),
-                _GOES_ON: shares_group_with(F.get(cuts, block)),
-            }
-        )
-        return cls(rows, keys, order)
+        # The constant makes all rows one group if there are no keys.
+        rows = rows.withColumn(_GROUP, F.struct(F.lit(0).alias("_all"), *keys))
+        place = F.struct(_GROUP, *order)
+        places = rows.select(place.alias("place"))
+        cuts, group_hashes = _sample_cuts(places)
+        may_span = f"xxhash64({_GROUP}) IN ({', '.join(f'{h}L' for h in group_hashes)})"
+        blocked = _with_blocks(rows, place, cuts, ArrayType(places.schema[0].dataType))
+        return cls(blocked, order, F.expr(may_span if cuts else "false"))
 
     def sum_before(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of `value` over the group's earlier rows, 0 if there are none."""
@@ -69,34 +63,34 @@ class OrderedGroups:
         return replace(self, _rows=self._rows.withColumn(name, value))
 
     def rows(self) -> DataFrame:
-        return self._rows.drop(_BLOCK, _BEGAN_EARLIER, _GOES_ON)
+        return self._rows.drop(_GROUP, _BLOCK)
 
     def _before(
         self,
         name: str,
         value: Column,
         aggregate: Callable[[Column | str], Column],
-        combine: Callable[[Column, Column], Column],
+        combine: Callable[[str, str], Column],
     ) -> OrderedGroups:
-        # Only the last group of a block can go on, so this has fewer than MAX_BLOCKS rows.
+        # One row per cut and one more per group that holds a cut: at most 2 * MAX_BLOCKS.
         carried = (
-            self._rows.where(_GOES_ON)
-            .groupBy(F.struct(F.lit(0), *self.keys).alias("group"), _BLOCK)
+            self._rows.where(self._may_span)
+            .groupBy(_GROUP, _BLOCK)
             .agg(aggregate(value).alias(_CARRIED))
             .withColumn(
-                _CARRIED, aggregate(_CARRIED).over(Window.partitionBy("group").orderBy(_BLOCK))
+                _CARRIED, aggregate(_CARRIED).over(Window.partitionBy(_GROUP).orderBy(_BLOCK))
             )
-            .selectExpr(f"{_BLOCK} + 1 AS {_BLOCK}", _CARRIED)
+            .selectExpr(_GROUP, f"{_BLOCK} + 1 AS {_BLOCK}", _CARRIED)
         )
         earlier = (
-            Window.partitionBy(_BLOCK, *self.keys)
-            .orderBy(*self.order)
+            Window.partitionBy(_BLOCK, _GROUP)
+            .orderBy(*self._order)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         rows = (
             self._rows.withColumn(name, aggregate(value).over(earlier))
-            .join(F.broadcast(carried), _BLOCK, "left")
-            .withColumn(name, combine(F.col(name), F.expr(f"if({_BEGAN_EARLIER}, {_CARRIED}, NULL)")))
+            .join(F.broadcast(carried), [_BLOCK, _GROUP], "left")
+            .withColumn(name, combine(name, _CARRIED))
             .drop(_CARRIED)
         )
         return replace(self, _rows=rows)
@@ -107,29 +101,34 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return OrderedGroups.of(rows, keys, order).sum_before(name, F.lit(1)).rows()
 
 
-def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
-    """A sorted literal list of the places at which blocks begin, and its length.
+def _sample_cuts(places: DataFrame) -> tuple[list[str], list[int]]:
+    """The sorted places at which blocks begin, as JSON, and the hashes of their groups.
 
     The sample decides only how even the blocks are, never the result.
     """
     blocks = min(MAX_BLOCKS, BLOCKS_PER_TASK * parallelism(places.sparkSession))
     share = min(1.0, blocks * SAMPLES_PER_BLOCK / max(places.count(), 1))
     evenly_spaced = f"(place, i) -> (i + 1) % {SAMPLES_PER_BLOCK} = 0"
-    text, length = (
+    return (
         places.sample(share, seed=0)
         .selectExpr(f"filter(sort_array(collect_set(place)), {evenly_spaced}) AS cuts")
         .selectExpr(f"slice(cuts, 1, {MAX_BLOCKS - 1}) AS cuts")
-        .select(F.to_json("cuts", EXACT_TIMES), F.size("cuts"))
+        .select(
+            F.transform("cuts", lambda cut: F.to_json(cut, EXACT_TIMES)),
+            F.expr(f"array_distinct(transform(cuts, cut -> xxhash64(cut.{_GROUP})))"),
+        )
         .first()
     )
-    return F.from_json(F.lit(text), ArrayType(places.schema[0].dataType), EXACT_TIMES), length
 
 
-def _count_up_to(cuts: Column, n_cuts: int, place: Column) -> Column:
-    """The number of cuts at or before `place`, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in range(n_cuts.bit_length(), -1, -1))
-    return F.aggregate(
-        F.expr(f"array({steps})"),
-        F.lit(0),
-        lambda n, step: F.when(F.get(cuts, n + step - 1) <= place, n + step).otherwise(n),
-    )
+def _with_blocks(
+    rows: DataFrame, place: Column, cuts: list[str], cuts_type: ArrayType
+) -> DataFrame:
+    """Number each row's block by a binary search of the cuts, with one projection per bit."""
+    block = F.col(_BLOCK)
+    rows = rows.withColumn(_BLOCK, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type, EXACT_TIMES), block)
+        rows = rows.withColumn(_BLOCK, block * 2 + F.when(midpoint <= place, 1).otherwise(0))
+    return with_computed(rows, _BLOCK, block)

@@ -64,7 +64,9 @@ def one_or_many(documents: DataFrame, name: str, key: Sequence[str] = DUMP_KEY)
         .select(*key, variants.fields(F.col(BODY), name)[name].alias("_value"))
         .select(
             *key,
-            F.when(is_absent, "absent").when(as_list.isNull(), "single").otherwise("list").alias("shape"),
+            F.when(is_absent, "absent").when(
+                as_list.isNull(), "single"
+            ).otherwise("list").alias("shape"),
             F.transform(items, lambda item: variants.as_text(item, booleans=True)).alias("_texts"),
         )
         .select(
@@ -95,7 +97,9 @@ def replace_in_keys(
         all_keys = sorted(map(json_text.storable, renaming.keys))
         yield renaming.n_renamed, renaming.n_dropped, all_keys, json_text.dump(body), None
 
-    outputs = f"n_renamed int, n_dropped int, all_keys array<string>, {SOURCE} string, {REASON} string"
+    outputs = (
+        f"n_renamed int, n_dropped int, all_keys array<string>, {SOURCE} string, {REASON} string"
+    )
     return expand_rows(documents, rename, [SOURCE], outputs, keep=key)
 
 

@@ -37,9 +37,9 @@ def spread_join(
     salts = SALTS_PER_TASK * parallelism(rows.sparkSession)
     salted = rows.withColumn(SALT, salt(spread_by, salts))
     copies = salted.select(*key, SALT).distinct().join(per_key, list(key))
-    return in_row_order(salted.join(copies, [*key, SALT], how), rows, per_key)
+    return in_column_order(salted.join(copies, [*key, SALT], how), rows, per_key)
 
 
-def in_row_order(joined: DataFrame, rows: DataFrame, other: DataFrame) -> DataFrame:
-    """Undo the reordering of a join by name: the columns of `rows`, then the new ones."""
-    return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *other.columns])))
+def in_column_order(joined: DataFrame, *sides: DataFrame) -> DataFrame:
+    """A join by name moves its key to the front. Put the columns back as the sides had them."""
+    return joined.select(*dict.fromkeys(quoted(name) for side in sides for name in side.columns))

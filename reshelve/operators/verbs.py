@@ -62,7 +62,9 @@ def losers(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return rivals.where(place != F.col("_winner")).drop("_winner", CLAIMS)
 
 
-def apply_action(changes: DataFrame, stored: DataFrame, key: Sequence[str], action: str) -> DataFrame:
+def apply_action(
+    changes: DataFrame, stored: DataFrame, key: Sequence[str], action: str
+) -> DataFrame:
     """Turn changes, at most one per key, into rows for `Collection.upsert`.
 
     A change that fails gets the reason 'exists' or 'missing'. `index` does not read `stored` at
@@ -73,12 +75,19 @@ def apply_action(changes: DataFrame, stored: DataFrame, key: Sequence[str], acti
         return changes
     if action == "update":
         return _merged(_checked(changes, stored, key, F.lit(action)), key, F.lit(True))
-    checked = _checked(changes, stored.select(*key), key, F.lit(action)).drop(_STORED)
+    checked = reject_conflicts(changes, stored, key, action)
     if action == "create":
         return checked
     return checked.drop(*body_schema(changes, key).names).withColumn(DELETED, F.lit(True))
 
 
+def reject_conflicts(
+    changes: DataFrame, stored: DataFrame, key: Sequence[str], action: str
+) -> DataFrame:
+    """Reject the changes that `action` cannot apply, going by the stored keys alone."""
+    return _checked(changes, stored.select(*key), key, F.lit(action)).drop(_STORED)
+
+
 def apply_own_actions(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like `apply_action`, for changes that each name their action in `bulk_action`."""
     action = F.col(ACTION)
@@ -124,7 +133,9 @@ def joint_update(latest: Column, data_type: DataType, after: Column | None = Non
     return F.when(counts, value)
 
 
-def _checked(changes: DataFrame, stored: DataFrame, key: Sequence[str], action: Column) -> DataFrame:
+def _checked(
+    changes: DataFrame, stored: DataFrame, key: Sequence[str], action: Column
+) -> DataFrame:
     """Put the stored body beside each change, and reject the changes that cannot apply."""
     stored_body = F.struct(*map(quoted, body_schema(stored, key).names))
     joined = changes.join(stored.select(*key, stored_body.alias(_STORED)), list(key), "left")
@@ -146,7 +157,9 @@ def _merged(checked: DataFrame, not_body: Sequence[str], is_update: Column) -> D
     change_schema = body_schema(checked, [*not_body, _STORED])
     change = F.struct(*map(quoted, change_schema.names))
     merged = merge_update(
-        schemas.convert(stored, stored_schema, body), schemas.convert(change, change_schema, body), body
+        schemas.convert(stored, stored_schema, body),
+        schemas.convert(change, change_schema, body),
+        body,
     )
     return checked.withColumn(_STORED, merged).select(*others, f"{_STORED}.*")
 

@@ -11,7 +11,8 @@ from reshelve.operators import feeds, replay, results, verbs
 from reshelve.operators.skew import spread_join
 from reshelve.session import materialize
 from reshelve.sources import bulk
-from reshelve.storage.collection import Collection, Version
+from reshelve.storage.collection import Collection
+from reshelve.storage.version import Version
 
 
 def apply_one_action(target: Collection, feed: DataFrame, action: str) -> Version:
@@ -51,7 +52,9 @@ def replay_requests(target: Collection, requests: DataFrame) -> Version:
     key, stored = before.key, target.read(before)
     items = bulk.decode_requests(requests, skip_blank_lines=True)
     has_doc = variants.is_object(variants.at(variants.parse(target.spark, "body"), "$.doc"))
-    fault = F.when(F.isnull(ID), "missing_id").when((F.col(ACTION) == "update") & ~has_doc, "missing_doc")
+    fault = F.when(F.isnull(ID), "missing_id").when(
+        (F.col(ACTION) == "update") & ~has_doc, "missing_doc"
+    )
     feed = materialize(
         results.reject(items, fault).selectExpr(
             f"struct(request_id, item_no) AS {SEQ}", *key, ACTION, f"body AS {SOURCE}", REASON, RAW
@@ -62,7 +65,9 @@ def replay_requests(target: Collection, requests: DataFrame) -> Version:
     documents = replay.fold_json(changes, stored, key).selectExpr(
         *key, SOURCE, f"{feeds.LAST_SEQ}.request_id AS last_request_id", DELETED
     )
-    failures = [feed.where(f"{REASON} IS NOT NULL"), replay.failed_json_changes(changes, stored, key)]
+    failures = [
+        feed.where(f"{REASON} IS NOT NULL"), replay.failed_json_changes(changes, stored, key)
+    ]
     return target.upsert(documents, rejects=failures, onto=before)
 
 
@@ -74,6 +79,8 @@ def _failed(headers: DataFrame, stored: DataFrame, key: Sequence[str], action: s
         "delete": (f"_present IS NULL OR {SEQ} > _first_seq", "missing"),
     }[action]
     present = stored.select(*key, F.lit(True).alias("_present"))
-    facts = headers.groupBy(*key).agg(F.min(SEQ).alias("_first_seq")).join(present, list(key), "left")
+    facts = (
+        headers.groupBy(*key).agg(F.min(SEQ).alias("_first_seq")).join(present, list(key), "left")
+    )
     failed = spread_join(headers.distinct(), facts, key, [SEQ], "inner").where(fails)
     return failed.select(*headers.columns, F.lit(reason).alias(REASON))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from reshelve.columns import CLAIMS, ID, SOURCE
 from reshelve.operators import mappings, verbs
 from reshelve.operators.lookup import Lookup
+from reshelve.operators.python_rows import from_records
 from reshelve.storage.store import Store
 
 INDEX_KEY = ("_type", ID)
@@ -60,19 +61,32 @@ def create_targets(store: Store, plans: DataFrame, catalog: DataFrame) -> DataFr
 
     Returns each plan's `outcome`, and the definition of its target just after its turn.
     """
-    definitions = catalog.select("index_name", F.struct(*DEFINITION))
+    earlier = [
+        {"index_name": n, **store.collection(n).version().settings}
+        for n in store.collection_names()
+    ]
+    listed = catalog.select("index_name", *DEFINITION)
+    unlisted = from_records(store.spark, earlier, listed.schema).join(
+        listed, "index_name", "left_anti"
+    )
+    sources, existing = (
+        d.select("index_name", F.struct(*DEFINITION)) for d in (listed, listed.union(unlisted))
+    )
     known = (
         plans.selectExpr("plan_id", "from_index", "to_index")
         .withColumn("is_valid", F.expr("(from_index != '' AND to_index != '') IS TRUE"))
-        .join(definitions.toDF("from_index", "source"), "from_index", "left")
-        .join(definitions.toDF("to_index", "existing"), "to_index", "left")
+        .join(sources.toDF("from_index", "source"), "from_index", "left")
+        .join(existing.toDF("to_index", "existing"), "to_index", "left")
     )
     creations = (
         known.where("is_valid AND source IS NOT NULL AND existing IS NULL")
         .groupBy("to_index")
         .agg(F.min("plan_id").alias("created_by"), F.min_by("source", "plan_id").alias("created"))
     )
-    create_indices(store, settings_rows(creations.selectExpr("to_index AS index_name", "created.*"), "index_name"))
+    create_indices(
+        store,
+        settings_rows(creations.selectExpr("to_index AS index_name", "created.*"), "index_name"),
+    )
     outcome = """CASE WHEN NOT is_valid THEN 'invalid' WHEN plan_id = created_by THEN 'created'
                       WHEN target IS NOT NULL THEN 'exists' ELSE 'no_source' END"""
     return (
@@ -87,7 +101,9 @@ def consolidate(store: Store, catalog: DataFrame, documents: DataFrame) -> DataF
 
     The copy from the greatest member index wins, and `n_copies` counts the members that had one.
     """
-    aliases = mappings.alias_members(catalog).groupBy("index_name").agg(F.collect_list("alias_name"))
+    aliases = (
+        mappings.alias_members(catalog).groupBy("index_name").agg(F.collect_list("alias_name"))
+    )
     copies = (
         Lookup(aliases.toDF("_index", "names"), ["_index"])
         .attach(documents, "aliases")

@@ -95,7 +95,7 @@ class Migration:
         """
         before = target.version()
         documents = source.read() if isinstance(source, Collection) else source
-        changes = self._changes(documents, before.key)
+        changes = _one_per_key(self._results(documents, before.key), before.key, self.action)
         if self.schema_patch is not None:
             before = target.altered(before, document_schema(changes))
         if self.action != "index":
@@ -116,27 +116,26 @@ class Migration:
         target.report("migration", asdict(report))
         return report
 
-    def dry_run(self, source: Collection | DataFrame, target: Collection | None = None) -> DataFrame:
+    def dry_run(
+        self, source: Collection | DataFrame, target: Collection | None = None
+    ) -> DataFrame:
         """The figures of `Report` as one row, without writing. `index` needs no target."""
         key = target.version().key if target else (ID,)
-        changes = self._changes(source.read() if isinstance(source, Collection) else source, key)
+        rows = self._results(source.read() if isinstance(source, Collection) else source, key)
+        changes = _one_per_key(rows.drop(*body_schema(rows, key).names), key, self.action)
         if self.action != "index":
             if target is None:
                 raise ValueError(f"what {self.action!r} does depends on the target")
-            stored = target.read().select(*key)
-            changes = verbs.apply_action(changes, stored, key, self.action)
+            changes = verbs.reject_conflicts(changes, target.read(), key, self.action)
         return changes.agg(*_counts(changes))
 
-    def _changes(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One change per key, among the rows that were dropped or rejected."""
+    def _results(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
         rows = self.select(documents, key)
         if self.transform is not None:
             rows = self.transform(rows)
         if self.schema_patch is not None:
             rows = _patched(rows, schemas.as_schema(self.schema_patch), key)
-        if self.keep_empty:
-            rows = results.blank_empty(rows, key)
-        return _without_collisions(rows, key, self.action) if ORIGIN in rows.columns else rows
+        return results.blank_empty(rows, key) if self.keep_empty else rows
 
 
 def _patched(rows: DataFrame, patch: StructType, key: Sequence[str]) -> DataFrame:
@@ -147,12 +146,14 @@ def _patched(rows: DataFrame, patch: StructType, key: Sequence[str]) -> DataFram
     return schemas.conform(results.reject(rows, misfit), schema)
 
 
-def _without_collisions(rows: DataFrame, key: Sequence[str], action: str) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], action: str) -> DataFrame:
     """Fold results that got the same new id, as if written in order of source id and position.
 
     Dropped and rejected rows pass through as groups of their own, under their source id if they
     have no other.
     """
+    if ORIGIN not in rows.columns:
+        return rows
     order = F.struct(ORIGIN, POSITION)
     is_aside = f"{_value(rows, EMPTY, 'false')} OR {_value(rows, REASON, 'NULL')} IS NOT NULL"
     rows = rows.withColumns(

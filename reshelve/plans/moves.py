@@ -1,7 +1,6 @@
 """Procedures that move documents between collections. Each one is safe to run again."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reshelve.errors import VerificationError
 from reshelve.operators import compare, verbs
@@ -58,7 +57,7 @@ def mirror(source: DataFrame, target: Collection, change_log: Collection) -> Non
     unequal = compare.reconcile(source, target.read(after), key).where("status != 'equal'").count()
     if unequal:
         raise VerificationError(f"{unequal} documents of {target.name!r} still differ")
-    target.report("mirror", after.counts)
+    target.report("mirror", {"changes": after.written})
 
 
 def upsert_newer(source: DataFrame, target: Collection, version_column: str) -> DataFrame:

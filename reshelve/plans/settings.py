@@ -11,8 +11,9 @@ from reshelve.functions import json_text, search_queries
 from reshelve.operators import mappings, schemaless, verbs
 from reshelve.operators.paging import Page
 from reshelve.plans.migration import Migration, Report
-from reshelve.storage.collection import Collection, Version
+from reshelve.storage.collection import Collection
 from reshelve.storage.store import Store
+from reshelve.storage.version import Version
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,7 +44,12 @@ class Plan:
 
     @property
     def page(self) -> Page | None:
-        if self.with_scroll or self.page_no is None or self.page_no < 0 or (self.page_size or 0) < 1:
+        if (
+            self.with_scroll
+            or self.page_no is None
+            or self.page_no < 0
+            or (self.page_size or 0) < 1
+        ):
             return None
         return Page(self.page_no, self.page_size)
 
@@ -66,7 +72,9 @@ def run_plan(plan: Plan, source_store: Store, target_store: Store | None = None)
         return Outcome("invalid")
     if plan.bulk_action not in verbs.ACTIONS:
         return Outcome("bad_action")
-    source, target = source_store.collection(plan.from_index), target_store.collection(plan.to_index)
+    source, target = (
+        source_store.collection(plan.from_index), target_store.collection(plan.to_index)
+    )
     if not target.exists():
         return Outcome("no_target")
     origin = source.version() if source.exists() else _nothing_like(target)
@@ -87,12 +95,14 @@ def run_plan(plan: Plan, source_store: Store, target_store: Store | None = None)
 
 def of_type(documents: DataFrame, type_name: str) -> DataFrame:
     """The documents of one type. A collection without a `_type` column has only one."""
-    return documents.where(F.col("_type") == type_name) if "_type" in documents.columns else documents
+    return (
+        documents.where(F.col("_type") == type_name) if "_type" in documents.columns else documents
+    )
 
 
 def _nothing_like(target: Collection) -> Version:
     version = target.version()
-    return Version(0, version.schema, version.key, version.format, version.options, settings={})
+    return Version(0, version.schema, version.key, version.format, version.options)
 
 
 def _migration(plan: Plan, origin: Version) -> Migration:
@@ -120,8 +130,12 @@ def _declared(version: Version) -> dict:
 def _patch_mappings(plan: Plan, origin: Version, target: Collection) -> None:
     patch = json_text.load_object(plan.mapping_patch)
     if patch:
-        schema = json_text.merge(_declared(origin).get(plan.from_type), patch, lists_by_position=True)
-        target.configure(mappings=json_text.dump(_declared(target.version()) | {plan.to_type: schema}))
+        schema = json_text.merge(
+            _declared(origin).get(plan.from_type), patch, lists_by_position=True
+        )
+        target.configure(
+            mappings=json_text.dump(_declared(target.version()) | {plan.to_type: schema})
+        )
 
 
 def _move_alias(plan: Plan, source_store: Store, target_store: Store) -> None:

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from reshelve.columns import quoted
 from reshelve.errors import ReshelveError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -34,6 +37,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def total_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: the size of these columns as JSON, to hold against `MAX_BROADCAST_BYTES`.
+
+    Spark's own estimates go by compressed files, and can be too low by a large factor.
+    """
+    return F.expr(
+        f"zeroifnull(sum(octet_length(to_json(struct({', '.join(map(quoted, columns))})))))"
+    )
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -57,8 +57,12 @@ def send_in_batches(
                 }
             )
 
-    bodies = documents.select(ID, F.struct(*map(quoted, body_schema(documents).names)).alias("body"))
-    return bodies.mapInArrow(send, f"{ID} string, http_status int, batch_id string, batch_items int")
+    bodies = documents.select(
+        ID, F.struct(*map(quoted, body_schema(documents).names)).alias("body")
+    )
+    return bodies.mapInArrow(
+        send, f"{ID} string, http_status int, batch_id string, batch_items int"
+    )
 
 
 def reject_refused(answers: DataFrame) -> DataFrame:

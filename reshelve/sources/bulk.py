@@ -14,7 +14,6 @@ from reshelve.columns import ACTION, ID, RAW, REASON, SEQ, SOURCE, body_schema,
 from reshelve.functions import variants
 from reshelve.functions.nested import bind, with_computed
 from reshelve.operators.verbs import ACTIONS
-from reshelve.session import parallelism
 
 MALFORMED = "malformed"
 CHANGES_PER_FILE = 5_000
@@ -54,7 +53,7 @@ def write_files(changes: DataFrame, folder: str, changes_per_file: int = CHANGES
     writers = math.ceil(changes.count() / (changes_per_file * FILES_PER_WRITER))
     if writers > MAX_WRITERS:
         raise ValueError("too many files to keep their names in order: raise changes_per_file")
-    writers = max(writers, min(parallelism(changes.sparkSession), MAX_WRITERS))
+    writers = max(writers, min(changes.sparkSession.sparkContext.defaultParallelism, MAX_WRITERS))
     (
         changes.select(SEQ, encoded(changes).alias("value"))
         .distinct()
@@ -93,9 +92,13 @@ def decode_requests(requests: DataFrame, skip_blank_lines: bool = False) -> Data
     takes time linear in the request, and neither Python nor a shuffle.
     """
     spark = requests.sparkSession
-    ignored = r"\A\s*\z" if skip_blank_lines else r"\A\z"
-    lines = F.filter(F.split("payload", r"\r?(\n|\z)"), lambda line: ~line.rlike(ignored))
-    described = with_computed(requests, "_lines", F.transform(lines, lambda text: _describe(spark, text)))
+    lines = F.filter(
+        F.expr(r"split(replace(payload || '\n', '\r\n', '\n'), '\n')"),
+        lambda line: line.rlike(r"\S") if skip_blank_lines else line != "",
+    )
+    described = with_computed(
+        requests, "_lines", F.transform(lines, lambda text: _describe(spark, text))
+    )
     # H is a header that needs a body, D one that does not, O another object and X anything else.
     paired = with_computed(
         described, "_roles", F.expr("regexp_replace(array_join(_lines.letter, ''), 'H[HDO]', 'Pb')")
@@ -122,17 +125,25 @@ def decode_requests(requests: DataFrame, skip_blank_lines: bool = False) -> Data
 def _describe(spark: SparkSession, text: Column) -> Column:
     """A line's text and letter, and the action and id that it would have as a header."""
 
-    def from_members(members: Column) -> Column:
-        action, details = F.get(F.map_keys(members), 0), F.get(F.map_values(members), 0)
-        is_header = (F.size(members) == 1) & action.isin(*ACTIONS) & variants.is_object(details)
+    def describe(value: Column) -> Column:
+        action = F.coalesce(
+            *(F.when(variants.is_object(variants.at(value, f"$.{name}")), name) for name in ACTIONS)
+        )
+        return bind(action, lambda action: describe_as(value, action))
+
+    def describe_as(value: Column, action: Column) -> Column:
+        is_header = action.isNotNull() & (F.size(variants.members(value)) == 1)
         letter = (
-            F.when(members.isNull(), "X")
-            .when(is_header, F.when(action == "delete", "D").otherwise("H"))
-            .otherwise("O")
+            F.when(is_header, F.when(action == "delete", "D").otherwise("H"))
+            .when(variants.is_object(value), "O")
+            .otherwise("X")
         )
-        doc_id = F.when(is_header, bind(variants.at(details, f"$.{ID}"), variants.as_text))
+        doc_id = variants.at(value, F.concat(F.lit("$."), action, F.lit(f".{ID}")))
         return F.struct(
-            text.alias("text"), letter.alias("letter"), action.alias("action"), doc_id.alias("id")
+            text.alias("text"),
+            letter.alias("letter"),
+            action.alias("action"),
+            bind(doc_id, variants.as_text).alias("id"),
         )
 
-    return bind(variants.members(variants.parse(spark, text)), from_members)
+    return bind(variants.parse(spark, text), describe)

@@ -77,8 +77,15 @@ class SearchIndex:
         add = {"add": {"index": self.name, "alias": alias}}
         remove = {"remove": {"index": source.name, "alias": alias}}
         is_near = source.transport == self.transport
-        leaves = alias in source.features().get("aliases", ()) and not (is_near and source.name == self.name)
-        self._request("POST", "/_aliases", json.dumps({"actions": [add, remove] if leaves and is_near else [add]}))
+        leaves = (
+            alias in source.features().get("aliases", ())
+            and not (is_near and source.name == self.name)
+        )
+        self._request(
+            "POST",
+            "/_aliases",
+            json.dumps({"actions": [add, remove] if leaves and is_near else [add]}),
+        )
         if leaves and not is_near:
             source._request("POST", "/_aliases", json.dumps({"actions": [remove]}))
 
@@ -102,7 +109,9 @@ class SearchIndex:
                 if slices > 1:
                     request["slice"] = {"id": number, "max": slices}
                 for attempt, page_no, text in self._slice_pages(request, keep_alive):
-                    page = {"scan_id": number, "attempt": attempt, "page_no": page_no, "response": text}
+                    page = {
+                        "scan_id": number, "attempt": attempt, "page_no": page_no, "response": text
+                    }
                     yield pa.RecordBatch.from_pylist([page])
 
         schema = "scan_id long, attempt long, page_no long, response string"
@@ -120,14 +129,23 @@ class SearchIndex:
 
     def _slice_pages(self, request: dict, keep_alive: str) -> Iterator[tuple[int, int, str]]:
         for attempt in self._tries():
-            text = self._request("POST", self._path(f"/_search?scroll={keep_alive}"), json.dumps(request))
+            text = self._request(
+                "POST", self._path(f"/_search?scroll={keep_alive}"), json.dumps(request)
+            )
             page_no = fetched = 0
             while text is not None:
                 yield attempt, page_no, text
                 page = json.loads(text)
-                cursor, hits, total = page["_scroll_id"], page["hits"]["hits"], page["hits"]["total"]
+                cursor, hits, total = (
+                    page["_scroll_id"], page["hits"]["hits"], page["hits"]["total"]
+                )
                 if not hits:
-                    self._request("DELETE", "/_search/scroll", json.dumps({"scroll_id": cursor}), may_lack=True)
+                    self._request(
+                        "DELETE",
+                        "/_search/scroll",
+                        json.dumps({"scroll_id": cursor}),
+                        may_lack=True,
+                    )
                     # A failed shard or a repeated request can make a cursor skip documents.
                     if fetched == (total["value"] if isinstance(total, dict) else total):
                         return
@@ -150,7 +168,9 @@ class SearchIndex:
                 break
         return statuses
 
-    def _request(self, method: str, path: str, body: str | None = None, may_lack: bool = False) -> str | None:
+    def _request(
+        self, method: str, path: str, body: str | None = None, may_lack: bool = False
+    ) -> str | None:
         """The text of a successful response. With `may_lack`, None for "not found"."""
         for _ in self._tries():
             try:

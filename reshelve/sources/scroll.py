@@ -66,7 +66,9 @@ def audit_scans(pages: DataFrame) -> DataFrame:
     Of a page that was fetched more than once, the last good response is used.
     """
     ids = F.transform("hits", lambda hit: variants.as_string(variants.at(hit, f"$.{ID}")))
-    responses = with_hits(pages).select("response_id", "scan_id", "page_no", "total", ids.alias("ids"))
+    responses = with_hits(pages).select(
+        "response_id", "scan_id", "page_no", "total", ids.alias("ids")
+    )
     used = materialize(
         responses.dropDuplicates(["response_id"])
         .groupBy("scan_id", "page_no")
@@ -80,7 +82,9 @@ def audit_scans(pages: DataFrame) -> DataFrame:
     figures = used.groupBy("scan_id").agg(
         F.expr("sum(n_bad) AS bad_responses"),
         F.expr("count(ids) AS n_pages"),
-        F.expr("greatest(max(page_no) + 1L, 0) - count_if(page_no >= 0 AND ids IS NOT NULL) AS missing_pages"),
+        F.expr(
+            "greatest(max(page_no) + 1L, 0) - count_if(page_no >= 0 AND ids IS NOT NULL) AS missing_pages"
+        ),
         F.expr("max(total) AS expected"),
         F.expr("zeroifnull(sum(array_size(ids))) AS n_hits"),
         F.expr("count_if(array_size(ids) = 0) > 0 AS ended"),

@@ -5,7 +5,7 @@ be seen. So every write goes to a new folder, and takes effect when a small vers
 names the folder is published. Nothing is ever overwritten or deleted.
 
 A keyed write stores only its changes, so it costs the same whatever the size of the collection.
-Readers lay the changes over the base until `compact` folds them in.
+Readers lay the changes over the base with an anti join, until `compact` folds them in.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 from functools import reduce
 from urllib.parse import unquote
 
@@ -24,7 +24,10 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from reshelve.columns import DELETED, ID, REASON, document_schema, quoted
 from reshelve.errors import MissingCollectionError, SchemaConflictError
 from reshelve.functions import schemas
+from reshelve.session import MAX_BROADCAST_BYTES, total_bytes
+from reshelve.storage import buckets
 from reshelve.storage.files import Folder, VersionFiles
+from reshelve.storage.version import Part, Version
 
 log = logging.getLogger(__name__)
 
@@ -32,51 +35,16 @@ MAX_CHANGE_SETS = 8
 # Changes smaller than this share of the base are merged with each other, not into the base.
 COMPACTION_SHARE = 0.25
 
-_PART = "stored_as"
+_KIND = "stored_as"
 _AGE = "_age"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a collection. Its own folders are relative to the root of the store."""
-
-    number: int
-    schema: StructType
-    key: Sequence[str]
-    format: str
-    options: Mapping[str, str]
-    settings: Mapping[str, object]
-    base: Sequence[str] = ()
-    changes: Sequence[str] = ()
-    # The number of documents, where it is known without merging changes.
-    size: int | None = 0
-    # Values that jobs publish together with their data, to find their place after a restart.
-    progress: Mapping[str, object] = field(default_factory=dict)
-    # What the write that made this version did, and where it put the rows that it refused.
-    counts: Mapping[str, int] = field(default_factory=dict)
-    quarantine: str | None = None
-
-    @property
-    def is_blank(self) -> bool:
-        return not (self.base or self.changes)
-
-    def emptied(self, schema: StructType) -> Version:
-        return replace(self, schema=schema, base=(), changes=(), size=0)
-
-    def with_folder(self, folder: str, schema: StructType, size: int | None = None) -> Version:
-        """New data is a change set if it may have the keys of older data, else part of the base."""
-        grown = replace(self, schema=schemas.extend(self.schema, schema), size=None)
-        if self.is_blank:
-            return replace(grown, base=[folder], size=size)
-        if self.key:
-            return replace(grown, changes=[*self.changes, folder])
-        return replace(grown, base=[*self.base, folder])
-
-
 class Collection:
     """A handle on a collection, which need not exist yet. Get one from `Store.collection`.
 
-    There may be any number of readers, but one writer at a time.
+    There may be any number of readers, but one writer at a time. In all writes, rows with a
+    `_reason` go to quarantine. `onto` is the version that the rows were derived from: the write
+    fails if a newer one has been published. `progress` is published together with the rows.
     """
 
     def __init__(
@@ -97,8 +65,10 @@ class Collection:
         self._options = options
         self._versions = VersionFiles(root, f"{home}/versions")
 
+    # Definition
+
     def exists(self) -> bool:
-        return self._versions.last_number() > 0
+        return self._versions.has(1)
 
     def create(
         self,
@@ -106,42 +76,41 @@ class Collection:
         key: Sequence[str] = (ID,),
         settings: Mapping[str, object] | None = None,
     ) -> bool:
-        """Create the collection, empty, unless it exists. Returns whether it was created."""
+        """Create the collection, empty, unless it exists. Returns whether it was created.
+
+        With the setting `buckets`, the base is kept in that many buckets by key, and no later
+        read or write has to shuffle it.
+        """
         if self.exists():
             return False
-        schema = schemas.as_schema(schema).toNullable()
-        if not set(key) <= set(schema.names):
-            raise ValueError(f"the schema of {self.name!r} lacks a column of the key {key}")
-        self._publish_next(Version(0, schema, key, self._format, self._options, settings or {}))
+        self._publish(self._blank(schema, key, settings))
         return True
 
-    def attach(self, path: str, schema: StructType | str, key: Sequence[str] = (ID,)) -> Version:
-        """Create the collection over existing files in the store's format, without copying them.
-
-        The files are only ever read. Later writes go to the store.
-        """
-        empty = Version(0, schemas.as_schema(schema), key, self._format, self._options, {})
-        return self._publish_next(empty.with_folder(Folder(self.spark, path).path, empty.schema))
-
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
         number = number or self._versions.last_number()
         if not number:
             raise MissingCollectionError(f"no collection {self.name!r} in {self._root.path}")
-        stored = self._versions.read(number)
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        return Version.from_json(self._versions.read(number))
 
     def history(self, since: int = 1) -> Iterator[Version]:
         """All versions from the given number on, oldest first."""
         return map(self.version, range(since, self._versions.last_number() + 1))
 
+    def configure(self, **settings: object) -> Version:
+        """Add or change settings."""
+        current = self.version().without_outcome()
+        return self._publish(replace(current, settings={**current.settings, **settings}))
+
+    # Reading
+
     def read(self, version: Version | None = None) -> DataFrame:
         """All documents. Later writes do not change what the DataFrame returns."""
         version = version or self.version()
         base = self._scan(version, version.base)
         if not version.changes:
             return base
-        return self._unchanged(version, base).union(self._changed(version))
+        return self._unchanged(version, base).union(_live(self._net_changes(version)))
 
     def lookup(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """The documents that agree with a row of `keys`, which holds all or part of the key.
@@ -149,22 +118,22 @@ class Collection:
         Cheaper than filtering `read`, because only the wanted documents are merged.
         """
         version = version or self.version()
-        if not version.changes:
-            return self._scan(version, version.base).join(keys, keys.columns, "left_semi")
-        layers = self._layers(version, [version.base, *([name] for name in version.changes)])
+        layers = self._layers(version, [version.base, *([part] for part in version.changes)])
         wanted = layers.join(keys, keys.columns, "left_semi").select(*map(quoted, layers.columns))
-        return _live(_newest(wanted, version.key))
+        return _live(_newest(wanted, version.key) if version.changes else wanted.drop(_AGE))
 
     def read_slices(self, count: int, version: Version) -> list[DataFrame]:
-        """Disjoint parts that add up to `read(version)` and read each base file only once.
+        """Disjoint slices that add up to `read(version)` and read each base file only once.
 
-        The same arguments always give the same parts.
+        The same arguments always give the same slices.
         """
-        files = sorted(map(unquote, self._scan(version, version.base).inputFiles()))
-        slices = [self._load(version, files[i::count]) for i in range(min(count, len(files)))]
+        files = [
+            Part(unquote(uri)) for uri in sorted(self._scan(version, version.base).inputFiles())
+        ]
+        slices = [self._scan(version, files[i::count]) for i in range(min(count, len(files)))]
         if not version.changes:
             return slices
-        return [*(self._unchanged(version, part) for part in slices), self._changed(version)]
+        return [*(self._unchanged(version, s) for s in slices), _live(self._net_changes(version))]
 
     def rejects(self, since: int = 1) -> DataFrame:
         """The rows quarantined by the writes from the given version on, with their `_reason`."""
@@ -176,21 +145,19 @@ class Collection:
         reader = self.spark.read.format(current.format).options(**current.options)
         return reader.option("mergeSchema", True).load(folders)
 
-    def replace(self, rows: DataFrame, *, onto: Version | None = None) -> Version:
-        """Make `rows` the whole content, and their schema the collection's.
+    # Writing
 
-        Here and in the other writes, rows with a `_reason` go to quarantine instead, and `onto`
-        is the version that the rows were derived from: the write fails if there is a newer one.
-        """
-        draft = (onto or self.version()).emptied(document_schema(rows).toNullable())
-        return self._publish_next(self._with_rows(draft, rows))
+    def replace(self, rows: DataFrame, *, onto: Version | None = None) -> Version:
+        """Make `rows` the whole content, and their schema the collection's."""
+        draft = (onto or self.version()).emptied(document_schema(rows))
+        return self._publish(self._with_rows(draft, rows))
 
     def append(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> Version:
         """Add rows to a collection without a key, such as a journal."""
         current = self.version()
         if current.key:
             raise ValueError(f"{self.name!r} has a key: use upsert")
-        return self._publish_next(self._with_rows(current, rows), progress)
+        return self._publish(self._with_rows(current, rows), progress)
 
     def upsert(
         self,
@@ -210,30 +177,20 @@ class Collection:
         """
         draft = self._with_room_for_changes(onto or self.version())
         result = self._with_rows(draft, rows, rejects)
-        if own_keys and DELETED not in rows.columns and result.counts["written"] == draft.size:
-            result = replace(result, base=result.changes[-1:], changes=(), size=draft.size)
-        return self._publish_next(result, progress)
-
-    def upsert_folder(self, folder: str, schema: StructType) -> Version:
-        """Upsert documents that already lie in a folder of the store, without copying them."""
-        draft = self._with_room_for_changes(self.version()).with_folder(folder, schema)
-        return self._publish_next(replace(draft, counts={}, quarantine=None))
+        if own_keys and DELETED not in rows.columns and result.written == draft.size:
+            result = replace(result, base=result.changes, changes=())
+        return self._publish(result, progress)
 
-    def configure(self, **settings: object) -> Version:
-        """Add or change settings."""
-        current = self.version()
-        return self.restore(replace(current, settings={**current.settings, **settings}))
-
-    def restore(self, version: Version) -> Version:
-        """Go back to an earlier version. No data is copied."""
-        number = self._versions.last_number()
-        return self._publish_next(replace(version, number=number, counts={}, quarantine=None))
+    def attach(self, path: str, schema: StructType | str, key: Sequence[str] = (ID,)) -> Version:
+        """Upsert existing files without copying them, creating the collection unless it exists.
 
-    def clone(self, original: Collection) -> Version:
-        """Become a copy of another collection that shares its files, to rehearse writes on."""
-        version = original.version()
-        base, changes = ([*map(original._path, part)] for part in (version.base, version.changes))
-        return self.restore(replace(version, base=base, changes=changes))
+        The files are in the store's format, hold each key once, and are only ever read.
+        """
+        added = self._blank(schema, key)
+        draft = self._with_room_for_changes(self.version()) if self.exists() else added
+        part = Part(Folder(self.spark, path).path.removeprefix(f"{self._root.path}/"))
+        schema = schemas.extend(draft.schema, added.schema)
+        return self._publish(replace(draft.with_part(part).without_outcome(), schema=schema))
 
     def altered(self, version: Version, patch: StructType) -> Version:
         """An unpublished copy of `version` with `patch` laid over its schema, to upsert onto.
@@ -246,17 +203,34 @@ class Collection:
         documents = self.read(version)
         checked = documents.withColumn(REASON, schemas.first_misfit(documents, schema))
         converted = self._with_rows(version.emptied(schema), schemas.conform(checked, schema))
-        if converted.quarantine:
+        if converted.rejected:
             raise SchemaConflictError(
-                f"{converted.counts['rejected']} documents of {self.name!r} do not fit the new "
-                f"schema; see {self._path(converted.quarantine)}"
+                f"{converted.rejected} documents of {self.name!r} do not fit the new schema; "
+                f"see {self._path(converted.quarantine)}"
             )
         return converted
 
     def compact(self) -> Version:
         """Fold all changes into the base, so that reading is a plain scan again."""
         current = self.version()
-        return self._publish_next(self._compacted(current)) if current.changes else current
+        return self._publish(self._compacted(current)) if current.changes else current
+
+    def restore(self, version: Version) -> Version:
+        """Go back to an earlier version. No data is copied."""
+        return self._publish(
+            replace(version.without_outcome(), number=self._versions.last_number())
+        )
+
+    def clone(self, original: Collection) -> Version:
+        """Become a copy of another collection that shares its files, to rehearse writes on."""
+        version = original.version()
+        base, changes = (
+            [replace(part, folder=original._path(part.folder)) for part in parts]
+            for parts in (version.base, version.changes)
+        )
+        return self.restore(replace(version, base=base, changes=changes))
+
+    # Reports
 
     def report(self, title: str, figures: Mapping[str, object]) -> None:
         """Log the figures of a run, and keep them in the collection's `reports` folder."""
@@ -270,64 +244,88 @@ class Collection:
         names = [name for name in self._root.names(folder) if name.endswith(".json")]
         return [self._root.read_json(f"{folder}/{name}") for name in names]
 
+    def _blank(
+        self,
+        schema: StructType | str,
+        key: Sequence[str],
+        settings: Mapping[str, object] | None = None,
+    ) -> Version:
+        schema = schemas.as_schema(schema).toNullable()
+        if not set(key) <= set(schema.names):
+            raise ValueError(f"the schema of {self.name!r} lacks a column of the key {key}")
+        return Version(0, schema, key, self._format, self._options, settings or {})
+
     def _path(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._root.path}/{folder}"
 
-    def _load(self, version: Version, paths: Sequence[str], *extra: StructField) -> DataFrame:
-        reader = self.spark.read.format(version.format).options(**version.options)
-        return reader.schema(StructType([*version.schema, *extra])).load(list(paths))
-
-    def _scan(self, version: Version, folders: Sequence[str], *extra: StructField) -> DataFrame:
-        return self._load(version, [self._path(folder) for folder in folders], *extra)
-
-    def _layers(self, version: Version, layers: Sequence[Sequence[str]]) -> DataFrame:
-        """The rows of several groups of folders, given oldest first, each row with its age."""
+    def _scan(
+        self, version: Version, parts: Sequence[Part], schema: StructType | None = None
+    ) -> DataFrame:
+        paths, schema = [self._path(part.folder) for part in parts], schema or version.schema
+        if len(parts) == 1 and parts[0].buckets:
+            layout = version.format, version.options, version.key, parts[0].buckets
+            return buckets.load(self.spark, paths[0], schema, *layout)
+        return self.spark.read.load(paths, version.format, schema, **version.options)
+
+    def _layers(self, version: Version, layers: Sequence[Sequence[Part]]) -> DataFrame:
+        """The rows of several groups of parts, given oldest first, each row with its age."""
+        schema = StructType([*version.schema, StructField(DELETED, BooleanType())])
         scans = [
-            self._scan(version, folders, StructField(DELETED, BooleanType())).selectExpr(
-                "*", f"{age} AS {_AGE}"
-            )
-            for age, folders in enumerate(reversed(layers))
+            self._scan(version, parts, schema).selectExpr("*", f"{age} AS {_AGE}")
+            for age, parts in enumerate(reversed(layers))
         ]
         return reduce(DataFrame.union, scans)
 
     def _net_changes(self, version: Version) -> DataFrame:
-        layers = self._layers(version, [[name] for name in version.changes])
+        layers = self._layers(version, [[part] for part in version.changes])
         return layers.drop(_AGE) if len(version.changes) == 1 else _newest(layers, version.key)
 
-    def _changed(self, version: Version) -> DataFrame:
-        return _live(self._net_changes(version))
-
     def _unchanged(self, version: Version, base: DataFrame) -> DataFrame:
-        changed_keys = self._scan(version, version.changes).select(*version.key)
-        kept = base.join(changed_keys, list(version.key), "left_anti")
-        return kept.select(*map(quoted, base.columns))
-
-    def _with_rows(self, draft: Version, rows: DataFrame, rejects: Sequence[DataFrame] = ()) -> Version:
+        key = list(version.key)
+        changed = self._scan(version, version.changes, StructType([version.schema[k] for k in key]))
+        sizes = [part.key_bytes for part in version.changes]
+        if None not in sizes and sum(sizes) <= MAX_BROADCAST_BYTES:
+            changed = F.broadcast(changed)
+        return base.join(changed, key, "left_anti").select(*map(quoted, base.columns))
+
+    def _with_rows(
+        self, draft: Version, rows: DataFrame, rejects: Sequence[DataFrame] = ()
+    ) -> Version:
         """Write documents and rejects in one pass, and add them to an unpublished version."""
         schema = schemas.extend(draft.schema, document_schema(rows))
         for more in rejects:
             rows = rows.unionByName(more, allowMissingColumns=True)
-        folder = f"{self._home}/data/{draft.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        may_reject = REASON in rows.columns
-        rejected = f"{REASON} IS NOT NULL" if may_reject else "false"
-        observation = Observation()
-        rows = (_live(rows) if draft.is_blank else rows).observe(
-            observation,
-            F.expr(f"count_if(NOT ({rejected})) AS written"),
-            F.expr(f"count_if({rejected}) AS rejected"),
+        n_buckets = draft.settings.get("buckets") if draft.is_blank else None
+        if draft.is_blank:
+            rows = _live(rows).repartition(n_buckets, *draft.key) if n_buckets else _live(rows)
+
+        # Counted in the last stage, where Spark counts a retried task only once.
+        reason, counts = REASON if REASON in rows.columns else "NULL", Observation()
+        rows = rows.observe(
+            counts,
+            F.expr(f"count(1) - count({reason}) AS written"),
+            F.expr(f"count({reason}) AS rejected"),
+            total_bytes(draft.key).alias("key_bytes"),
         )
+        folder = documents = f"{self._home}/data/{draft.number + 1:010d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write
-        if may_reject:
-            part = F.expr(f"if({rejected}, 'rejects', 'documents')")
-            writer = rows.withColumn(_PART, part).write.partitionBy(_PART)
-        writer.format(draft.format).options(**draft.options).save(self._path(folder))
-
-        counts = observation.get
-        if counts["written"]:
-            documents = f"{folder}/{_PART}=documents" if may_reject else folder
-            draft = draft.with_folder(documents, schema, counts["written"])
-        quarantine = f"{folder}/{_PART}=rejects" if counts["rejected"] else None
-        return replace(draft, schema=schema, counts=counts, quarantine=quarantine)
+        if REASON in rows.columns:
+            kind = F.expr(f"nvl2({REASON}, 'rejects', 'documents')")
+            writer = rows.withColumn(_KIND, kind).write.partitionBy(_KIND)
+            documents = f"{folder}/{_KIND}=documents"
+        writer = writer.format(draft.format).options(**draft.options)
+        if n_buckets:
+            buckets.save(self.spark, writer, self._path(folder), draft.key, n_buckets)
+        else:
+            writer.save(self._path(folder))
+
+        written, rejected, key_bytes = (counts.get[n] for n in ("written", "rejected", "key_bytes"))
+        if written:
+            draft = draft.with_part(Part(documents, written, key_bytes, n_buckets))
+        quarantine = f"{folder}/{_KIND}=rejects" if rejected else None
+        return replace(
+            draft, schema=schema, written=written, rejected=rejected, quarantine=quarantine
+        )
 
     def _compacted(self, version: Version) -> Version:
         return self._with_rows(version.emptied(version.schema), self.read(version))
@@ -336,15 +334,19 @@ class Collection:
         """Keep the number of change sets that a reader must merge within bounds."""
         if len(version.changes) < MAX_CHANGE_SETS:
             return version
-        changed_bytes = sum(map(self._root.size, version.changes))
-        if changed_bytes >= COMPACTION_SHARE * sum(map(self._root.size, version.base)):
+        base_bytes, changed_bytes = (
+            sum(Folder(self.spark, self._path(part.folder)).size() for part in parts)
+            for parts in (version.base, version.changes)
+        )
+        if changed_bytes >= COMPACTION_SHARE * base_bytes:
             return self._compacted(version)
         return self._with_rows(replace(version, changes=()), self._net_changes(version))
 
-    def _publish_next(self, draft: Version, progress: Mapping[str, object] | None = None) -> Version:
-        progress = {**draft.progress, **(progress or {})}
-        version = replace(draft, number=draft.number + 1, progress=progress)
-        self._versions.publish(version.number, {**vars(version), "schema": version.schema.jsonValue()})
+    def _publish(self, draft: Version, progress: Mapping[str, object] | None = None) -> Version:
+        version = replace(
+            draft, number=draft.number + 1, progress={**draft.progress, **(progress or {})}
+        )
+        self._versions.publish(version.number, version.to_json())
         return version
 
 

@@ -35,9 +35,9 @@ class Folder:
         entries = self._files.listStatus(self._entry(below))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, name: str) -> int:
-        """The bytes held by a file or subfolder."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._entry("")).getLength()
 
     def move(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
@@ -72,11 +72,14 @@ class VersionFiles:
     def _name(self, number: int) -> str:
         return f"{self._prefix}/{number:010d}.json"
 
+    def has(self, number: int) -> bool:
+        return self._folder.has(self._name(number))
+
     def last_number(self) -> int:
         """The highest number, or 0. Probing spares the listing of a long history."""
         found, step = 0, 1
         while step:
-            if self._folder.has(self._name(found + step)):
+            if self.has(found + step):
                 found, step = found + step, step * 2
             else:
                 step //= 2

@@ -66,7 +66,9 @@ class Store:
             "schema": version.schema,
             "key": version.key,
             "settings": version.settings,
-            "aliases": [alias for alias in self.alias_names() if name in self.alias(alias).members()],
+            "aliases": [
+                alias for alias in self.alias_names() if name in self.alias(alias).members()
+            ],
         }
 
     def save(
@@ -104,9 +106,7 @@ class Store:
             if part.startswith(prefix)
         }
         for name, part in parts.items():
-            collection = self.collection(name)
-            collection.create(schema, key)
-            collection.upsert_folder(f"{folder}/{part}", schema)
+            self.collection(name).attach(f"{self.root.path}/{folder}/{part}", schema, key)
         return sorted(parts)
 
     def read(self, names: Sequence[str], label: str = "member") -> DataFrame:

@@ -24,6 +24,8 @@ STRETCH_SCHEMA = (
     "n_responses long, n_bad long, n_hits long"
 )
 
+DEADLINES_PER_SLOT = 6
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -83,7 +85,9 @@ def hourly_progress(
         )
     )
     report.create(totals.schema, ["hour_start", "verb"])
-    return for_each_batch(totals, lambda changed, _: report.upsert(changed), checkpoint, interval, "update")
+    return for_each_batch(
+        totals, lambda changed, _: report.upsert(changed), checkpoint, interval, "update"
+    )
 
 
 def scan_stretches(
@@ -130,14 +134,15 @@ def match_answers(
     time slot, so the answers to one change are kept together only while they are close in time.
     """
     sent = changes.select(SEQ, ID, "received_at")
-    slot = _slot("received_at", deadline)
-    waiting = sent.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    length = DEADLINES_PER_SLOT * deadline
+    waiting = sent.withColumn("due_at", F.col("received_at") + deadline).withColumn(
+        "slot", F.explode(F.sequence(_slot("received_at", length), _slot("due_at", length)))
+    )
     taken = answers.where("http_status = 200").select(
-        SEQ, _slot("acked_at", deadline).alias("slot"), "acked_at", "attempt"
+        SEQ, _slot("acked_at", length).alias("slot"), "acked_at", "attempt"
     )
-    in_time = F.col("acked_at").between(F.col("received_at"), F.col("received_at") + deadline)
-    confirmed = waiting.join(taken, [SEQ, "slot"]).where(in_time).drop("slot")
-    events = sent.unionByName(confirmed, allowMissingColumns=True)
+    confirmed = waiting.join(taken, [SEQ, "slot"]).where("acked_at BETWEEN received_at AND due_at")
+    events = sent.unionByName(confirmed.drop("slot", "due_at"), allowMissingColumns=True)
     writer = events.writeStream.format("parquet").option("path", folder)
     return start(changes.sparkSession, writer, checkpoint, interval)
 
@@ -168,7 +173,9 @@ def _busy_slots(responses: DataFrame, keep_alive: timedelta) -> DataFrame:
 
 def _merged(known: DataFrame, slots: DataFrame, keep_alive: timedelta) -> DataFrame:
     """The stretches that new slots belong to, and deletions for the known ones they absorb."""
-    pieces = known.selectExpr("*", "true AS is_known").unionByName(slots.selectExpr("*", "false AS is_known"))
+    pieces = known.selectExpr("*", "true AS is_known").unionByName(
+        slots.selectExpr("*", "false AS is_known")
+    )
     in_order = Window.partitionBy("scan_id").orderBy("first_at", "is_known")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_at") <= reached + keep_alive
@@ -184,7 +191,9 @@ def _merged(known: DataFrame, slots: DataFrame, keep_alive: timedelta) -> DataFr
         .where("NOT is_known")
         .drop("is_known")
     )
-    absorbed = placed.where("is_known AND first_at != start").selectExpr("scan_id", "first_at", f"true AS {DELETED}")
+    absorbed = placed.where("is_known AND first_at != start").selectExpr(
+        "scan_id", "first_at", f"true AS {DELETED}"
+    )
     return grown.unionByName(absorbed, allowMissingColumns=True)
 
 

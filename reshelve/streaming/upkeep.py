@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reshelve.columns import ACTION, CLAIMS, DELETED, ID, POSITION, REASON, SEQ, document_schema
 from reshelve.operators import compare, feeds, verbs
+from reshelve.operators.lookup import KeySet
 from reshelve.plans.migration import Migration, Transform
+from reshelve.session import materialize
 from reshelve.storage.collection import Collection
 from reshelve.streaming.runner import for_each_batch
 
@@ -58,7 +60,9 @@ class FeedFollower:
     journal: Collection
     transform: Transform = lambda documents: documents
 
-    def follow(self, feed: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, feed: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         self.target.version()
         self.journal.create(feed.schema, (), {"source_version": self.source.version().number})
         return for_each_batch(feed, self._apply, checkpoint, interval)
@@ -73,7 +77,9 @@ class FeedFollower:
         touched = self.journal.read(journal).select(*before.key).distinct()
         untouched = original.join(touched, list(before.key), "left_anti")
         no_seq = F.lit(None).cast(journal.schema[SEQ].dataType)
-        self.target.upsert(self.transform(untouched.withColumn(feeds.LAST_SEQ, no_seq)), onto=before)
+        self.target.upsert(
+            self.transform(untouched.withColumn(feeds.LAST_SEQ, no_seq)), onto=before
+        )
 
     def rejects(self) -> DataFrame:
         """Each invalid change, once."""
@@ -89,9 +95,9 @@ class FeedFollower:
             checked = batch.withColumn(REASON, feeds.invalid_reason())
             journal = self.journal.append(checked, progress={"batch": batch_id})
 
-        touched = feeds.valid_changes(batch).select(*key).distinct()
-        changes = self.journal.read(journal).join(touched, key, "left_semi")
-        original = self.source.lookup(touched, origin).drop(feeds.LAST_SEQ)
+        touched = KeySet(feeds.valid_changes(batch).select(*key))
+        changes = touched.pick(self.journal.read(journal), spread_by=[SEQ])
+        original = self.source.lookup(touched.keys, origin).drop(feeds.LAST_SEQ)
         self.target.upsert(self.transform(feeds.fold(changes, original, key)))
 
 
@@ -116,15 +122,19 @@ def follow_split(
         return children_of(changes.where(f"{ACTION} = 'index'").withColumn(PARENT, F.col(ID)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(ID).distinct()
-        latest = verbs.collapse(batch, [ID], F.col(SEQ), "index").drop(CLAIMS)
+        latest = materialize(
+            verbs.collapse(batch, [ID], F.col(SEQ), "index").drop(CLAIMS), "parents"
+        )
+        touched = KeySet(latest.select(ID)).keys
         parents.upsert(compare.newer_documents(latest, parents.lookup(touched), SEQ))
 
-        held = children.read().join(touched.toDF(PARENT), PARENT, "left_semi").select(ID)
-        affected = held.union(claims(batch).select(ID)).distinct()
-        rivals = claims(parents.read()).join(affected, ID, "left_semi")
+        held = children.read().join(touched.toDF(PARENT), PARENT, "left_semi")
+        affected = KeySet(held.select(ID).union(claims(latest).select(ID)))
+        rivals = affected.pick(claims(parents.read()), spread_by=[SEQ])
         winners = verbs.collapse(rivals, [ID], F.struct(SEQ, POSITION), "index")
-        children.upsert(affected.join(winners, ID, "left").withColumn(DELETED, F.isnull(CLAIMS)))
+        children.upsert(
+            affected.keys.join(winners, ID, "left").withColumn(DELETED, F.isnull(CLAIMS))
+        )
 
     parents.create(whole.schema)
     if not children.exists():

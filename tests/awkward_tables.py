@@ -16,20 +16,50 @@ MAX_LONG = 2**63 - 1
 START = datetime(2024, 3, 10, 1, 59)
 
 IDS = [*map(str, range(1, 25)), "100001", "200001", "07", " 7", "A", "a", "", 'q"\\', "é", "￿", "🌴"]
-NUMBERS = [0, 1, 2, 3, 7, 100_001, 100_002, 200_001, 800_003, -100_000, MAX_LONG, MAX_LONG - 100_000]
+NUMBERS = [
+    0, 1, 2, 3, 7, 100_001, 100_002, 200_001, 800_003, -100_000, MAX_LONG, MAX_LONG - 100_000
+]
 TITLES = [
     "", " ", " Île & Café", "ÎLE", "île", "spa-calm", "spa_day", "spacious", "Lagoon spa SPA",
     "line\nbreak\r\n ", 'say "fjord"', "Chalet, FORÊT", "Θέα ½ ﬁn", "🌴", "nul\x00",
 ]
-RANKS = ["7", " 7 ", "+4", "-0", "007", "", "3.5", "high", "2147483647", "2147483648", "7\n", "\t7", "٣"]
+RANKS = [
+    "7", " 7 ", "+4", "-0", "007", "", "3.5", "high", "2147483647", "2147483648", "7\n", "\t7", "٣"
+]
 MARKETS = ["fr", "fr", "uk", "it", "de", "br", "br", "BR", " fr", "xx"]
-STATES = ["published", "published", "Published", "not published", "unpublished", "published_old", "draft", ""]
+STATES = [
+    "published",
+    "published",
+    "Published",
+    "not published",
+    "unpublished",
+    "published_old",
+    "draft",
+    "",
+]
 CRITERIA = ["c.pe", "c.pe", "_c.de", "_c_de", "C.PE", "_c.dest"]
 ACTIONS = ["index", "create", "create", "update", "update", "update", "delete", "INDEX", "delete "]
-COLLECTIONS = [("reviews", "review"), ("Reviews", "review"), ("mixed bag/é%", "memo"), ("reviews", "memo"), ("unlisted", "review")]
+COLLECTIONS = [
+    ("reviews", "review"),
+    ("Reviews", "review"),
+    ("mixed bag/é%", "memo"),
+    ("reviews", "memo"),
+    ("unlisted", "review"),
+]
 
 NOT_OBJECTS = [
-    None, "", " ", "null", "[]", '[{"a":1}]', "7", '"{}"', "{", '{"a":1} x', '{"a":1}{"b":2}', '{"a":1}]',
+    None,
+    "",
+    " ",
+    "null",
+    "[]",
+    '[{"a":1}]',
+    "7",
+    '"{}"',
+    "{",
+    '{"a":1} x',
+    '{"a":1}{"b":2}',
+    '{"a":1}]',
     '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"tab\there"}',
 ]
 OBJECTS = [
@@ -39,18 +69,35 @@ OBJECTS = [
     '{"id":9007199254740993,"score":0.1234567890123456789012,"far":5,"DT":null,"dt":1}',
     '{"id":9223372036854775808,"tags":[12345678901234567890,1.0,1e2,-0,true,null,[1],{},""]}',
     '{"id":"-12","score":"-1.50","verified":"false","posted":"2024-03-10 02:30:00","remark":""}',
-    '{"id":"+1"}', '{"id":" 1"}', '{"id":"1\\n"}', '{"id":1.0}', '{"id":true}', '{"ID":"x","Tags":"x"}',
-    '{"score":"1e3"}', '{"score":".5"}', '{"score":"NaN"}', '{"score":1e3}', '{"score":354.0}', '{"score":[1]}',
+    '{"id":"+1"}',
+    '{"id":" 1"}',
+    '{"id":"1\\n"}',
+    '{"id":1.0}',
+    '{"id":true}',
+    '{"ID":"x","Tags":"x"}',
+    '{"score":"1e3"}',
+    '{"score":".5"}',
+    '{"score":"NaN"}',
+    '{"score":1e3}',
+    '{"score":354.0}',
+    '{"score":[1]}',
     '{"verified":1}', '{"verified":"True"}', '{"verified":true,"remark":5}', '{"remark":{"a":1}}',
-    '{"posted":"2023-02-30 10:00:00"}', '{"posted":"2023-02-03 24:00:00"}', '{"posted":"2023-2-3 1:00:00"}',
+    '{"posted":"2023-02-30 10:00:00"}',
+    '{"posted":"2023-02-03 24:00:00"}',
+    '{"posted":"2023-2-3 1:00:00"}',
     '{"posted":1700000000}', '{"posted":"2023-02-03 10:00:60"}',
     '{"tags":null}', '{"tags":{}}', '{"tags":[]}', '{"tags":false}', '{"tags":2.5}',
     '{"a.b":1,"a_b":{"c.d":2},"x.y_z":{"p.q":1},"x_y.z":2,"l":[{"m.n":[{"o.p":null}]}]}',
     '{"":{"":1},"a/b":{"~":[[1,2.5],[]]},"0":"zero","remark":"\\u00e9\\ud83c\\udf34"}',
     '{"place":{"town":"x","zip":7,"geo":{"lat":1,"lon":"2"}},"score":[1,"2",[3.5,null]]}',
     '{"place":[{"town":5,"new":{"deep":1}},"text",null],"free":{"any":1},"id":{"a":1}}',
-    '{"place":{"geo":{}}}', '{"place":{"geo":null}}', '{"place":7}', '{"place":{"geo":{"lat":2,"lat":3}}}',
-    '{"state":"cancelled","legs":[{"id":1}]}', '{"state":"Cancelled","legs":[]}', '{"legs":{"id":1},"_id":"x"}',
+    '{"place":{"geo":{}}}',
+    '{"place":{"geo":null}}',
+    '{"place":7}',
+    '{"place":{"geo":{"lat":2,"lat":3}}}',
+    '{"state":"cancelled","legs":[{"id":1}]}',
+    '{"state":"Cancelled","legs":[]}',
+    '{"legs":{"id":1},"_id":"x"}',
     '{"legs":[7,{"_id":"a","id":1},null,{"_id":null,"id":2},{"_id":true,"id":1.0},{},{"_id":""},[{}]]}',
     '{"index":{"_id":"1"}}', '{"delete":{"_id":"1"}}',
 ]
@@ -62,7 +109,9 @@ MAPPING = {
         "posted": {"type": "date", "formats": ["a", {"b": 1}, "c"]},
         "free": {"type": "object"},
         "a/b": {"properties": {"~": {"type": "long"}}},
-        "place": {"type": "nested", "properties": {"town": {"type": "string"}, "geo": {"properties": {}}}},
+        "place": {
+            "type": "nested", "properties": {"town": {"type": "string"}, "geo": {"properties": {}}}
+        },
     }
 }
 PATCHES = [
@@ -85,10 +134,19 @@ QUERIES = [
     {"bool": {"must_not": [{"term": {"meta.tag": "beach"}}, {"term": {"nowhere": 1}}]}},
     {"bool": {"should": {"term": {"provider_id": 1}}, "must": []}},
     {"bool": {"should": {"term": {"provider_id": 1}}, "must": {"term": {"meta.tag": "ski"}}}},
-    {"nested": {"path": "bus", "query": {"bool": {"must_not": {"match": {"bus.active": "published"}}}}}},
+    {
+        "nested": {
+            "path": "bus", "query": {"bool": {"must_not": {"match": {"bus.active": "published"}}}}
+        }
+    },
     {"nested": {"path": "bus", "query": {"term": {"bus.locales.lang": "fr"}}}},
     {"nested": {"path": "bus", "query": {"term": {"meta.tag": "ski"}}}},
-    {"nested": {"path": "bus", "query": {"nested": {"path": "bus.locales", "query": {"term": {"bus.bu": "uk"}}}}}},
+    {
+        "nested": {
+            "path": "bus",
+            "query": {"nested": {"path": "bus.locales", "query": {"term": {"bus.bu": "uk"}}}},
+        }
+    },
     {"nested": {"path": "meta", "query": {}}},
     {"nested": {"path": "nowhere", "query": {"fuzzy": {"title": "x"}}}},
     {"bool": {"must": [{"wildcard": {"title": "*"}}]}},
@@ -153,20 +211,40 @@ class _Maker(random.Random):
         return self.sample(content + content[::7], len(content) + len(content[::7]))
 
     def moment(self):
-        return START + timedelta(seconds=30 * self.randint(0, 130), microseconds=self.choice([0, 0, 1]))
+        return START + timedelta(
+            seconds=30 * self.randint(0, 130), microseconds=self.choice([0, 0, 1])
+        )
 
     def edit_time(self):
-        edges = [datetime(2024, 1, 1), datetime(2024, 4, 1), datetime(2024, 3, 10, 2, 30), datetime(1969, 7, 1)]
+        edges = [
+            datetime(2024, 1, 1),
+            datetime(2024, 4, 1),
+            datetime(2024, 3, 10, 2, 30),
+            datetime(1969, 7, 1),
+        ]
         return self.or_null(self.choice(edges) - timedelta(microseconds=self.choice([0, 1])))
 
     def criterion(self):
-        return {"name": self.maybe(CRITERIA), "code": self.maybe(["R0", "B"]), "label": self.maybe(["B", ""])}
+        return {
+            "name": self.maybe(CRITERIA),
+            "code": self.maybe(["R0", "B"]),
+            "label": self.maybe(["B", ""]),
+        }
 
     def locale(self):
-        return {"lang": self.maybe(["fr", "en"]), "images": self.some(lambda: "a.jpg"), "criteria_filters": self.some(self.criterion, 5)}
+        return {
+            "lang": self.maybe(["fr", "en"]),
+            "images": self.some(lambda: "a.jpg"),
+            "criteria_filters": self.some(self.criterion, 5),
+        }
 
     def unit(self):
-        return {"id": self.maybe(NUMBERS), "bu": self.maybe(MARKETS), "active": self.maybe(STATES), "locales": self.some(self.locale, 2)}
+        return {
+            "id": self.maybe(NUMBERS),
+            "bu": self.maybe(MARKETS),
+            "active": self.maybe(STATES),
+            "locales": self.some(self.locale, 2),
+        }
 
     def sale(self):
         return {
@@ -175,9 +253,16 @@ class _Maker(random.Random):
             "title": self.maybe(TITLES),
             "description": self.maybe(TITLES),
             "updated_at": self.edit_time(),
-            "meta": self.or_null({"rank": self.or_null(self.choice(RANKS), 0.4), "tag": self.maybe(["beach", "ski", "Ski", None])}),
+            "meta": self.or_null(
+                {
+                    "rank": self.or_null(self.choice(RANKS), 0.4),
+                    "tag": self.maybe(["beach", "ski", "Ski", None]),
+                }
+            ),
             "bus": self.some(self.unit, 4),
-            "tech_histo": self.some(lambda: {"code": self.maybe([1, 1, 2, 3, 9]), "label": self.maybe(["v"])}),
+            "tech_histo": self.some(
+                lambda: {"code": self.maybe([1, 1, 2, 3, 9]), "label": self.maybe(["v"])}
+            ),
         }
 
     def drifted(self, sale):
@@ -192,21 +277,35 @@ class _Maker(random.Random):
             "sent_at": self.or_null(received - lag),
             "received_at": received,
             "bulk_action": action,
-            "_id": self.or_null(self.choice(["7", self.choice(IDS), f"s{self.randint(0, 60)}"]), 0.03),
+            "_id": self.or_null(
+                self.choice(["7", self.choice(IDS), f"s{self.randint(0, 60)}"]), 0.03
+            ),
             **{name: value for name, value in self.sale().items() if self.random() < share},
         }
 
     def answers(self, change):
         seq = change["seq"] + (self.random() < 0.05)
         for attempt in range(1, self.randint(1, 4)):
-            wait = timedelta(minutes=self.choice([0, 3, 10]), microseconds=self.choice([-1, 0, 0, 1]))
+            wait = timedelta(
+                minutes=self.choice([0, 3, 10]), microseconds=self.choice([-1, 0, 0, 1])
+            )
             status = self.maybe([200, 200, 400, 429, 499, 503])
-            yield {"seq": seq, "attempt": attempt, "acked_at": change["received_at"] + wait, "http_status": status}
+            yield {
+                "seq": seq,
+                "attempt": attempt,
+                "acked_at": change["received_at"] + wait,
+                "http_status": status,
+            }
 
     def item(self):
         action = self.choice(ACTIONS[:7])
-        doc_id = self.choice([self.randint(0, 70), str(self.randint(0, 12)), "3", self.choice([None, 1.0, True])])
-        header, body = json.dumps({action: {"_id": doc_id, "other": 1}}), self.choice(OBJECTS + OBJECTS[-12:] * 3)
+        doc_id = self.choice(
+            [self.randint(0, 70), str(self.randint(0, 12)), "3", self.choice([None, 1.0, True])]
+        )
+        header, body = (
+            json.dumps({action: {"_id": doc_id, "other": 1}}),
+            self.choice(OBJECTS + OBJECTS[-12:] * 3),
+        )
         if action == "update":
             body = self.choice([f'{{"doc":{body}}}'] * 8 + ['{"doc":7}', "{}"])
         return [header] if action == "delete" else [header, body]
@@ -214,7 +313,20 @@ class _Maker(random.Random):
     def request(self, request_id):
         lines = [line for _ in range(self.randint(0, 8)) for line in self.item()]
         if self.random() < 0.3:
-            faults = ["", " ", "\r", "{}", "{", "[]", '{"upsert":{}}', '{"index":7}', '{"index":{}}', '{"delete":{},"x":1}', '{"delete":{}} x', '{"delete":1,"delete":{}}']
+            faults = [
+                "",
+                " ",
+                "\r",
+                "{}",
+                "{",
+                "[]",
+                '{"upsert":{}}',
+                '{"index":7}',
+                '{"index":{}}',
+                '{"delete":{},"x":1}',
+                '{"delete":{}} x',
+                '{"delete":1,"delete":{}}',
+            ]
             lines.insert(self.randint(0, len(lines)), self.choice(faults))
         index, kind = self.choice([*COLLECTIONS[:2], ("new", "memo")])
         end = self.choice(["\n", "\r\n"])
@@ -231,28 +343,51 @@ class _Maker(random.Random):
         body = self.sale()
         body["updated_at"] = body["updated_at"] and f"{body['updated_at']:%Y-%m-%d %H:%M:%S}"
         misfits = [
-            {"id": "7"}, {"id": 1.0}, {"id": 2**63}, {"title": 7}, {"bus": {}}, {"bus": [7]}, {"meta": []},
-            {"updated_at": "2023-02-30 00:00:00"}, {"updated_at": "2023-02-03"}, {"tech_histo": [{"code": 2**31}]},
+            {"id": "7"},
+            {"id": 1.0},
+            {"id": 2**63},
+            {"title": 7},
+            {"bus": {}},
+            {"bus": [7]},
+            {"meta": []},
+            {"updated_at": "2023-02-30 00:00:00"},
+            {"updated_at": "2023-02-03"},
+            {"tech_histo": [{"code": 2**31}]},
             {"bus": [{"locales": [{"images": [1]}]}]},
         ]
         extra = self.choice(misfits) if self.random() < 0.3 else {"Title": 7, "legacy": [1]}
-        hit = {"_id": self.maybe([*IDS, *map(str, range(100)), 7]), "_source": self.maybe([body | extra] * 9 + [{}, []])}
+        hit = {
+            "_id": self.maybe([*IDS, *map(str, range(100)), 7]),
+            "_source": self.maybe([body | extra] * 9 + [{}, []]),
+        }
         return self.choice([hit] * 20 + [7, {}])
 
     def page(self, response_id):
-        good = json.dumps({"hits": {"total": self.maybe([3, 9, "99", 99.0]), "hits": self.some(self.hit, 5)}})
+        good = json.dumps(
+            {"hits": {"total": self.maybe([3, 9, "99", 99.0]), "hits": self.some(self.hit, 5)}}
+        )
         return {
             "response_id": response_id,
             "scan_id": self.choice([1, self.randint(2, 40)]),
             "page_no": self.randint(0, 4),
             "fetched_at": self.moment(),
-            "response": self.choice([good] * 12 + [None, good[:-2], good + "}", '{"error":"expired"}', '{"hits":{"hits":{}}}']),
+            "response": self.choice(
+                [good] * 12 + [
+                    None, good[:-2], good + "}", '{"error":"expired"}', '{"hits":{"hits":{}}}'
+                ]
+            ),
         }
 
     def whole_scan(self):
         for page_no, hits in enumerate([[{"_id": "a"}, {"_id": "A"}, {"_id": "a"}], []]):
             response = json.dumps({"hits": {"total": 2, "hits": hits}})
-            yield {"response_id": 900 + page_no, "scan_id": 99, "page_no": page_no, "fetched_at": START, "response": response}
+            yield {
+                "response_id": 900 + page_no,
+                "scan_id": 99,
+                "page_no": page_no,
+                "fetched_at": START,
+                "response": response,
+            }
 
     def price(self, price_id):
         return {
@@ -269,7 +404,10 @@ class _Maker(random.Random):
         circle = [(2000 + n, 2000 + (n + 1) % 16) for n in range(16)]
         tangle = [(self.maybe(range(60)), self.maybe(range(60))) for _ in range(90)]
         pairs = [*chain, *circle, (1999, 2000), (3000, 3001), (3001, 3001), *tangle]
-        return [{"move_id": n, "old_id": old, "new_id": new, "moved_at": START} for n, (old, new) in enumerate(pairs)]
+        return [
+            {"move_id": n, "old_id": old, "new_id": new, "moved_at": START}
+            for n, (old, new) in enumerate(pairs)
+        ]
 
     def line(self):
         return {
@@ -282,15 +420,25 @@ class _Maker(random.Random):
 
     def catalog(self):
         entries = [
-            ("reviews", ["all", "all", None, "All"], '{"number_of_shards":3}', json.dumps({"review": MAPPING, "idle": {}, "odd": 7})),
+            (
+                "reviews",
+                ["all", "all", None, "All"],
+                '{"number_of_shards":3}',
+                json.dumps({"review": MAPPING, "idle": {}, "odd": 7}),
+            ),
             ("Reviews", ["all", ""], '{"number_of_shards":"3"}', '{"review":{"properties":{}}}'),
             ("mixed bag/é%", ["all", "../x y+"], "{", '{"memo":'),
             ("vacant", None, None, None),
         ]
-        return [dict(zip(("index_name", "aliases", "index_settings", "mappings"), entry)) for entry in entries]
+        return [
+            dict(zip(("index_name", "aliases", "index_settings", "mappings"), entry))
+            for entry in entries
+        ]
 
     def plan(self):
-        (from_index, from_type), (to_index, to_type) = self.choices([*COLLECTIONS, *COLLECTIONS[:2], ("vacant", "x"), ("new", "x")], k=2)
+        (from_index, from_type), (to_index, to_type) = self.choices(
+            [*COLLECTIONS, *COLLECTIONS[:2], ("vacant", "x"), ("new", "x")], k=2
+        )
         plan = {
             "from_host": "store.invalid",
             "from_index": from_index,
@@ -311,4 +459,6 @@ class _Maker(random.Random):
 
     def plans(self):
         queries = [None] * 24 + [*map(json.dumps, QUERIES), '{"match":', ""]
-        return [{"plan_id": n, **self.plan(), "search_query": query} for n, query in enumerate(queries)]
+        return [
+            {"plan_id": n, **self.plan(), "search_query": query} for n, query in enumerate(queries)
+        ]

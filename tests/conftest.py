@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Not UTC, and with a daylight-saving gap: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
@@ -30,6 +31,20 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "a store"))
 
 
+@pytest.fixture
+def as_at_scale(spark):
+    """Plan as for large data: no automatic broadcasts, and no merging of small partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -37,7 +52,9 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(sample_dir, tmp_path_factory):
-    return awkward_tables.write(awkward_tables.rows(), sample_dir, tmp_path_factory.mktemp("awkward"))
+    return awkward_tables.write(
+        awkward_tables.rows(), sample_dir, tmp_path_factory.mktemp("awkward")
+    )
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,11 @@
 """Compare results as plain Python values."""
 
+import io
 import json
+import re
 import unicodedata
 from collections import Counter
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -72,9 +75,16 @@ def typed(value):
     return type(value).__name__, value
 
 
-def plan_of(frame, capsys):
-    frame.explain("formatted")
-    return capsys.readouterr().out
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def shuffled_columns(frame):
+    """For each shuffle in the plan, the names of the columns that pass through it."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(frame))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
 
 
 def escaped(key):
@@ -84,5 +94,7 @@ def escaped(key):
 
 def words(text):
     """The runs of letters, numbers and underscores in the lower-cased text."""
-    kept = (c if c == "_" or unicodedata.category(c)[0] in "LN" else " " for c in (text or "").lower())
+    kept = (
+        c if c == "_" or unicodedata.category(c)[0] in "LN" else " " for c in (text or "").lower()
+    )
     return "".join(kept).split()

@@ -33,7 +33,9 @@ def test_describe_collections(spark, data_dir):
         shards = (json_object(index.get("index_settings")) or {}).get("number_of_shards")
         sizes = [len((text or "").encode()) for text in stored[name, kind].values()]
         shards = shards if type(shards) is int else None
-        expected.append((name, kind, name in listed, aliases, fields, shards, len(sizes), sum(sizes)))
+        expected.append(
+            (name, kind, name in listed, aliases, fields, shards, len(sizes), sum(sizes))
+        )
     assert_same_rows(catalog.describe_collections(spark, data_dir).collect(), expected)
 
 
@@ -87,7 +89,9 @@ def test_run_copy_plans(spark, data_dir):
     for plan in table(data_dir, "migration_plans"):
         if plan["search_query"] is not None:
             continue
-        if not all(plan[name] for name in ("from_host", "from_index", "from_type", "to_index", "to_type")):
+        if not all(
+            plan[name] for name in ("from_host", "from_index", "from_type", "to_index", "to_type")
+        ):
             status = "invalid"
         elif plan["bulk_action"] not in ("index", "create", "update", "delete"):
             status = "bad_action"

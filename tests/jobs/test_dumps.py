@@ -30,7 +30,9 @@ def with_parsed_source(frame):
 
 
 def json_type(value):
-    names = {dict: "object", list: "list", str: "string", int: "long", Decimal: "double", bool: "boolean"}
+    names = {
+        dict: "object", list: "list", str: "string", int: "long", Decimal: "double", bool: "boolean"
+    }
     return names.get(type(value), "null")
 
 
@@ -58,7 +60,9 @@ def test_flat_map_documents(spark, data_dir):
             if isinstance(leg, dict):
                 ids = [str(leg[k]) for k in ("_id", "id") if type(leg.get(k)) in (str, int)]
                 new_id = ids[0] if ids else None
-                expected.append({**key, "leg_pos": position, "new_id": new_id, "_source": typed(leg)})
+                expected.append(
+                    {**key, "leg_pos": position, "new_id": new_id, "_source": typed(leg)}
+                )
     assert_same_rows(with_parsed_source(dumps.flat_map_documents(spark, data_dir)), expected)
 
 
@@ -70,7 +74,10 @@ def review_value(name, value):
     if name == "id" and (type(value) is int or re.fullmatch("-?[0-9]+", text)):
         if -(2**63) <= int(value) < 2**63:
             return int(value)
-    if name == "score" and (type(value) in (int, Decimal) or re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text)):
+    if (
+        name == "score"
+        and (type(value) in (int, Decimal) or re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text))
+    ):
         return float(value)
     if name == "verified" and (type(value) is bool or text in ("true", "false")):
         return value in (True, "true")
@@ -95,7 +102,9 @@ def test_init_schema(spark, data_dir):
                 return {**blank, "rejected_at": name}
         return {**values, "rejected_at": None}
 
-    expected = [key | converted(body) for key, _, body in documents(data_dir) if key["_type"] == "review"]
+    expected = [
+        key | converted(body) for key, _, body in documents(data_dir) if key["_type"] == "review"
+    ]
     assert_same_rows(records(dumps.init_schema(spark, data_dir)), expected)
 
 
@@ -108,7 +117,9 @@ def test_rename_dotted_keys(spark, data_dir):
         result = {}
         for key in sorted(value, key=lambda key: ("." in key, key)):
             name = key.replace(".", "_")
-            fates.append((name, "dropped" if name in result else "renamed" if "." in key else "kept"))
+            fates.append(
+                (name, "dropped" if name in result else "renamed" if "." in key else "kept")
+            )
             if name not in result:
                 result[name] = rename(value[key], fates)
         return result
@@ -129,7 +140,11 @@ def test_normalize_one_or_many(spark, data_dir):
         value = body.get("tags")
         shape = "absent" if value is None else "list" if isinstance(value, list) else "single"
         items = {"absent": [], "list": value, "single": [value]}[shape]
-        tags = [str(v).lower() if type(v) is bool else str(v) for v in items if isinstance(v, (str, int))]
+        tags = [
+            str(v).lower() if type(v) is bool else str(v)
+            for v in items
+            if isinstance(v, (str, int))
+        ]
         expected.append({**key, "shape": shape, "tags": tags, "n_dropped": len(items) - len(tags)})
     assert_same_rows(records(dumps.normalize_one_or_many(spark, data_dir)), expected)
 
@@ -144,7 +159,9 @@ def test_infer_field_types(spark, data_dir):
 
     n_values, n_docs = Counter(), Counter()
     for key, body in objects(data_dir):
-        found = [(key["_index"], key["_type"], path, kind) for path, kind in values("", body) if path]
+        found = [
+            (key["_index"], key["_type"], path, kind) for path, kind in values("", body) if path
+        ]
         n_values.update(found)
         n_docs.update(set(found))
     expected = [(*field, n_values[field], n_docs[field]) for field in n_values]
@@ -152,7 +169,9 @@ def test_infer_field_types(spark, data_dir):
 
 
 def test_find_mapping_conflicts(spark, data_dir):
-    accepted = {"string": [str], "date": [str], "long": [int], "double": [int, Decimal], "boolean": [bool]}
+    accepted = {
+        "string": [str], "date": [str], "long": [int], "double": [int, Decimal], "boolean": [bool]
+    }
 
     def properties(declaration):
         found = declaration.get("properties") if isinstance(declaration, dict) else None
@@ -174,7 +193,9 @@ def test_find_mapping_conflicts(spark, data_dir):
             if kinds and type(value) not in kinds:
                 yield path, "wrong_type"
 
-    catalog = {row["index_name"]: json_object(row["mappings"]) for row in table(data_dir, "index_catalog")}
+    catalog = {
+        row["index_name"]: json_object(row["mappings"]) for row in table(data_dir, "index_catalog")
+    }
     expected = []
     for key, _, body in documents(data_dir):
         schema = (catalog.get(key["_index"]) or {}).get(key["_type"])
@@ -203,7 +224,9 @@ def test_approx_size_quantiles(spark, data_dir):
         if text is not None:
             sizes[key["_index"], key["_type"]].append(len(text.encode()))
     rows = dumps.approx_size_quantiles(spark, data_dir).collect()
-    assert_same_rows([row[:5] for row in rows], [(*k, len(v), sum(v), max(v)) for k, v in sizes.items()])
+    assert_same_rows(
+        [row[:5] for row in rows], [(*k, len(v), sum(v), max(v)) for k, v in sizes.items()]
+    )
     for row in rows:
         own = sizes[row[:2]]
         for share, size in zip((0.5, 0.95, 0.99), row[5:]):

@@ -63,7 +63,9 @@ def test_select_by_stored_queries(spark, data_dir):
         except (AttributeError, KeyError, ValueError):
             expected.append((plan["plan_id"], None))
         else:
-            expected += [(plan["plan_id"], sale["_id"]) for sale in sales if matches(query, {"": sale})]
+            expected += [
+                (plan["plan_id"], sale["_id"]) for sale in sales if matches(query, {"": sale})
+            ]
     assert_same_rows(selection.select_by_stored_queries(spark, data_dir).collect(), expected)
 
 
@@ -92,7 +94,9 @@ def test_map_documents(spark, data_dir):
         return re.sub("[^a-z0-9]+", "-", plain).strip("-") or "untitled"
 
     assert slug(" Île & Café") == "ile-cafe"
-    expected = [s | {"slug": f"{slug(s['title'])}~{s['_id']}"} for s in table(data_dir, "sale_docs")]
+    expected = [
+        s | {"slug": f"{slug(s['title'])}~{s['_id']}"} for s in table(data_dir, "sale_docs")
+    ]
     assert_same_rows(records(enrichment.map_documents(spark, data_dir)), expected)
 
 
@@ -108,7 +112,9 @@ def test_learn_missing_tags(spark, data_dir):
     taught = [row.known_tag for row in rows if row.role == "train"]
     assert {row.predicted_tag for row in rows} <= set(taught)
     titles = {sale["_id"]: sale["title"] for sale in sales}
-    assert len({(titles[row["_id"]], row.predicted_tag) for row in rows}) == len(set(titles.values()))
+    assert len(
+        {(titles[row["_id"]], row.predicted_tag) for row in rows}
+    ) == len(set(titles.values()))
     if len(taught) >= 500:
         right = [row.predicted_tag == row.known_tag for row in rows if row.role == "test"]
         assert sum(right) >= 0.7 * len(right)
