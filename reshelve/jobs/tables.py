@@ -29,7 +29,8 @@ SCHEMAS = {
     # The feed of writes aimed at target_docs, and the answer to each attempt at delivery.
     "bulk_changes": f"""seq bigint, sent_at timestamp_ntz, received_at timestamp_ntz,
         bulk_action string, _id string, {SALE_BODY}""",
-    "bulk_acks": "seq bigint, attempt int, acked_at timestamp_ntz, http_status int, error_text string",
+    "bulk_acks": """seq bigint, attempt int, acked_at timestamp_ntz, http_status int,
+        error_text string""",
     # A dump of schemaless collections, and saved write requests aimed at them.
     "raw_docs": "_index string, _type string, _id string, _source string",
     "bulk_requests": """request_id bigint, sent_at timestamp_ntz, _index string, _type string,
@@ -43,7 +44,8 @@ SCHEMAS = {
         price_cents bigint, currency string""",
     "id_moves": "move_id bigint, old_id bigint, new_id bigint, moved_at timestamp_ntz",
     # The indices that exist. Stored migrations are in migration_plans; see `plans.settings.Plan`.
-    "index_catalog": "index_name string, aliases array<string>, index_settings string, mappings string",
+    "index_catalog": """index_name string, aliases array<string>, index_settings string,
+        mappings string""",
 }
 
 # Below this many bytes per core, Spark's splits of a file leave some cores without work.

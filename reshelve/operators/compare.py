@@ -40,7 +40,8 @@ def mirror_changes(source: DataFrame, target: DataFrame, key: Sequence[str] = (I
         .otherwise("update")
     )
     values = [
-        f"if({ACTION} = 'update' AND _source.{name} <=> _target.{name}, NULL, _source.{name}) AS {name}"
+        f"if({ACTION} = 'update' AND _source.{name} <=> _target.{name}, NULL, _source.{name})"
+        f" AS {name}"
         for name in map(quoted, body.names)
     ]
     differing = pairs.where("NOT _source <=> _target").withColumn(ACTION, action)

@@ -190,10 +190,11 @@ def undelivered_changes(feed: DataFrame, acks: DataFrame) -> DataFrame:
     undelivered = (
         feed.dropDuplicates([SEQ]).join(answers, SEQ, "left").where("_delivered IS NOT TRUE")
     )
-    decision = f"""CASE WHEN ({_IS_VALID}) IS NOT TRUE THEN 'invalid'
-                        WHEN _reset_at > {SEQ} THEN 'superseded'
-                        WHEN last_status BETWEEN 400 AND 499 AND last_status != 429 THEN 'dead_letter'
-                        ELSE 'resend' END"""
+    decision = f"""CASE
+        WHEN ({_IS_VALID}) IS NOT TRUE THEN 'invalid'
+        WHEN _reset_at > {SEQ} THEN 'superseded'
+        WHEN last_status BETWEEN 400 AND 499 AND last_status != 429 THEN 'dead_letter'
+        ELSE 'resend' END"""
     return (
         spread_join(undelivered, last_reset, [ID], [SEQ])
         .withColumns({"attempts": F.zeroifnull("attempts"), "decision": F.expr(decision)})

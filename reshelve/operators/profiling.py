@@ -52,6 +52,8 @@ def text_field_cardinality(
     documents: DataFrame, groups: Sequence[str] = COLLECTION_KEY
 ) -> DataFrame:
     """For each top-level key, its number of string values and an estimate of the distinct ones."""
+    # The sketch would ignore an empty string, but not its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), SKETCH_BITS)
     return (
         schemaless.with_body(documents)
         .select(*groups, F.explode(variants.members(schemaless.BODY)).alias("field_name", "value"))
@@ -60,10 +62,7 @@ def text_field_cardinality(
         .groupBy(*groups, "field_name")
         .agg(
             F.count("*").alias("n_values"),
-            # The sketch would ignore an empty string, but not its hash.
-            F.expr(
-                f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {SKETCH_BITS})) AS approx_distinct"
-            ),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
         )
     )
 

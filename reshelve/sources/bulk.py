@@ -107,7 +107,8 @@ def decode_requests(requests: DataFrame, skip_blank_lines: bool = False) -> Data
                     WHEN contains(_roles, 'O') THEN 'bad_header'
                     WHEN contains(_roles, 'H') THEN 'missing_body' END"""
     items = f"""transform(
-        filter(transform(split(_roles, ''), (role, i) -> struct(role, i)), at -> at.role IN ('P', 'D')),
+        filter(transform(split(_roles, ''), (role, i) -> struct(role, i)),
+               at -> at.role IN ('P', 'D')),
         (at, n) -> struct(
             n + 1 AS item_no,
             _lines[at.i].action AS {ACTION},

@@ -83,7 +83,8 @@ def audit_scans(pages: DataFrame) -> DataFrame:
         F.expr("sum(n_bad) AS bad_responses"),
         F.expr("count(ids) AS n_pages"),
         F.expr(
-            "greatest(max(page_no) + 1L, 0) - count_if(page_no >= 0 AND ids IS NOT NULL) AS missing_pages"
+            "greatest(max(page_no) + 1L, 0)"
+            " - count_if(page_no >= 0 AND ids IS NOT NULL) AS missing_pages"
         ),
         F.expr("max(total) AS expected"),
         F.expr("zeroifnull(sum(array_size(ids))) AS n_hits"),

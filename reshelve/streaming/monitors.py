@@ -62,14 +62,16 @@ def hourly_progress(
     and "this document was addressed in this hour", and each fact is counted when it is first
     seen. A busy document is seen per salt first, so that its rows do not meet in one task.
     """
-    lag = _micros_between("sent_at", "received_at")
+    hour = "timestampadd(HOUR, hour(sent_at), CAST(to_date(sent_at) AS TIMESTAMP_NTZ))"
+    change_fact = f"{SEQ}, {_micros_between('sent_at', 'received_at')}, NULL, NULL"
+    document_fact = f"NULL, NULL, {ID}, {SALT}"
     facts = (
         feed.where("sent_at IS NOT NULL")
         .withColumn(SALT, salt([SEQ], STREAM_SALTS))
         .selectExpr(
-            "timestampadd(HOUR, hour(sent_at), CAST(to_date(sent_at) AS TIMESTAMP_NTZ)) AS hour_start",
+            f"{hour} AS hour_start",
             f"if({ACTION} IN {verbs.ACTIONS}, {ACTION}, 'invalid') AS verb",
-            f"stack(2, {SEQ}, {lag}, NULL, NULL, NULL, NULL, {ID}, {SALT}) AS ({SEQ}, lag, {ID}, {SALT})",
+            f"stack(2, {change_fact}, {document_fact}) AS ({SEQ}, lag, {ID}, {SALT})",
         )
     )
     fact = ["hour_start", "verb", SEQ, ID]

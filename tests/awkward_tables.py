@@ -98,7 +98,8 @@ OBJECTS = [
     '{"state":"cancelled","legs":[{"id":1}]}',
     '{"state":"Cancelled","legs":[]}',
     '{"legs":{"id":1},"_id":"x"}',
-    '{"legs":[7,{"_id":"a","id":1},null,{"_id":null,"id":2},{"_id":true,"id":1.0},{},{"_id":""},[{}]]}',
+    '{"legs":[7,{"_id":"a","id":1},null,{"_id":null,"id":2},'
+    '{"_id":true,"id":1.0},{},{"_id":""},[{}]]}',
     '{"index":{"_id":"1"}}', '{"delete":{"_id":"1"}}',
 ]
 MAPPING = {
@@ -116,7 +117,8 @@ MAPPING = {
 }
 PATCHES = [
     "{}", "[1]", '{"properties":', '{"dynamic":false,"boost":1.5,"none":null,"empty":{}}',
-    '{"properties":{"posted":{"formats":["z",{"c":2}]},"id":7,"place":{"type":{"x":[]}},"n/~":{"type":"long"}}}',
+    '{"properties":{"posted":{"formats":["z",{"c":2}]},"id":7,'
+    '"place":{"type":{"x":[]}},"n/~":{"type":"long"}}}',
 ]
 QUERIES = [
     {},

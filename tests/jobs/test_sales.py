@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import pytest
 
-from reshelve.jobs import enrichment, selection, verification
+from reshelve.jobs import catalog, enrichment, selection, verification
 from tests.helpers import assert_same_rows, frozen, records, table, words
 
 
@@ -51,8 +51,9 @@ def matches(clause, scope):
     }[kind]()
 
 
-def test_select_by_stored_queries(spark, data_dir):
-    sales, expected = table(data_dir, "sale_docs"), []
+def selections(data_dir):
+    """Yield each plan that has a query with the ids it selects, or None if it is refused."""
+    sales = table(data_dir, "sale_docs")
     for plan in table(data_dir, "migration_plans"):
         if plan["search_query"] is None:
             continue
@@ -61,14 +62,32 @@ def test_select_by_stored_queries(spark, data_dir):
             query = query.get("query", query)
             matches(query, {"": {}})
         except (AttributeError, KeyError, ValueError):
-            expected.append((plan["plan_id"], None))
+            yield plan, None
         else:
-            expected += [
-                (plan["plan_id"], sale["_id"]) for sale in sales if matches(query, {"": sale})
-            ]
+            yield plan, sorted(sale["_id"] for sale in sales if matches(query, {"": sale}))
+
+
+def test_select_by_stored_queries(spark, data_dir):
+    expected = [
+        (plan["plan_id"], doc_id)
+        for plan, ids in selections(data_dir)
+        for doc_id in ([None] if ids is None else ids)
+    ]
     assert_same_rows(selection.select_by_stored_queries(spark, data_dir).collect(), expected)
 
 
+def test_run_query_plans(spark, sample_dir):
+    held = {sale["_id"] for sale in table(sample_dir, "target_docs")}
+    expected = []
+    for plan, ids in selections(sample_dir):
+        assert plan["with_scroll"] and plan["bulk_action"] == "index"
+        if ids is None:
+            expected.append((plan["plan_id"], "bad_query", *[None] * 5))
+        else:
+            expected.append((plan["plan_id"], "done", len(ids), 0, 0, len(ids), len({*held, *ids})))
+    assert_same_rows(catalog.run_query_plans(spark, sample_dir).collect(), expected)
+
+
 def test_page_by_relevance(spark, data_dir):
     titles = {sale["_id"]: words(sale["title"]) for sale in table(data_dir, "sale_docs")}
     lengths = [len(title) for title in titles.values() if title]

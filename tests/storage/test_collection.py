@@ -2,7 +2,6 @@ import shutil
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql.types import StructType
 
 from reshelve import Store
 from reshelve.errors import ConcurrentWriteError, MissingCollectionError, SchemaConflictError
