@@ -59,14 +59,15 @@ def run_query_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each stored plan that has a query, from the sales into a private copy of the target."""
     stored_plans = read_table(spark, data_dir, "migration_plans").where("search_query IS NOT NULL")
 
+    def store_with(table: str, index: str | None) -> Store:
+        store = Store.scratch(spark, table)
+        if index:
+            store.collection(index).attach(table_path(data_dir, table), SCHEMAS[table])
+        return store
+
     def rehearse(plan: Plan) -> dict:
-        source, target = Store.scratch(spark, "source"), Store.scratch(spark, "target")
-        for store, index, table in (
-            (source, plan.from_index, "sale_docs"), (target, plan.to_index, "target_docs")
-        ):
-            if index:
-                store.collection(index).attach(table_path(data_dir, table), SCHEMAS[table])
-        return _run_and_report(plan, source, target)
+        source = store_with("sale_docs", plan.from_index)
+        return _run_and_report(plan, source, store_with("target_docs", plan.to_index))
 
     return _rehearse_all(stored_plans, rehearse)
 
@@ -74,11 +75,9 @@ def run_query_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 def switch_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each plan's alias from its source to its target, and list what readers then reach."""
     store, listed = _loaded_dump(spark, data_dir)
-    plans = read_table(spark, data_dir, "migration_plans").where(
-        "alias_name != '' AND from_index != ''"
-    )
+    plans = read_table(spark, data_dir, "migration_plans")
     for plan in indices.settings_rows(plans, "plan_id"):
-        if plan.to_index in listed:
+        if plan.alias_name and plan.from_index and plan.to_index in listed:
             store.alias(plan.alias_name).switch(plan.from_index, plan.to_index)
 
     memberships = [
@@ -86,9 +85,8 @@ def switch_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
         for alias in store.alias_names()
         for member in store.alias(alias).members()
     ]
-    sizes = (
-        read_table(spark, data_dir, "raw_docs").groupBy(F.col("_index").alias("index_name")).count()
-    )
+    documents = read_table(spark, data_dir, "raw_docs")
+    sizes = documents.groupBy(F.col("_index").alias("index_name")).count()
     return (
         from_records(spark, memberships, "alias_name string, index_name string")
         .join(sizes, "index_name", "left")

@@ -21,17 +21,15 @@ def stamp_fields_in_place(
 
     A `run_time` of None means now. Bodies that are not objects are rejected and stay as stored.
     """
-    run_time = (
-        run_time or spark.sql(f"SELECT date_format(now(), '{variants.TIME_FORMAT}')").first()[0]
-    )
+    if run_time is None:
+        run_time = spark.sql(f"SELECT date_format(now(), '{variants.TIME_FORMAT}')").first()[0]
 
     def stamp(body: dict, doc_id: str) -> dict:
         return {**body, "far": STAMP_PREFIX + doc_id, "DT": run_time}
 
     dump = stored_copy(spark, data_dir, "raw_docs", DUMP_KEY)
-    Migration(
-        transform=lambda docs: callbacks.map_documents(docs, stamp, key=DUMP_KEY)
-    ).run(dump, dump)
+    stamping = Migration(transform=lambda docs: callbacks.map_documents(docs, stamp, key=DUMP_KEY))
+    stamping.run(dump, dump)
     return (
         dump.read()
         .withColumn("members", variants.members(variants.parse(spark, SOURCE)))
@@ -49,10 +47,9 @@ def split_legs(body: dict, doc_id: str) -> dict | list | None:
     """Drop a cancelled booking, split one with a list of legs, and keep anything else."""
     if body.get("state") == "cancelled":
         return None
-    legs = body.get("legs")
-    return (
-        [leg if isinstance(leg, dict) else None for leg in legs] if isinstance(legs, list) else body
-    )
+    if isinstance(body.get("legs"), list):
+        return [leg if isinstance(leg, dict) else None for leg in body["legs"]]
+    return body
 
 
 def flat_map_documents(

@@ -20,10 +20,8 @@ def enrich_with_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each sale with its provider's details, and report how many have none."""
     providers = Lookup(read_table(spark, data_dir, "providers"), ["provider_id"])
     enriched = providers.attach(read_spread(spark, data_dir, "sale_docs"), "provider")
-    misses = Observation()
-    target = saved(
-        "sale", enriched.observe(misses, F.expr("count_if(provider IS NULL) AS unmatched"))
-    )
+    misses, unmatched = Observation(), F.expr("count_if(provider IS NULL) AS unmatched")
+    target = saved("sale", enriched.observe(misses, unmatched))
     target.report("enrichment", misses.get)
     return target.read()
 
@@ -38,19 +36,13 @@ def enrich_with_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "unit_prices").withColumnsRenamed(
         {"sale_id": "id", "valid_from": "updated_at"}
     )
-    wanted = source.selectExpr(
-        ID, "id", "updated_at", "explode(array_distinct(bus.bu)) AS bu"
-    ).dropna()
+    markets = source.selectExpr(ID, "id", "updated_at", "explode(array_distinct(bus.bu)) AS bu")
+    entry = F.struct("bu", F.struct("price.price_cents", "price.currency"))
     per_sale = (
-        lookup.as_of(wanted, prices, ["id", "bu"], "updated_at", "price_id", "price")
+        lookup.as_of(markets.dropna(), prices, ["id", "bu"], "updated_at", "price_id", "price")
         .where("price.price_cents >= 0")
         .groupBy(ID)
-        .agg(
-            F.expr(
-                "map_from_entries(collect_list((bu, struct(price.price_cents, price.currency))))"
-            )
-        )
-        .toDF(ID, "prices")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("prices"))
     )
 
     def priced(unit: Column) -> Column:
@@ -62,12 +54,8 @@ def enrich_with_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_rows_into_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one document per order, with its customer's name and the sorted list of its lines."""
-    orders = read_table(spark, data_dir, "orders").selectExpr(
-        "o_orderkey AS id", "o_custkey AS c_custkey"
-    )
-    customers = Lookup(
-        read_table(spark, data_dir, "customer").select("c_custkey", "c_name"), ["c_custkey"]
-    )
+    orders = read_table(spark, data_dir, "orders")
+    customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_name")
     lines = read_table(spark, data_dir, "lineitem").selectExpr(
         "l_orderkey AS id",
         "l_linenumber AS line_no",
@@ -75,8 +63,11 @@ def nest_rows_into_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "l_suppkey AS supplier_id",
         "l_linestatus AS state",
     )
-    named = customers.attach(orders, "customer", spread_by=["id"]).selectExpr(
-        f"string(id) AS {ID}", "id", "customer.c_name AS customer_name"
+    named = (
+        Lookup(customers, ["c_custkey"])
+        .attach(orders.withColumnRenamed("o_custkey", "c_custkey"), "customer", ["o_orderkey"])
+        .selectExpr(f"string(o_orderkey) AS {ID}", "o_orderkey AS id", "customer.c_name")
+        .withColumnRenamed("c_name", "customer_name")
     )
     return saved("order", lookup.nest_children(named, lines, ["id"], "order_lines")).read()
 
@@ -115,9 +106,7 @@ def learn_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = store.save("predicted_tag", guesses.observe(accuracy, on_test)).read()
     model.report("held-out", accuracy.get)
 
-    fills = predictions.where(
-        "role = 'fill' AND predicted_tag IS NOT NULL"
-    ).select(ID, "predicted_tag")
+    fills = predictions.where("role = 'fill'").select(ID, "predicted_tag")
     filled_meta = F.expr("nvl2(predicted_tag, struct(meta.rank, predicted_tag AS tag), meta)")
     filled = source.join(fills, ID, "left").withColumn("meta", filled_meta)
     store.save("sale", filled.drop("predicted_tag"))

@@ -74,11 +74,9 @@ def select_by_stored_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     A query that cannot be translated gives a single row with a null id.
     """
     documents = scan_collection(spark, data_dir)
-    plans = (
-        read_table(spark, data_dir, "migration_plans").select("plan_id", "search_query").dropna()
-    )
+    plans = read_table(spark, data_dir, "migration_plans").select("plan_id", "search_query")
     tests, refused = [], []
-    for plan_id, query in settings_rows(plans, "plan_id"):
+    for plan_id, query in settings_rows(plans.dropna(), "plan_id"):
         try:
             tests.append(F.when(search_queries.to_condition(query, documents.schema), plan_id))
         except UnsupportedQueryError:

@@ -17,9 +17,8 @@ from reshelve.storage.store import Store
 
 def migration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the split would do to every sale and unit, without writing anything."""
-    return Migration(transform=sales.split_by_unit).dry_run(
-        read_table(spark, data_dir, "sale_docs")
-    )
+    source = read_table(spark, data_dir, "sale_docs")
+    return Migration(transform=sales.split_by_unit).dry_run(source)
 
 
 def split_sales_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +46,10 @@ def split_enrich_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     An alias is pointed at all of them once they are written, and is read for the result.
     """
     providers = read_table(spark, data_dir, "providers").select("provider_id", "provider_name")
-    source = read_spread(spark, data_dir, "sale_docs")
-    enriched = Lookup(providers, ["provider_id"]).attach(source, "provider")
-    parents = enriched.selectExpr(
-        f"{ID} AS parent_key", "id", "bus", "title", "provider.provider_name"
+    parents = (
+        Lookup(providers, ["provider_id"])
+        .attach(read_spread(spark, data_dir, "sale_docs"), "provider")
+        .selectExpr(f"{ID} AS parent_key", "id", "bus", "title", "provider.provider_name")
     )
     units = (
         sales.unit_documents(parents, "title", "provider_name", "parent_key")
@@ -59,23 +58,20 @@ def split_enrich_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = F.struct("parent_key", POSITION)
     winners = verbs.collapse(units, ["collection_name", ID], order, "index")
-    winners = winners.drop("parent_key", POSITION, CLAIMS)
+    documents = winners.drop("parent_key", POSITION, CLAIMS)
 
     store = Store.scratch(spark, "markets")
-    names = store.route(winners, "collection_name")
-    for market in sales.MARKETS:
-        store.collection(f"sale_{market}").create(winners.drop("collection_name").schema)
+    names = [f"sale_{market}" for market in sales.MARKETS]
+    schema = documents.drop("collection_name").schema
+    for name in names:
+        store.collection(name).create(schema)
+    store.route(documents, "collection_name")
     readers = store.alias("sale_units")
-    readers.update(add=[f"sale_{market}" for market in sales.MARKETS])
+    readers.update(add=names)
 
-    unrouted = (
-        read_table(spark, data_dir, "sale_docs")
-        .selectExpr(ID, "id", "bus.active", "posexplode(bus.bu) AS (unit_pos, bu)")
-        .where("active[unit_pos] = 'published'")
-        .where(sales.unit_id(F.col("id"), F.col("bu")).isNull())
-    )
-    left_out = store.save("unrouted_units", unrouted.drop("active"), [ID, "unit_pos"])
-    left_out.report("routing", {"written_to": names, "unrouted": left_out.version().size})
+    unrouted = _published_without_id(read_table(spark, data_dir, "sale_docs"))
+    left_out = store.save("unrouted_unit", unrouted, [ID, "unit_pos"])
+    left_out.report("routing", {"unrouted": left_out.version().size})
     return readers.read("collection_name")
 
 
@@ -102,9 +98,7 @@ def group_colliding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each claimant of an id is linked to its least claimant only, never to all the others.
     """
-    claims = sales.id_claims(
-        read_table(spark, data_dir, "sale_docs")
-    ).select("parent_key", "new_id")
+    claims = sales.id_claims(read_table(spark, data_dir, "sale_docs"))
     shared = (
         claims.groupBy("new_id")
         .agg(F.min("parent_key").alias("least"), F.max("parent_key").alias("greatest"))
@@ -166,10 +160,8 @@ def repoint_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     chains = resolve_id_chains(spark, data_dir).where("in_loop OR hops > 0")
     moved = Lookup(chains.selectExpr("old_id AS sale_id", "final_id", "in_loop"), ["sale_id"])
-    prices = moved.attach(
-        read_table(spark, data_dir, "unit_prices"), "moved", spread_by=["price_id"]
-    )
-    repointed = prices.withColumns(
+    prices = read_table(spark, data_dir, "unit_prices")
+    repointed = moved.attach(prices, "moved", spread_by=["price_id"]).withColumns(
         {
             "sale_id": F.expr("coalesce(moved.final_id, sale_id)"),
             "former_sale_id": F.expr("nvl2(moved.final_id, sale_id, NULL)"),
@@ -177,3 +169,14 @@ def repoint_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     return saved("unit_price", repointed.drop("moved"), ["price_id"]).read()
+
+
+def _published_without_id(documents: DataFrame) -> DataFrame:
+    return (
+        documents.selectExpr(
+            ID, "id", "bus.active AS states", "posexplode(bus.bu) AS (unit_pos, bu)"
+        )
+        .where("states[unit_pos] = 'published'")
+        .where(sales.unit_id(F.col("id"), F.col("bu")).isNull())
+        .drop("states")
+    )

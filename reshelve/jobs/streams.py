@@ -24,7 +24,7 @@ def stream_migrate_documents(spark: SparkSession, data_dir: str, label: str = "v
     checkpoint = scratch_folder(spark, "progress")
     rehearse(
         lambda documents: upkeep.migrate_stream(documents, migration, target, checkpoint),
-        read_table(spark, data_dir, "sale_docs"),
+        read_spread(spark, data_dir, "sale_docs"),
     )
     return target.read()
 
@@ -35,7 +35,9 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_spread(spark, data_dir, "target_docs")
     target = store.save("sale", documents.selectExpr("*", f"bigint(NULL) AS {feeds.LAST_SEQ}"))
     follower = upkeep.FeedFollower(target, target, store.collection("journal"))
-    rehearse(lambda feed: follower.follow(feed, checkpoint), read_feed(spark, data_dir))
+    rehearse(
+        lambda feed: follower.follow(feed, checkpoint), read_feed(spark, data_dir, spread=True)
+    )
     return target.read()
 
 
@@ -59,7 +61,7 @@ def stream_catch_up_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     follower = upkeep.FeedFollower(old, new, store.collection("journal"), slim)
     rehearse(
         lambda feed: follower.follow(feed, checkpoint),
-        read_feed(spark, data_dir),
+        read_feed(spark, data_dir, spread=True),
         after_first=follower.backfill,
     )
     readers.switch(old.name, new.name)
@@ -76,7 +78,7 @@ def stream_split_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     parents, units = store.collection("sale"), store.collection("sale_unit")
     rehearse(
         lambda feed: upkeep.follow_split(feed, units_of, parents, units, checkpoint),
-        read_feed(spark, data_dir).select("seq", "bulk_action", "_id", "id", "bus"),
+        read_feed(spark, data_dir, spread=True).select("seq", "bulk_action", "_id", "id", "bus"),
     )
     return units.read()
 
@@ -85,7 +87,7 @@ def stream_enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each valid change of a live feed once, with its provider's details."""
     providers = Lookup(read_table(spark, data_dir, "providers"), ["provider_id"])
     folder, checkpoint = scratch_folder(spark, "clean-feed"), scratch_folder(spark, "progress")
-    recorded = read_feed(spark, data_dir)
+    recorded = read_feed(spark, data_dir, spread=True)
     rehearse(
         lambda feed: monitors.clean_feed(feed, providers, "provider", folder, checkpoint), recorded
     )

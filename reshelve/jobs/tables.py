@@ -74,9 +74,10 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(cores) if is_small else table
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The change feed without its clock columns: position, action, id and body."""
-    return read_table(spark, data_dir, "bulk_changes").drop("sent_at", "received_at")
+    read = read_spread if spread else read_table
+    return read(spark, data_dir, "bulk_changes").drop("sent_at", "received_at")
 
 
 def stored_copy(

@@ -91,29 +91,26 @@ def learn_bulk_cost(
     It is stored with the table of request sizes, as its setting `model`.
     """
     is_early = F.col("sent_at") < F.lit(train_until).cast("timestamp_ntz")
+    n_bytes = F.octet_length("payload").cast("long")
     requests = (
         read_table(spark, data_dir, "bulk_requests")
         .where("payload IS NOT NULL")
         .select(
             "request_id",
-            F.expr(
-                r"bigint(octet_length(payload) - octet_length(replace(payload, '\n'))) AS n_lines"
-            ),
-            F.expr("bigint(octet_length(payload)) AS n_bytes"),
+            (n_bytes - F.octet_length(F.replace("payload", F.lit("\n")))).alias("n_lines"),
+            n_bytes.alias("n_bytes"),
             (is_early & F.isnotnull("took_ms")).alias("is_training"),
             "took_ms",
         )
     )
     # Payloads are read once. Fitting and predicting then work on five numbers per request.
     sizes = saved("request_size", requests, ["request_id"])
-    model = regression.fit_least_squares(
-        sizes.read().where("is_training"), ["n_lines", "n_bytes"], "took_ms"
-    )
-    sizes.configure(model=model and asdict(model))
+    training = sizes.read().where("is_training")
+    model = regression.fit_least_squares(training, ["n_lines", "n_bytes"], "took_ms")
+    sizes.configure(model=asdict(model) if model else None)
+
     prediction = model.prediction() if model else F.lit(None).cast("double")
     predicted = sizes.read().withColumn("predicted_ms", prediction)
-    error = (
-        predicted.where("NOT is_training").selectExpr("avg(abs(took_ms - predicted_ms))").first()[0]
-    )
-    sizes.report("held-out", {"mean_absolute_error_ms": error})
+    error = "avg(abs(took_ms - predicted_ms)) AS mean_absolute_error_ms"
+    sizes.report("held-out", predicted.where("NOT is_training").selectExpr(error).first().asDict())
     return predicted

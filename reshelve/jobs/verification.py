@@ -29,11 +29,11 @@ def diff_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_group_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which providers' sales are in sync, from a checksum that each side computes alone."""
+    source, target = _both_sides(spark, data_dir)
     groups = ["provider_id"]
-    source, target = (
-        compare.group_checksums(side, groups) for side in _both_sides(spark, data_dir)
+    return compare.compare_checksums(
+        compare.group_checksums(source, groups), compare.group_checksums(target, groups), groups
     )
-    return compare.compare_checksums(source, target, groups)
 
 
 def mirror_source_to_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,9 +120,7 @@ def _identified(result: object, doc_id: str, may_split: bool) -> Iterator[tuple]
         raise TypeError(f"the callback returned a {type(result).__name__} for {doc_id!r}")
     for position, child in enumerate(result):
         if isinstance(child, dict):
-            child_id = json_text.as_id(child.get(ID))
-            yield (
-                position, json_text.as_id(child.get("id")) if child_id is None else child_id, child
-            )
+            ids = (json_text.as_id(child.get(name)) for name in (ID, "id"))
+            yield position, next((found for found in ids if found is not None), None), child
         elif child is not None:
             raise TypeError(f"the callback split {doc_id!r} into a {type(child).__name__}")

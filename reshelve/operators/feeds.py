@@ -9,13 +9,13 @@ so nothing here replays a document's history in one task. Instead it rests on tw
 * A document is its last whole body, plus the last value that later updates gave each field.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.columns import ACTION, DELETED, ID, REASON, SEQ, body_schema, quoted
-from reshelve.functions import schemas
+from reshelve.functions import schemas, updates
 from reshelve.operators import verbs
 from reshelve.operators.running import OrderedGroups
 from reshelve.operators.skew import in_column_order, spread_join
@@ -54,23 +54,25 @@ def fold(changes: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)) -> D
     `last_seq` is the position of the key's last change, effective or not.
     """
     body = schemas.extend(body_schema(stored, key), body_schema(changes, [*key, SEQ, ACTION]))
-    changes = schemas.widen(changes, body)
-    updates = verbs.latest_updates(F.struct(*map(quoted, body.names)), body, _seq_of("update"))
     summary = starting_points(
-        changes, schemas.widen(stored, body), key, _updates=updates, **{LAST_SEQ: F.max(SEQ)}
+        schemas.widen(changes, body).withColumn("_body", F.struct(*map(quoted, body.names))),
+        schemas.widen(stored, body),
+        key,
+        {
+            "_updates": F.expr(updates.latest("_body", body, _seq_of("update"))),
+            LAST_SEQ: F.max(SEQ),
+        },
     )
-    start = F.col(START)
-    update = verbs.joint_update(F.col("_updates"), body, after=start[SEQ])
-    final = F.when(start.isNotNull(), verbs.merge_update(start["body"], F.col("_updates"), body))
+    final = updates.merged(f"{START}.body", "_update", body)
     return (
-        summary.withColumn("_updates", update)
-        .withColumn("_final", final)
-        .select(*key, "_final.*", LAST_SEQ, start.isNull().alias(DELETED))
+        summary.withColumn("_update", F.expr(updates.joint("_updates", body, f"{START}.{SEQ}")))
+        .withColumn("_final", F.expr(f"if({START} IS NULL, NULL, {final})"))
+        .selectExpr(*key, "_final.*", LAST_SEQ, f"{START} IS NULL AS {DELETED}")
     )
 
 
 def starting_points(
-    changes: DataFrame, stored: DataFrame, key: Sequence[str], **aggregates: Column
+    changes: DataFrame, stored: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
     """For each key of `changes`, the whole body that its final state is built on.
 
@@ -84,9 +86,9 @@ def starting_points(
         _without_undone_creates(changes, key)
         .groupBy(*key)
         .agg(
-            F.max(_seq_of("delete")).alias("_deleted_at"),
-            F.max_by(whole, _seq_of("index")).alias("_indexed"),
-            F.min_by(whole, _seq_of("create")).alias("_created"),
+            F.expr(f"max({_seq_of('delete')}) AS _deleted_at"),
+            F.max_by(whole, F.expr(_seq_of("index"))).alias("_indexed"),
+            F.min_by(whole, F.expr(_seq_of("create"))).alias("_created"),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
     )
@@ -131,9 +133,9 @@ def compact(changes: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     """
     headers = _without_undone_creates(changes.select(*key, SEQ, ACTION), key)
     marks = headers.groupBy(*key).agg(
-        F.max(_seq_of("index")).alias("_indexed_at"),
-        F.max(_seq_of("delete")).alias("_deleted_at"),
-        F.min(_seq_of("create")).alias("_created_at"),
+        F.expr(f"max({_seq_of('index')}) AS _indexed_at"),
+        F.expr(f"max({_seq_of('delete')}) AS _deleted_at"),
+        F.expr(f"min({_seq_of('create')}) AS _created_at"),
     )
     kept = spread_join(changes.select(*key, SEQ, ACTION).distinct(), marks, key, [SEQ]).where(
         f"""if({ACTION} = 'create',
@@ -187,9 +189,8 @@ def undelivered_changes(feed: DataFrame, acks: DataFrame) -> DataFrame:
         .groupBy(ID)
         .agg(F.max(SEQ).alias("_reset_at"))
     )
-    undelivered = (
-        feed.dropDuplicates([SEQ]).join(answers, SEQ, "left").where("_delivered IS NOT TRUE")
-    )
+    answered = feed.dropDuplicates([SEQ]).join(answers, SEQ, "left")
+    undelivered = answered.where("_delivered IS NOT TRUE")
     decision = f"""CASE
         WHEN ({_IS_VALID}) IS NOT TRUE THEN 'invalid'
         WHEN _reset_at > {SEQ} THEN 'superseded'
@@ -206,8 +207,8 @@ def _at_positions(changes: DataFrame, positions: DataFrame) -> DataFrame:
     return in_column_order(changes.dropDuplicates([SEQ]).join(positions, SEQ, "left_semi"), changes)
 
 
-def _seq_of(action: str) -> Column:
-    return F.expr(f"if({ACTION} = '{action}', {SEQ}, NULL)")
+def _seq_of(action: str) -> str:
+    return f"if({ACTION} = '{action}', {SEQ}, NULL)"
 
 
 def _without_undone_creates(changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -59,10 +59,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        distinct = (
-            links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        links, found = materialize_measured(distinct, "links", links=F.count("*"))
+        ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        links, found = materialize_measured(ordered.distinct(), "links", links=F.count("*"))
         if not found["links"]:
             break
         merge = materialize(_pick_leaders(links, seed), "leaders")
@@ -75,9 +73,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not merges:
         return links.toDF("node", "component")
     # Composing from the last pass backwards joins the largest table only once.
-    return reduce(
-        lambda later, merge: _follow(merge, later), reversed(merges)
-    ).toDF("node", "component")
+    leaders = merges.pop()
+    while merges:
+        leaders = _follow(merges.pop(), leaders)
+    return leaders.toDF("node", "component")
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:

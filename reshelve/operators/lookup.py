@@ -54,17 +54,20 @@ class KeySet:
     """Distinct keys, computed once and measured, by which to pick rows out of large tables."""
 
     def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        copy, found = materialize_measured(
-            keys.distinct(), "keys", n_bytes=total_bytes(keys.columns)
-        )
+        size = total_bytes(keys.columns)
+        self.rows, found = materialize_measured(keys.distinct(), "keys", n_bytes=size)
         self.is_small = found["n_bytes"] <= max_broadcast_bytes
-        self.keys = F.broadcast(copy) if self.is_small else copy
+
+    @property
+    def keys(self) -> DataFrame:
+        """The keys as the right side of a join: broadcast if they are few."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
     def pick(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """The rows that have one of the keys. If those are few, `rows` is not shuffled."""
+        """The rows that have one of the keys, of which any one may be busy."""
         if self.is_small:
-            return in_column_order(rows.join(self.keys, self.keys.columns, "left_semi"), rows)
-        return spread_join(rows, self.keys, self.keys.columns, spread_by, "inner")
+            return in_column_order(rows.join(self.keys, self.rows.columns, "left_semi"), rows)
+        return spread_join(rows, self.rows, self.rows.columns, spread_by, "inner")
 
 
 def as_of(

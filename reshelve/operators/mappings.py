@@ -77,14 +77,13 @@ def describe_collections(catalog: DataFrame, documents: DataFrame) -> DataFrame:
         F.expr("sort_array(array_distinct(array_compact(aliases))) AS aliases"),
         variants.as_long(shards).try_cast("int").alias("shards"),
     )
+    properties = variants.members(variants.at("schema", "$.properties"))
     declared = catalog.select(
         F.col("index_name").alias("_index"),
         F.explode(variants.members(variants.parse(spark, "mappings"))).alias("_type", "schema"),
     ).select(
         *COLLECTION_KEY,
-        F.sort_array(
-            F.map_keys(variants.members(variants.at("schema", "$.properties")))
-        ).alias("fields"),
+        F.sort_array(F.map_keys(properties)).alias("fields"),
     )
     sizes = documents.groupBy(*COLLECTION_KEY).agg(
         F.count("*").alias("n_docs"), F.sum(F.octet_length(SOURCE)).alias("n_bytes")

@@ -1,5 +1,6 @@
 """Run a small Python function on every row, with rows crossing over in Arrow batches."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -11,7 +12,11 @@ from pyspark.sql.types import StructType
 from reshelve.columns import quoted
 from reshelve.functions.schemas import as_schema
 
+# Python objects take many times the memory of Arrow data, so few rows are held as such at a time.
+ROWS_PER_SLICE = 1_000
 RESULTS_PER_BATCH = 10_000
+# Above the depth at which the JSON parser gives up: what can be read can also be walked.
+RECURSION_LIMIT = 50_000
 
 
 def expand_rows(
@@ -36,7 +41,8 @@ def expand_rows(
         return pa.RecordBatch.from_arrays([*kept, *made], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        sys.setrecursionlimit(RECURSION_LIMIT)
+        for batch in in_slices(batches):
             origins, results = [], []
             for origin, arguments in enumerate(zip(*map(to_python, batch.columns[n_kept:]))):
                 for result in function(*arguments):
@@ -53,6 +59,12 @@ def expand_rows(
     return positional.mapInArrow(run, StructType([*kept_fields, *outputs]).toNullable())
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_PER_SLICE):
+            yield batch.slice(start, ROWS_PER_SLICE)
+
+
 def to_python(array: pa.Array) -> list:
     """Like `to_pylist`, but column by column, which is several times faster on nested data."""
     if pa.types.is_struct(array.type) and array.type.num_fields:
@@ -60,8 +72,9 @@ def to_python(array: pa.Array) -> list:
         columns = [to_python(array.field(i)) for i in range(len(names))]
         values = [dict(zip(names, row)) for row in zip(*columns)]
     elif pa.types.is_list(array.type) and len(array):
-        items = to_python(array.values)
-        values = [items[start:end] for start, end in pairwise(array.offsets.to_numpy().tolist())]
+        offsets = array.offsets.to_numpy()
+        items = to_python(array.values[offsets[0] : offsets[-1]])
+        values = [items[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
     elif pa.types.is_integer(array.type):
         values = array.fill_null(0).to_numpy().tolist()
     elif pa.types.is_string(array.type):

@@ -29,7 +29,7 @@ def fold_json(changes: DataFrame, stored: DataFrame, key: Sequence[str] = DUMP_K
     """
     last_update = F.expr(f"max(if({_IS_UPDATE}, {SEQ}, NULL))")
     starts = feeds.starting_points(
-        changes, stored.select(*key, SOURCE), key, _updated_at=last_update
+        changes, stored.select(*key, SOURCE), key, {"_updated_at": last_update}
     )
     start_seq = f"{feeds.START}.{SEQ}"
     pending = starts.join(_last_assignments(changes, key), list(key), "left").selectExpr(

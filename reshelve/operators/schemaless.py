@@ -57,6 +57,7 @@ def one_or_many(documents: DataFrame, name: str, key: Sequence[str] = DUMP_KEY)
     """
     value = F.col("_value")
     is_absent, as_list = variants.is_absent(value), variants.elements(value)
+    shape = F.when(is_absent, "absent").when(as_list.isNull(), "single").otherwise("list")
     items = F.when(is_absent, F.array()).otherwise(F.coalesce(as_list, F.array(value)))
     return (
         with_body(documents)
@@ -64,9 +65,7 @@ def one_or_many(documents: DataFrame, name: str, key: Sequence[str] = DUMP_KEY)
         .select(*key, variants.fields(F.col(BODY), name)[name].alias("_value"))
         .select(
             *key,
-            F.when(is_absent, "absent").when(
-                as_list.isNull(), "single"
-            ).otherwise("list").alias("shape"),
+            shape.alias("shape"),
             F.transform(items, lambda item: variants.as_text(item, booleans=True)).alias("_texts"),
         )
         .select(

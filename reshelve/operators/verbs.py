@@ -9,10 +9,10 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from reshelve.columns import ACTION, CLAIMS, DELETED, REASON, SOURCE, body_schema, quoted
-from reshelve.functions import json_text, schemas
+from reshelve.functions import json_text, schemas, updates
 from reshelve.operators import results
 from reshelve.operators.python_rows import expand_rows
 from reshelve.operators.skew import spread_join
@@ -36,18 +36,19 @@ def collapse(
     `_claims` counts the folded changes, and the columns in `sums` are added up. This is an
     aggregation, so each task reduces a busy key to one row before the shuffle.
     """
-    fields = [field for field in changes.schema if field.name not in (*key, *sums)]
-    row = F.struct(*(quoted(field.name) for field in fields))
+    rest = StructType([field for field in changes.schema if field.name not in (*key, *sums)])
     if action == "update":
-        winner = latest_updates(row, StructType(fields), order)
+        gathered, winner = updates.latest("_row", rest, "_order"), updates.joint("_row", rest)
     else:
-        winner = (F.min_by if action == "create" else F.max_by)(row, order)
-    folded = changes.groupBy(*key).agg(
-        winner.alias("_winner"), F.count("*").alias(CLAIMS), *(F.sum(s).alias(s) for s in sums)
+        gathered, winner = f"{'min' if action == 'create' else 'max'}_by(_row, _order)", "_row"
+    totals = [F.count("*").alias(CLAIMS), *(F.sum(name).alias(name) for name in sums)]
+    return (
+        changes.withColumns({"_row": F.struct(*map(quoted, rest.names)), "_order": order})
+        .groupBy(*key)
+        .agg(F.expr(gathered).alias("_row"), *totals)
+        .withColumn("_row", F.expr(winner))
+        .select(*key, "_row.*", *sums, CLAIMS)
     )
-    if action == "update":
-        folded = folded.withColumn("_winner", joint_update(F.col("_winner"), StructType(fields)))
-    return folded.select(*key, "_winner.*", *sums, CLAIMS)
 
 
 def losers(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -95,44 +96,6 @@ def apply_own_actions(changes: DataFrame, stored: DataFrame, key: Sequence[str])
     return merged.withColumn(DELETED, action == "delete").drop(ACTION)
 
 
-def merge_update(stored: Column, update: Column, data_type: DataType) -> Column:
-    """A stored value after a partial update."""
-    if not isinstance(data_type, StructType):
-        return F.coalesce(update, stored)
-    fields = [
-        merge_update(stored[f.name], update[f.name], f.dataType).alias(f.name) for f in data_type
-    ]
-    return F.when(update.isNotNull(), F.struct(*fields)).otherwise(stored)
-
-
-def latest_updates(update: Column, data_type: DataType, order: Column) -> Column:
-    """Aggregate: for each field at any depth, its last non-null `value` and the `order` it has.
-
-    The result has a fixed size however many updates there are. Rows whose `order` is null are
-    ignored.
-    """
-    order_if_set = F.when(update.isNotNull(), order)
-    if isinstance(data_type, StructType):
-        value = F.struct(
-            *(latest_updates(update[f.name], f.dataType, order).alias(f.name) for f in data_type)
-        )
-    else:
-        value = F.max_by(update, order_if_set)
-    return F.struct(F.max(order_if_set).alias("order"), value.alias("value"))
-
-
-def joint_update(latest: Column, data_type: DataType, after: Column | None = None) -> Column:
-    """Read `latest_updates` as a single update, leaving out what did not come `after` a point."""
-    value = latest["value"]
-    if isinstance(data_type, StructType):
-        value = F.struct(
-            *(joint_update(value[f.name], f.dataType, after).alias(f.name) for f in data_type)
-        )
-    order = latest["order"]
-    counts = order.isNotNull() if after is None else F.coalesce(order > after, order.isNotNull())
-    return F.when(counts, value)
-
-
 def _checked(
     changes: DataFrame, stored: DataFrame, key: Sequence[str], action: Column
 ) -> DataFrame:
@@ -148,20 +111,19 @@ def _checked(
 
 def _merged(checked: DataFrame, not_body: Sequence[str], is_update: Column) -> DataFrame:
     """Merge the updates among the changes into their stored bodies."""
-    stored_schema = checked.schema[_STORED].dataType
-    body = schemas.extend(stored_schema, body_schema(checked, [*not_body, _STORED]))
+    old, new = checked.schema[_STORED].dataType, body_schema(checked, [*not_body, _STORED])
+    body = schemas.extend(old, new)
     others = [name for name in checked.columns if name not in (*body.names, _STORED)]
     stored = F.when(is_update & F.isnull(REASON), F.col(_STORED))
-    if body.names == [SOURCE]:
-        return expand_rows(checked, _merge_json, [stored[SOURCE], SOURCE], body, keep=others)
-    change_schema = body_schema(checked, [*not_body, _STORED])
-    change = F.struct(*map(quoted, change_schema.names))
-    merged = merge_update(
-        schemas.convert(stored, stored_schema, body),
-        schemas.convert(change, change_schema, body),
-        body,
+    if new.names == [SOURCE]:
+        return expand_rows(checked, _merge_json, [stored[SOURCE], SOURCE], new, keep=others)
+    aligned = checked.select(
+        *others,
+        schemas.convert(stored, old, body).alias(_STORED),
+        schemas.convert(F.struct(*map(quoted, new.names)), new, body).alias("_update"),
     )
-    return checked.withColumn(_STORED, merged).select(*others, f"{_STORED}.*")
+    result = F.expr(updates.merged(_STORED, "_update", body))
+    return aligned.withColumn(_STORED, result).select(*others, f"{_STORED}.*")
 
 
 def _merge_json(stored: str | None, update: str | None) -> Iterator[tuple]:

@@ -50,25 +50,25 @@ def replay_requests(target: Collection, requests: DataFrame) -> Version:
     """
     before = target.version()
     key, stored = before.key, target.read(before)
-    items = bulk.decode_requests(requests, skip_blank_lines=True)
-    has_doc = variants.is_object(variants.at(variants.parse(target.spark, "body"), "$.doc"))
-    fault = F.when(F.isnull(ID), "missing_id").when(
-        (F.col(ACTION) == "update") & ~has_doc, "missing_doc"
-    )
-    feed = materialize(
-        results.reject(items, fault).selectExpr(
-            f"struct(request_id, item_no) AS {SEQ}", *key, ACTION, f"body AS {SOURCE}", REASON, RAW
-        ),
-        "request-items",
-    )
+    feed = materialize(_request_feed(requests, key), "request-items")
     changes = feed.where(f"{REASON} IS NULL").drop(REASON, RAW)
     documents = replay.fold_json(changes, stored, key).selectExpr(
         *key, SOURCE, f"{feeds.LAST_SEQ}.request_id AS last_request_id", DELETED
     )
-    failures = [
-        feed.where(f"{REASON} IS NOT NULL"), replay.failed_json_changes(changes, stored, key)
-    ]
-    return target.upsert(documents, rejects=failures, onto=before)
+    unusable = feed.where(f"{REASON} IS NOT NULL")
+    failed = replay.failed_json_changes(changes, stored, key)
+    return target.upsert(documents, rejects=[unusable, failed], onto=before)
+
+
+def _request_feed(requests: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The items of the requests as a feed. Those that no target could apply are rejected."""
+    items = bulk.decode_requests(requests, skip_blank_lines=True)
+    fields = variants.at(variants.parse(requests.sparkSession, "body"), "$.doc")
+    lacks_fields = (F.col(ACTION) == "update") & ~variants.is_object(fields)
+    fault = F.when(F.isnull(ID), "missing_id").when(lacks_fields, "missing_doc")
+    return results.reject(items, fault).selectExpr(
+        f"struct(request_id, item_no) AS {SEQ}", *key, ACTION, f"body AS {SOURCE}", REASON, RAW
+    )
 
 
 def _failed(headers: DataFrame, stored: DataFrame, key: Sequence[str], action: str) -> DataFrame:
@@ -79,8 +79,7 @@ def _failed(headers: DataFrame, stored: DataFrame, key: Sequence[str], action: s
         "delete": (f"_present IS NULL OR {SEQ} > _first_seq", "missing"),
     }[action]
     present = stored.select(*key, F.lit(True).alias("_present"))
-    facts = (
-        headers.groupBy(*key).agg(F.min(SEQ).alias("_first_seq")).join(present, list(key), "left")
-    )
+    firsts = headers.groupBy(*key).agg(F.min(SEQ).alias("_first_seq"))
+    facts = firsts.join(present, list(key), "left")
     failed = spread_join(headers.distinct(), facts, key, [SEQ], "inner").where(fails)
     return failed.select(*headers.columns, F.lit(reason).alias(REASON))

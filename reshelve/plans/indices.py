@@ -61,17 +61,10 @@ def create_targets(store: Store, plans: DataFrame, catalog: DataFrame) -> DataFr
 
     Returns each plan's `outcome`, and the definition of its target just after its turn.
     """
-    earlier = [
-        {"index_name": n, **store.collection(n).version().settings}
-        for n in store.collection_names()
-    ]
     listed = catalog.select("index_name", *DEFINITION)
-    unlisted = from_records(store.spark, earlier, listed.schema).join(
-        listed, "index_name", "left_anti"
-    )
-    sources, existing = (
-        d.select("index_name", F.struct(*DEFINITION)) for d in (listed, listed.union(unlisted))
-    )
+    made_earlier = _stored_definitions(store).join(listed, "index_name", "left_anti")
+    sources = listed.select("index_name", F.struct(*DEFINITION))
+    existing = listed.union(made_earlier).select("index_name", F.struct(*DEFINITION))
     known = (
         plans.selectExpr("plan_id", "from_index", "to_index")
         .withColumn("is_valid", F.expr("(from_index != '' AND to_index != '') IS TRUE"))
@@ -83,10 +76,8 @@ def create_targets(store: Store, plans: DataFrame, catalog: DataFrame) -> DataFr
         .groupBy("to_index")
         .agg(F.min("plan_id").alias("created_by"), F.min_by("source", "plan_id").alias("created"))
     )
-    create_indices(
-        store,
-        settings_rows(creations.selectExpr("to_index AS index_name", "created.*"), "index_name"),
-    )
+    definitions = creations.selectExpr("to_index AS index_name", "created.*")
+    create_indices(store, settings_rows(definitions, "index_name"))
     outcome = """CASE WHEN NOT is_valid THEN 'invalid' WHEN plan_id = created_by THEN 'created'
                       WHEN target IS NOT NULL THEN 'exists' ELSE 'no_source' END"""
     return (
@@ -101,9 +92,8 @@ def consolidate(store: Store, catalog: DataFrame, documents: DataFrame) -> DataF
 
     The copy from the greatest member index wins, and `n_copies` counts the members that had one.
     """
-    aliases = (
-        mappings.alias_members(catalog).groupBy("index_name").agg(F.collect_list("alias_name"))
-    )
+    members = mappings.alias_members(catalog)
+    aliases = members.groupBy("index_name").agg(F.collect_list("alias_name"))
     copies = (
         Lookup(aliases.toDF("_index", "names"), ["_index"])
         .attach(documents, "aliases")
@@ -113,3 +103,12 @@ def consolidate(store: Store, catalog: DataFrame, documents: DataFrame) -> DataF
     merged = merged.withColumnRenamed(CLAIMS, "n_copies")
     names = store.route(merged, "alias_name", INDEX_KEY)
     return store.read(names, "alias_name") if names else merged.limit(0)
+
+
+def _stored_definitions(store: Store) -> DataFrame:
+    definitions = [
+        {"index_name": name, **store.collection(name).version().settings}
+        for name in store.collection_names()
+    ]
+    schema = "index_name string, index_settings string, mappings string"
+    return from_records(store.spark, definitions, schema)

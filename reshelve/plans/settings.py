@@ -72,9 +72,8 @@ def run_plan(plan: Plan, source_store: Store, target_store: Store | None = None)
         return Outcome("invalid")
     if plan.bulk_action not in verbs.ACTIONS:
         return Outcome("bad_action")
-    source, target = (
-        source_store.collection(plan.from_index), target_store.collection(plan.to_index)
-    )
+    source = source_store.collection(plan.from_index)
+    target = target_store.collection(plan.to_index)
     if not target.exists():
         return Outcome("no_target")
     origin = source.version() if source.exists() else _nothing_like(target)
@@ -95,9 +94,9 @@ def run_plan(plan: Plan, source_store: Store, target_store: Store | None = None)
 
 def of_type(documents: DataFrame, type_name: str) -> DataFrame:
     """The documents of one type. A collection without a `_type` column has only one."""
-    return (
-        documents.where(F.col("_type") == type_name) if "_type" in documents.columns else documents
-    )
+    if "_type" not in documents.columns:
+        return documents
+    return documents.where(F.col("_type") == type_name)
 
 
 def _nothing_like(target: Collection) -> Version:

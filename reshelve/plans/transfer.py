@@ -19,7 +19,7 @@ def transfer(
     source: SearchIndex,
     target: SearchIndex,
     store: Store,
-    schema: StructType | str,
+    schema: StructType | str | None = None,
     *,
     query: Mapping | None = None,
     transform: Transform | None = None,
@@ -29,8 +29,9 @@ def transfer(
     connections: int = 8,
     batch_size: int = 500,
 ) -> Collection:
-    """Scan `source`, transform its documents, whose bodies have `schema`, and send them on.
+    """Scan `source`, transform its documents, and send the results to `target`.
 
+    With a `schema`, documents are typed and other fields are dropped. Without, they are kept whole.
     Each cluster sees at most `connections` requests at a time, while the transform between them
     uses all of Spark. The phases leave the collections 'snapshot', 'outbox' and 'receipt' in
     `store`, each with its quarantine, and a rerun on the same store skips those that are
@@ -46,7 +47,11 @@ def transfer(
     snapshot, outbox, receipt = map(store.collection, ("snapshot", "outbox", "receipt"))
     if _is_pending(snapshot):
         pages = source.scan(store.spark, connections, query, batch_size)
-        snapshot.replace(scroll.read_hits(pages, schemas.as_schema(schema)).drop("response_id"))
+        if schema is None:
+            hits = scroll.read_schemaless_hits(pages)
+        else:
+            hits = scroll.read_hits(pages, schemas.as_schema(schema))
+        snapshot.replace(hits.drop("response_id"))
     if _is_pending(outbox):
         Migration(transform=transform, keep_empty=keep_empty).run(snapshot, outbox)
     if _is_pending(receipt):

@@ -42,9 +42,8 @@ def total_bytes(columns: Sequence[str]) -> Column:
 
     Spark's own estimates go by compressed files, and can be too low by a large factor.
     """
-    return F.expr(
-        f"zeroifnull(sum(octet_length(to_json(struct({', '.join(map(quoted, columns))})))))"
-    )
+    row = f"struct({', '.join(map(quoted, columns))})"
+    return F.expr(f"zeroifnull(sum(octet_length(to_json({row}))))")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

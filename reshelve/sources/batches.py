@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.columns import ID, body_schema, quoted
-from reshelve.operators.python_rows import to_python
+from reshelve.operators.python_rows import in_slices, to_python
 from reshelve.operators.results import reject
 from reshelve.operators.verbs import check_action
 
@@ -41,7 +41,7 @@ def send_in_batches(
         writer = TaskContext.get().partitionId()
         changes = (
             Change(action, doc_id, body)
-            for rows in arriving
+            for rows in in_slices(arriving)
             for doc_id, body in zip(*map(to_python, rows.columns))
         )
         for number, batch in enumerate(batched(changes, batch_size)):

@@ -73,10 +73,9 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_bodies(items: DataFrame, schema: StructType) -> DataFrame:
     """Replace the `body` text of items by typed columns."""
-    wrapped = StructType([StructField("doc", schema)])
-    body = F.when(
-        F.col(ACTION) == "update", F.from_json("body", wrapped, _JSON_OPTIONS)["doc"]
-    ).otherwise(F.from_json("body", schema, _JSON_OPTIONS))
+    update = F.from_json("body", StructType([StructField("doc", schema)]), _JSON_OPTIONS)["doc"]
+    whole = F.from_json("body", schema, _JSON_OPTIONS)
+    body = F.when(F.col(ACTION) == "update", update).otherwise(whole)
     others = [name for name in items.columns if name != "body"]
     return with_computed(items, "body", body).select(*others, "body.*")
 

@@ -7,6 +7,8 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from http import HTTPStatus
+from http.client import HTTPException
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,14 +17,19 @@ from pyspark.sql import functions as F
 
 from reshelve.columns import ACTION, ID
 from reshelve.errors import ClusterError
+from reshelve.functions.schemas import as_schema
 from reshelve.session import materialize
 from reshelve.sources import batches, bulk
 
 # Sends (method, path, body) and returns (HTTP status, response text).
 Transport = Callable[[str, str, str | None], tuple[int, str]]
 
-# The statuses that mean "not now". A dropped connection is treated like the last of them.
-BUSY = (429, 502, 504, 503)
+# The statuses that mean "not now".
+BUSY = (429, 502, 503, 504)
+# The settings that a cluster gives an index by itself, and refuses to be told.
+ASSIGNED_SETTINGS = ("creation_date", "provided_name", "uuid", "version")
+
+_CURSORS = "/_search/scroll"
 
 
 @dataclass(frozen=True)
@@ -63,31 +70,31 @@ class SearchIndex:
         return json.loads(self._request("GET", self._path()))[self.name]
 
     def create(self, features: Mapping) -> bool:
-        """Create the index unless it exists. Returns whether it was created."""
+        """Create the index unless it exists, and return whether it was created.
+
+        It gets the mappings and settings of `features`. Aliases wait for `take_alias`.
+        """
         if self.exists():
             return False
-        self._request("PUT", self._path(), json.dumps(features))
+        given = features.get("settings", {}).get("index", {})
+        settings = {name: value for name, value in given.items() if name not in ASSIGNED_SETTINGS}
+        definition = {"mappings": features.get("mappings", {}), "settings": {"index": settings}}
+        self._request("PUT", self._path(), definition)
         return True
 
-    def put_mapping(self, mapping: Mapping) -> None:
-        self._request("PUT", self._path("/_mapping"), json.dumps(mapping))
+    def put_mapping(self, mapping: dict) -> None:
+        self._request("PUT", self._path("/_mapping"), mapping)
 
     def take_alias(self, alias: str, source: "SearchIndex") -> None:
         """Move an alias here from `source`, in one step if both are in the same cluster."""
-        add = {"add": {"index": self.name, "alias": alias}}
-        remove = {"remove": {"index": source.name, "alias": alias}}
-        is_near = source.transport == self.transport
-        leaves = (
-            alias in source.features().get("aliases", ())
-            and not (is_near and source.name == self.name)
-        )
-        self._request(
-            "POST",
-            "/_aliases",
-            json.dumps({"actions": [add, remove] if leaves and is_near else [add]}),
-        )
-        if leaves and not is_near:
-            source._request("POST", "/_aliases", json.dumps({"actions": [remove]}))
+        add, remove = [{"add": {"index": self.name, "alias": alias}}], []
+        in_one_cluster = source.transport == self.transport
+        is_itself = in_one_cluster and source.name == self.name
+        if alias in source.features().get("aliases", ()) and not is_itself:
+            remove.append({"remove": {"index": source.name, "alias": alias}})
+        self._request("POST", "/_aliases", {"actions": add + remove if in_one_cluster else add})
+        if remove and not in_one_cluster:
+            source._request("POST", "/_aliases", {"actions": remove})
 
     def scan(
         self,
@@ -102,19 +109,16 @@ class SearchIndex:
         Pages are saved as they come, so no slow transform lets a cursor expire. A slice whose
         cursor is lost all the same starts over, and only its last, complete attempt is returned.
         """
+        schema = as_schema("scan_id long, attempt long, page_no long, response string")
 
         def fetch(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number in (n for batch in assigned for n in batch.column(0).to_pylist()):
                 request = {"size": page_size, "sort": ["_doc"], "query": query or {"match_all": {}}}
                 if slices > 1:
                     request["slice"] = {"id": number, "max": slices}
-                for attempt, page_no, text in self._slice_pages(request, keep_alive):
-                    page = {
-                        "scan_id": number, "attempt": attempt, "page_no": page_no, "response": text
-                    }
-                    yield pa.RecordBatch.from_pylist([page])
+                for page in self._slice_pages(request, keep_alive):
+                    yield pa.record_batch([[value] for value in (number, *page)], schema.names)
 
-        schema = "scan_id long, attempt long, page_no long, response string"
         pages = materialize(spark.range(0, slices, 1, slices).mapInArrow(fetch, schema), "scan")
         one_per_slice = pages.groupBy("scan_id").agg(F.max("attempt").alias("attempt"))
         return pages.join(F.broadcast(one_per_slice), ["scan_id", "attempt"]).selectExpr(
@@ -128,31 +132,24 @@ class SearchIndex:
         return batches.send_in_batches(encoded, self._send_batch, batch_size, action)
 
     def _slice_pages(self, request: dict, keep_alive: str) -> Iterator[tuple[int, int, str]]:
+        """Yield (attempt, page number, response) until an attempt has fetched every document."""
         for attempt in self._tries():
-            text = self._request(
-                "POST", self._path(f"/_search?scroll={keep_alive}"), json.dumps(request)
-            )
+            text = self._request("POST", self._path(f"/_search?scroll={keep_alive}"), request)
             page_no = fetched = 0
             while text is not None:
                 yield attempt, page_no, text
                 page = json.loads(text)
-                cursor, hits, total = (
-                    page["_scroll_id"], page["hits"]["hits"], page["hits"]["total"]
-                )
+                cursor = {"scroll_id": page["_scroll_id"]}
+                hits, total = page["hits"]["hits"], page["hits"]["total"]
                 if not hits:
-                    self._request(
-                        "DELETE",
-                        "/_search/scroll",
-                        json.dumps({"scroll_id": cursor}),
-                        may_lack=True,
-                    )
+                    self._request("DELETE", _CURSORS, cursor, may_lack=True)
                     # A failed shard or a repeated request can make a cursor skip documents.
                     if fetched == (total["value"] if isinstance(total, dict) else total):
                         return
                     break
                 page_no, fetched = page_no + 1, fetched + len(hits)
-                onward = json.dumps({"scroll": keep_alive, "scroll_id": cursor})
-                text = self._request("POST", "/_search/scroll", onward, may_lack=True)
+                onward = cursor | {"scroll": keep_alive}
+                text = self._request("POST", _CURSORS, onward, may_lack=True)
         raise ClusterError(f"no complete scan of {self.name!r} in {self.attempts} attempts")
 
     def _send_batch(self, batch: Sequence[batches.Change]) -> list[int]:
@@ -169,17 +166,18 @@ class SearchIndex:
         return statuses
 
     def _request(
-        self, method: str, path: str, body: str | None = None, may_lack: bool = False
+        self, method: str, path: str, body: dict | str | None = None, may_lack: bool = False
     ) -> str | None:
         """The text of a successful response. With `may_lack`, None for "not found"."""
+        body = json.dumps(body) if isinstance(body, dict) else body
         for _ in self._tries():
             try:
                 status, text = self.transport(method, path, body)
-            except OSError as error:
-                status, text = BUSY[-1], str(error)
+            except (OSError, HTTPException) as error:
+                status, text = HTTPStatus.SERVICE_UNAVAILABLE, str(error)
             if status not in BUSY:
                 break
-        if status == 404 and may_lack:
+        if status == HTTPStatus.NOT_FOUND and may_lack:
             return None
         if not 200 <= status < 300:
             raise ClusterError(f"{method} {path} failed with {status}: {text}")

@@ -4,14 +4,17 @@ A page has a `response_id` in order of fetching, a `scan_id`, a `page_no` and th
 whose documents are the list at `hits.hits`. Rows with one `response_id` are copies.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reshelve.columns import CLAIMS, ID, POSITION, RAW, REASON, SOURCE
-from reshelve.functions import variants
+from reshelve.functions import json_text, variants
 from reshelve.functions.nested import with_computed
 from reshelve.operators import verbs
+from reshelve.operators.python_rows import expand_rows
 from reshelve.session import materialize
 
 
@@ -53,6 +56,12 @@ def read_hits(pages: DataFrame, body: StructType) -> DataFrame:
     )
 
 
+def read_schemaless_hits(pages: DataFrame) -> DataFrame:
+    """As `read_hits`, but each body is kept whole, as JSON text in `_source`."""
+    outputs = f"{ID} string, {SOURCE} string, {POSITION} int, {REASON} string, {RAW} string"
+    return expand_rows(pages, _hits_as_text, ["response"], outputs, keep=["response_id"])
+
+
 def latest_hits(hits: DataFrame) -> DataFrame:
     """Keep the last good hit of each id, and every rejected row once."""
     order = F.struct("response_id", POSITION)
@@ -104,3 +113,20 @@ def audit_scans(pages: DataFrame) -> DataFrame:
             "ended AND missing_pages = 0 AND distinct_ids <=> expected AS complete",
         )
     )
+
+
+def _hits_as_text(response: str | None) -> Iterator[tuple]:
+    """In Python, because Spark would respell numbers, and so change the types a target infers."""
+    listing = (json_text.load_object(response) or {}).get("hits")
+    hits = listing.get("hits") if isinstance(listing, dict) else None
+    if not isinstance(hits, list):
+        yield None, None, 0, "bad_response", response
+        return
+    for position, hit in enumerate(hits):
+        doc_id, body = (hit.get(ID), hit.get(SOURCE)) if isinstance(hit, dict) else (None, None)
+        if not isinstance(doc_id, str):
+            yield None, None, position, "missing_id", json_text.dump(hit)
+        elif not isinstance(body, dict):
+            yield json_text.storable(doc_id), None, position, "missing_source", json_text.dump(hit)
+        else:
+            yield json_text.storable(doc_id), json_text.dump(body), position, None, None

@@ -17,7 +17,7 @@ from dataclasses import replace
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -36,7 +36,6 @@ MAX_CHANGE_SETS = 8
 COMPACTION_SHARE = 0.25
 
 _KIND = "stored_as"
-_AGE = "_age"
 
 
 class Collection:
@@ -104,36 +103,27 @@ class Collection:
 
     # Reading
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """All documents. Later writes do not change what the DataFrame returns."""
-        version = version or self.version()
-        base = self._scan(version, version.base)
-        if not version.changes:
-            return base
-        return self._unchanged(version, base).union(_live(self._net_changes(version)))
-
-    def lookup(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
-        """The documents that agree with a row of `keys`, which holds all or part of the key.
+    def read(self, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """All documents, or those that agree with a row of `keys` in all or part of their key.
 
-        Cheaper than filtering `read`, because only the wanted documents are merged.
+        Later writes do not change what the DataFrame returns.
         """
         version = version or self.version()
-        layers = self._layers(version, [version.base, *([part] for part in version.changes)])
-        wanted = layers.join(keys, keys.columns, "left_semi").select(*map(quoted, layers.columns))
-        return _live(_newest(wanted, version.key) if version.changes else wanted.drop(_AGE))
+        base = self._surviving(version, self._scan(version, version.base), version.changes, keys)
+        return base.union(_live(self._net_changes(version, 0, keys))) if version.changes else base
 
     def read_slices(self, count: int, version: Version) -> list[DataFrame]:
         """Disjoint slices that add up to `read(version)` and read each base file only once.
 
         The same arguments always give the same slices.
         """
-        files = [
-            Part(unquote(uri)) for uri in sorted(self._scan(version, version.base).inputFiles())
+        uris = sorted(self._scan(version, version.base).inputFiles())
+        files = [Part(unquote(uri)) for uri in uris]
+        slices = [
+            self._surviving(version, self._scan(version, files[start::count]), version.changes)
+            for start in range(min(count, len(files)))
         ]
-        slices = [self._scan(version, files[i::count]) for i in range(min(count, len(files)))]
-        if not version.changes:
-            return slices
-        return [*(self._unchanged(version, s) for s in slices), _live(self._net_changes(version))]
+        return [*slices, _live(self._net_changes(version, 0))] if version.changes else slices
 
     def rejects(self, since: int = 1) -> DataFrame:
         """The rows quarantined by the writes from the given version on, with their `_reason`."""
@@ -234,7 +224,7 @@ class Collection:
 
     def report(self, title: str, figures: Mapping[str, object]) -> None:
         """Log the figures of a run, and keep them in the collection's `reports` folder."""
-        log.info("%s on %s: %s", title, self.name, figures)
+        log.info("%s: %s %s", self.location, title, figures)
         name = f"{self._versions.last_number():010d}-{title}-{uuid.uuid4().hex[:8]}.json"
         self._root.publish_json(f"{self._home}/reports/{name}", {"title": title, **figures})
 
@@ -267,26 +257,36 @@ class Collection:
             return buckets.load(self.spark, paths[0], schema, *layout)
         return self.spark.read.load(paths, version.format, schema, **version.options)
 
-    def _layers(self, version: Version, layers: Sequence[Sequence[Part]]) -> DataFrame:
-        """The rows of several groups of parts, given oldest first, each row with its age."""
+    def _net_changes(
+        self, version: Version, first: int, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The last change of each key, deletions included, in the change sets from `first` on."""
         schema = StructType([*version.schema, StructField(DELETED, BooleanType())])
-        scans = [
-            self._scan(version, parts, schema).selectExpr("*", f"{age} AS {_AGE}")
-            for age, parts in enumerate(reversed(layers))
+        parts = version.changes[first:]
+        layers = [
+            self._surviving(version, self._scan(version, [part], schema), parts[i + 1 :], keys)
+            for i, part in enumerate(parts)
         ]
-        return reduce(DataFrame.union, scans)
+        return reduce(DataFrame.union, layers)
 
-    def _net_changes(self, version: Version) -> DataFrame:
-        layers = self._layers(version, [[part] for part in version.changes])
-        return layers.drop(_AGE) if len(version.changes) == 1 else _newest(layers, version.key)
-
-    def _unchanged(self, version: Version, base: DataFrame) -> DataFrame:
-        key = list(version.key)
-        changed = self._scan(version, version.changes, StructType([version.schema[k] for k in key]))
-        sizes = [part.key_bytes for part in version.changes]
+    def _surviving(
+        self,
+        version: Version,
+        rows: DataFrame,
+        later: Sequence[Part],
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """The wanted rows whose keys none of the `later` change sets holds."""
+        columns = [quoted(name) for name in rows.columns]
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(columns)
+        if not later:
+            return rows
+        key = StructType([version.schema[name] for name in version.key])
+        changed, sizes = self._scan(version, later, key), [part.key_bytes for part in later]
         if None not in sizes and sum(sizes) <= MAX_BROADCAST_BYTES:
             changed = F.broadcast(changed)
-        return base.join(changed, key, "left_anti").select(*map(quoted, base.columns))
+        return rows.join(changed, key.names, "left_anti").select(columns)
 
     def _with_rows(
         self, draft: Version, rows: DataFrame, rejects: Sequence[DataFrame] = ()
@@ -331,31 +331,34 @@ class Collection:
         return self._with_rows(version.emptied(version.schema), self.read(version))
 
     def _with_room_for_changes(self, version: Version) -> Version:
-        """Keep the number of change sets that a reader must merge within bounds."""
+        """Keep the number of change sets that a reader must merge within bounds.
+
+        A change set is rewritten only when the later ones have grown as large as it is.
+        """
         if len(version.changes) < MAX_CHANGE_SETS:
             return version
-        base_bytes, changed_bytes = (
-            sum(Folder(self.spark, self._path(part.folder)).size() for part in parts)
+        base, sizes = (
+            [Folder(self.spark, self._path(part.folder)).size() for part in parts]
             for parts in (version.base, version.changes)
         )
-        if changed_bytes >= COMPACTION_SHARE * base_bytes:
+        if sum(sizes) >= COMPACTION_SHARE * sum(base):
             return self._compacted(version)
-        return self._with_rows(replace(version, changes=()), self._net_changes(version))
+        outgrown = [i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])]
+        first = min([*outgrown, len(sizes) - 2])
+        older = replace(version, changes=version.changes[:first])
+        return self._with_rows(older, self._net_changes(version, first))
 
     def _publish(self, draft: Version, progress: Mapping[str, object] | None = None) -> Version:
         version = replace(
             draft, number=draft.number + 1, progress={**draft.progress, **(progress or {})}
         )
         self._versions.publish(version.number, version.to_json())
+        log.info("%s: version %d, %d written", self.location, version.number, version.written)
+        if version.rejected:
+            log.info("%s: %d rejected", self._path(version.quarantine), version.rejected)
         return version
 
 
-def _newest(layers: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A key occurs at most once per layer, so the window's groups are tiny."""
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(_AGE))
-    return layers.withColumn(_AGE, rank).where(f"{_AGE} = 1").drop(_AGE)
-
-
 def _live(rows: DataFrame) -> DataFrame:
     """Leave out deletions. A refused deletion stays, on its way to quarantine."""
     if DELETED not in rows.columns:

@@ -115,7 +115,7 @@ def scan_stretches(
         slots = materialize(_busy_slots(batch, keep_alive), "scan-slots")
         before = stretches.version()
         if before.progress.get(checkpoint) != batch_id:
-            known = stretches.lookup(slots.select("scan_id").distinct(), before)
+            known = stretches.read(before, keys=slots.select("scan_id").distinct())
             stretches.upsert(_merged(known, slots, keep_alive), {checkpoint: batch_id}, onto=before)
 
     stretches.create(STRETCH_SCHEMA, ["scan_id", "first_at"])

@@ -6,16 +6,17 @@ batch that is repeated after a crash loses and doubles nothing.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reshelve.columns import ACTION, CLAIMS, DELETED, ID, POSITION, REASON, SEQ, document_schema
+from reshelve.errors import MissingCollectionError
 from reshelve.operators import compare, feeds, verbs
 from reshelve.operators.lookup import KeySet
 from reshelve.plans.migration import Migration, Transform
-from reshelve.session import materialize
 from reshelve.storage.collection import Collection
 from reshelve.streaming.runner import for_each_batch
 
@@ -30,16 +31,23 @@ def migrate_stream(
     migration: Migration,
     target: Collection,
     checkpoint: str,
+    latest_by: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run a migration on documents as they arrive. Fails at once if there is no target."""
-    key = list(target.version().key)
+    """Run a migration on documents as they arrive. Fails at once if there is no target.
+
+    If one batch can hold several editions of a document, `latest_by` must name the column that
+    orders them. Otherwise no batch is shuffled.
+    """
+    key = target.version().key
     if migration.page is not None:
         raise ValueError("a stream has no pages")
 
     def migrate(batch: DataFrame, batch_id: int) -> None:
+        if latest_by:
+            batch = verbs.collapse(batch, key, F.struct(latest_by), "index").drop(CLAIMS)
         if target.version().progress.get(checkpoint) != batch_id:
-            migration.run(batch.dropDuplicates(key), target, progress={checkpoint: batch_id})
+            migration.run(batch, target, progress={checkpoint: batch_id})
 
     return for_each_batch(documents, migrate, checkpoint, interval)
 
@@ -63,9 +71,12 @@ class FeedFollower:
     def follow(
         self, feed: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        self.target.version()
-        self.journal.create(feed.schema, (), {"source_version": self.source.version().number})
-        return for_each_batch(feed, self._apply, checkpoint, interval)
+        """Start following the feed. Fails at once if there is no target."""
+        if not self.target.exists():
+            raise MissingCollectionError(f"there is no target {self.target.name!r}")
+        start = {"source_version": self.source.version().number}
+        self.journal.create(feed.schema, key=(), settings=start)
+        return for_each_batch(feed, partial(self._apply, checkpoint), checkpoint, interval)
 
     def backfill(self) -> None:
         """Copy the source documents that no change has touched. Run it while `follow` is stopped.
@@ -77,27 +88,26 @@ class FeedFollower:
         touched = self.journal.read(journal).select(*before.key).distinct()
         untouched = original.join(touched, list(before.key), "left_anti")
         no_seq = F.lit(None).cast(journal.schema[SEQ].dataType)
-        self.target.upsert(
-            self.transform(untouched.withColumn(feeds.LAST_SEQ, no_seq)), onto=before
-        )
+        copies = self.transform(untouched.withColumn(feeds.LAST_SEQ, no_seq))
+        self.target.upsert(copies, onto=before)
 
     def rejects(self) -> DataFrame:
         """Each invalid change, once."""
         return self.journal.rejects().distinct()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, checkpoint: str, batch: DataFrame, batch_id: int) -> None:
         journal = self.journal.version()
         origin = self.source.version(journal.settings["source_version"])
         key = list(origin.key)
         if len(journal.base) >= MAX_JOURNAL_FOLDERS:
             journal = self.journal.replace(feeds.without_obsolete(self.journal.read(journal), key))
-        if journal.progress.get("batch") != batch_id:
+        if journal.progress.get(checkpoint) != batch_id:
             checked = batch.withColumn(REASON, feeds.invalid_reason())
-            journal = self.journal.append(checked, progress={"batch": batch_id})
+            journal = self.journal.append(checked, progress={checkpoint: batch_id})
 
         touched = KeySet(feeds.valid_changes(batch).select(*key))
         changes = touched.pick(self.journal.read(journal), spread_by=[SEQ])
-        original = self.source.lookup(touched.keys, origin).drop(feeds.LAST_SEQ)
+        original = self.source.read(origin, touched.keys).drop(feeds.LAST_SEQ)
         self.target.upsert(self.transform(feeds.fold(changes, original, key)))
 
 
@@ -122,19 +132,18 @@ def follow_split(
         return children_of(changes.where(f"{ACTION} = 'index'").withColumn(PARENT, F.col(ID)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        latest = materialize(
-            verbs.collapse(batch, [ID], F.col(SEQ), "index").drop(CLAIMS), "parents"
-        )
-        touched = KeySet(latest.select(ID)).keys
-        parents.upsert(compare.newer_documents(latest, parents.lookup(touched), SEQ))
+        touched = KeySet(batch.select(ID)).keys
+        latest = verbs.collapse(batch, [ID], F.col(SEQ), "index").drop(CLAIMS)
+        parents.upsert(compare.newer_documents(latest, parents.read(keys=touched), SEQ))
 
+        # Each id that a touched parent holds or claims is contested afresh by all parents. A
+        # deletion takes part with the lowest rank, and so wins if no parent is left to claim it.
         held = children.read().join(touched.toDF(PARENT), PARENT, "left_semi")
-        affected = KeySet(held.select(ID).union(claims(latest).select(ID)))
-        rivals = affected.pick(claims(parents.read()), spread_by=[SEQ])
-        winners = verbs.collapse(rivals, [ID], F.struct(SEQ, POSITION), "index")
-        children.upsert(
-            affected.keys.join(winners, ID, "left").withColumn(DELETED, F.isnull(CLAIMS))
+        affected = KeySet(held.select(ID).union(claims(batch).select(ID)))
+        rivals = affected.pick(claims(parents.read()), spread_by=[SEQ]).unionByName(
+            affected.rows.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
         )
+        children.upsert(verbs.collapse(rivals, [ID], F.struct(SEQ, POSITION), "index"))
 
     parents.create(whole.schema)
     if not children.exists():

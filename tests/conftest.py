@@ -11,7 +11,7 @@ from tests import awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

@@ -60,6 +60,5 @@ def test_work_on_single_documents_is_one_scan_without_shuffle(spark, sample_dir,
 )
 def test_bodies_are_shuffled_no_more_than_needed(spark, sample_dir, name, times):
     shuffles = shuffled_columns(JOBS[name](spark, sample_dir))
-    assert sum(
-        bool(columns & {"bus", "first", "_source", "_target"}) for columns in shuffles
-    ) == times
+    body_columns = {"bus", "first", "_source", "_target"}
+    assert sum(bool(columns & body_columns) for columns in shuffles) == times

@@ -131,9 +131,8 @@ def test_learn_missing_tags(spark, data_dir):
     taught = [row.known_tag for row in rows if row.role == "train"]
     assert {row.predicted_tag for row in rows} <= set(taught)
     titles = {sale["_id"]: sale["title"] for sale in sales}
-    assert len(
-        {(titles[row["_id"]], row.predicted_tag) for row in rows}
-    ) == len(set(titles.values()))
+    answers = {(titles[row["_id"]], row.predicted_tag) for row in rows}
+    assert len(answers) == len(set(titles.values()))
     if len(taught) >= 500:
         right = [row.predicted_tag == row.known_tag for row in rows if row.role == "test"]
         assert sum(right) >= 0.7 * len(right)

@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from reshelve.operators import callbacks, python_rows
+from reshelve.operators import callbacks, python_rows, schemaless
 from tests.helpers import tuples
 
 
@@ -58,3 +58,10 @@ def test_columnwise_conversion_equals_that_of_arrow():
     array = pa.array(values)
     for part in (array, array[1:], array[2:2]):
         assert python_rows.to_python(part) == part.to_pylist()
+
+
+def test_no_depth_of_nesting_fails_the_job(spark):
+    texts = [(str(depth), '{"a.b":' * depth + "1" + "}" * depth) for depth in (1200, 200_000)]
+    documents = spark.createDataFrame(texts, "_id string, _source string")
+    renamed = schemaless.replace_in_keys(documents, ".", "_", ["_id"])
+    assert tuples(renamed, "n_renamed", "_reason") == {(1200, None), (None, "unreadable")}

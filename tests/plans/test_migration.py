@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -142,6 +143,18 @@ def test_a_callback_runs_once_per_document(spark, source, target):
     assert calls.value == 2
 
 
+def test_a_retried_task_is_written_and_counted_once(spark, blank):
+    def flaky(body, doc_id):
+        if body["a"] % 15_000 == 14_999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost executor, made up for the test")
+        return body if body["a"] % 3 else None
+
+    documents = spark.range(0, 30_000, 1, 2).selectExpr("string(id) AS _id", "id AS a")
+    migration = Migration(transform=lambda docs: callbacks.map_documents(docs, flaky, "a long"))
+    assert migration.run(documents, blank) == Report(30_000, 20_000, 10_000, 20_000, 0, 0, 20_000)
+    assert len(tuples(blank.read())) == 20_000
+
+
 def test_a_failing_callback_leaves_the_target_intact(target):
     before = target.version()
     migration = Migration(

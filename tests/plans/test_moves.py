@@ -58,9 +58,8 @@ def test_a_second_mirror_and_a_second_upsert_find_nothing_to_do(spark, store, aw
     source = read_table(spark, awkward_dir, "sale_docs")
     target = store.save("target", read_table(spark, awkward_dir, "target_docs"))
     moves.upsert_newer(source, target, "updated_at")
-    assert {
-        row.outcome for row in moves.upsert_newer(source, target, "updated_at").collect()
-    } == {"kept", "untouched"}
+    outcomes = moves.upsert_newer(source, target, "updated_at")
+    assert {row.outcome for row in outcomes.collect()} == {"kept", "untouched"}
     for expects_changes in (True, False):
         moves.mirror(source, target, store.collection("log"))
         assert bool(store.collection("log").version().size) == expects_changes

@@ -55,6 +55,12 @@ def test_a_transfer_survives_expiry_lost_pages_and_throttling(store):
     assert transfer(scripted(), scripted(OK), store, "n int").version() == finished
 
 
+def test_without_a_schema_bodies_are_sent_whole(store):
+    source = scripted(page(1, total=1), page(total=1), OK)
+    transfer(source, scripted(OK, items(201)), store, connections=1)
+    assert tuples(store.collection("outbox").read()) == {("1", '{"n":1}')}
+
+
 def test_a_scan_that_never_completes_fails(spark):
     with pytest.raises(Exception, match="no complete scan"):
         scripted(*[page(1), GONE] * 3).scan(spark, slices=1)
@@ -74,7 +80,10 @@ def test_a_mapping_patch_is_laid_over_the_source_mapping(store):
 
 
 def test_creating_an_index():
-    assert scripted(GONE, OK).create({}) is True
+    log = []
+    features = {"aliases": {"a": {}}, "settings": {"index": {"uuid": "x", "number_of_shards": 2}}}
+    assert scripted(GONE, OK, log=log).create(features) is True
+    assert json.loads(log[1][2]) == {"mappings": {}, "settings": {"index": {"number_of_shards": 2}}}
     assert scripted(OK).create({}) is False
     with pytest.raises(ClusterError):
         scripted(BUSY, BUSY, BUSY).create({})

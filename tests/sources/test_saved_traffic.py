@@ -75,10 +75,8 @@ def test_a_bad_hit_does_not_spoil_its_response(spark):
         {"_id": "3", "_source": {"a": "x"}},
     ]
     pages = [(1, json.dumps({"hits": {"hits": hits}})), (2, '{"error":"expired"}')] * 2
-    read = scroll.read_hits(
-        spark.createDataFrame(pages, "response_id long, response string"),
-        StructType.fromDDL("a int"),
-    )
+    saved = spark.createDataFrame(pages, "response_id long, response string")
+    read = scroll.read_hits(saved, StructType.fromDDL("a int"))
     assert tuples(scroll.latest_hits(read), "response_id", "_id", "a", "_reason") == {
         (1, "3", 30, None),
         (1, None, None, "missing_id"),
@@ -86,3 +84,10 @@ def test_a_bad_hit_does_not_spoil_its_response(spark):
         (1, "3", None, "wrong_type:a"),
         (2, None, None, "bad_response"),
     }
+    whole = scroll.latest_hits(scroll.read_schemaless_hits(saved))
+    assert tuples(whole, "_id", "_source", "_reason") == {
+        ("3", '{"a":"x"}', None),
+        (None, None, "missing_id"),
+        ("4", None, "missing_source"),
+        (None, None, "bad_response"),
+    }

@@ -96,15 +96,14 @@ def test_change_sets_stay_few(spark, letters, monkeypatch, share, base_is_rewrit
     assert (letters.version().base != base) == base_is_rewritten
 
 
-def test_lookup_slices_and_compaction_agree_with_read(spark, letters):
+def test_reading_by_key_slices_and_compaction_agree_with_read(spark, letters):
     letters.upsert(changes(spark, ("1", None, True, None), ("3", "c", None, None)))
     version = letters.upsert(changes(spark, ("3", "C", None, None)))
     expected = {("2", "b"), ("3", "C")}
     keys = spark.createDataFrame([("1",), ("3",), ("9",)], "_id string")
-    assert tuples(letters.lookup(keys)) == {("3", "C")}
-    assert sorted(
-        row for s in letters.read_slices(3, version) for row in s.collect()
-    ) == sorted(expected)
+    assert tuples(letters.read(keys=keys)) == {("3", "C")}
+    sliced = [row for part in letters.read_slices(3, version) for row in part.collect()]
+    assert sorted(sliced) == sorted(expected)
     assert letters.compact().size == 2
     assert tuples(letters.read()) == expected
 

@@ -66,6 +66,17 @@ def test_a_lookup_too_large_to_broadcast(spark, awkward_dir, monkeypatch, as_at_
     assert_equals_its_sql(spark, awkward_dir, "stream_enrich_changes")
 
 
+def test_the_latest_edition_in_a_batch_wins(spark, store, tmp_path):
+    editions = spark.createDataFrame(
+        [("1", None), ("1", 2), ("1", 1), ("2", None)], "_id string, n int"
+    )
+    replay, target = runner.Replay(editions, deliveries=1), store.save("target", editions.limit(0))
+    replay.deliver(0)
+    checkpoint = str(tmp_path / "progress")
+    upkeep.migrate_stream(replay.stream(), Migration(), target, checkpoint, "n").awaitTermination()
+    assert sorted(target.read().collect()) == [("1", 2), ("2", None)]
+
+
 def test_a_stream_does_not_start_without_its_target(spark, store, tmp_path):
     stream = runner.Replay(spark.range(3).selectExpr("string(id) AS _id")).stream()
     with pytest.raises(MissingCollectionError):

@@ -15,9 +15,8 @@ def reshelve(spark, monkeypatch, capsys):
 
 def test_listing_and_running_jobs(reshelve, awkward_dir, tmp_path):
     assert "split_sales_by_unit" in reshelve("jobs")[1]
-    assert reshelve(
-        "run", "migration_counts", awkward_dir, "--output", tmp_path / "counts.parquet"
-    )[0] == 0
+    output = tmp_path / "counts.parquet"
+    assert reshelve("run", "migration_counts", awkward_dir, "--output", output)[0] == 0
     assert table(tmp_path, "counts")[0]["matched"] == len(table(awkward_dir, "sale_docs"))
 
 
