@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from reshelve.columns import REASON
 from reshelve.jobs.registry import all_jobs
 from reshelve.plans import moves
 from reshelve.plans.settings import Plan, run_plan
@@ -48,6 +49,12 @@ def describe(spark: SparkSession, store: str, collection: str) -> None:
     print(json.dumps(features | {"schema": features["schema"].simpleString()}))
 
 
+def rejects(spark: SparkSession, store: str, collection: str) -> None:
+    """Count the rows in a collection's quarantine by reason."""
+    quarantined = Store(spark, store).collection(collection).rejects()
+    quarantined.groupBy(REASON).count().orderBy("count", ascending=False).show(truncate=False)
+
+
 def rebuild(spark: SparkSession, store: str, source: str, target: str) -> None:
     """Copy a collection into a new one like it, and move its aliases over."""
     moves.rebuild(Store(spark, store), source, target)
@@ -63,7 +70,7 @@ def compact(spark: SparkSession, store: str, collection: str) -> None:
     Store(spark, store).collection(collection).compact()
 
 
-COMMANDS = (run, migrate, attach, describe, rebuild, switch_alias, compact)
+COMMANDS = (run, migrate, attach, describe, rejects, rebuild, switch_alias, compact)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

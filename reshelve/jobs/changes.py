@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reshelve.columns import ACTION, ID, SEQ
-from reshelve.jobs.tables import bucketed_copy, read_feed, read_table, stored_copy
+from reshelve.jobs.tables import read_feed, read_table
+from reshelve.jobs.workspace import bucketed_copy, stored_copy
 from reshelve.operators import feeds, profiling
 from reshelve.plans import feed_writes
 from reshelve.session import scratch_folder

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reshelve.columns import COLLECTION_KEY, DUMP_KEY, EMPTY, ID, ORIGIN, POSITION, REASON, SOURCE
 from reshelve.functions import variants
-from reshelve.jobs.tables import read_spread, read_table, saved, stored_copy
+from reshelve.jobs.tables import read_spread, read_table
+from reshelve.jobs.workspace import saved, stored_copy
 from reshelve.operators import callbacks, mappings, profiling, schemaless
 from reshelve.plans.migration import Migration
 

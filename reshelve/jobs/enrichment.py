@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.columns import EMPTY, ID, document_schema
-from reshelve.jobs.tables import SALE_BODY, read_spread, read_table, saved
+from reshelve.jobs.tables import SALE_BODY, read_spread, read_table
+from reshelve.jobs.workspace import saved
 from reshelve.operators import callbacks, lookup, tagging
 from reshelve.operators.lookup import Lookup
 from reshelve.storage.store import Store
@@ -107,7 +108,7 @@ def learn_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     model.report("held-out", accuracy.get)
 
     fills = predictions.where("role = 'fill'").select(ID, "predicted_tag")
-    filled_meta = F.expr("nvl2(predicted_tag, struct(meta.rank, predicted_tag AS tag), meta)")
-    filled = source.join(fills, ID, "left").withColumn("meta", filled_meta)
-    store.save("sale", filled.drop("predicted_tag"))
+    meta = F.expr("nvl2(predicted_tag, struct(meta.rank, predicted_tag AS tag), meta)")
+    filled = source.where("meta.tag IS NULL").join(fills, ID).withColumn("meta", meta)
+    store.save("sale", source.where("meta.tag IS NOT NULL").union(filled.drop("predicted_tag")))
     return predictions

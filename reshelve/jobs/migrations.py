@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from reshelve.columns import CLAIMS, ID, REASON
 from reshelve.functions import history, nested, predicates
 from reshelve.jobs import sales
-from reshelve.jobs.tables import (
-    SCHEMAS, bucketed_copy, empty_collection, read_spread, read_table, stored_copy, table_path
-)
+from reshelve.jobs.tables import SCHEMAS, read_spread, read_table, table_path
+from reshelve.jobs.workspace import bucketed_copy, empty_collection, stored_copy
 from reshelve.operators import results, verbs
 from reshelve.operators.paging import Page
 from reshelve.plans import moves
@@ -51,16 +50,8 @@ def copy_unpublished_sales(
 
 def add_image_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each unit the number of images of its first locale, and upsert the sales."""
-
-    def counted(unit: Column) -> Column:
-        images = F.get(unit["locales"], 0)["images"]
-        return unit.withField("nr_of_images", F.zeroifnull(F.array_size(images)))
-
     target = stored_copy(spark, data_dir, "target_docs")
-    migration = Migration(
-        transform=lambda docs: nested.update_field(docs, "bus", nested.each(counted))
-    )
-    migration.run(read_spread(spark, data_dir, "sale_docs"), target)
+    Migration(transform=sales.count_images).run(read_spread(spark, data_dir, "sale_docs"), target)
     return target.read()
 
 

@@ -42,6 +42,16 @@ def without_retired(units: Column) -> Column:
     return nested.without(lambda unit: unit["bu"] == RETIRED_MARKET)(units)
 
 
+def count_images(sales: DataFrame) -> DataFrame:
+    """The transform that gives each unit `nr_of_images`, going by its first locale only."""
+
+    def counted(unit: Column) -> Column:
+        images = F.get(unit["locales"], 0)["images"]
+        return unit.withField("nr_of_images", F.zeroifnull(F.array_size(images)))
+
+    return nested.update_field(sales, "bus", nested.each(counted))
+
+
 def rewritten(criterion: Column, old_name: str = OLD_REGION, new_name: str = NEW_REGION) -> Column:
     """A criterion after version 1: boards swap code and label, and regions are renamed."""
     name = criterion["name"]

@@ -12,7 +12,8 @@ from reshelve.errors import UnsupportedQueryError
 from reshelve.functions import schemas, search_queries
 from reshelve.functions.predicates import match, must_not, nested, term
 from reshelve.jobs import sales
-from reshelve.jobs.tables import SCHEMAS, empty_collection, read_table, saved
+from reshelve.jobs.tables import SCHEMAS, read_table
+from reshelve.jobs.workspace import empty_collection, saved
 from reshelve.operators import paging, relevance
 from reshelve.operators.paging import Page
 from reshelve.operators.python_rows import from_records

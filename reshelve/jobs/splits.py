@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reshelve.columns import CLAIMS, ID, POSITION, REASON, document_schema
 from reshelve.jobs import sales
-from reshelve.jobs.tables import empty_collection, read_spread, read_table, saved, stored_copy
+from reshelve.jobs.tables import read_spread, read_table
+from reshelve.jobs.workspace import empty_collection, saved, stored_copy
 from reshelve.operators import graphs, verbs
 from reshelve.operators.lookup import Lookup
 from reshelve.operators.running import OrderedGroups

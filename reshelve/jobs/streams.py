@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reshelve.functions import nested
 from reshelve.jobs import sales
-from reshelve.jobs.tables import read_feed, read_spread, read_table, stored_copy
+from reshelve.jobs.tables import read_feed, read_spread, read_table
+from reshelve.jobs.workspace import stored_copy
 from reshelve.operators import feeds
 from reshelve.operators.lookup import Lookup
 from reshelve.session import scratch_folder

@@ -1,14 +1,9 @@
 """The input tables of the jobs. Each is `<name>.parquet` in the data folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reshelve.columns import ID
-from reshelve.storage.collection import Collection
 from reshelve.storage.files import Folder
-from reshelve.storage.store import Store
 
 SALE_BODY = """
     id bigint, provider_id bigint, title string, description string, updated_at timestamp_ntz,
@@ -50,8 +45,6 @@ SCHEMAS = {
 
 # Below this many bytes per core, Spark's splits of a file leave some cores without work.
 SMALL_BYTES_PER_CORE = 4 * 2**20
-BYTES_PER_BUCKET = 256 * 2**20
-MAX_BUCKETS = 100_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -70,7 +63,7 @@ def read_table(
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose rows are costly to process. A small one is dealt out to all cores."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = _bytes_of(spark, data_dir, name) < cores * SMALL_BYTES_PER_CORE
+    is_small = table_bytes(spark, data_dir, name) < cores * SMALL_BYTES_PER_CORE
     return table.repartition(cores) if is_small else table
 
 
@@ -80,36 +73,5 @@ def read_feed(spark: SparkSession, data_dir: str, spread: bool = False) -> DataF
     return read(spark, data_dir, "bulk_changes").drop("sent_at", "received_at")
 
 
-def stored_copy(
-    spark: SparkSession, data_dir: str, name: str, key: Sequence[str] = (ID,)
-) -> Collection:
-    """A table, stored as a collection in a new store."""
-    return Store.scratch(spark, name).save(name, read_spread(spark, data_dir, name), key)
-
-
-def bucketed_copy(
-    spark: SparkSession, data_dir: str, name: str, key: Sequence[str] = (ID,)
-) -> Collection:
-    """As `stored_copy`, but shuffled by key once, for jobs that join on it again and again."""
-    by_size = _bytes_of(spark, data_dir, name) // BYTES_PER_BUCKET
-    buckets = min(max(by_size, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
-    table = read_table(spark, data_dir, name)
-    return Store.scratch(spark, name).save(name, table, key, {"buckets": buckets})
-
-
-def empty_collection(
-    spark: SparkSession, name: str, schema: StructType | str, key: Sequence[str] = (ID,)
-) -> Collection:
-    """An empty collection in a new store."""
-    collection = Store.scratch(spark, name).collection(name)
-    collection.create(schema, key)
-    return collection
-
-
-def saved(name: str, documents: DataFrame, key: Sequence[str] = (ID,)) -> Collection:
-    """Documents, stored as a collection in a new store, with rejected rows in its quarantine."""
-    return Store.scratch(documents.sparkSession, name).save(name, documents, key)
-
-
-def _bytes_of(spark: SparkSession, data_dir: str, name: str) -> int:
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return Folder(spark, table_path(data_dir, name)).size()

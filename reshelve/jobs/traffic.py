@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reshelve.columns import ACTION, COLLECTION_KEY, DUMP_KEY, ID, REASON, SEQ, SOURCE
 from reshelve.functions import schemas, variants
-from reshelve.jobs.tables import SALE_BODY, bucketed_copy, read_feed, read_spread, read_table, saved
+from reshelve.jobs.tables import SALE_BODY, read_feed, read_spread, read_table
+from reshelve.jobs.workspace import bucketed_copy, saved
 from reshelve.operators import feeds, regression
 from reshelve.operators.running import number_rows
 from reshelve.plans import feed_writes

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reshelve.columns import ID
-from reshelve.jobs.tables import bucketed_copy, read_table
+from reshelve.jobs.tables import read_table
+from reshelve.jobs.workspace import bucketed_copy
 from reshelve.operators import compare
 from reshelve.plans import moves
 from reshelve.storage.store import Store

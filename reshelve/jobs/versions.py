@@ -9,7 +9,8 @@ from reshelve.columns import ID
 from reshelve.functions import history
 from reshelve.functions.history import HISTORY, Revision
 from reshelve.jobs import sales
-from reshelve.jobs.tables import read_table, stored_copy
+from reshelve.jobs.tables import read_table
+from reshelve.jobs.workspace import stored_copy
 from reshelve.plans.migration import Migration
 
 

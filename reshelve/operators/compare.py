@@ -13,7 +13,7 @@ from reshelve.columns import ACTION, ID, body_schema, quoted
 from reshelve.functions import schemas
 from reshelve.functions.json_text import EXACT_TIMES
 from reshelve.functions.predicates import any_of
-from reshelve.operators.skew import in_column_order
+from reshelve.operators.skew import in_column_order, never_broadcast
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
@@ -62,7 +62,7 @@ def diff_elements(
     everything stays partitioned by key, so there is no further shuffle.
     """
     lists = source.select(*key, F.col(field).alias("_source")).join(
-        target.select(*key, F.col(field).alias("_target")), list(key)
+        never_broadcast(target.select(*key, F.col(field).alias("_target"))), list(key)
     )
     elements = (
         lists.where("NOT _source <=> _target")
@@ -123,6 +123,13 @@ def compare_checksums(source: DataFrame, target: DataFrame, groups: Sequence[str
     return paired.withColumn("in_sync", F.expr("source_digest <=> target_digest"))
 
 
+def same_documents(source: DataFrame, target: DataFrame) -> bool:
+    """Whether both hold the same documents, by checksum. No document is shuffled."""
+    schema = schemas.extend(source.schema, target.schema)
+    sums = [group_checksums(schemas.widen(side, schema), []) for side in (source, target)]
+    return compare_checksums(*sums, []).first().in_sync
+
+
 def newer_documents(
     source: DataFrame, stored: DataFrame, version: str, key: Sequence[str] = (ID,)
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from reshelve.columns import ACTION, DELETED, ID, REASON, SEQ, body_schema, quot
 from reshelve.functions import schemas, updates
 from reshelve.operators import verbs
 from reshelve.operators.running import OrderedGroups
-from reshelve.operators.skew import in_column_order, spread_join
+from reshelve.operators.skew import in_column_order, never_broadcast, spread_join
 from reshelve.session import materialize
 
 START = "_start"
@@ -93,7 +93,7 @@ def starting_points(
         )
     )
     no_seq = F.lit(None).cast(changes.schema[SEQ].dataType).alias(SEQ)
-    bodies = stored.select(*key, F.struct(no_seq, body).alias("_stored"))
+    bodies = never_broadcast(stored.select(*key, F.struct(no_seq, body).alias("_stored")))
     start = F.expr(
         f"""CASE WHEN _deleted_at IS NULL THEN coalesce(_indexed, _stored, _created)
                  WHEN _indexed.{SEQ} > _deleted_at THEN _indexed
@@ -185,6 +185,7 @@ def undelivered_changes(feed: DataFrame, acks: DataFrame) -> DataFrame:
     )
     last_reset = (
         feed.where(f"{_IS_VALID} AND {_IS_RESET}")
+        .dropDuplicates([SEQ])
         .join(acks.where("http_status = 200").select(SEQ).distinct(), SEQ, "left_semi")
         .groupBy(ID)
         .agg(F.max(SEQ).alias("_reset_at"))
@@ -215,9 +216,11 @@ def _without_undone_creates(changes: DataFrame, key: Sequence[str]) -> DataFrame
     """Drop the creates before a key's last delete. The first one left is the one that counts."""
     deletes = changes.where(f"{ACTION} = 'delete'")
     last_delete = deletes.groupBy(*key).agg(F.max(SEQ).alias("_deleted_at"))
-    creates = spread_join(changes.where(f"{ACTION} = 'create'"), last_delete, key, [SEQ])
-    standing = creates.where(f"_deleted_at IS NULL OR {SEQ} > _deleted_at").drop("_deleted_at")
-    return changes.where(f"{ACTION} != 'create'").union(standing)
+    creates = changes.where(f"{ACTION} = 'create'").dropDuplicates([SEQ])
+    standing = spread_join(creates, last_delete, key, [SEQ]).where(
+        f"_deleted_at IS NULL OR {SEQ} > _deleted_at"
+    )
+    return changes.where(f"{ACTION} != 'create'").union(standing.drop("_deleted_at"))
 
 
 def _with_outcomes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> OrderedGroups:

@@ -53,17 +53,18 @@ def follow_chains(moves: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each `node` of the links (`a`, `b`) with a `component`, which is one of its nodes.
 
-    Links of a node to itself are ignored. Each pass merges nodes into a neighbour that a fresh
-    hash picks, which shrinks any graph by a constant factor (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Links of a node to itself are ignored. Each pass merges every node into the least of its
+    neighbours. In a random order that shrinks any graph by a constant factor (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). Each order is kept for two passes,
+    which finish off a star, and the first is that of the nodes themselves.
     """
     merges = []
-    for seed in count():
+    for step in count():
         ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links, found = materialize_measured(ordered.distinct(), "links", links=F.count("*"))
         if not found["links"]:
             break
-        merge = materialize(_pick_leaders(links, seed), "leaders")
+        merge = materialize(_pick_leaders(links, seed=step // 2), "leaders")
         merges.append(merge)
         links = (
             links.join(merge.toDF("a", "_a"), "a")
@@ -80,14 +81,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Send each node to the least-hashed of itself and its neighbours."""
+    """Send each node to the least of itself and its neighbours, in the order that `seed` names."""
+
+    def ranked(node: str) -> str:
+        return f"struct({f'xxhash64({seed}, {node})' if seed else 0} AS rank, {node} AS node)"
+
     candidates = links.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS leader",
-    )
-    return candidates.groupBy("node").agg(
-        F.expr(f"min_by(leader, (xxhash64({seed}, leader), leader)) AS leader")
+        "explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS candidate"
     )
+    return candidates.groupBy("node").agg(F.min("candidate")["node"].alias("leader"))
 
 
 def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:

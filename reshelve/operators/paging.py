@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reshelve.columns import ID
+from reshelve.columns import ID, quoted
 from reshelve.operators.lookup import Lookup
 from reshelve.operators.running import number_rows
-from reshelve.operators.skew import in_column_order
 from reshelve.session import materialize
 
-# Up to this depth a page is a top-k, whose rows all pass through one task.
+# Up to this depth a page is a top-k, whose keys are merged by one task.
 MAX_TOP_K = 10_000
 # Hexadecimal digits of a digest that name its bucket: a group is ranked in 4096 pieces.
 DIGEST_PREFIX = 3
@@ -38,22 +37,15 @@ class Page:
 def take_page(
     documents: DataFrame, page: Page, key: Sequence[str] = (ID,), rank: str | None = None
 ) -> DataFrame:
-    """One page of documents. `rank` names a column to lead with: the place overall, from 1."""
-    order = [*page.sort, *key]
-    if page.offset + page.size <= MAX_TOP_K:
-        chosen = documents.orderBy(*order).offset(page.offset).limit(page.size)
-        if rank is None:
-            return chosen
-        place = F.row_number().over(Window.orderBy(*order)).cast("long") + page.offset
-        return chosen.select(place.alias(rank), "*")
-
-    # Only keys are sorted and numbered. Ids rise along a sorted DataFrame, but with gaps.
-    ascending = documents.orderBy(*order).select(*key, F.monotonically_increasing_id().alias("_at"))
-    places = number_rows(materialize(ascending, "page-order"), [], ["_at"], "_place")
-    wanted = places.where(F.col("_place").between(page.offset, page.offset + page.size - 1))
-    chosen = in_column_order(documents.join(wanted, list(key)), documents, wanted.drop("_at"))
-    ranked = chosen.select((F.col("_place") + 1).alias(rank), "*") if rank else chosen
-    return ranked.drop("_place")
+    """One page of documents. `rank` names a column to lead with: the place overall, from 1.
+
+    Only keys and sort values are ordered. The page's documents are then picked out by key.
+    """
+    wanted = _keys_on_page(documents, page, key)
+    if page.size <= MAX_TOP_K:
+        wanted = F.broadcast(wanted)
+    leading = [F.col("_place").alias(rank)] if rank else []
+    return documents.join(wanted, list(key)).select(*leading, *map(quoted, documents.columns))
 
 
 def page_bounds(
@@ -101,3 +93,16 @@ def stratified_sample(documents: DataFrame, groups: Sequence[str], one_in: int)
     limits = Lookup(materialize(last_chosen, "sample-limits"), ["_group"])
     sample = limits.attach(placed, "_last").where("_place <= _last._place")
     return sample.drop("_group", "_place", "_last")
+
+
+def _keys_on_page(documents: DataFrame, page: Page, key: Sequence[str]) -> DataFrame:
+    order, end = [*page.sort, *key], page.offset + page.size
+    if end <= MAX_TOP_K:
+        place = F.row_number().over(Window.orderBy(*order)).cast("long")
+        places = documents.orderBy(*order).limit(end).select(*key, place.alias("_place"))
+    else:
+        # These ids rise along a sorted DataFrame, but with gaps, which numbering then closes.
+        at = F.monotonically_increasing_id().alias("_at")
+        ascending = materialize(documents.orderBy(*order).select(*key, at), "page-order")
+        places = number_rows(ascending, [], ["_at"], "n").selectExpr(*key, "n + 1 AS _place")
+    return places.where(F.col("_place").between(page.offset + 1, end))

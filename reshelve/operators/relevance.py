@@ -22,7 +22,7 @@ def score_matches(documents: DataFrame, field: str, text: str, name: str = "scor
     A first pass over that one column yields a single row of statistics. Scoring then needs no
     index, join or shuffle.
     """
-    terms = Counter(documents.sparkSession.sql("SELECT 1").select(tokens(F.lit(text))).first()[0])
+    terms = Counter(documents.sparkSession.range(0, 1, 1, 1).select(tokens(F.lit(text))).first()[0])
     n_docs, mean_length, *frequencies = (
         documents.select(tokens(field).alias("words"))
         .agg(

@@ -40,6 +40,11 @@ def spread_join(
     return in_column_order(salted.join(copies, [*key, SALT], how), rows, per_key)
 
 
+def never_broadcast(documents: DataFrame) -> DataFrame:
+    """Nested documents take many times their file size in memory, which misleads the planner."""
+    return documents.hint("merge")
+
+
 def in_column_order(joined: DataFrame, *sides: DataFrame) -> DataFrame:
     """A join by name moves its key to the front. Put the columns back as the sides had them."""
     return joined.select(*dict.fromkeys(quoted(name) for side in sides for name in side.columns))

@@ -15,7 +15,7 @@ from reshelve.columns import ACTION, CLAIMS, DELETED, REASON, SOURCE, body_schem
 from reshelve.functions import json_text, schemas, updates
 from reshelve.operators import results
 from reshelve.operators.python_rows import expand_rows
-from reshelve.operators.skew import spread_join
+from reshelve.operators.skew import never_broadcast, spread_join
 
 ACTIONS = ("index", "create", "update", "delete")
 
@@ -100,8 +100,9 @@ def _checked(
     changes: DataFrame, stored: DataFrame, key: Sequence[str], action: Column
 ) -> DataFrame:
     """Put the stored body beside each change, and reject the changes that cannot apply."""
-    stored_body = F.struct(*map(quoted, body_schema(stored, key).names))
-    joined = changes.join(stored.select(*key, stored_body.alias(_STORED)), list(key), "left")
+    names = body_schema(stored, key).names
+    bodies = stored.select(*key, F.struct(*map(quoted, names)).alias(_STORED))
+    joined = changes.join(never_broadcast(bodies) if names else bodies, list(key), "left")
     is_present = F.col(_STORED).isNotNull()
     failure = F.when(is_present & (action == "create"), "exists").when(
         ~is_present & action.isin("update", "delete"), "missing"

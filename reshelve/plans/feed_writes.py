@@ -9,6 +9,7 @@ from reshelve.columns import ACTION, CLAIMS, DELETED, ID, RAW, REASON, SEQ, SOUR
 from reshelve.functions import variants
 from reshelve.operators import feeds, replay, results, verbs
 from reshelve.operators.skew import spread_join
+from reshelve.plans.migration import addressed
 from reshelve.session import materialize
 from reshelve.sources import bulk
 from reshelve.storage.collection import Collection
@@ -19,9 +20,9 @@ def apply_one_action(target: Collection, feed: DataFrame, action: str) -> Versio
     """Apply the changes of `feed` that have the given action, and ignore the others."""
     verbs.check_action(action)
     before = target.version()
-    key, stored = before.key, target.read(before)
     feed = feed.where(F.col(ACTION) == action)
-    changes = feeds.valid_changes(feed)
+    key, changes = before.key, feeds.valid_changes(feed)
+    stored = addressed(target, before, changes) if action == "update" else target.read(before)
 
     joint = verbs.collapse(changes.drop(ACTION), key, F.col(SEQ), action).drop(SEQ, CLAIMS)
     documents = verbs.apply_action(joint, stored, key, action)
@@ -35,8 +36,8 @@ def apply_one_action(target: Collection, feed: DataFrame, action: str) -> Versio
 def apply_feed(target: Collection, feed: DataFrame) -> Version:
     """Apply a feed that mixes all four actions, in order."""
     before = target.version()
-    key, stored = before.key, target.read(before)
-    changes = feeds.valid_changes(feed)
+    key, changes = before.key, feeds.valid_changes(feed)
+    stored = addressed(target, before, changes)
     documents = feeds.fold(changes, stored, key).drop(feeds.LAST_SEQ)
     failures = [feeds.invalid_changes(feed, key), feeds.failed_changes(changes, stored, key)]
     return target.upsert(documents, rejects=failures, onto=before)
@@ -49,9 +50,9 @@ def replay_requests(target: Collection, requests: DataFrame) -> Version:
     skipped whole.
     """
     before = target.version()
-    key, stored = before.key, target.read(before)
-    feed = materialize(_request_feed(requests, key), "request-items")
-    changes = feed.where(f"{REASON} IS NULL").drop(REASON, RAW)
+    feed = materialize(_request_feed(requests, before.key), "request-items")
+    key, changes = before.key, feed.where(f"{REASON} IS NULL").drop(REASON, RAW)
+    stored = addressed(target, before, changes)
     documents = replay.fold_json(changes, stored, key).selectExpr(
         *key, SOURCE, f"{feeds.LAST_SEQ}.request_id AS last_request_id", DELETED
     )

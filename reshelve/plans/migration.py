@@ -21,8 +21,10 @@ from reshelve.columns import (
 )
 from reshelve.functions import nested, schemas
 from reshelve.operators import results, schemaless, verbs
+from reshelve.operators.lookup import KeySet
 from reshelve.operators.paging import Page, take_page
 from reshelve.storage.collection import Collection
+from reshelve.storage.version import Version
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -72,8 +74,9 @@ class Migration:
         if self.transform is not None and not callable(self.transform):
             raise TypeError(f"the transform must be callable, but is {self.transform!r}")
 
-    def select(self, documents: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
+    def select(self, source: Collection | DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
         """The documents that the transform will see."""
+        documents = source.read() if isinstance(source, Collection) else source
         if self.where is not None:
             documents = documents.where(self.where)
         if self.page is not None:
@@ -94,24 +97,24 @@ class Migration:
         target changes only if the whole run succeeds. `progress` is published with the result.
         """
         before = target.version()
-        documents = source.read() if isinstance(source, Collection) else source
-        changes = _one_per_key(self._results(documents, before.key), before.key, self.action)
+        key, selected = before.key, self.select(source, before.key)
+        changes = _one_per_key(self._results(selected, key), key, self.action)
         if self.schema_patch is not None:
             before = target.altered(before, document_schema(changes))
-        if self.action != "index":
-            changes = verbs.apply_action(changes, target.read(before), before.key, self.action)
+        keeps_ids = ORIGIN not in changes.columns
+        if self.action == "update" and keeps_ids:
+            stored = addressed(target, before, selected)
+            changes = verbs.apply_action(changes, stored, key, self.action)
+        elif self.action != "index":
+            changes = verbs.apply_action(changes, target.read(before), key, self.action)
 
         counts = Observation()
         rows = changes.observe(counts, *_counts(changes))
         if EMPTY in rows.columns:
             rows = rows.where(f"NOT {EMPTY}")
+        rows = rows.drop(EMPTY, FIRST, CLAIMS)
         in_place = isinstance(source, Collection) and source.location == target.location
-        target.upsert(
-            rows.drop(EMPTY, FIRST, CLAIMS),
-            progress,
-            onto=before,
-            own_keys=in_place and ORIGIN not in rows.columns,
-        )
+        target.upsert(rows, progress, onto=before, own_keys=in_place and keeps_ids)
         report = Report(**counts.get)
         target.report("migration", asdict(report))
         return report
@@ -121,7 +124,7 @@ class Migration:
     ) -> DataFrame:
         """The figures of `Report` as one row, without writing. `index` needs no target."""
         key = target.version().key if target else (ID,)
-        rows = self._results(source.read() if isinstance(source, Collection) else source, key)
+        rows = self._results(self.select(source, key), key)
         changes = _one_per_key(rows.drop(*body_schema(rows, key).names), key, self.action)
         if self.action != "index":
             if target is None:
@@ -130,14 +133,19 @@ class Migration:
         return changes.agg(*_counts(changes))
 
     def _results(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
-        rows = self.select(documents, key)
-        if self.transform is not None:
-            rows = self.transform(rows)
+        rows = documents if self.transform is None else self.transform(documents)
         if self.schema_patch is not None:
             rows = _patched(rows, schemas.as_schema(self.schema_patch), key)
         return results.blank_empty(rows, key) if self.keep_empty else rows
 
 
+def addressed(target: Collection, version: Version, changes: DataFrame) -> DataFrame:
+    """Stored documents to join with `changes`, such that a few changes never shuffle them all."""
+    if all(part.buckets for part in version.base):
+        return target.read(version)
+    return target.read(version, KeySet(changes.select(*version.key)).keys)
+
+
 def _patched(rows: DataFrame, patch: StructType, key: Sequence[str]) -> DataFrame:
     if body_schema(rows, key).names == [SOURCE]:
         return schemaless.apply_schema(rows, patch, key)

@@ -54,9 +54,8 @@ def mirror(source: DataFrame, target: Collection, change_log: Collection) -> Non
     if not change_log.replace(changes).size:
         return
     after = target.upsert(verbs.apply_own_actions(change_log.read(), stored, key), onto=before)
-    unequal = compare.reconcile(source, target.read(after), key).where("status != 'equal'").count()
-    if unequal:
-        raise VerificationError(f"{unequal} documents of {target.name!r} still differ")
+    if not compare.same_documents(source, target.read(after)):
+        raise VerificationError(f"{target.name!r} still differs from its source")
     target.report("mirror", {"changes": after.written})
 
 

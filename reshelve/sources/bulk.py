@@ -125,25 +125,18 @@ def decode_requests(requests: DataFrame, skip_blank_lines: bool = False) -> Data
 def _describe(spark: SparkSession, text: Column) -> Column:
     """A line's text and letter, and the action and id that it would have as a header."""
 
+    def line(letter: str, action: str | None = None, doc_id: Column | None = None) -> Column:
+        parts = {"text": text, "letter": letter, "action": action, "id": doc_id}
+        return F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
+
     def describe(value: Column) -> Column:
-        action = F.coalesce(
-            *(F.when(variants.is_object(variants.at(value, f"$.{name}")), name) for name in ACTIONS)
-        )
-        return bind(action, lambda action: describe_as(value, action))
-
-    def describe_as(value: Column, action: Column) -> Column:
-        is_header = action.isNotNull() & (F.size(variants.members(value)) == 1)
-        letter = (
-            F.when(is_header, F.when(action == "delete", "D").otherwise("H"))
-            .when(variants.is_object(value), "O")
-            .otherwise("X")
-        )
-        doc_id = variants.at(value, F.concat(F.lit("$."), action, F.lit(f".{ID}")))
-        return F.struct(
-            text.alias("text"),
-            letter.alias("letter"),
-            action.alias("action"),
-            bind(doc_id, variants.as_text).alias("id"),
-        )
+        described = F.when(~variants.is_object(value), line("X"))
+        has_one_key = F.size(variants.members(value)) == 1
+        for action in ACTIONS:
+            is_header = variants.is_object(variants.at(value, f"$.{action}")) & has_one_key
+            doc_id = bind(variants.at(value, f"$.{action}.{ID}"), variants.as_text)
+            letter = "D" if action == "delete" else "H"
+            described = described.when(is_header, line(letter, action, doc_id))
+        return described.otherwise(line("O"))
 
     return bind(variants.parse(spark, text), describe)

@@ -1,7 +1,7 @@
 """Clean and watch the traffic of a running migration.
 
 Repeated deliveries are recognised by Spark's state store. No row is too late, so that state is
-never expired: it grows by a few bytes for each change.
+never expired: it holds one short key per change, on disk in RocksDB.
 """
 
 from datetime import timedelta
@@ -133,12 +133,16 @@ def match_answers(
     """Append to `folder` each change, and each answer that confirms one within `deadline`.
 
     Either may arrive first. Read the folder with `confirmations`. The join is on position and
-    time slot, so the answers to one change are kept together only while they are close in time.
+    time slot, so the answers to one change are kept together only if they are close in time.
     """
     sent = changes.select(SEQ, ID, "received_at")
     length = DEADLINES_PER_SLOT * deadline
-    waiting = sent.withColumn("due_at", F.col("received_at") + deadline).withColumn(
-        "slot", F.explode(F.sequence(_slot("received_at", length), _slot("due_at", length)))
+    # Without repeats on this side, the join gives at most one row per answer.
+    waiting = (
+        sent.dropDuplicates([SEQ])
+        .withColumn("due_at", F.col("received_at") + deadline)
+        .withColumn("slots", F.sequence(_slot("received_at", length), _slot("due_at", length)))
+        .selectExpr("* EXCEPT (slots)", "explode(slots) AS slot")
     )
     taken = answers.where("http_status = 200").select(
         SEQ, _slot("acked_at", length).alias("slot"), "acked_at", "attempt"

@@ -68,3 +68,13 @@ def test_checksums_tell_apart_values_that_hash_functions_confuse(spark):
         for body in bodies
     }
     assert len(digests) == len(bodies)
+
+
+def test_same_documents_ignores_order_but_not_content(spark):
+    numbers = spark.range(100)
+    assert compare.same_documents(
+        numbers, numbers.repartition(3).selectExpr("int(NULL) AS x", "id")
+    )
+    assert compare.same_documents(numbers.limit(0), numbers.limit(0))
+    assert not compare.same_documents(numbers, spark.range(1, 101))
+    assert not compare.same_documents(numbers, numbers.limit(0))

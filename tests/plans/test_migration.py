@@ -7,7 +7,8 @@ from reshelve import Migration, Page, Report
 from reshelve.errors import MissingCollectionError, SchemaConflictError
 from reshelve.jobs import sales
 from reshelve.operators import callbacks, results
-from tests.helpers import tuples
+from reshelve.plans.migration import addressed
+from tests.helpers import shuffled_columns, tuples
 
 FLAT = "_id string, a int, b string"
 SALES = [
@@ -63,6 +64,12 @@ def test_the_four_actions(source, target, action, afterwards, rejected):
     assert target.reports() == [{"title": "migration", **vars(report)}]
 
 
+def test_a_few_updates_do_not_shuffle_the_whole_target(source, target, as_at_scale):
+    stored = addressed(target, target.version(), source)
+    assert tuples(stored) == {("2", 20, "y")}
+    assert shuffled_columns(stored) == []
+
+
 def test_wrong_settings_fail_before_any_work(source, store):
     with pytest.raises(ValueError):
         Migration(action="upsert")

@@ -37,6 +37,9 @@ def test_a_migration_from_start_to_end(reshelve, spark, awkward_dir, tmp_path):
 
     reshelve("rebuild", root, "sale", "sale_v2")
     assert reshelve("migrate", plan_file)[0] == 0
+    assert "missing" not in reshelve("rejects", root, "sale_v2")[1]
+    reshelve("migrate", plan_file)
+    assert "missing" in reshelve("rejects", root, "sale_v2")[1]
     reshelve("compact", root, "sale_v2")
     reshelve("switch-alias", root, "readers", "sale", "sale_v2")
     assert json.loads(reshelve("describe", root, "sale_v2")[1])["aliases"] == ["readers"]
