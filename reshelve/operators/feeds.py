@@ -54,14 +54,12 @@ def fold(changes: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)) -> D
     `last_seq` is the position of the key's last change, effective or not.
     """
     body = schemas.extend(body_schema(stored, key), body_schema(changes, [*key, SEQ, ACTION]))
+    latest = F.expr(updates.latest("body", body, _seq_of("update")))
     summary = starting_points(
-        schemas.widen(changes, body).withColumn("_body", F.struct(*map(quoted, body.names))),
+        schemas.widen(changes, body),
         schemas.widen(stored, body),
         key,
-        {
-            "_updates": F.expr(updates.latest("_body", body, _seq_of("update"))),
-            LAST_SEQ: F.max(SEQ),
-        },
+        {"_updates": latest, LAST_SEQ: F.max(SEQ)},
     )
     final = updates.merged(f"{START}.body", "_update", body)
     return (
@@ -77,13 +75,17 @@ def starting_points(
     """For each key of `changes`, the whole body that its final state is built on.
 
     `_start` holds that `body` and the `seq` that wrote it, which is null for a stored body.
-    `_start` is null if the document ends up absent. Further `aggregates` over the key's changes
-    come along in the same shuffle; they do not see creates that a later delete undid.
+    `_start` is null if the document ends up absent. Further `aggregates` over the `seq`, action
+    and `body` of the key's changes come along in the same shuffle; they do not see creates that
+    a later delete undid.
     """
     body = F.struct(*map(quoted, body_schema(stored, key).names)).alias("body")
-    whole = F.struct(SEQ, body)
+    changes = changes.select(*key, SEQ, ACTION, body)
+    # Naming the action too lets Spark filter on it before it looks for repeats.
+    each_once = changes.dropDuplicates([SEQ, ACTION])
+    whole = F.struct(SEQ, "body")
     summary = (
-        _without_undone_creates(changes, key)
+        _without_undone_creates(changes, each_once, key)
         .groupBy(*key)
         .agg(
             F.expr(f"max({_seq_of('delete')}) AS _deleted_at"),
@@ -131,13 +133,14 @@ def compact(changes: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     All that precedes a key's last `index` or `delete` goes, and so does every `create` that is
     bound to find the document present. Bodies are shuffled once, by position.
     """
-    headers = _without_undone_creates(changes.select(*key, SEQ, ACTION), key)
-    marks = headers.groupBy(*key).agg(
+    headers = changes.select(*key, SEQ, ACTION)
+    standing = _without_undone_creates(headers, headers.distinct(), key)
+    marks = standing.groupBy(*key).agg(
         F.expr(f"max({_seq_of('index')}) AS _indexed_at"),
         F.expr(f"max({_seq_of('delete')}) AS _deleted_at"),
         F.expr(f"min({_seq_of('create')}) AS _created_at"),
     )
-    kept = spread_join(changes.select(*key, SEQ, ACTION).distinct(), marks, key, [SEQ]).where(
+    kept = spread_join(headers.distinct(), marks, key, [SEQ]).where(
         f"""if({ACTION} = 'create',
                {SEQ} = _created_at AND (_indexed_at IS NULL OR _indexed_at < _deleted_at),
                coalesce({SEQ} >= greatest(_indexed_at, _deleted_at), true))"""
@@ -212,15 +215,18 @@ def _seq_of(action: str) -> str:
     return f"if({ACTION} = '{action}', {SEQ}, NULL)"
 
 
-def _without_undone_creates(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the creates before a key's last delete. The first one left is the one that counts."""
+def _without_undone_creates(
+    changes: DataFrame, each_once: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Drop the creates before a key's last delete. The first one left is the one that counts.
+
+    Only creates pass through a join, so only they are taken from the deduplicated `each_once`.
+    """
     deletes = changes.where(f"{ACTION} = 'delete'")
     last_delete = deletes.groupBy(*key).agg(F.max(SEQ).alias("_deleted_at"))
-    creates = changes.where(f"{ACTION} = 'create'").dropDuplicates([SEQ])
-    standing = spread_join(creates, last_delete, key, [SEQ]).where(
-        f"_deleted_at IS NULL OR {SEQ} > _deleted_at"
-    )
-    return changes.where(f"{ACTION} != 'create'").union(standing.drop("_deleted_at"))
+    creates = spread_join(each_once.where(f"{ACTION} = 'create'"), last_delete, key, [SEQ])
+    standing = creates.where(f"_deleted_at IS NULL OR {SEQ} > _deleted_at").drop("_deleted_at")
+    return changes.where(f"{ACTION} != 'create'").union(standing)
 
 
 def _with_outcomes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> OrderedGroups:

@@ -41,11 +41,14 @@ def take_page(
 
     Only keys and sort values are ordered. The page's documents are then picked out by key.
     """
-    wanted = _keys_on_page(documents, page, key)
-    if page.size <= MAX_TOP_K:
-        wanted = F.broadcast(wanted)
-    leading = [F.col("_place").alias(rank)] if rank else []
-    return documents.join(wanted, list(key)).select(*leading, *map(quoted, documents.columns))
+    wanted, is_small = _keys_on_page(documents, page, key), page.size <= MAX_TOP_K
+    chosen = documents.join(F.broadcast(wanted) if is_small else wanted, list(key))
+    columns = [quoted(name) for name in documents.columns]
+    if rank is None:
+        return chosen.select(columns)
+    ranked = chosen.select(F.col("_place").alias(rank), *columns).orderBy(rank)
+    # The limit drops nothing. It makes the sort a top-k, which spares a sampling pass.
+    return ranked.limit(page.size) if is_small else ranked
 
 
 def page_bounds(
