@@ -55,6 +55,7 @@ class Migration:
     fields: hand only these dotted paths to the transform.
     transform: a function from documents to results, built from column expressions, from
         `operators.results` or from `operators.callbacks`. It must change ids only through them.
+        Rows that it filters out by itself are left alone too, but appear in no count.
     action: how results are written; see `operators.verbs`.
     keep_empty: write empty results as blank documents, instead of dropping them.
     schema_patch: laid over the schema of results and target. Results that do not fit are

@@ -1,4 +1,5 @@
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -126,6 +127,16 @@ def test_a_bucketed_base_is_not_shuffled_however_many_changes(
     assert spark.catalog.listTables() == []
 
 
+def test_buckets_go_together_with_rejects_and_format_options(spark, tmp_path):
+    store = Store(spark, str(tmp_path), "json", {"compression": "gzip"})
+    moment = datetime(2024, 1, 1, microsecond=1)
+    rows = [("1", moment, None), ("2", moment, "bad")]
+    documents = spark.createDataFrame(rows, "_id string, at timestamp_ntz, _reason string")
+    collection = store.save("bucketed", documents, settings={"buckets": 2})
+    assert tuples(collection.read()) == {("1", moment)}
+    assert tuples(collection.rejects(), "_id", "_reason") == {("2", "bad")}
+
+
 def test_attached_and_cloned_files_are_left_as_they_are(spark, store, tmp_path):
     path = str(tmp_path / "outside")
     spark.createDataFrame([("1", "a")], "_id string, v string").write.parquet(path)
