@@ -77,8 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = vars(_parser().parse_args(arguments))
     command, master = given.pop("command", None), given.pop("master")
     if command is None:
-        for name, job in all_jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        print("".join(f"{name:28} {summary}\n" for name, summary in summaries.items()), end="")
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -7,13 +7,14 @@ else is refused, because guessing would migrate the wrong documents.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    AtomicType,
     BooleanType,
     DataType,
     NullType,
@@ -26,22 +27,44 @@ from reshelve.columns import quoted
 from reshelve.errors import UnsupportedQueryError
 from reshelve.functions import json_text, predicates
 
+_REQUEST_KEYS = {"query", "_source", "sort", "from", "size"}
 _BOUNDS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
 _OCCURRENCES = ("must", "must_not", "should")
 _FIELD_TYPES = {bool: BooleanType, int: NumericType, float: NumericType, str: StringType}
 
 
-def to_condition(query: str | Mapping, schema: StructType, body: Column | None = None) -> Column:
-    """Translate a query, with or without its outer `query` key, for documents of `schema`.
+@dataclass(frozen=True, eq=False)
+class SearchRequest:
+    """Which documents a request selects, which of their fields it wants, and in what order."""
 
-    Fields are top-level columns, or those of the struct `body` if one is given.
+    where: Column
+    fields: Sequence[str] | None = None
+    sort: Sequence[Column] = ()
+
+
+def to_request(
+    query: str | Mapping, schema: StructType, body: Column | None = None
+) -> SearchRequest:
+    """Translate a bare clause, or a whole request with `query`, `_source` and `sort`.
+
+    Documents have `schema`. Their fields are top-level columns, or those of the struct `body`.
+    `from` and `size` are ignored, since a migration does its own paging.
     """
-    clause = json_text.load_object(query) if isinstance(query, str) else dict(query)
-    if clause is None:
+    request = json_text.load_object(query) if isinstance(query, str) else dict(query)
+    if request is None:
         raise UnsupportedQueryError("the query is not a JSON object")
-    if set(clause) == {"query"}:
-        clause = clause["query"]
-    return _condition(clause, _Scope(schema, body))
+    if not set(request) <= _REQUEST_KEYS:
+        request = {"query": request}
+    scope = _Scope(schema, body)
+    fields = _as_list(request["_source"]) if "_source" in request else None
+    _require(all(isinstance(path, str) and "*" not in path for path in fields or ()), fields)
+    sort = [_sort_key(entry, scope) for entry in _as_list(request.get("sort", []))]
+    return SearchRequest(_condition(request.get("query", {}), scope), fields, sort)
+
+
+def to_condition(query: str | Mapping, schema: StructType) -> Column:
+    """The condition that selects the documents of a query."""
+    return to_request(query, schema).where
 
 
 @dataclass(frozen=True)
@@ -158,6 +181,16 @@ def _compare(scope: _Scope, path: str, comparison, literal: object) -> Column:
     return comparison(value, literal)
 
 
+def _sort_key(entry: object, scope: _Scope) -> Column:
+    """Read "path", {"path": "desc"} or {"path": {"order": "desc"}}. Missing values come last."""
+    path, order = (entry, "asc") if isinstance(entry, str) else _only_entry(entry)
+    if isinstance(order, dict) and set(order) == {"order"}:
+        order = order["order"]
+    value, data_type = scope.resolve(path)
+    _require(order in ("asc", "desc") and isinstance(data_type, AtomicType), entry)
+    return value.asc_nulls_last() if order == "asc" else value.desc_nulls_last()
+
+
 def _only_entry(clause: object) -> tuple[str, object]:
     _require(isinstance(clause, dict) and len(clause) == 1, clause)
     return next(iter(clause.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.columns import CLAIMS, ID, REASON
-from reshelve.functions import history, nested, predicates
+from reshelve.functions import history, nested
 from reshelve.jobs import sales
 from reshelve.jobs.tables import SCHEMAS, read_spread, read_table, table_path
 from reshelve.jobs.workspace import bucketed_copy, empty_collection, stored_copy
@@ -28,23 +28,20 @@ SCHEMA_PATCH = """
 def copy_unpublished_sales(
     spark: SparkSession,
     data_dir: str,
-    source_root: str | None = None,
-    target_root: str | None = None,
+    source_store: Store | None = None,
+    target_store: Store | None = None,
 ) -> DataFrame:
     """Copy, whole, each sale with an unpublished unit into an existing collection.
 
-    The two roots name new stores to work in. The target store defaults to the source store.
+    The tables are put into the given stores first. The target store defaults to the source store.
     """
-    source_store = Store(spark, source_root) if source_root else Store.scratch(spark, "sale")
-    target_store = Store(spark, target_root) if target_root else source_store
+    source_store = source_store or Store.scratch(spark, "sale")
+    target_store = target_store or source_store
     source = source_store.collection("sale")
     source.attach(table_path(data_dir, "sale_docs"), SCHEMAS["sale_docs"])
     target = target_store.save("sale_copy", read_spread(spark, data_dir, "target_docs"))
 
-    unpublished = predicates.nested(
-        "bus", lambda unit: predicates.must_not(sales.is_published(unit))
-    )
-    Migration(where=unpublished).run(source, target)
+    Migration(where=sales.has_unpublished_unit()).run(source, target)
     return target.read()
 
 
@@ -145,9 +142,9 @@ def resume_stopped_migration(spark: SparkSession, data_dir: str, steps: int = 2)
     migration = Migration(
         transform=lambda docs: docs.withColumn(history.HISTORY, history.appended(9, "v9"))
     )
-    run_resumable("v9", migration, collection, collection, steps, stop_after=1)
-    run_resumable("v9", migration, collection, collection, steps)
-    run_resumable("v9", migration, collection, collection, steps)
+    # Stopped part way, then finished, then started once more with nothing left to do.
+    for stop_after in (1, None, None):
+        run_resumable("v9", migration, collection, collection, steps, stop_after)
     return collection.read()
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.columns import ID, POSITION
-from reshelve.functions import nested
+from reshelve.functions import nested, predicates
 from reshelve.functions.history import Revision, apply_pending
-from reshelve.functions.predicates import match
 from reshelve.operators import results
 from reshelve.plans.migration import Migration
 
@@ -35,7 +34,12 @@ REWRITE_LABEL = (
 
 
 def is_published(unit: Column) -> Column:
-    return match(unit["active"], "published")
+    return predicates.match(unit["active"], "published")
+
+
+def has_unpublished_unit() -> Column:
+    """Some unit is not published, which is weaker than no unit being published."""
+    return predicates.nested("bus", lambda unit: predicates.must_not(is_published(unit)))
 
 
 def without_retired(units: Column) -> Column:

@@ -98,15 +98,8 @@ def _results(
         yield doc_id, None, doc_id, UNSPLIT, True, True, None
     for n, (position, new_id, result) in enumerate(made):
         result = json_text.dump(result) if is_json else result
-        yield (
-            new_id,
-            result,
-            doc_id,
-            position,
-            n == 0,
-            False,
-            "missing_id" if new_id is None else None,
-        )
+        reason = "missing_id" if new_id is None else None
+        yield new_id, result, doc_id, position, n == 0, False, reason
 
 
 def _identified(result: object, doc_id: str, may_split: bool) -> Iterator[tuple]:

@@ -2,8 +2,8 @@
 
 Deep merges cannot be combined two by two, and a busy document may have more updates than one
 task should hold. But an update is just a set of assignments to paths, and of the assignments to
-one path only the last matters. So updates are flattened, reduced per path by an aggregation, and
-only the survivors are gathered and applied.
+one path only the last matters. So the updates since a document's last whole body are flattened
+and reduced per path by an aggregation, and only the survivors are gathered and applied.
 """
 
 import json
@@ -17,6 +17,7 @@ from reshelve.functions import json_text
 from reshelve.operators import feeds, schemaless
 from reshelve.operators.python_rows import expand_rows
 from reshelve.operators.skew import spread_join
+from reshelve.session import materialize
 
 _IS_UPDATE = f"{ACTION} = 'update'"
 
@@ -27,28 +28,30 @@ def fold_json(changes: DataFrame, stored: DataFrame, key: Sequence[str] = DUMP_K
     A change's `_source` is a JSON object; an update holds its fields in an object under `doc`.
     `last_seq` is the position of the last change that succeeded on the document.
     """
-    last_update = F.expr(f"max(if({_IS_UPDATE}, {SEQ}, NULL))")
-    starts = feeds.starting_points(
-        changes, stored.select(*key, SOURCE), key, {"_updated_at": last_update}
+    last_update = {"_updated_at": F.expr(f"max(if({_IS_UPDATE}, {SEQ}, NULL))")}
+    starts = materialize(
+        feeds.starting_points(changes, stored.select(*key, SOURCE), key, last_update).selectExpr(
+            *key,
+            f"{feeds.START} IS NULL AS {DELETED}",
+            f"{feeds.START}.{SEQ} AS _started_at",
+            "_updated_at",
+            f"{feeds.START}.body.{SOURCE}",
+        ),
+        "starting-points",
     )
-    start_seq = f"{feeds.START}.{SEQ}"
-    pending = starts.join(_last_assignments(changes, key), list(key), "left").selectExpr(
-        *key,
-        f"{feeds.START} IS NULL AS {DELETED}",
-        f"{start_seq} AS _started_at",
-        "_updated_at",
-        f"{feeds.START}.body.{SOURCE}",
-        f"filter(_assignments, a -> coalesce(a.{SEQ} > {start_seq}, true)) AS _assignments",
+    surviving = starts.where(f"NOT {DELETED}").select(*key, "_started_at")
+    updates = spread_join(changes.where(_IS_UPDATE), surviving, key, [SEQ], "inner").where(
+        f"_started_at IS NULL OR {SEQ} > _started_at"
     )
     merged = expand_rows(
-        pending,
+        starts.join(_last_assignments(updates, key), list(key), "left"),
         _assign,
         inputs=[SOURCE, "_assignments.path", "_assignments.value"],
         outputs=f"{SOURCE} string, _is_updated boolean",
         keep=[*key, DELETED, "_started_at", "_updated_at"],
     )
-    last_seq = F.expr("if(_is_updated, _updated_at, _started_at)")
-    return merged.select(*key, SOURCE, last_seq.alias(feeds.LAST_SEQ), DELETED).where(
+    last_seq = F.expr(f"if(_is_updated, _updated_at, _started_at) AS {feeds.LAST_SEQ}")
+    return merged.select(*key, SOURCE, last_seq, DELETED).where(
         f"{DELETED} OR {feeds.LAST_SEQ} IS NOT NULL"
     )
 
@@ -73,11 +76,10 @@ def failed_json_changes(
     return feeds.failed_changes(headers, stored, key).union(blocked)
 
 
-def _last_assignments(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _last_assignments(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, in order, the last assignment of a value and of `{}` to each path."""
-    assignments = expand_rows(
-        changes.where(_IS_UPDATE), _assignments, [SOURCE], "path string, value string", [*key, SEQ]
-    )
+    outputs = "path string, value string"
+    assignments = expand_rows(updates, _assignments, [SOURCE], outputs, keep=[*key, SEQ])
     return (
         assignments.groupBy(*key, "path", F.expr("value = '{}'"))
         .agg(F.max(F.struct(SEQ, "path", "value")).alias("last"))

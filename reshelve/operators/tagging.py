@@ -1,8 +1,8 @@
 """Guess a missing label from a short text, with naive Bayes on the words that occur in it.
 
 The model is a table with one row per word and label seen together, so the vocabulary can be of
-any size. Weights are integers, which makes their sums independent of row order: equal texts
-always get equal answers.
+any size; predicting costs as much per word as the word has labels. Weights are integers, which
+makes their sums independent of row order: equal texts always get equal answers.
 """
 
 from pyspark.sql import Column, DataFrame

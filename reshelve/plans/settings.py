@@ -1,6 +1,6 @@
 """Run migrations that are described by settings, such as a JSON file or a row of a table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,21 +105,28 @@ def _nothing_like(target: Collection) -> Version:
 
 
 def _migration(plan: Plan, origin: Version) -> Migration:
-    common = {"action": plan.bulk_action, "page": plan.page, "keep_empty": bool(plan.keep_empty)}
-    query = plan.search_query
-    if SOURCE not in origin.schema.names:
-        patch = json_text.load_object(plan.mapping_patch)
-        return Migration(
-            where=None if query is None else search_queries.to_condition(query, origin.schema),
-            schema_patch=mappings.to_schema(patch, like=origin.schema) if patch else None,
-            **common,
-        )
-    where = None
-    if query is not None:
-        # As in a search store, only the fields of the declared mapping can be searched.
+    query = {} if plan.search_query is None else plan.search_query
+    transform = schema_patch = None
+    if SOURCE in origin.schema.names:
+        # Only declared fields can be searched, and only values of their declared type match.
         declared = mappings.to_schema(_declared(origin).get(plan.from_type))
-        where = search_queries.to_condition(query, declared, F.from_json(SOURCE, declared))
-    return Migration(where=where, transform=schemaless.pass_objects, **common)
+        request = search_queries.to_request(query, declared, F.from_json(SOURCE, declared))
+        if request.fields is not None:
+            raise UnsupportedQueryError("fields can be selected from typed documents only")
+        transform = schemaless.pass_objects
+    else:
+        request = search_queries.to_request(query, origin.schema)
+        if patch := json_text.load_object(plan.mapping_patch):
+            schema_patch = mappings.to_schema(patch, like=origin.schema)
+    return Migration(
+        where=request.where,
+        page=plan.page and replace(plan.page, sort=request.sort),
+        fields=request.fields,
+        transform=transform,
+        action=plan.bulk_action,
+        keep_empty=bool(plan.keep_empty),
+        schema_patch=schema_patch,
+    )
 
 
 def _declared(version: Version) -> dict:

@@ -45,6 +45,9 @@ def test_selection(sales, query, selected):
         {"bool": {"minimum_should_match": 2}},
         {"match": {"_id": {"query": "x", "operator": "and"}}},
         {"nested": {"path": "bus"}},
+        {"query": {}, "post_filter": {"term": {"n": 7}}},
+        {"sort": "_score"},
+        {"_source": ["bus.*"]},
     ],
 )
 def test_what_is_not_understood_is_refused(sales, query):

@@ -68,6 +68,20 @@ def test_query_mapping_patch_and_alias(store, target):
     assert store.alias("readers").members() == ["new"]
 
 
+def test_a_whole_request_brings_its_sort_and_fields(spark, store):
+    rows = [("1", 5, "a"), ("2", None, "b"), ("3", 9, "c")]
+    store.save("old", spark.createDataFrame(rows, "_id string, n int, v string"))
+    store.collection("new").create("_id string")
+    request = json.dumps({"sort": [{"n": {"order": "desc"}}], "_source": ["v"], "size": 50})
+    run_plan(Plan(**NAMES, search_query=request, page_no=0, page_size=2), store)
+    assert tuples(store.collection("new").read()) == {("3", "c"), ("1", "a")}
+
+
+def test_schemaless_documents_sort_by_their_declared_fields(store, target):
+    run_plan(Plan(**NAMES, search_query='{"sort":{"n":"desc"}}', page_no=0, page_size=1), store)
+    assert tuples(target.read(), "_source") == {('{"a":{"x":1}}',), ('{"n":2}',)}
+
+
 def test_a_typed_copy_into_another_store(spark, store, tmp_path):
     store.save(
         "old", spark.createDataFrame([("1", [("7",)])], "_id string, l array<struct<n: string>>")

@@ -1,3 +1,4 @@
+import random
 import shutil
 from datetime import datetime
 
@@ -97,6 +98,19 @@ def test_change_sets_stay_few(spark, letters, monkeypatch, share, base_is_rewrit
     assert (letters.version().base != base) == base_is_rewritten
 
 
+def test_a_long_series_of_writes_equals_a_dictionary(spark, letters, monkeypatch):
+    monkeypatch.setattr(collection_module, "MAX_CHANGE_SETS", 4)
+    monkeypatch.setattr(collection_module, "COMPACTION_SHARE", 1000)
+    dice, expected = random.Random(1), {"1": "a", "2": "b"}
+    for step, size in enumerate([3000, 3, 3, 3, 3, 3, 2000, 2000, 3, 3]):
+        rows = [(str(key), str(step), dice.random() < 0.4, None) for key in range(size)]
+        letters.upsert(changes(spark, *rows).coalesce(1))
+        for key, value, is_deletion, _ in rows:
+            expected.pop(key, None)
+            expected.update({} if is_deletion else {key: value})
+    assert tuples(letters.read()) == set(expected.items())
+
+
 def test_reading_by_key_slices_and_compaction_agree_with_read(spark, letters):
     letters.upsert(changes(spark, ("1", None, True, None), ("3", "c", None, None)))
     version = letters.upsert(changes(spark, ("3", "C", None, None)))

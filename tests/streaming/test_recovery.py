@@ -77,6 +77,23 @@ def test_the_latest_edition_in_a_batch_wins(spark, store, tmp_path):
     assert sorted(target.read().collect()) == [("1", 2), ("2", None)]
 
 
+def test_a_running_follower_lets_a_late_change_take_its_turn(spark, store, tmp_path):
+    arrivals = [(5, "create", "1", "second"), (4, "upsert", "1", ""), (3, "create", "1", "first")]
+    feed = spark.createDataFrame(arrivals * 2, "seq long, bulk_action string, _id string, v string")
+    replay, target = runner.Replay(feed.coalesce(1)), store.collection("target")
+    target.create("_id string, v string")
+    follower = upkeep.FeedFollower(target, target, store.collection("journal"))
+    query = follower.follow(replay.stream(), str(tmp_path / "progress"), "100 milliseconds")
+    try:
+        for number, value in enumerate(["second", "second", "first"]):
+            replay.deliver(number)
+            query.processAllAvailable()
+            assert target.read().collect() == [("1", value, 5)]
+    finally:
+        query.stop()
+    assert follower.rejects().select("seq", "_reason").collect() == [(4, "unknown_action")]
+
+
 def test_a_stream_does_not_start_without_its_target(spark, store, tmp_path):
     stream = runner.Replay(spark.range(3).selectExpr("string(id) AS _id")).stream()
     with pytest.raises(MissingCollectionError):
