@@ -33,14 +33,20 @@ def latest(update: str, data_type: DataType, order: str) -> str:
     return f"named_struct('order', max({order_if_set}), 'value', {value})"
 
 
-def joint(latest_values: str, data_type: DataType, after: str = "NULL") -> str:
-    """The result of `latest` as a single update, without what did not come `after` a point."""
+def applied(
+    latest_values: str, data_type: DataType, stored: str | None = None, after: str = "NULL"
+) -> str:
+    """A stored value after those of the `latest` values that came `after` a point.
+
+    Without a stored value, this is the single update that has the effect of them all.
+    """
     order, value = f"{latest_values}.order", f"{latest_values}.value"
-    counts = f"coalesce({order} > {after}, {order} IS NOT NULL)"
-    if not isinstance(data_type, StructType):
-        return f"if({counts}, {value}, NULL)"
-    fields = _struct(data_type, lambda f, inner: joint(f"{value}.{f}", inner, after))
-    return f"if({counts}, {fields}, NULL)"
+
+    def field_value(name: str, inner: DataType) -> str:
+        return applied(f"{value}.{name}", inner, stored and f"{stored}.{name}", after)
+
+    new = _struct(data_type, field_value) if isinstance(data_type, StructType) else value
+    return f"if(coalesce({order} > {after}, {order} IS NOT NULL), {new}, {stored or 'NULL'})"
 
 
 def _struct(schema: StructType, value_of: Callable[[str, DataType], str]) -> str:

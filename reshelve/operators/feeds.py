@@ -26,6 +26,10 @@ LAST_SEQ = "last_seq"
 
 _IS_VALID = f"{ID} IS NOT NULL AND {ACTION} IN {verbs.ACTIONS}"
 _IS_RESET = f"{ACTION} IN ('index', 'delete')"
+# A change's position if it has the action, else null, which aggregates ignore.
+_INDEX_SEQ, _CREATE_SEQ, _UPDATE_SEQ, _DELETE_SEQ = (
+    f"if({ACTION} = '{action}', {SEQ}, NULL)" for action in verbs.ACTIONS
+)
 
 
 def invalid_reason() -> Column:
@@ -54,19 +58,15 @@ def fold(changes: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)) -> D
     `last_seq` is the position of the key's last change, effective or not.
     """
     body = schemas.extend(body_schema(stored, key), body_schema(changes, [*key, SEQ, ACTION]))
-    latest = F.expr(updates.latest("body", body, _seq_of("update")))
-    summary = starting_points(
-        schemas.widen(changes, body),
-        schemas.widen(stored, body),
-        key,
-        {"_updates": latest, LAST_SEQ: F.max(SEQ)},
-    )
-    final = updates.merged(f"{START}.body", "_update", body)
-    return (
-        summary.withColumn("_update", F.expr(updates.joint("_updates", body, f"{START}.{SEQ}")))
-        .withColumn("_final", F.expr(f"if({START} IS NULL, NULL, {final})"))
-        .selectExpr(*key, "_final.*", LAST_SEQ, f"{START} IS NULL AS {DELETED}")
-    )
+    aggregates, values = {LAST_SEQ: F.max(SEQ)}, []
+    for i, field in enumerate(body):
+        name, latest = quoted(field.name), f"_latest_{i}"
+        aggregates[latest] = F.expr(updates.latest(f"body.{name}", field.dataType, _UPDATE_SEQ))
+        value = updates.applied(latest, field.dataType, f"{START}.body.{name}", f"{START}.{SEQ}")
+        values.append(f"if({START} IS NULL, NULL, {value}) AS {name}")
+    changes, stored = schemas.widen(changes, body), schemas.widen(stored, body)
+    summary = starting_points(changes, stored, key, aggregates)
+    return summary.selectExpr(*key, *values, LAST_SEQ, f"{START} IS NULL AS {DELETED}")
 
 
 def starting_points(
@@ -88,9 +88,9 @@ def starting_points(
         _without_undone_creates(changes, each_once, key)
         .groupBy(*key)
         .agg(
-            F.expr(f"max({_seq_of('delete')}) AS _deleted_at"),
-            F.max_by(whole, F.expr(_seq_of("index"))).alias("_indexed"),
-            F.min_by(whole, F.expr(_seq_of("create"))).alias("_created"),
+            F.expr(f"max({_DELETE_SEQ}) AS _deleted_at"),
+            F.max_by(whole, F.expr(_INDEX_SEQ)).alias("_indexed"),
+            F.min_by(whole, F.expr(_CREATE_SEQ)).alias("_created"),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
     )
@@ -136,9 +136,9 @@ def compact(changes: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     headers = changes.select(*key, SEQ, ACTION)
     standing = _without_undone_creates(headers, headers.distinct(), key)
     marks = standing.groupBy(*key).agg(
-        F.expr(f"max({_seq_of('index')}) AS _indexed_at"),
-        F.expr(f"max({_seq_of('delete')}) AS _deleted_at"),
-        F.expr(f"min({_seq_of('create')}) AS _created_at"),
+        F.expr(f"max({_INDEX_SEQ}) AS _indexed_at"),
+        F.expr(f"max({_DELETE_SEQ}) AS _deleted_at"),
+        F.expr(f"min({_CREATE_SEQ}) AS _created_at"),
     )
     kept = spread_join(headers.distinct(), marks, key, [SEQ]).where(
         f"""if({ACTION} = 'create',
@@ -211,10 +211,6 @@ def _at_positions(changes: DataFrame, positions: DataFrame) -> DataFrame:
     return in_column_order(changes.dropDuplicates([SEQ]).join(positions, SEQ, "left_semi"), changes)
 
 
-def _seq_of(action: str) -> str:
-    return f"if({ACTION} = '{action}', {SEQ}, NULL)"
-
-
 def _without_undone_creates(
     changes: DataFrame, each_once: DataFrame, key: Sequence[str]
 ) -> DataFrame:

@@ -23,6 +23,7 @@ MAX_BLOCKS = 2**15
 SAMPLES_PER_BLOCK = 16
 
 _GROUP = "_group"
+_PLACE = "_sort_place"
 _BLOCK = "_block"
 _CARRIED = "_carried"
 
@@ -45,11 +46,12 @@ class OrderedGroups:
         # The constant makes all rows one group if there are no keys.
         rows = rows.withColumn(_GROUP, F.struct(F.lit(0).alias("_all"), *keys))
         place = F.struct(_GROUP, *order)
-        places = rows.select(place.alias("place"))
-        cuts, group_hashes = _sample_cuts(places)
-        may_span = f"xxhash64({_GROUP}) IN ({', '.join(f'{h}L' for h in group_hashes)})"
-        blocked = _with_blocks(rows, place, cuts, ArrayType(places.schema[0].dataType))
-        return cls(blocked, order, F.expr(may_span if cuts else "false"))
+        cuts, group_hashes = _sample_cuts(rows.select(place.alias("place")))
+        hashes = ", ".join(f"{value}L" for value in group_hashes)
+        may_span = F.expr(f"xxhash64({_GROUP}) IN ({hashes})" if cuts else "false")
+        # Other groups are not searched for: they stay whole, under block 0.
+        placed = rows.withColumn(_PLACE, F.when(may_span, place))
+        return cls(_with_blocks(placed, cuts).drop(_PLACE), order, may_span)
 
     def sum_before(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of `value` over the group's earlier rows, 0 if there are none."""
@@ -121,11 +123,9 @@ def _sample_cuts(places: DataFrame) -> tuple[list[str], list[int]]:
     )
 
 
-def _with_blocks(
-    rows: DataFrame, place: Column, cuts: list[str], cuts_type: ArrayType
-) -> DataFrame:
+def _with_blocks(rows: DataFrame, cuts: list[str]) -> DataFrame:
     """Number each row's block by a binary search of the cuts, with one projection per bit."""
-    block = F.col(_BLOCK)
+    block, place, cuts_type = F.col(_BLOCK), F.col(_PLACE), ArrayType(rows.schema[_PLACE].dataType)
     rows = rows.withColumn(_BLOCK, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         midpoints = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])

@@ -38,7 +38,7 @@ def collapse(
     """
     rest = StructType([field for field in changes.schema if field.name not in (*key, *sums)])
     if action == "update":
-        gathered, winner = updates.latest("_row", rest, "_order"), updates.joint("_row", rest)
+        gathered, winner = updates.latest("_row", rest, "_order"), updates.applied("_row", rest)
     else:
         gathered, winner = f"{'min' if action == 'create' else 'max'}_by(_row, _order)", "_row"
     totals = [F.count("*").alias(CLAIMS), *(F.sum(name).alias(name) for name in sums)]
