@@ -70,6 +70,15 @@ def test_a_few_updates_do_not_shuffle_the_whole_target(source, target, as_at_sca
     assert shuffled_columns(stored) == []
 
 
+@pytest.mark.parametrize("dropped_below, written", [(0, 2), (25, 1), (99, 0)])
+def test_a_first_write_into_buckets_is_counted(source, store, dropped_below, written):
+    target = store.collection("bucketed")
+    target.create(FLAT, settings={"buckets": 2})
+    small = F.col("a") < dropped_below
+    report = Migration(transform=lambda docs: results.mark_empty(docs, small)).run(source, target)
+    assert (report.matched, report.written, target.read().count()) == (2, written, written)
+
+
 def test_wrong_settings_fail_before_any_work(source, store):
     with pytest.raises(ValueError):
         Migration(action="upsert")
