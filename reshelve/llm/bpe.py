@@ -22,7 +22,6 @@ import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reshelve.llm.arrays import (
     binary_array,
@@ -46,55 +45,60 @@ ID_TYPE = np.dtype("<u4")
 MAX_VOCABULARY = 2**19
 ROWS_PER_QUERY = 2**17
 SEGMENT_BYTES = 48
-
-# A step contracts some of the `pairs`, and marks the words that have none as done.
-CONTRACTION = """
-WITH RECURSIVE state(word, start, stop, token, done) AS (
-    SELECT word, start, start + 1, token, false FROM positions
+MEMO_BYTES = 24 * 2**20
+
+# A row is a token and knows the one after it. A pair's rank and its left token's start and stop are
+# packed into one number, whose least value in a word is the leftmost pair of least rank. The right
+# token absorbs the left one. A word without pairs is marked as done.
+CONTRACT_LEFTMOST = """
+WITH RECURSIVE state(word, start, stop, token, next, done) AS (
+    SELECT word, start, start + 1, token, next, false FROM positions
     UNION ALL (
-        WITH active AS MATERIALIZED (SELECT * FROM state WHERE NOT done),
-        pairs AS (
-            SELECT l.word, l.start, r.stop, merges.rank
-            FROM active l
-            JOIN active r ON r.start = l.stop AND r.word = l.word
-            JOIN merges ON merges.pair = (l.token::BIGINT << 32) + r.token
-        ),
-        {step}
+        WITH least AS (
+            SELECT word, min((rank::BIGINT << 40) | (start::BIGINT << 20) | stop) AS pair
+            FROM state JOIN merges USING (token, next)
+            WHERE NOT done GROUP BY word
+        ), best AS (
+            SELECT word, (pair >> 40)::INT AS rank, ((pair >> 20) & 1048575)::INT AS start,
+                   (pair & 1048575)::INT AS stop
+            FROM least
+        )
+        SELECT word, if(t.start = best.stop, best.start, t.start), t.stop,
+               if(t.start = best.stop, rank, token), if(t.stop = best.start, rank, next),
+               rank IS NULL
+        FROM state t LEFT JOIN best USING (word)
+        WHERE NOT done AND t.start IS DISTINCT FROM best.start
     )
 )
 SELECT word, token FROM state WHERE done ORDER BY start
 """
 
-LEFTMOST_PAIR = """
-best AS (
-    SELECT word, min(rank) AS rank, arg_min(start, priority) AS start,
-           arg_min(stop, priority) AS stop
-    FROM (SELECT *, (rank::BIGINT << 32) + start AS priority FROM pairs)
-    GROUP BY word
-)
-SELECT t.word, t.start, if(t.start = best.start, best.stop, t.stop),
-       if(t.start = best.start, best.rank, t.token), best.word IS NULL
-FROM active t LEFT JOIN best USING (word)
-WHERE t.stop IS DISTINCT FROM best.stop
-"""
-
 # Learned ranks never let a merge make a pair of lower rank, so the repeats of the leftmost pair
-# would be next anyway. Taking them at once spares a long run such as "====" a step for each.
-LEFTMOST_PAIR_AND_REPEATS = """
-least AS (SELECT * FROM pairs QUALIFY rank = min(rank) OVER (PARTITION BY word)),
-runs AS (
-    SELECT *, if(lag(stop) OVER (ORDER BY start) > start, 0, row_number() OVER (ORDER BY start))
-              AS run
-    FROM least
-),
-best AS MATERIALIZED (
-    SELECT start, stop, rank FROM runs
-    QUALIFY (row_number() OVER (ORDER BY start) - max(run) OVER (ORDER BY start)) % 2 = 0
+# would be next anyway. Taking them at once spares a long run such as "====" a step for each. Of
+# overlapping repeats, every second one is taken.
+CONTRACT_WITH_REPEATS = """
+WITH RECURSIVE state(word, start, stop, token, next, done) AS (
+    SELECT word, start, start + 1, token, next, false FROM positions
+    UNION ALL (
+        WITH least AS MATERIALIZED (
+            SELECT word, start, stop, rank FROM state JOIN merges USING (token, next)
+            WHERE NOT done QUALIFY rank = min(rank) OVER (PARTITION BY word)
+        ), runs AS (
+            SELECT *, row_number() OVER (ORDER BY start) AS n,
+                   if(lag(stop) OVER (ORDER BY start) = start, 0, n) AS first
+            FROM least
+        ), best AS MATERIALIZED (
+            SELECT start, stop, rank FROM runs QUALIFY (n - max(first) OVER (ORDER BY n)) % 2 = 0
+        )
+        SELECT word, coalesce(mine.start, t.start), t.stop, coalesce(mine.rank, token),
+               coalesce(ahead.rank, next), word NOT IN (SELECT word FROM least)
+        FROM state t
+        LEFT JOIN best mine ON mine.stop = t.start
+        LEFT JOIN best ahead ON ahead.start = t.stop
+        WHERE NOT done AND t.start NOT IN (SELECT start FROM best)
+    )
 )
-SELECT t.word, t.start, coalesce(best.stop, t.stop), coalesce(best.rank, t.token),
-       t.word NOT IN (SELECT word FROM least)
-FROM active t LEFT JOIN best USING (start)
-WHERE t.stop NOT IN (SELECT stop FROM best)
+SELECT word, token FROM state WHERE done ORDER BY start
 """
 
 SPELLING = """
@@ -134,17 +138,16 @@ class BytePairTokenizer:
             raise ValueError(f"a vocabulary may have at most {MAX_VOCABULARY} tokens")
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        merges = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+        merges = [
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        }
+        ]
         tables = (
             pa.array(ranks.keys(), pa.large_binary()),
             np.fromiter(ranks.values(), np.int32),
-            np.fromiter(merges.keys(), np.int64),
-            np.fromiter(merges.values(), np.int32),
+            np.array(merges, np.int32).reshape(-1, 3).T,
         )
         return cls(spark.sparkContext.broadcast(tables), pattern)
 
@@ -172,12 +175,14 @@ class _Codec:
     def __init__(self, tables: Broadcast, pattern: str):
         self._tables = tables
         self._pattern = pattern
+        self._known_phrases = pa.array([], pa.large_binary())
+        self._known_tokens = pa.array([], pa.list_(pa.int32()))
 
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:
-        spellings, ranks, pairs, merged = self._tables.value
+        spellings, ranks, merges = self._tables.value
         database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        database.from_arrow(pa.table({"pair": pairs, "rank": merged})).create("merges")
+        database.from_arrow(pa.table(list(merges), ["token", "next", "rank"])).create("merges")
         tokens = database.from_arrow(pa.table({"token": ranks, "content": spellings}))
         tokens.select("token, hex(content) AS spelling").create("tokens")
         return database
@@ -188,18 +193,14 @@ class _Codec:
 
     @cached_property
     def _token_lengths(self) -> np.ndarray:
-        spellings, ranks, *_ = self._tables.value
+        spellings, ranks, _ = self._tables.value
         return np.bincount(ranks, pc.binary_length(spellings).to_numpy()).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> dict:
-        # Both the pattern and the merges see each distinct string of the batch only once.
         phrases, text_bounds = _cut_before_spaces(texts)
         phrases = phrases.dictionary_encode()
-        words, phrase_bounds = self._split(phrases.dictionary)
-        words = words.dictionary_encode()
-        tokens = self._encode_words(words.dictionary)
-        tokens = _joined(tokens.take(words.indices), phrase_bounds)
-        ids, bounds = flat_values(_joined(tokens.take(phrases.indices), text_bounds))
+        tokens = self._encode_phrases(phrases.dictionary).take(phrases.indices)
+        ids, bounds = flat_values(_joined(tokens, text_bounds))
         packed = binary_array(ids.astype(ID_TYPE).tobytes(), bounds * ID_TYPE.itemsize)
         return {"token_ids": packed, "n_tokens": np.diff(bounds)}
 
@@ -227,9 +228,23 @@ class _Codec:
 
     def _tokens_of(self, words: pa.Array) -> np.ndarray:
         """The token that spells each whole word, or -1."""
-        spellings, ranks, *_ = self._tables.value
+        spellings, ranks, _ = self._tables.value
         return np.append(ranks, np.int32(-1))[places_in(words, spellings)]
 
+    def _encode_phrases(self, phrases: pa.Array) -> pa.Array:
+        """The task remembers the first phrases that it meets, which include the frequent ones."""
+        places = places_in(phrases, self._known_phrases).copy()
+        new = phrases.filter(places < 0)
+        places[places < 0] = len(self._known_phrases) + np.arange(len(new))
+        words, bounds = self._split(new)
+        words = words.dictionary_encode()
+        encoded = _joined(self._encode_words(words.dictionary).take(words.indices), bounds)
+        tokens = pa.concat_arrays([self._known_tokens, encoded])
+        if self._known_phrases.nbytes + new.nbytes + tokens.nbytes <= MEMO_BYTES:
+            self._known_phrases = pa.concat_arrays([self._known_phrases, new])
+            self._known_tokens = tokens
+        return tokens.take(places)
+
     def _split(self, phrases: pa.Array) -> tuple[pa.Array, np.ndarray]:
         find_words = regex.compile(self._pattern).findall
         found = [
@@ -246,7 +261,7 @@ class _Codec:
         single, short, long = (np.flatnonzero(kinds == kind) for kind in range(3))
         encoded = [
             list_array(whole[single], np.arange(len(single) + 1)),
-            self._contract(*flat_bytes(words.take(short)), LEFTMOST_PAIR),
+            self._contract(*flat_bytes(words.take(short)), CONTRACT_LEFTMOST),
             self._encode_long_words(words.take(long)),
         ]
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([single, short, long])))
@@ -261,7 +276,7 @@ class _Codec:
         content, bounds = flat_bytes(words)
         cuts = np.union1d(bounds, np.arange(0, len(content), SEGMENT_BYTES))
         for n_passes in count():
-            segments = self._contract(content, cuts, LEFTMOST_PAIR_AND_REPEATS)
+            segments = self._contract(content, cuts, CONTRACT_WITH_REPEATS)
             tokens, token_bounds = flat_values(segments)
             inner = np.flatnonzero(~np.isin(cuts, bounds))
             left, right = tokens[token_bounds[inner] - 1], tokens[token_bounds[inner]]
@@ -269,7 +284,7 @@ class _Codec:
             stops = cuts[inner] + self._token_lengths[right]
             seams = np.frombuffer(content, np.uint8)[ranges(starts, stops)].tobytes()
             again, seam_bounds = flat_values(
-                self._contract(seams, bounds_of(stops - starts), LEFTMOST_PAIR_AND_REPEATS)
+                self._contract(seams, bounds_of(stops - starts), CONTRACT_WITH_REPEATS)
             )
             holds = (np.diff(seam_bounds) == 2) & (again[seam_bounds[:-1]] == left)
             if holds.all():
@@ -278,19 +293,18 @@ class _Codec:
             undone = covered(spoiled, np.minimum(spoiled + 4**n_passes, len(inner)), len(inner))
             cuts = np.delete(cuts, inner[undone])
 
-    def _contract(self, content: bytes, bounds: np.ndarray, step: str) -> pa.Array:
+    def _contract(self, content: bytes, bounds: np.ndarray, sql: str) -> pa.Array:
         """The tokens of each word, as lists."""
-        positions = pa.table(
-            {
-                "word": owners(bounds).astype(np.int32),
-                "start": np.arange(len(content), dtype=np.int32),
-                "token": self._byte_tokens[np.frombuffer(content, np.uint8)],
-            }
-        )
+        tokens = self._byte_tokens[np.frombuffer(content, np.uint8)]
+        following = np.roll(tokens, -1)
+        following[bounds[1:] - 1] = -1
+        words = owners(bounds).astype(np.int32)
+        positions = pa.table({"word": words, "token": tokens, "next": following})
         done = [positions.select(["word", "token"]).slice(0, 0)]
         for part in slices_within(np.diff(bounds), ROWS_PER_QUERY):
             rows = positions[bounds[part.start] : bounds[part.stop]]
-            done.append(self._query(CONTRACTION.format(step=step), rows))
+            starts = pa.array(np.arange(len(rows), dtype=np.int32))
+            done.append(self._query(sql, rows.append_column("start", starts)))
         words, tokens = (column.to_numpy() for column in pa.concat_tables(done).columns)
         return list_array(tokens, bounds_of(np.bincount(words, minlength=len(bounds) - 1)))
 
