@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import runpy
 from collections.abc import Sequence
 from dataclasses import asdict
 from pathlib import Path
@@ -27,12 +28,18 @@ def run(spark: SparkSession, job: str, data_dir: str, output: str | None = None)
         result.show()
 
 
-def migrate(spark: SparkSession, plan_file: str) -> int:
-    """Run the plan in a JSON file. Its hosts are the root folders of stores."""
+def migrate(
+    spark: SparkSession, plan_file: str, callback: str | None = None, schema: str | None = None
+) -> int:
+    """Run the plan in a JSON file, whose hosts are folders. A callback is FILE:FUNCTION."""
+    if callback:
+        file, _, name = callback.rpartition(":")
+        callback = runpy.run_path(file).get(name, name)
     settings = json.loads(Path(plan_file).read_text(encoding="utf-8"))
     plan = Plan(**{k: json.dumps(v) if isinstance(v, dict) else v for k, v in settings.items()})
     source = Store(spark, plan.from_host or ".")
-    outcome = run_plan(plan, source, Store(spark, plan.to_host) if plan.to_host else None)
+    target = Store(spark, plan.to_host) if plan.to_host else None
+    outcome = run_plan(plan, source, target, callback, schema)
     print(json.dumps(asdict(outcome)))
     return int(outcome.status != "done")
 

@@ -18,7 +18,7 @@ class ConcurrentWriteError(ReshelveError):
 
 
 class RepeatedKeyError(ReshelveError):
-    """A lookup table holds a key more than once, so a join would repeat documents."""
+    """A lookup table or a keyed write holds a key more than once."""
 
 
 class UnsupportedQueryError(ReshelveError):

@@ -5,7 +5,9 @@ known depth stay in the JVM; see `variants`.
 """
 
 import json
+import sys
 from decimal import Decimal, InvalidOperation
+from json.scanner import py_make_scanner
 
 # Options for Spark's own JSON functions and files, which otherwise cut times to milliseconds.
 EXACT_TIMES = {
@@ -13,15 +15,42 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
+# And for its JSON readers, which otherwise refuse strings of over 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+# For tasks: enough to walk whatever the fast parser reads. For deeper texts, `load` raises it.
+RECURSION_LIMIT = 50_000
 
 
 class Number(Decimal):
-    """A JSON number with more digits, or a larger exponent, than a float can hold."""
+    """A JSON number with more digits, or a larger exponent, than a float can hold.
+
+    It is written back as it was spelled, even if it is beyond the range of a decimal too.
+    """
+
+    def __new__(cls, spelling: str):
+        try:
+            number = Decimal.__new__(cls, spelling)
+        except InvalidOperation:
+            number = Decimal.__new__(cls, float(spelling))
+        number.spelling = spelling
+        return number
+
+
+class LongInteger(Number):
+    """An integer of more digits than Python agrees to convert."""
 
 
 def load(text: str) -> object:
-    """The value of a JSON text. A repeated key keeps its last value."""
-    return json.loads(text, parse_float=_fraction, parse_constant=_refuse)
+    """The value of a JSON text of any depth and length. A repeated key keeps its last value."""
+    decoder = json.JSONDecoder(parse_float=_fraction, parse_int=_integer, parse_constant=_refuse)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        # The C scanner is bound by the machine's stack, the Python one only by this limit.
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * len(text) + 1_000))
+        decoder.scan_once = py_make_scanner(decoder)
+        return decoder.decode(text)
 
 
 def load_object(text: str | None) -> dict | None:
@@ -30,7 +59,7 @@ def load_object(text: str | None) -> dict | None:
         return None
     try:
         value = load(text)
-    except (ValueError, RecursionError, InvalidOperation):
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
@@ -38,9 +67,11 @@ def load_object(text: str | None) -> dict | None:
 def dump(value: object) -> str:
     """Compact JSON text."""
     try:
-        text = json.dumps(value, ensure_ascii=False, allow_nan=False, separators=(",", ":"))
-    except TypeError:
-        text = _dump_with_decimals(value)
+        text = _dump_plain(value)
+    except (TypeError, RecursionError):
+        pieces = []
+        _spell(value, pieces)
+        text = "".join(pieces)
     return storable(text)
 
 
@@ -66,23 +97,48 @@ def pointer(path: str, key: str) -> str:
 
 def as_id(value: object) -> str | None:
     """Strings and integers can serve as document ids. Nothing else can."""
-    return storable(str(value)) if type(value) in (str, int) else None
+    return storable(str(value)) if type(value) in (str, int, LongInteger) else None
 
 
 def _fraction(text: str) -> float | Number:
     value = float(text)
-    return value if repr(value) == text or Decimal(repr(value)) == Decimal(text) else Number(text)
+    if repr(value) == text:
+        return value
+    try:
+        return value if Decimal(repr(value)) == Decimal(text) else Number(text)
+    except InvalidOperation:
+        return Number(text)
+
+
+def _integer(text: str) -> int | LongInteger:
+    try:
+        return int(text)
+    except ValueError:
+        return LongInteger(text)
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _dump_with_decimals(value: object) -> str:
-    if isinstance(value, Decimal) and value.is_finite():
-        return str(value)
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{dump(str(key))}:{dump(item)}" for key, item in value.items()) + "}"
-    if isinstance(value, (list, tuple)):
-        return "[" + ",".join(map(dump, value)) + "]"
-    raise TypeError(f"a {type(value).__name__} cannot be written as JSON")
+def _dump_plain(value: object) -> str:
+    return json.dumps(value, ensure_ascii=False, allow_nan=False, separators=(",", ":"))
+
+
+def _spell(value: object, pieces: list[str]) -> None:
+    if isinstance(value, Number):
+        pieces.append(value.spelling)
+    elif isinstance(value, Decimal) and value.is_finite():
+        pieces.append(str(value))
+    elif isinstance(value, dict) and value:
+        for place, (key, item) in enumerate(value.items()):
+            pieces += ["," if place else "{", _dump_plain(str(key)), ":"]
+            _spell(item, pieces)
+        pieces.append("}")
+    elif isinstance(value, (list, tuple)) and value:
+        for place, item in enumerate(value):
+            pieces.append("," if place else "[")
+            _spell(item, pieces)
+        pieces.append("]")
+    else:
+        pieces.append(_dump_plain(value))

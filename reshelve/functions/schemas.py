@@ -6,6 +6,8 @@ lists, so `bus.locales.lang` is a field of every locale of every unit.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql.types import (
 
 from reshelve.columns import BOOKKEEPING, document_schema, quoted
 from reshelve.errors import SchemaConflictError
+from reshelve.functions.json_text import EXACT_TIMES
 
 _PADDED_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _CONTAINERS = (StructType, ArrayType, MapType)
@@ -107,6 +110,28 @@ def widen(documents: DataFrame, fields: StructType) -> DataFrame:
     return conform(documents, StructType([*others, *fields]))
 
 
+def union_of(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows, matched by name. A column whose types conflict becomes text, or JSON if nested."""
+    tables = list(tables)
+    clashing = {
+        name
+        for one, other in combinations(tables, 2)
+        for name, mine, theirs in _shared_fields(one.schema, other.schema)
+        if conflicts(mine, theirs)
+    }
+
+    def as_text(field: StructField) -> Column:
+        value = F.col(quoted(field.name))
+        is_nested = isinstance(field.dataType, _CONTAINERS)
+        return F.to_json(value, EXACT_TIMES) if is_nested else value.cast("string")
+
+    aligned = [
+        table.withColumns({f.name: as_text(f) for f in table.schema if f.name in clashing})
+        for table in tables
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
+
+
 def first_misfit(documents: DataFrame, schema: StructType) -> Column:
     """The path of the first value that `conform` would lose, or null if all fit."""
     checks = [

@@ -28,7 +28,7 @@ from reshelve.errors import UnsupportedQueryError
 from reshelve.functions import json_text, predicates
 
 _REQUEST_KEYS = {"query", "_source", "sort", "from", "size"}
-_BOUNDS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
+BOUNDS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
 _OCCURRENCES = ("must", "must_not", "should")
 _FIELD_TYPES = {bool: BooleanType, int: NumericType, float: NumericType, str: StringType}
 
@@ -42,29 +42,45 @@ class SearchRequest:
     sort: Sequence[Column] = ()
 
 
-def to_request(
-    query: str | Mapping, schema: StructType, body: Column | None = None
-) -> SearchRequest:
-    """Translate a bare clause, or a whole request with `query`, `_source` and `sort`.
+def to_request(query: str | Mapping, schema: StructType) -> SearchRequest:
+    """Translate a bare clause or a whole request, for documents that have `schema`."""
+    clause, fields, sort = read_request(query)
+    scope = _Scope(schema)
+    return SearchRequest(
+        _condition(clause, scope), fields, [_sort_key(*entry, scope) for entry in sort]
+    )
+
+
+def to_condition(query: str | Mapping, schema: StructType) -> Column:
+    """The condition of a clause, which may be wrapped in a request under the key `query`."""
+    parsed = _parsed(query)
+    is_wrapped = "query" in parsed and set(parsed) <= _REQUEST_KEYS
+    return _condition(parsed["query"] if is_wrapped else parsed, _Scope(schema))
+
+
+def read_request(query: str | Mapping) -> tuple[object, list[str] | None, list[tuple[str, bool]]]:
+    """The clause, the `_source` paths and the `sort` (path, ascending) of a clause or a request.
 
-    Documents have `schema`. Their fields are top-level columns, or those of the struct `body`.
     `from` and `size` are ignored, since a migration does its own paging.
     """
-    request = json_text.load_object(query) if isinstance(query, str) else dict(query)
-    if request is None:
-        raise UnsupportedQueryError("the query is not a JSON object")
+    request = _parsed(query)
     if not set(request) <= _REQUEST_KEYS:
         request = {"query": request}
-    scope = _Scope(schema, body)
-    fields = _as_list(request["_source"]) if "_source" in request else None
+    fields = as_list(request["_source"]) if "_source" in request else None
     _require(all(isinstance(path, str) and "*" not in path for path in fields or ()), fields)
-    sort = [_sort_key(entry, scope) for entry in _as_list(request.get("sort", []))]
-    return SearchRequest(_condition(request.get("query", {}), scope), fields, sort)
+    sort = [_sort_entry(entry) for entry in as_list(request.get("sort", []))]
+    return request.get("query", {}), fields, sort
 
 
-def to_condition(query: str | Mapping, schema: StructType) -> Column:
-    """The condition that selects the documents of a query."""
-    return to_request(query, schema).where
+def as_list(clauses: object) -> list:
+    return clauses if isinstance(clauses, list) else [clauses]
+
+
+def _parsed(query: str | Mapping) -> dict:
+    parsed = json_text.load_object(query) if isinstance(query, str) else dict(query)
+    if parsed is None:
+        raise UnsupportedQueryError("the query is not a JSON object")
+    return parsed
 
 
 @dataclass(frozen=True)
@@ -72,20 +88,19 @@ class _Scope:
     """A document, and the elements that enclosing `nested` clauses stand on, by list path."""
 
     schema: StructType
-    body: Column | None
     entered: Mapping[str, Column] = field(default_factory=dict)
 
     def enter(self, path: str, element: Column) -> _Scope:
-        return _Scope(self.schema, self.body, {**self.entered, path: element})
+        return _Scope(self.schema, {**self.entered, path: element})
 
     def leave(self, path: str) -> _Scope:
         """Step out of a list and of the lists inside it."""
         outer = {p: e for p, e in self.entered.items() if not f"{p}.".startswith(f"{path}.")}
-        return _Scope(self.schema, self.body, outer)
+        return _Scope(self.schema, outer)
 
     def resolve(self, path: str) -> tuple[Column | None, DataType]:
         """The value at a dotted path. Out of reach, it has the null type."""
-        value, data_type = self.body, self.schema
+        value, data_type = None, self.schema
         names = path.split(".")
         for depth, name in enumerate(names, start=1):
             if not isinstance(data_type, StructType) or name not in data_type.names:
@@ -117,10 +132,10 @@ def _term(body: dict, scope: _Scope) -> Column:
 
 def _range(body: dict, scope: _Scope) -> Column:
     path, bounds = _only_entry(body)
-    _require(isinstance(bounds, dict) and set(bounds) <= set(_BOUNDS), body)
+    _require(isinstance(bounds, dict) and set(bounds) <= set(BOUNDS), body)
     _require(not any(isinstance(bound, (str, bool)) for bound in bounds.values()), body)
     value, data_type = scope.resolve(path)
-    tests = [_compare(scope, path, _BOUNDS[name], bound) for name, bound in bounds.items()]
+    tests = [_compare(scope, path, BOUNDS[name], bound) for name, bound in bounds.items()]
     if not isinstance(data_type, NumericType):
         return F.lit(False)
     return predicates.all_of([value.isNotNull(), *tests])
@@ -138,7 +153,7 @@ def _match(body: dict, scope: _Scope) -> Column:
 def _bool(body: dict, scope: _Scope) -> Column:
     _require(set(body) <= set(_OCCURRENCES), body)
     must, must_not, should = (
-        [_condition(clause, scope) for clause in _as_list(body.get(occurrence, []))]
+        [_condition(clause, scope) for clause in as_list(body.get(occurrence, []))]
         for occurrence in _OCCURRENCES
     )
     needed = must or ([predicates.any_of(should)] if should else [])
@@ -181,14 +196,20 @@ def _compare(scope: _Scope, path: str, comparison, literal: object) -> Column:
     return comparison(value, literal)
 
 
-def _sort_key(entry: object, scope: _Scope) -> Column:
-    """Read "path", {"path": "desc"} or {"path": {"order": "desc"}}. Missing values come last."""
+def _sort_entry(entry: object) -> tuple[str, bool]:
+    """Read "path", {"path": "desc"} or {"path": {"order": "desc"}}."""
     path, order = (entry, "asc") if isinstance(entry, str) else _only_entry(entry)
     if isinstance(order, dict) and set(order) == {"order"}:
         order = order["order"]
+    _require(order in ("asc", "desc") and path != "_score", entry)
+    return path, order == "asc"
+
+
+def _sort_key(path: str, is_ascending: bool, scope: _Scope) -> Column:
+    """Missing values come last."""
     value, data_type = scope.resolve(path)
-    _require(order in ("asc", "desc") and isinstance(data_type, AtomicType), entry)
-    return value.asc_nulls_last() if order == "asc" else value.desc_nulls_last()
+    _require(isinstance(data_type, AtomicType), path)
+    return value.asc_nulls_last() if is_ascending else value.desc_nulls_last()
 
 
 def _only_entry(clause: object) -> tuple[str, object]:
@@ -196,10 +217,6 @@ def _only_entry(clause: object) -> tuple[str, object]:
     return next(iter(clause.items()))
 
 
-def _as_list(clauses: object) -> list:
-    return clauses if isinstance(clauses, list) else [clauses]
-
-
 def _require(is_understood: bool, part: object) -> None:
     if not is_understood:
         raise UnsupportedQueryError(f"cannot translate {part!r}")

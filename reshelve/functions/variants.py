@@ -2,12 +2,18 @@
 
 Spark's casts are forgiving: they read 7.9 as an integer and an object as text. The functions
 here look at the JSON type first, so that a value is either taken as it is or reported.
+
+The JVM's parser refuses some valid JSON: repeated keys, very deep nesting, and very long strings,
+keys and numbers. Only the texts that it refuses are sent to Python, which has no such limits.
 """
 
+import sys
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -22,8 +28,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from reshelve.functions import json_text
 from reshelve.functions.nested import bind, with_computed
 from reshelve.functions.predicates import all_of
+from reshelve.functions.variant_bytes import to_variant
 
 # How documents spell a time, as a Spark pattern and as a regular expression.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -34,29 +42,29 @@ _INTEGER_TEXT = r"\A-?[0-9]+\z"
 _NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _BOOLEAN_TEXT = r"\A(true|false)\z"
 
+# Spark walks variants recursively, so Python hands over anything deeper as its JSON text.
+_MAX_DEPTH = 200
 _END_MARK = uuid.uuid4().hex
 
 
-def parse(spark: SparkSession, text: Column | str) -> Column:
-    """Parse a column of JSON text; null unless it is exactly one valid JSON value.
+def with_parsed(
+    rows: DataFrame, text: str, name: str, wide_integers_as_text: bool = False
+) -> DataFrame:
+    """Add the parsed form of the column `text`; null unless it is exactly one valid JSON value.
 
-    Switches the session to letting a repeated key keep its last value. Spark stops reading
-    after the first value, so a mark is put behind the text to see that nothing else follows.
+    A list of texts gives a list of values. Each is parsed once however often it is used, and a
+    repeated key keeps its last value. A variant cannot tell an integer beyond 64 bits from a
+    fraction, so on request such integers become strings of their digits.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return bind(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-
-
-def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the parsed form of the column `text`, parsed once however often it is used."""
-    return with_computed(rows, name, parse(rows.sparkSession, text))
+    is_list = isinstance(rows.schema[text].dataType, ArrayType)
+    texts = F.col(text) if is_list else F.array(text)
+    rows = with_computed(rows, name, F.transform(texts, lambda t: _parse(t, wide_integers_as_text)))
+    refused = F.zip_with(texts, name, lambda one, value: F.when(value.isNull(), one))
+    is_retried = F.exists(name, lambda value: value.isNull())
+    retried = _parse_in_python(F.when(is_retried, refused), wide_integers_as_text)
+    values = F.zip_with(name, elements(retried), lambda a, b: F.coalesce(a, at(b, "$[0]")))
+    values = F.coalesce(values, name)
+    return with_computed(rows, name, values if is_list else values[0])
 
 
 def at(value: Column | str, path: Column | str) -> Column:
@@ -101,9 +109,12 @@ def as_long(value: Column) -> Column:
 def as_text(value: Column, booleans: bool = False) -> Column:
     """A JSON string or integer, and on request a boolean, as text; null for anything else."""
     kinds = ["STRING", "BIGINT", "BOOLEAN"] if booleans else ["STRING", "BIGINT"]
-    kind = F.schema_of_variant(value)
-    is_wide_integer = kind.like("DECIMAL(%,0)") & value.try_cast("long").isNull()
-    return F.when(kind.isin(kinds) | is_wide_integer, value.cast("string"))
+    return F.when(F.schema_of_variant(value).isin(kinds), value.cast("string"))
+
+
+def as_scalar(value: Column, data_type: DataType, allow_text: bool = False) -> Column:
+    """A number, boolean or time of `data_type`, or null if the value is not spelled as one."""
+    return F.when(_is_spelled_as(value, data_type, allow_text), value.try_cast(data_type))
 
 
 def first_misfit(value: Column, schema: StructType, allow_text: bool = False) -> Column:
@@ -120,6 +131,37 @@ def first_misfit(value: Column, schema: StructType, allow_text: bool = False) ->
     )
 
 
+def _parse(text: Column, refuse_wide_numbers: bool) -> Column:
+    """Spark stops after the first value, so a mark behind the text shows that nothing follows."""
+    if refuse_wide_numbers:
+        text = F.when(~text.rlike("[0-9]{19}"), text)
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return bind(
+        marked,
+        lambda pair: F.when(at(pair, "$[1]").try_cast("string") == _END_MARK, at(pair, "$[0]")),
+    )
+
+
+def _parse_in_python(texts: Column, wide_integers_as_text: bool) -> Column:
+    """A JSON list that has `[value]` for each valid text and `[]` for any other."""
+
+    def boxed(text: str | None) -> list:
+        try:
+            return [] if text is None else [json_text.load(text)]
+        except ValueError:
+            return []
+
+    @F.arrow_udf(VariantType())
+    def parse_refused(lists: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(json_text.RECURSION_LIMIT)
+        encoded = [None] * len(lists)
+        for row in lists.is_valid().to_numpy(zero_copy_only=False).nonzero()[0]:
+            encoded[row] = to_variant(list(map(boxed, lists[row].as_py())), wide_integers_as_text)
+        return pa.array(encoded, to_arrow_type(VariantType()))
+
+    return parse_refused(texts)
+
+
 def _fits(value: Column, data_type: DataType, allow_text: bool) -> Column:
     if isinstance(data_type, ArrayType):
         fits = F.forall(elements(value), lambda v: _fits(v, data_type.elementType, allow_text))
@@ -132,7 +174,7 @@ def _fits(value: Column, data_type: DataType, allow_text: bool) -> Column:
     elif isinstance(data_type, StringType):
         fits = F.schema_of_variant(value) == "STRING"
     else:
-        fits = _is_spelled_as(value, data_type, allow_text) & value.try_cast(data_type).isNotNull()
+        fits = as_scalar(value, data_type, allow_text).isNotNull()
     return fits.eqNullSafe(True) | is_absent(value)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reshelve.functions import nested
 from reshelve.jobs import sales
 from reshelve.jobs.tables import read_feed, read_spread, read_table
-from reshelve.jobs.workspace import stored_copy
+from reshelve.jobs.workspace import key_partitions, stored_copy
 from reshelve.operators import feeds
 from reshelve.operators.lookup import Lookup
 from reshelve.session import scratch_folder
@@ -33,8 +33,10 @@ def stream_migrate_documents(spark: SparkSession, data_dir: str, label: str = "v
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the target current from a live feed. Each document notes its last change's position."""
     store, checkpoint = Store.scratch(spark, "live"), scratch_folder(spark, "progress")
-    documents = read_spread(spark, data_dir, "target_docs")
-    target = store.save("sale", documents.selectExpr("*", f"bigint(NULL) AS {feeds.LAST_SEQ}"))
+    documents = read_table(spark, data_dir, "target_docs")
+    documents = documents.selectExpr("*", f"bigint(NULL) AS {feeds.LAST_SEQ}")
+    layout = {"partitions": key_partitions(spark, data_dir, "target_docs")}
+    target = store.save("sale", documents, settings=layout)
     follower = upkeep.FeedFollower(target, target, store.collection("journal"))
     rehearse(
         lambda feed: follower.follow(feed, checkpoint), read_feed(spark, data_dir, spread=True)
@@ -42,10 +44,10 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def stream_catch_up_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_catch_up_rebuild(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Rebuild a collection in a slimmer form while it is being written to, then move its readers.
 
-    The backfill runs after the first live changes are in, as it would in production.
+    The backfill runs in slices between the batches of live changes.
     """
 
     def slim(documents: DataFrame) -> DataFrame:
@@ -53,18 +55,18 @@ def stream_catch_up_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         return nested.update_field(shorter, "bus", sales.without_retired)
 
     store, checkpoint = Store.scratch(spark, "live"), scratch_folder(spark, "progress")
-    old = store.save("sale_v1", read_spread(spark, data_dir, "target_docs"))
+    layout = {"partitions": key_partitions(spark, data_dir, "target_docs")}
+    old = store.save("sale_v1", read_table(spark, data_dir, "target_docs"), settings=layout)
     readers = store.alias("sale")
     readers.update(add=[old.name])
 
     new = store.collection("sale_v2")
     new.create(slim(old.read()).schema)
-    follower = upkeep.FeedFollower(old, new, store.collection("journal"), slim)
+    follower = upkeep.FeedFollower(old, new, store.collection("journal"), slim, slices)
     rehearse(
-        lambda feed: follower.follow(feed, checkpoint),
-        read_feed(spark, data_dir, spread=True),
-        after_first=follower.backfill,
+        lambda feed: follower.follow(feed, checkpoint), read_feed(spark, data_dir, spread=True)
     )
+    follower.backfill()
     readers.switch(old.name, new.name)
     return readers.read().drop("member")
 
@@ -76,9 +78,12 @@ def stream_split_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
         return sales.unit_documents(parents, upkeep.PARENT, "seq")
 
     store, checkpoint = Store.scratch(spark, "live"), scratch_folder(spark, "progress")
-    parents, units = store.collection("sale"), store.collection("sale_unit")
+    parents, claims, units = map(store.collection, ("sale", "claim", "sale_unit"))
+    partitions = key_partitions(spark, data_dir, "bulk_changes")
     rehearse(
-        lambda feed: upkeep.follow_split(feed, units_of, parents, units, checkpoint),
+        lambda feed: upkeep.follow_split(
+            feed, units_of, parents, claims, units, checkpoint, partitions=partitions
+        ),
         read_feed(spark, data_dir, spread=True).select("seq", "bulk_action", "_id", "id", "bus"),
     )
     return units.read()

@@ -10,7 +10,7 @@ from reshelve.columns import ACTION, COLLECTION_KEY, DUMP_KEY, ID, REASON, SEQ,
 from reshelve.functions import schemas, variants
 from reshelve.jobs.tables import SALE_BODY, read_feed, read_spread, read_table
 from reshelve.jobs.workspace import bucketed_copy, saved
-from reshelve.operators import feeds, regression
+from reshelve.operators import feeds, regression, schemaless
 from reshelve.operators.running import number_rows
 from reshelve.plans import feed_writes
 from reshelve.session import materialize
@@ -61,8 +61,9 @@ def replay_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the dumped collections up to date by replaying the saved write requests."""
     dump = bucketed_copy(spark, data_dir, "raw_docs", DUMP_KEY)
     feed_writes.replay_requests(dump, read_spread(spark, data_dir, "bulk_requests"))
-    n_keys = F.array_size(F.map_keys(variants.members(variants.parse(spark, SOURCE))))
-    return dump.read().select(*DUMP_KEY, "last_request_id", n_keys.alias("n_keys"), SOURCE)
+    n_keys = F.array_size(F.map_keys(variants.members(schemaless.BODY)))
+    documents = schemaless.with_body(dump.read())
+    return documents.select(*DUMP_KEY, "last_request_id", n_keys.alias("n_keys"), SOURCE)
 
 
 def offline_sender(batch: Sequence[batches.Change]) -> list[int]:

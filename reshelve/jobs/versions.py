@@ -11,6 +11,7 @@ from reshelve.functions.history import HISTORY, Revision
 from reshelve.jobs import sales
 from reshelve.jobs.tables import read_table
 from reshelve.jobs.workspace import stored_copy
+from reshelve.operators.lookup import KeySet
 from reshelve.plans.migration import Migration
 
 
@@ -59,10 +60,12 @@ def roll_back_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = history.rollback_outcome(rewrite.code)
     collection = stored_copy(spark, data_dir, "sale_docs")
     outcomes = collection.read().select(ID, outcome.alias("outcome"))
+    undone = KeySet(outcomes.where("outcome = 'rolled_back'"))
     Migration(
         where=outcome == "rolled_back", transform=lambda docs: history.roll_back(docs, rewrite)
     ).run(collection, collection)
-    return collection.read().join(outcomes, ID)
+    marked = collection.read().join(undone.keys, ID, "left")
+    return marked.withColumn("outcome", F.coalesce("outcome", outcome))
 
 
 def version_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

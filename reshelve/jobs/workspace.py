@@ -12,6 +12,8 @@ from reshelve.storage.store import Store
 
 BYTES_PER_BUCKET = 256 * 2**20
 MAX_BUCKETS = 100_000
+BYTES_PER_PARTITION = 4 * 2**30
+MIN_PARTITIONS = 8
 
 
 def stored_copy(
@@ -31,6 +33,11 @@ def bucketed_copy(
     return Store.scratch(spark, name).save(name, table, key, {"buckets": buckets})
 
 
+def key_partitions(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A `partitions` setting that suits the size of a table."""
+    return max(MIN_PARTITIONS, table_bytes(spark, data_dir, name) // BYTES_PER_PARTITION)
+
+
 def empty_collection(
     spark: SparkSession, name: str, schema: StructType | str, key: Sequence[str] = (ID,)
 ) -> Collection:

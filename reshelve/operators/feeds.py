@@ -9,7 +9,10 @@ so nothing here replays a document's history in one task. Instead it rests on tw
 * A document is its last whole body, plus the last value that later updates gave each field.
 """
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 from reshelve.columns import ACTION, DELETED, ID, REASON, SEQ, body_schema, quoted
 from reshelve.functions import schemas, updates
 from reshelve.operators import verbs
+from reshelve.operators.lookup import KeySet
 from reshelve.operators.running import OrderedGroups
 from reshelve.operators.skew import in_column_order, never_broadcast, spread_join
-from reshelve.session import materialize
+from reshelve.session import materialize_measured
 
 START = "_start"
 LAST_SEQ = "last_seq"
@@ -32,6 +36,30 @@ _INDEX_SEQ, _CREATE_SEQ, _UPDATE_SEQ, _DELETE_SEQ = (
 )
 
 
+@dataclass(frozen=True)
+class Headers:
+    """Position, key and action of each distinct change, valid or not, from one scan of a feed.
+
+    They decide which changes fail and which matter, so that bodies need to be read only once.
+    """
+
+    rows: DataFrame
+    key: Sequence[str]
+    n_rows: int
+
+    @classmethod
+    def of(cls, feed: DataFrame, key: Sequence[str] = (ID,)) -> Headers:
+        distinct = feed.select(SEQ, *key, ACTION).distinct()
+        rows, found = materialize_measured(distinct, "headers", n_rows=F.count("*"))
+        return cls(rows, key, found["n_rows"])
+
+    def valid(self) -> DataFrame:
+        return valid_changes(self.rows)
+
+    def invalid(self) -> DataFrame:
+        return self.rows.withColumn(REASON, invalid_reason()).where(f"{REASON} IS NOT NULL")
+
+
 def invalid_reason() -> Column:
     """Why a change can be applied to no target at all, or null."""
     return F.expr(
@@ -51,11 +79,17 @@ def invalid_changes(feed: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     return invalid.distinct().withColumn(REASON, invalid_reason())
 
 
-def fold(changes: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
+def fold(
+    changes: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str] = (ID,),
+    headers: Headers | None = None,
+) -> DataFrame:
     """The final state of each document that the valid `changes` address.
 
     The rows suit `Collection.upsert`: they hold the whole body or are flagged `_deleted`.
-    `last_seq` is the position of the key's last change, effective or not.
+    `last_seq` is the position of the key's last change, effective or not. With their `headers`,
+    the changes are read only once.
     """
     body = schemas.extend(body_schema(stored, key), body_schema(changes, [*key, SEQ, ACTION]))
     aggregates, values = {LAST_SEQ: F.max(SEQ)}, []
@@ -65,12 +99,16 @@ def fold(changes: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)) -> D
         value = updates.applied(latest, field.dataType, f"{START}.body.{name}", f"{START}.{SEQ}")
         values.append(f"if({START} IS NULL, NULL, {value}) AS {name}")
     changes, stored = schemas.widen(changes, body), schemas.widen(stored, body)
-    summary = starting_points(changes, stored, key, aggregates)
+    summary = starting_points(changes, stored, key, aggregates, headers)
     return summary.selectExpr(*key, *values, LAST_SEQ, f"{START} IS NULL AS {DELETED}")
 
 
 def starting_points(
-    changes: DataFrame, stored: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]
+    changes: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    aggregates: Mapping[str, Column],
+    headers: Headers | None = None,
 ) -> DataFrame:
     """For each key of `changes`, the whole body that its final state is built on.
 
@@ -81,11 +119,10 @@ def starting_points(
     """
     body = F.struct(*map(quoted, body_schema(stored, key).names)).alias("body")
     changes = changes.select(*key, SEQ, ACTION, body)
-    # Naming the action too lets Spark filter on it before it looks for repeats.
-    each_once = changes.dropDuplicates([SEQ, ACTION])
+    undone = KeySet(_undone_creates(headers.valid() if headers else changes, key))
     whole = F.struct(SEQ, "body")
     summary = (
-        _without_undone_creates(changes, each_once, key)
+        changes.join(undone.keys, SEQ, "left_anti")
         .groupBy(*key)
         .agg(
             F.expr(f"max({_DELETE_SEQ}) AS _deleted_at"),
@@ -104,18 +141,19 @@ def starting_points(
     return summary.join(bodies, list(key), "left").select(*key, start.alias(START), *aggregates)
 
 
-def failed_changes(changes: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
+def failed_changes(headers: Headers, stored: DataFrame) -> DataFrame:
     """The valid changes that fail in their turn, with the `_reason` 'exists' or 'missing'."""
-    outcomes = _with_outcomes(changes, stored, key).rows()
+    outcomes = _with_outcomes(headers, stored).rows()
     failed = outcomes.where("outcome IN ('exists', 'missing')")
-    return failed.select(SEQ, *key, ACTION, F.col("outcome").alias(REASON))
+    return failed.select(SEQ, *headers.key, ACTION, F.col("outcome").alias(REASON))
 
 
 def item_outcomes(feed: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     """What each change does to a target that starts as `stored`, and the version it makes."""
     succeeds = "outcome NOT IN ('exists', 'missing')"
+    headers = Headers.of(feed, key)
     valid = (
-        _with_outcomes(valid_changes(feed), stored, key)
+        _with_outcomes(headers, stored)
         .sum_before("_versions", F.expr(f"int({succeeds})"))
         .rows()
         .where(f"{SEQ} IS NOT NULL")
@@ -123,7 +161,7 @@ def item_outcomes(feed: DataFrame, stored: DataFrame, key: Sequence[str] = (ID,)
             SEQ, *key, ACTION, "outcome", f"if({succeeds}, _versions + 1, NULL) AS doc_version"
         )
     )
-    invalid = invalid_changes(feed, key).drop(REASON).withColumn("outcome", F.lit("invalid"))
+    invalid = headers.invalid().drop(REASON).withColumn("outcome", F.lit("invalid"))
     return valid.unionByName(invalid, allowMissingColumns=True)
 
 
@@ -133,14 +171,14 @@ def compact(changes: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     All that precedes a key's last `index` or `delete` goes, and so does every `create` that is
     bound to find the document present. Bodies are shuffled once, by position.
     """
-    headers = changes.select(*key, SEQ, ACTION)
-    standing = _without_undone_creates(headers, headers.distinct(), key)
+    headers = Headers.of(changes, key).rows
+    standing = headers.join(_undone_creates(headers, key), SEQ, "left_anti")
     marks = standing.groupBy(*key).agg(
         F.expr(f"max({_INDEX_SEQ}) AS _indexed_at"),
         F.expr(f"max({_DELETE_SEQ}) AS _deleted_at"),
         F.expr(f"min({_CREATE_SEQ}) AS _created_at"),
     )
-    kept = spread_join(headers.distinct(), marks, key, [SEQ]).where(
+    kept = spread_join(headers, marks, key, [SEQ]).where(
         f"""if({ACTION} = 'create',
                {SEQ} = _created_at AND (_indexed_at IS NULL OR _indexed_at < _deleted_at),
                coalesce({SEQ} >= greatest(_indexed_at, _deleted_at), true))"""
@@ -211,31 +249,23 @@ def _at_positions(changes: DataFrame, positions: DataFrame) -> DataFrame:
     return in_column_order(changes.dropDuplicates([SEQ]).join(positions, SEQ, "left_semi"), changes)
 
 
-def _without_undone_creates(
-    changes: DataFrame, each_once: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """Drop the creates before a key's last delete. The first one left is the one that counts.
-
-    Only creates pass through a join, so only they are taken from the deduplicated `each_once`.
-    """
-    deletes = changes.where(f"{ACTION} = 'delete'")
+def _undone_creates(headers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The positions of the creates before a key's last delete. Of the others, the first counts."""
+    deletes = headers.where(f"{ACTION} = 'delete'")
     last_delete = deletes.groupBy(*key).agg(F.max(SEQ).alias("_deleted_at"))
-    creates = spread_join(each_once.where(f"{ACTION} = 'create'"), last_delete, key, [SEQ])
-    standing = creates.where(f"_deleted_at IS NULL OR {SEQ} > _deleted_at").drop("_deleted_at")
-    return changes.where(f"{ACTION} != 'create'").union(standing)
+    creates = headers.where(f"{ACTION} = 'create'").select(*key, SEQ)
+    placed = spread_join(creates, last_delete, key, [SEQ], "inner")
+    return placed.where(f"{SEQ} < _deleted_at").select(SEQ)
 
 
-def _with_outcomes(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> OrderedGroups:
-    """Each distinct change with its `outcome`. A stored document leads as an unnumbered index."""
-    already_there = stored.select(*key, F.lit("index").alias(ACTION))
-    headers = changes.select(*key, SEQ, ACTION).distinct()
-    events = materialize(
-        headers.unionByName(already_there, allowMissingColumns=True), "feed-events"
-    )
+def _with_outcomes(headers: Headers, stored: DataFrame) -> OrderedGroups:
+    """Each valid change with its `outcome`. A stored document leads as an unnumbered index."""
+    already_there = stored.select(*headers.key, F.lit("index").alias(ACTION))
+    events = headers.valid().unionByName(already_there, allowMissingColumns=True)
     presence = f"if({ACTION} = 'update', NULL, struct({SEQ}, {ACTION} != 'delete' AS is_present))"
     outcome = f"""if(_before.is_present,
         CASE {ACTION} WHEN 'index' THEN 'replaced' WHEN 'create' THEN 'exists'
                       WHEN 'update' THEN 'updated' ELSE 'deleted' END,
         if({ACTION} IN ('index', 'create'), 'created', 'missing'))"""
-    ordered = OrderedGroups.of(events, key, [SEQ]).max_before("_before", F.expr(presence))
-    return ordered.with_column("outcome", F.expr(outcome))
+    ordered = OrderedGroups.of(events, headers.key, [SEQ], (headers.valid(), headers.n_rows))
+    return ordered.max_before("_before", F.expr(presence)).with_column("outcome", F.expr(outcome))

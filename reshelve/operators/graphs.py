@@ -66,11 +66,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         merge = materialize(_pick_leaders(links, seed=step // 2), "leaders")
         merges.append(merge)
-        links = (
-            links.join(merge.toDF("a", "_a"), "a")
-            .join(merge.toDF("b", "_b"), "b")
-            .selectExpr("_a AS a", "_b AS b")
-        )
+        links = relabelled(links, merge)
     if not merges:
         return links.toDF("node", "component")
     # Composing from the last pass backwards joins the largest table only once.
@@ -80,6 +76,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return leaders.toDF("node", "component")
 
 
+def relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links (`a`, `b`) between the labels that a table of (node, label) gives their ends."""
+    return (
+        links.join(labels.toDF("a", "_a"), "a")
+        .join(labels.toDF("b", "_b"), "b")
+        .selectExpr("_a AS a", "_b AS b")
+    )
+
+
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Send each node to the least of itself and its neighbours, in the order that `seed` names."""
 

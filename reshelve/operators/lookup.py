@@ -1,5 +1,6 @@
 """Enrich documents from database tables, with joins instead of a query per document."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,9 @@ from reshelve.columns import ID, quoted
 from reshelve.errors import RepeatedKeyError
 from reshelve.operators.running import OrderedGroups
 from reshelve.operators.skew import SALT, in_column_order, salt, spread_join
-from reshelve.session import MAX_BROADCAST_BYTES, materialize_measured, total_bytes
+from reshelve.session import MAX_BROADCAST_BYTES, materialize_measured, parallelism, total_bytes
 
-STREAM_SALTS = 16
+MIN_STREAM_SALTS = 16
 
 
 class Lookup:
@@ -45,8 +46,10 @@ class Lookup:
         if not rows.isStreaming:
             return spread_join(rows, table, self.key, spread_by)
         # A stream cannot be asked which salts it uses, so the table is copied for all of them.
-        copies = table.withColumn(SALT, F.expr(f"explode(sequence(0L, {STREAM_SALTS - 1}))"))
-        salted = rows.withColumn(SALT, salt(spread_by, STREAM_SALTS))
+        # The root of the task count balances those copies against a busy key's share of a task.
+        salts = max(MIN_STREAM_SALTS, math.isqrt(parallelism(rows.sparkSession)))
+        copies = table.withColumn(SALT, F.expr(f"explode(sequence(0L, {salts - 1}))"))
+        salted = rows.withColumn(SALT, salt(spread_by, salts))
         return in_column_order(salted.join(copies, [*self.key, SALT], "left"), rows, table)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshelve.columns import COLLECTION_KEY, DUMP_KEY, ID, SOURCE
+from reshelve.errors import SchemaConflictError
 from reshelve.functions import json_text, variants
 from reshelve.operators.lookup import Lookup
 from reshelve.operators.profiling import field_occurrences
@@ -31,32 +32,41 @@ COLUMN_TYPES = {
     "string": T.StringType(),
     "text": T.StringType(),
     "keyword": T.StringType(),
+    "constant_keyword": T.StringType(),
+    "wildcard": T.StringType(),
+    "ip": T.StringType(),
     "date": T.TimestampNTZType(),
+    "byte": T.ByteType(),
+    "short": T.ShortType(),
     "integer": T.IntegerType(),
     "long": T.LongType(),
+    "float": T.FloatType(),
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
 }
 
 
 def to_schema(declaration: object, like: T.DataType | None = None) -> T.StructType:
-    """The Spark schema of a declared object. Fields without a known type are left out.
+    """The Spark schema of a declared object. A type that no column can hold is refused.
 
     A mapping does not say which fields are lists. Those declared `nested` are taken to be, and
-    so are those that are lists in the schema `like`.
+    so are those that are lists in the schema `like`. A field declared without a type or fields
+    says nothing about its column, and is left out.
     """
     schema = T.StructType()
     if _accepted_types(declaration) != ["object"]:
         return schema
     known = {field.name: field.dataType for field in like} if isinstance(like, T.StructType) else {}
     for name, inner in declaration["properties"].items():
-        declared_type = str(inner.get("type")) if isinstance(inner, dict) else None
+        declared_type = str(inner.get("type", "object")) if isinstance(inner, dict) else "object"
         old = known.get(name)
         is_list = isinstance(old, T.ArrayType) or (old is None and declared_type == "nested")
         fields = to_schema(inner, old.elementType if isinstance(old, T.ArrayType) else old)
         data_type = fields if fields.names else COLUMN_TYPES.get(declared_type)
         if data_type is not None:
             schema.add(name, T.ArrayType(data_type) if is_list else data_type)
+        elif declared_type not in ("object", "nested"):
+            raise SchemaConflictError(f"no column type can hold {name!r}, a {declared_type}")
     return schema
 
 
@@ -69,21 +79,21 @@ def alias_members(catalog: DataFrame) -> DataFrame:
 
 def describe_collections(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     """Schema, settings, aliases and size of each collection that is declared or has documents."""
-    spark = catalog.sparkSession
-    shards = variants.at(variants.parse(spark, "index_settings"), "$.number_of_shards")
-    indices = catalog.select(
+    shards = variants.at("_settings", "$.number_of_shards")
+    indices = variants.with_parsed(catalog, "index_settings", "_settings").select(
         F.col("index_name").alias("_index"),
         F.lit(True).alias("in_catalog"),
         F.expr("sort_array(array_distinct(array_compact(aliases))) AS aliases"),
         variants.as_long(shards).try_cast("int").alias("shards"),
     )
     properties = variants.members(variants.at("schema", "$.properties"))
-    declared = catalog.select(
-        F.col("index_name").alias("_index"),
-        F.explode(variants.members(variants.parse(spark, "mappings"))).alias("_type", "schema"),
-    ).select(
-        *COLLECTION_KEY,
-        F.sort_array(F.map_keys(properties)).alias("fields"),
+    declared = (
+        variants.with_parsed(catalog, "mappings", "_mappings")
+        .select(
+            F.col("index_name").alias("_index"),
+            F.explode(variants.members("_mappings")).alias("_type", "schema"),
+        )
+        .select(*COLLECTION_KEY, F.sort_array(F.map_keys(properties)).alias("fields"))
     )
     sizes = documents.groupBy(*COLLECTION_KEY).agg(
         F.count("*").alias("n_docs"), F.sum(F.octet_length(SOURCE)).alias("n_bytes")

@@ -21,6 +21,7 @@ _JSON_TYPES = {
     list: "list",
     str: "string",
     int: "long",
+    json_text.LongInteger: "long",
     float: "double",
     json_text.Number: "double",
     bool: "boolean",
@@ -48,6 +49,11 @@ def field_types(documents: DataFrame, groups: Sequence[str] = COLLECTION_KEY) ->
     )
 
 
+def with_scalar_counts(documents: DataFrame) -> DataFrame:
+    """Add `n_scalars`: the values at any depth that are neither objects nor lists."""
+    return expand_rows(documents, _count_scalars, [SOURCE], "n_scalars int", documents.columns)
+
+
 def text_field_cardinality(
     documents: DataFrame, groups: Sequence[str] = COLLECTION_KEY
 ) -> DataFrame:
@@ -105,6 +111,16 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
+def _count_scalars(text: str | None) -> Iterator[tuple[int]]:
+    values, n_scalars = [json_text.load_object(text) or {}], 0
+    for value in values:
+        if isinstance(value, (dict, list)):
+            values.extend(value.values() if isinstance(value, dict) else value)
+        else:
+            n_scalars += 1
+    yield (n_scalars,)
+
+
 def _occurrences(text: str | None) -> Iterator[tuple[str, str, int]]:
     body = json_text.load_object(text)
     if body is None:

@@ -10,13 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reshelve.columns import quoted
+from reshelve.functions.json_text import RECURSION_LIMIT
 from reshelve.functions.schemas import as_schema
 
 # Python objects take many times the memory of Arrow data, so few rows are held as such at a time.
 ROWS_PER_SLICE = 1_000
 RESULTS_PER_BATCH = 10_000
-# Above the depth at which the JSON parser gives up: what can be read can also be walked.
-RECURSION_LIMIT = 50_000
 
 
 def expand_rows(

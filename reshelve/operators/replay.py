@@ -60,10 +60,10 @@ def failed_json_changes(
     changes: DataFrame, stored: DataFrame, key: Sequence[str] = DUMP_KEY
 ) -> DataFrame:
     """As `feeds.failed_changes`, plus the updates that meet a body which is not an object."""
-    headers = changes.select(SEQ, *key, ACTION)
-    updates = headers.where(_IS_UPDATE)
+    headers = feeds.Headers.of(changes, key)
+    updates = headers.rows.where(_IS_UPDATE)
     first_reset = (
-        headers.where(f"{ACTION} IN ('index', 'delete')")
+        headers.rows.where(f"{ACTION} IN ('index', 'delete')")
         .groupBy(*key)
         .agg(F.min(SEQ).alias("_reset_at"))
     )
@@ -71,9 +71,21 @@ def failed_json_changes(
     blocked = (
         spread_join(updates, unreadable.join(first_reset, list(key), "left"), key, [SEQ], "inner")
         .where(f"_reset_at IS NULL OR {SEQ} < _reset_at")
-        .select(*headers.columns, F.lit("unreadable_document").alias(REASON))
+        .select(*updates.columns, F.lit("unreadable_document").alias(REASON))
     )
-    return feeds.failed_changes(headers, stored, key).union(blocked)
+    return feeds.failed_changes(headers, stored).union(blocked)
+
+
+def joint_updates(updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge the bodies that each key has in `_source` into one, in order of `seq`."""
+    wrapped = updates.withColumn(SOURCE, F.concat(F.lit('{"doc":'), SOURCE, F.lit("}")))
+    return expand_rows(
+        _last_assignments(wrapped, key),
+        _assign,
+        inputs=[F.lit("{}"), "_assignments.path", "_assignments.value"],
+        outputs=f"{SOURCE} string, _is_updated boolean",
+        keep=key,
+    ).drop("_is_updated")
 
 
 def _last_assignments(updates: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -91,7 +103,8 @@ def _last_assignments(updates: DataFrame, key: Sequence[str]) -> DataFrame:
 def _assignments(update: str) -> Iterator[tuple[str, str]]:
     """Yield the path and value, both as JSON, of each leaf. An empty object is a leaf too."""
     pending = [([], json_text.load_object(update)["doc"])]
-    for path, value in pending:
+    while pending:
+        path, value = pending.pop()
         if isinstance(value, dict) and value:
             pending.extend(([*path, key], item) for key, item in value.items())
         else:

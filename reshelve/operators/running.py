@@ -38,15 +38,25 @@ class OrderedGroups:
     _may_span: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sampled: tuple[DataFrame, int] | None = None,
+    ) -> OrderedGroups:
         """Cut `rows` into blocks. `order` must tell the rows with equal `keys` apart.
 
         The key and order columns are read several times, so materialize a costly input first.
+        `sampled` may name a cheaper table to draw the cuts from, and about how many rows it has.
+        It should hold all large groups.
         """
         # The constant makes all rows one group if there are no keys.
-        rows = rows.withColumn(_GROUP, F.struct(F.lit(0).alias("_all"), *keys))
-        place = F.struct(_GROUP, *order)
-        cuts, group_hashes = _sample_cuts(rows.select(place.alias("place")))
+        group, place = F.struct(F.lit(0).alias("_all"), *keys), F.struct(_GROUP, *order)
+        population, n_rows = sampled or (rows, rows.count())
+        places = population.withColumn(_GROUP, group).select(place.alias("place"))
+        cuts, group_hashes = _sample_cuts(places, n_rows)
+        rows = rows.withColumn(_GROUP, group)
         hashes = ", ".join(f"{value}L" for value in group_hashes)
         may_span = F.expr(f"xxhash64({_GROUP}) IN ({hashes})" if cuts else "false")
         # Other groups are not searched for: they stay whole, under block 0.
@@ -103,13 +113,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return OrderedGroups.of(rows, keys, order).sum_before(name, F.lit(1)).rows()
 
 
-def _sample_cuts(places: DataFrame) -> tuple[list[str], list[int]]:
+def _sample_cuts(places: DataFrame, n_rows: int) -> tuple[list[str], list[int]]:
     """The sorted places at which blocks begin, as JSON, and the hashes of their groups.
 
     The sample decides only how even the blocks are, never the result.
     """
     blocks = min(MAX_BLOCKS, BLOCKS_PER_TASK * parallelism(places.sparkSession))
-    share = min(1.0, blocks * SAMPLES_PER_BLOCK / max(places.count(), 1))
+    share = min(1.0, blocks * SAMPLES_PER_BLOCK / max(n_rows, 1))
     evenly_spaced = f"(place, i) -> (i + 1) % {SAMPLES_PER_BLOCK} = 0"
     return (
         places.sample(share, seed=0)

@@ -15,9 +15,9 @@ from reshelve.operators.python_rows import expand_rows
 BODY = "_body"
 
 
-def with_body(documents: DataFrame) -> DataFrame:
+def with_body(documents: DataFrame, wide_integers_as_text: bool = False) -> DataFrame:
     """Add `_body`: the parsed body if it is a JSON object, else null."""
-    parsed = variants.with_parsed(documents, SOURCE, BODY)
+    parsed = variants.with_parsed(documents, SOURCE, BODY, wide_integers_as_text)
     return parsed.withColumn(BODY, F.when(variants.is_object(F.col(BODY)), F.col(BODY)))
 
 
@@ -60,7 +60,7 @@ def one_or_many(documents: DataFrame, name: str, key: Sequence[str] = DUMP_KEY)
     shape = F.when(is_absent, "absent").when(as_list.isNull(), "single").otherwise("list")
     items = F.when(is_absent, F.array()).otherwise(F.coalesce(as_list, F.array(value)))
     return (
-        with_body(documents)
+        with_body(documents, wide_integers_as_text=True)
         .where(f"{BODY} IS NOT NULL")
         .select(*key, variants.fields(F.col(BODY), name)[name].alias("_value"))
         .select(

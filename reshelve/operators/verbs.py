@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reshelve.columns import ACTION, CLAIMS, DELETED, REASON, SOURCE, body_schema, quoted
-from reshelve.functions import json_text, schemas, updates
+from reshelve.functions import json_text, schemas, updates, variants
 from reshelve.operators import results
 from reshelve.operators.python_rows import expand_rows
 from reshelve.operators.skew import never_broadcast, spread_join
@@ -64,18 +64,22 @@ def losers(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
 
 
 def apply_action(
-    changes: DataFrame, stored: DataFrame, key: Sequence[str], action: str
+    changes: DataFrame, stored: DataFrame, key: Sequence[str], action: str, repair: bool = False
 ) -> DataFrame:
     """Turn changes, at most one per key, into rows for `Collection.upsert`.
 
     A change that fails gets the reason 'exists' or 'missing'. `index` does not read `stored` at
-    all, and only `update` reads more than its keys.
+    all, and only `update` reads more than its keys. An update of a stored body that is not a JSON
+    object fails as 'unreadable_document', or with `repair` replaces it.
     """
     check_action(action)
     if action == "index":
         return changes
     if action == "update":
-        return _merged(_checked(changes, stored, key, F.lit(action)), key, F.lit(True))
+        checked = _checked(changes, stored, key, F.lit(action))
+        if SOURCE in stored.columns and not repair:
+            checked = _reject_unreadable_targets(checked)
+        return _merged(checked, key, F.lit(True))
     checked = reject_conflicts(changes, stored, key, action)
     if action == "create":
         return checked
@@ -110,6 +114,13 @@ def _checked(
     return results.reject(joined, failure)
 
 
+def _reject_unreadable_targets(checked: DataFrame) -> DataFrame:
+    texts = checked.withColumn("_text", F.col(_STORED)[SOURCE])
+    parsed = variants.with_parsed(texts, "_text", "_body")
+    failure = F.when(~variants.is_object(F.col("_body")), "unreadable_document")
+    return results.reject(parsed, failure).drop("_text", "_body")
+
+
 def _merged(checked: DataFrame, not_body: Sequence[str], is_update: Column) -> DataFrame:
     """Merge the updates among the changes into their stored bodies."""
     old, new = checked.schema[_STORED].dataType, body_schema(checked, [*not_body, _STORED])

@@ -1,4 +1,7 @@
-"""Apply a feed of changes to a stored collection, and quarantine every change that fails."""
+"""Apply a feed of changes to a stored collection, and quarantine every change that fails.
+
+A feed is read twice: once for its headers, which tell what fails, and once for its bodies.
+"""
 
 from collections.abc import Sequence
 
@@ -21,26 +24,29 @@ def apply_one_action(target: Collection, feed: DataFrame, action: str) -> Versio
     verbs.check_action(action)
     before = target.version()
     feed = feed.where(F.col(ACTION) == action)
-    key, changes = before.key, feeds.valid_changes(feed)
-    stored = addressed(target, before, changes) if action == "update" else target.read(before)
+    key = before.key
+    if action == "index":
+        # No valid change can fail, so there is no need to store the headers.
+        documents = _joint(feeds.valid_changes(feed), key, action)
+        return target.upsert(documents, rejects=[feeds.invalid_changes(feed, key)], onto=before)
 
-    joint = verbs.collapse(changes.drop(ACTION), key, F.col(SEQ), action).drop(SEQ, CLAIMS)
-    documents = verbs.apply_action(joint, stored, key, action)
-    failures = [feeds.invalid_changes(feed, key)]
-    if action != "index":
-        documents = documents.where(f"{REASON} IS NULL")
-        failures.append(_failed(changes.select(SEQ, *key, ACTION), stored, key, action))
-    return target.upsert(documents, rejects=failures, onto=before)
+    headers = feeds.Headers.of(feed, key)
+    changes = headers.valid() if action == "delete" else feeds.valid_changes(feed)
+    is_update = action == "update"
+    stored = addressed(target, before, headers.valid()) if is_update else target.read(before)
+    documents = verbs.apply_action(_joint(changes, key, action), stored, key, action)
+    failures = [headers.invalid(), _failed(headers.valid(), stored, key, action)]
+    return target.upsert(documents.where(f"{REASON} IS NULL"), rejects=failures, onto=before)
 
 
 def apply_feed(target: Collection, feed: DataFrame) -> Version:
     """Apply a feed that mixes all four actions, in order."""
     before = target.version()
-    key, changes = before.key, feeds.valid_changes(feed)
-    stored = addressed(target, before, changes)
-    documents = feeds.fold(changes, stored, key).drop(feeds.LAST_SEQ)
-    failures = [feeds.invalid_changes(feed, key), feeds.failed_changes(changes, stored, key)]
-    return target.upsert(documents, rejects=failures, onto=before)
+    headers = feeds.Headers.of(feed, before.key)
+    stored = addressed(target, before, headers.valid())
+    documents = feeds.fold(feeds.valid_changes(feed), stored, before.key, headers)
+    failures = [headers.invalid(), feeds.failed_changes(headers, stored)]
+    return target.upsert(documents.drop(feeds.LAST_SEQ), rejects=failures, onto=before)
 
 
 def replay_requests(target: Collection, requests: DataFrame) -> Version:
@@ -61,10 +67,16 @@ def replay_requests(target: Collection, requests: DataFrame) -> Version:
     return target.upsert(documents, rejects=[unusable, failed], onto=before)
 
 
+def _joint(changes: DataFrame, key: Sequence[str], action: str) -> DataFrame:
+    return verbs.collapse(changes.drop(ACTION), key, F.col(SEQ), action).drop(SEQ, CLAIMS)
+
+
 def _request_feed(requests: DataFrame, key: Sequence[str]) -> DataFrame:
     """The items of the requests as a feed. Those that no target could apply are rejected."""
     items = bulk.decode_requests(requests, skip_blank_lines=True)
-    fields = variants.at(variants.parse(requests.sparkSession, "body"), "$.doc")
+    updates = items.withColumn("_update", F.expr(f"if({ACTION} = 'update', body, '{{}}')"))
+    items = variants.with_parsed(updates, "_update", "_parsed")
+    fields = variants.at("_parsed", "$.doc")
     lacks_fields = (F.col(ACTION) == "update") & ~variants.is_object(fields)
     fault = F.when(F.isnull(ID), "missing_id").when(lacks_fields, "missing_doc")
     return results.reject(items, fault).selectExpr(

@@ -4,7 +4,7 @@ An index is a collection of schemaless documents keyed by type and id. Its defin
 texts `index_settings` and `mappings`, is stored with it as its settings.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,16 +20,10 @@ INDEX_KEY = ("_type", ID)
 INDEX_SCHEMA = StructType([StructField(name, StringType()) for name in (*INDEX_KEY, SOURCE)])
 DEFINITION = ("index_settings", "mappings")
 
-# Settings are written by people. A table of more rows than this is data, passed by mistake.
-MAX_SETTINGS_ROWS = 100_000
 
-
-def settings_rows(settings: DataFrame, order: str) -> list[Row]:
-    """Fetch a table of settings, each of whose rows stands for a step of its own."""
-    rows = settings.orderBy(order).take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"more than {MAX_SETTINGS_ROWS} rows of settings: run them in parts")
-    return rows
+def settings_rows(settings: DataFrame, order: str) -> Iterator[Row]:
+    """Go through a table of settings, each of whose rows stands for a step of its own."""
+    return settings.orderBy(order).toLocalIterator()
 
 
 def create_indices(store: Store, definitions: Iterable[Row]) -> None:
@@ -44,16 +38,16 @@ def load_dump(store: Store, catalog: DataFrame, documents: DataFrame) -> set[str
 
     Returns the names that the catalog lists. Documents of other indices are stored too.
     """
-    definitions = settings_rows(catalog, "index_name")
-    create_indices(store, definitions)
-    store.route(documents.select("_index", *INDEX_SCHEMA.names), "_index", INDEX_KEY)
-    members = {}
-    for row in definitions:
+    listed, members = set(), {}
+    for row in settings_rows(catalog, "index_name"):
+        create_indices(store, [row])
+        listed.add(row["index_name"])
         for alias in set(row["aliases"] or ()) - {None}:
             members.setdefault(alias, []).append(row["index_name"])
+    store.route(documents.select("_index", *INDEX_SCHEMA.names), "_index", INDEX_KEY)
     for alias, names in members.items():
         store.alias(alias).update(add=names)
-    return {row["index_name"] for row in definitions}
+    return listed
 
 
 def create_targets(store: Store, plans: DataFrame, catalog: DataFrame) -> DataFrame:

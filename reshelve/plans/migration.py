@@ -1,7 +1,7 @@
 """A migration: select documents, transform them, and write the results to a target by id."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,15 +14,20 @@ from reshelve.columns import (
     ID,
     ORIGIN,
     POSITION,
+    RAW,
     REASON,
+    SEQ,
     SOURCE,
     body_schema,
     document_schema,
+    quoted,
 )
-from reshelve.functions import nested, schemas
-from reshelve.operators import results, schemaless, verbs
+from reshelve.functions import json_text, nested, schemas
+from reshelve.operators import replay, results, schemaless, verbs
 from reshelve.operators.lookup import KeySet
 from reshelve.operators.paging import Page, take_page
+from reshelve.operators.skew import spread_join
+from reshelve.session import materialize
 from reshelve.storage.collection import Collection
 from reshelve.storage.version import Version
 
@@ -55,11 +60,15 @@ class Migration:
     fields: hand only these dotted paths to the transform.
     transform: a function from documents to results, built from column expressions, from
         `operators.results` or from `operators.callbacks`. It must change ids only through them.
-        Rows that it filters out by itself are left alone too, but appear in no count.
+        Rows that it filters out by itself are left alone too, but appear in no count. If it
+        repeats an id, as a join may, the run fails and changes nothing.
     action: how results are written; see `operators.verbs`.
     keep_empty: write empty results as blank documents, instead of dropping them.
     schema_patch: laid over the schema of results and target. Results that do not fit are
         rejected. For schemaless results it becomes the whole schema.
+    repair: let an update replace a stored body that is not a JSON object, instead of failing.
+    provenance: further columns for every written or rejected row. After a split they can refer
+        to `_origin` and `_position`.
     """
 
     where: Column | str | None = None
@@ -69,6 +78,8 @@ class Migration:
     action: str = "index"
     keep_empty: bool = False
     schema_patch: StructType | str | None = None
+    repair: bool = False
+    provenance: Mapping[str, Column] = field(default_factory=dict)
 
     def __post_init__(self):
         verbs.check_action(self.action)
@@ -91,11 +102,14 @@ class Migration:
         source: Collection | DataFrame,
         target: Collection,
         progress: Mapping[str, object] | None = None,
+        *,
+        stage: bool = False,
     ) -> Report:
         """Migrate into `target`, which must exist and may be the source itself.
 
         Documents, rejects and counts come out of one pass, so the transform runs once. The
         target changes only if the whole run succeeds. `progress` is published with the result.
+        With `stage`, the changes are stored as they are, one per id, to be applied elsewhere.
         """
         before = target.version()
         key, selected = before.key, self.select(source, before.key)
@@ -103,19 +117,21 @@ class Migration:
         if self.schema_patch is not None:
             before = target.altered(before, document_schema(changes))
         keeps_ids = ORIGIN not in changes.columns
-        if self.action == "update" and keeps_ids:
-            stored = addressed(target, before, selected)
-            changes = verbs.apply_action(changes, stored, key, self.action)
-        elif self.action != "index":
-            changes = verbs.apply_action(changes, target.read(before), key, self.action)
+        if self.action != "index" and not stage:
+            is_update = self.action == "update" and keeps_ids
+            stored = addressed(target, before, selected) if is_update else target.read(before)
+            changes = verbs.apply_action(changes, stored, key, self.action, self.repair)
 
         counts = Observation()
         rows = changes.observe(counts, *_counts(changes))
         if EMPTY in rows.columns:
             rows = rows.where(f"NOT {EMPTY}")
-        rows = rows.drop(EMPTY, FIRST, CLAIMS)
-        in_place = isinstance(source, Collection) and source.location == target.location
-        target.upsert(rows, progress, onto=before, own_keys=in_place and keeps_ids)
+        rows = rows.withColumns(dict(self.provenance)).drop(EMPTY, FIRST, CLAIMS)
+        is_plain_copy = isinstance(source, Collection) and self.transform is None
+        target.upsert(rows, progress, onto=before, check_keys=keeps_ids and not is_plain_copy)
+        if progress is None:
+            # The steps of a longer run would each rewrite the whole target.
+            target.compact(only_if_costly=True)
         report = Report(**counts.get)
         target.report("migration", asdict(report))
         return report
@@ -152,29 +168,64 @@ def _patched(rows: DataFrame, patch: StructType, key: Sequence[str]) -> DataFram
         return schemaless.apply_schema(rows, patch, key)
     schema = schemas.overlay(document_schema(rows), patch)
     misfit = F.concat(F.lit("wrong_type:"), schemas.first_misfit(rows, schema))
-    return schemas.conform(results.reject(rows, misfit), schema)
+    body = F.to_json(F.struct(*map(quoted, body_schema(rows, key).names)), json_text.EXACT_TIMES)
+    checked = results.reject(rows, misfit).withColumn(RAW, F.when(F.isnotnull(REASON), body))
+    return schemas.conform(checked, schema)
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], action: str) -> DataFrame:
     """Fold results that got the same new id, as if written in order of source id and position.
 
     Dropped and rejected rows pass through as groups of their own, under their source id if they
-    have no other.
+    have no other. Every create but the first of its id is rejected.
     """
     if ORIGIN not in rows.columns:
         return rows
     order = F.struct(ORIGIN, POSITION)
-    is_aside = f"{_value(rows, EMPTY, 'false')} OR {_value(rows, REASON, 'NULL')} IS NOT NULL"
+    if action == "create":
+        rows = _reject_later_creates(materialize(rows, "results"), key, order)
+    elif action == "update" and body_schema(rows, key).names == [SOURCE]:
+        rows = _with_joint_updates(materialize(rows, "results"), key, order)
     rows = rows.withColumns(
         {
             ID: F.coalesce(ID, ORIGIN),
             FIRST: F.expr(f"int({_value(rows, FIRST, 'true')})"),
-            "_aside": F.when(F.expr(is_aside), order),
+            "_aside": F.when(~_is_change(rows), order),
         }
     )
     return verbs.collapse(rows, [*key, "_aside"], order, action, sums=[FIRST]).drop("_aside")
 
 
+def _reject_later_creates(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    placed = _with_rivals(rows, key, order)
+    return results.reject(placed, F.when(order > F.col("_rivals.first"), "exists")).drop("_rivals")
+
+
+def _with_joint_updates(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    """Give the last of several schemaless updates of one id the deep merge of them all."""
+    placed = _with_rivals(rows, key, order)
+    rivals = placed.where(_is_change(rows) & F.isnotnull("_rivals")).withColumn(SEQ, order)
+    place = [*key, ORIGIN, POSITION]
+    joint = replay.joint_updates(rivals.select(*key, "_rivals.last.*", SEQ, SOURCE), place)
+    merged = rows.join(joint.withColumnRenamed(SOURCE, "_joint"), place, "left")
+    return merged.withColumn(SOURCE, F.coalesce("_joint", SOURCE)).drop("_joint")
+
+
+def _with_rivals(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    """Add `_rivals`: the `first` and `last` change of the row's key, if it has several."""
+    contested = (
+        rows.where(_is_change(rows))
+        .groupBy(*key)
+        .agg(F.struct(F.min(order).alias("first"), F.max(order).alias("last")).alias("_rivals"))
+        .where("_rivals.first != _rivals.last")
+    )
+    return spread_join(rows, contested, key, [ORIGIN, POSITION])
+
+
+def _is_change(rows: DataFrame) -> Column:
+    return F.expr(f"NOT {_value(rows, EMPTY, 'false')} AND {_value(rows, REASON, 'NULL')} IS NULL")
+
+
 def _counts(changes: DataFrame) -> list[Column]:
     sources = f"zeroifnull(sum(bigint({_value(changes, FIRST, '1')})))"
     claims = f"zeroifnull(sum({_value(changes, CLAIMS, '1')}))"

@@ -3,6 +3,9 @@
 The steps are slices of the source as it was at the first start. Each step's documents and the
 note that it is finished are published together, in one version of the target. So no document is
 changed twice, even in place and with a change that is not safe to repeat.
+
+Slices are ranges of a hash of the key. If the source was created with `partitions`, a step reads
+only its own files.
 """
 
 from reshelve.plans.migration import Migration
@@ -26,8 +29,9 @@ def run_resumable(
         raise ValueError("a resumable run takes the whole source, in at least one step")
     fresh = {"source_version": source.version().number, "steps": steps, "finished": 0}
     state = target.version().progress.get(name, fresh)
-    slices = source.read_slices(state["steps"], source.version(state["source_version"]))
-    for documents in slices[state["finished"] :][:stop_after]:
-        state = {**state, "finished": state["finished"] + 1}
+    original = source.version(state["source_version"])
+    for step in range(state["finished"], state["steps"])[:stop_after]:
+        state = {**state, "finished": step + 1}
+        documents = source.read_slice(step, state["steps"], original)
         migration.run(documents, target, progress={name: state})
-    return len(slices) - state["finished"]
+    return state["steps"] - state["finished"]

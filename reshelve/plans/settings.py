@@ -1,16 +1,19 @@
 """Run migrations that are described by settings, such as a JSON file or a row of a table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reshelve.columns import SOURCE
-from reshelve.errors import UnsupportedQueryError
+from reshelve.columns import EMPTY, REASON, SOURCE
+from reshelve.errors import SchemaConflictError, UnsupportedQueryError
 from reshelve.functions import json_text, search_queries
-from reshelve.operators import mappings, schemaless, verbs
+from reshelve.operators import body_queries, callbacks, mappings, schemaless, verbs
 from reshelve.operators.paging import Page
-from reshelve.plans.migration import Migration, Report
+from reshelve.plans.migration import Migration, Report, Transform
 from reshelve.storage.collection import Collection
 from reshelve.storage.store import Store
 from reshelve.storage.version import Version
@@ -22,7 +25,8 @@ class Plan:
 
     Without `with_scroll`, a usable `page_no` and `page_size` select one page. `search_query` and
     `mapping_patch` are JSON texts. Type names matter only where a collection has a `_type`
-    column. `batch_size` is accepted, but files need no batches.
+    column. `batch_size` is accepted, but files need no batches. With `record_plan_id`, written
+    and rejected documents get a column `plan_id`. For `repair`, see `Migration`.
     """
 
     plan_id: int | None = None
@@ -41,6 +45,8 @@ class Plan:
     alias_name: str | None = None
     mapping_patch: str | None = None
     search_query: str | None = None
+    record_plan_id: bool = False
+    repair: bool = False
 
     @property
     def page(self) -> Page | None:
@@ -56,36 +62,52 @@ class Plan:
 
 @dataclass(frozen=True)
 class Outcome:
-    """`status` is 'done', or why not: 'invalid', 'bad_action', 'no_target' or 'bad_query'."""
+    """`status` is 'done', or why the plan was refused.
+
+    That is 'invalid', 'bad_action', 'bad_callback', 'no_target', 'bad_query' or 'bad_patch'.
+    """
 
     status: str
     report: Report | None = None
 
 
-def run_plan(plan: Plan, source_store: Store, target_store: Store | None = None) -> Outcome:
-    """Check a plan, copy its documents, then patch the target's mapping and move the alias.
+def run_plan(
+    plan: Plan,
+    source_store: Store,
+    target_store: Store | None = None,
+    callback: callbacks.Callback | None = None,
+    result_schema: StructType | str | None = None,
+) -> Outcome:
+    """Check a plan, migrate its documents, then patch the target's mapping and move the alias.
+
+    `callback` may change, drop or split each document; see `operators.callbacks`. For typed
+    documents, its results have `result_schema`, by default that of the source.
 
-    A refused plan writes nothing and raises nothing. A source that does not exist is empty.
+    A refused plan changes nothing and raises nothing. A source that does not exist is empty.
     """
     target_store = target_store or source_store
     if not all((plan.from_host, plan.from_index, plan.from_type, plan.to_index, plan.to_type)):
         return Outcome("invalid")
     if plan.bulk_action not in verbs.ACTIONS:
         return Outcome("bad_action")
+    if callback is not None and not callable(callback):
+        return Outcome("bad_callback")
     source = source_store.collection(plan.from_index)
     target = target_store.collection(plan.to_index)
     if not target.exists():
         return Outcome("no_target")
     origin = source.version() if source.exists() else _nothing_like(target)
-    try:
-        migration = _migration(plan, origin)
-    except UnsupportedQueryError:
-        return Outcome("bad_query")
-
     documents = of_type(source.read(origin), plan.from_type)
     if "_type" in documents.columns:
         documents = documents.withColumn("_type", F.lit(plan.to_type))
-    report = migration.run(documents, target)
+    try:
+        report = _migration(plan, origin, callback, result_schema).run(documents, target)
+    except UnsupportedQueryError:
+        return Outcome("bad_query")
+    except SchemaConflictError:
+        if not json_text.load_object(plan.mapping_patch):
+            raise
+        return Outcome("bad_patch")
     _patch_mappings(plan, origin, target)
     if plan.alias_name:
         _move_alias(plan, source_store, target_store)
@@ -104,31 +126,48 @@ def _nothing_like(target: Collection) -> Version:
     return Version(0, version.schema, version.key, version.format, version.options)
 
 
-def _migration(plan: Plan, origin: Version) -> Migration:
+def _migration(
+    plan: Plan,
+    origin: Version,
+    callback: callbacks.Callback | None,
+    result_schema: StructType | str | None,
+) -> Migration:
     query = {} if plan.search_query is None else plan.search_query
-    transform = schema_patch = None
+    if plan.bulk_action == "delete":
+        # A request that lacks a query, such as {"size": 5}, must not delete everything.
+        search_queries.to_condition(query, origin.schema)
+    call = partial(callbacks.flat_map_documents, callback=callback, key=origin.key)
     if SOURCE in origin.schema.names:
-        # Only declared fields can be searched, and only values of their declared type match.
-        declared = mappings.to_schema(_declared(origin).get(plan.from_type))
-        request = search_queries.to_request(query, declared, F.from_json(SOURCE, declared))
-        if request.fields is not None:
-            raise UnsupportedQueryError("fields can be selected from typed documents only")
-        transform = schemaless.pass_objects
+        request, fields, schema_patch = body_queries.to_request(query), None, None
+        transform = partial(_on_bodies, request.fields, origin.key, callback and call)
     else:
         request = search_queries.to_request(query, origin.schema)
-        if patch := json_text.load_object(plan.mapping_patch):
-            schema_patch = mappings.to_schema(patch, like=origin.schema)
+        fields, patch = request.fields, json_text.load_object(plan.mapping_patch)
+        schema_patch = mappings.to_schema(patch, like=origin.schema) if patch else None
+        transform = callback and partial(call, schema=result_schema or origin.schema)
     return Migration(
         where=request.where,
         page=plan.page and replace(plan.page, sort=request.sort),
-        fields=request.fields,
+        fields=fields,
         transform=transform,
         action=plan.bulk_action,
         keep_empty=bool(plan.keep_empty),
         schema_patch=schema_patch,
+        repair=plan.repair,
+        provenance={"plan_id": F.lit(plan.plan_id).cast("bigint")} if plan.record_plan_id else {},
     )
 
 
+def _on_bodies(
+    fields: Sequence[str] | None, key: Sequence[str], call: Transform | None, documents: DataFrame
+) -> DataFrame:
+    documents = documents.select(*key, SOURCE)
+    if fields is None:
+        return (call or schemaless.pass_objects)(documents)
+    cut = body_queries.select_fields(documents, fields, key)
+    return call(cut.drop(EMPTY, REASON)) if call else cut
+
+
 def _declared(version: Version) -> dict:
     return json_text.load_object(version.settings.get("mappings")) or {}
 

@@ -53,7 +53,8 @@ def transfer(
             hits = scroll.read_hits(pages, schemas.as_schema(schema))
         snapshot.replace(hits.drop("response_id"))
     if _is_pending(outbox):
-        Migration(transform=transform, keep_empty=keep_empty).run(snapshot, outbox)
+        migration = Migration(transform=transform, action=action, keep_empty=keep_empty)
+        migration.run(snapshot, outbox, stage=True)
     if _is_pending(receipt):
         answers = target.send(outbox.read().coalesce(connections), action, batch_size)
         receipt.replace(batches.reject_refused(answers))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reshelve.columns import ACTION, ID, RAW, REASON, SEQ, SOURCE, body_schema, quoted
-from reshelve.functions import variants
+from reshelve.functions import json_text, variants
 from reshelve.functions.nested import bind, with_computed
 from reshelve.operators.verbs import ACTIONS
 
@@ -28,6 +28,7 @@ _JSON_OPTIONS = {
     "timestampNTZFormat": variants.TIME_FORMAT,
     "timeZone": "UTC",
     "ignoreNullFields": "true",
+    **json_text.ANY_LENGTH,
 }
 
 
@@ -48,11 +49,12 @@ def write_files(changes: DataFrame, folder: str, changes_per_file: int = CHANGES
     """Write valid changes, each once, to a new folder. Every file is a whole bulk request.
 
     Taken in name order, the files follow `seq`. They are cut by position and not by id, so a
-    busy document is spread over all writers.
+    busy document is spread over all writers. Files hold more than `changes_per_file` only if
+    there would otherwise be too many to name in order.
     """
-    writers = math.ceil(changes.count() / (changes_per_file * FILES_PER_WRITER))
-    if writers > MAX_WRITERS:
-        raise ValueError("too many files to keep their names in order: raise changes_per_file")
+    n_changes = changes.count()
+    changes_per_file = max(changes_per_file, -(-n_changes // (MAX_WRITERS * FILES_PER_WRITER)))
+    writers = math.ceil(n_changes / (changes_per_file * FILES_PER_WRITER))
     writers = max(writers, min(changes.sparkSession.sparkContext.defaultParallelism, MAX_WRITERS))
     (
         changes.select(SEQ, encoded(changes).alias("value"))
@@ -88,16 +90,15 @@ def decode_requests(requests: DataFrame, skip_blank_lines: bool = False) -> Data
 
     Whether a line is a header depends on all lines before it, since a body may look like one.
     Each line is therefore reduced to a letter, and a regular expression pairs the letters. This
-    takes time linear in the request, and neither Python nor a shuffle.
+    takes time linear in the request, and no shuffle.
     """
-    spark = requests.sparkSession
     lines = F.filter(
         F.expr(r"split(replace(payload || '\n', '\r\n', '\n'), '\n')"),
         lambda line: line.rlike(r"\S") if skip_blank_lines else line != "",
     )
-    described = with_computed(
-        requests, "_lines", F.transform(lines, lambda text: _describe(spark, text))
-    )
+    split = with_computed(requests, "_lines", lines)
+    parsed = variants.with_parsed(split, "_lines", "_values", wide_integers_as_text=True)
+    described = with_computed(parsed, "_lines", F.zip_with("_lines", "_values", _describe))
     # H is a header that needs a body, D one that does not, O another object and X anything else.
     paired = with_computed(
         described, "_roles", F.expr("regexp_replace(array_join(_lines.letter, ''), 'H[HDO]', 'Pb')")
@@ -122,21 +123,18 @@ def decode_requests(requests: DataFrame, skip_blank_lines: bool = False) -> Data
     )
 
 
-def _describe(spark: SparkSession, text: Column) -> Column:
+def _describe(text: Column, value: Column) -> Column:
     """A line's text and letter, and the action and id that it would have as a header."""
 
     def line(letter: str, action: str | None = None, doc_id: Column | None = None) -> Column:
         parts = {"text": text, "letter": letter, "action": action, "id": doc_id}
         return F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
 
-    def describe(value: Column) -> Column:
-        described = F.when(~variants.is_object(value), line("X"))
-        has_one_key = F.size(variants.members(value)) == 1
-        for action in ACTIONS:
-            is_header = variants.is_object(variants.at(value, f"$.{action}")) & has_one_key
-            doc_id = bind(variants.at(value, f"$.{action}.{ID}"), variants.as_text)
-            letter = "D" if action == "delete" else "H"
-            described = described.when(is_header, line(letter, action, doc_id))
-        return described.otherwise(line("O"))
-
-    return bind(variants.parse(spark, text), describe)
+    described = F.when(~variants.is_object(value), line("X"))
+    has_one_key = F.size(variants.members(value)) == 1
+    for action in ACTIONS:
+        is_header = variants.is_object(variants.at(value, f"$.{action}")) & has_one_key
+        doc_id = bind(variants.at(value, f"$.{action}.{ID}"), variants.as_text)
+        letter = "D" if action == "delete" else "H"
+        described = described.when(is_header, line(letter, action, doc_id))
+    return described.otherwise(line("O"))

@@ -108,12 +108,14 @@ class SearchIndex:
 
         Pages are saved as they come, so no slow transform lets a cursor expire. A slice whose
         cursor is lost all the same starts over, and only its last, complete attempt is returned.
+        `query` is a bare clause, or a whole request with the clause under `query`.
         """
+        given = query if "query" in (query or {}) else {"query": query or {"match_all": {}}}
         schema = as_schema("scan_id long, attempt long, page_no long, response string")
 
         def fetch(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number in (n for batch in assigned for n in batch.column(0).to_pylist()):
-                request = {"size": page_size, "sort": ["_doc"], "query": query or {"match_all": {}}}
+                request = {"sort": ["_doc"], **given, "size": page_size}
                 if slices > 1:
                     request["slice"] = {"id": number, "max": slices}
                 for page in self._slice_pages(request, keep_alive):

@@ -10,19 +10,19 @@ Readers lay the changes over the base with an anti join, until `compact` folds t
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reshelve.columns import DELETED, ID, REASON, document_schema, quoted
-from reshelve.errors import MissingCollectionError, SchemaConflictError
+from reshelve.errors import MissingCollectionError, RepeatedKeyError, SchemaConflictError
 from reshelve.functions import schemas
 from reshelve.session import MAX_BROADCAST_BYTES, total_bytes
 from reshelve.storage import buckets
@@ -32,10 +32,9 @@ from reshelve.storage.version import Part, Version
 log = logging.getLogger(__name__)
 
 MAX_CHANGE_SETS = 8
-# Changes smaller than this share of the base are merged with each other, not into the base.
-COMPACTION_SHARE = 0.25
 
 _KIND = "stored_as"
+_PARTITION = "key_range"
 
 
 class Collection:
@@ -78,7 +77,9 @@ class Collection:
         """Create the collection, empty, unless it exists. Returns whether it was created.
 
         With the setting `buckets`, the base is kept in that many buckets by key, and no later
-        read or write has to shuffle it.
+        read or write has to shuffle it. With `partitions` instead, all rows are kept in that many
+        folders by a hash of the key, or of the columns `partition_by`, and reading a few keys or
+        one slice opens only their folders.
         """
         if self.exists():
             return False
@@ -97,7 +98,9 @@ class Collection:
         return map(self.version, range(since, self._versions.last_number() + 1))
 
     def configure(self, **settings: object) -> Version:
-        """Add or change settings."""
+        """Add or change settings, other than how rows are partitioned."""
+        if settings.keys() & {"partitions", "partition_by"}:
+            raise ValueError("partitions are fixed when a collection is created")
         current = self.version().without_outcome()
         return self._publish(replace(current, settings={**current.settings, **settings}))
 
@@ -109,31 +112,36 @@ class Collection:
         Later writes do not change what the DataFrame returns.
         """
         version = version or self.version()
-        base = self._surviving(version, self._scan(version, version.base), version.changes, keys)
-        return base.union(_live(self._net_changes(version, 0, keys))) if version.changes else base
+        if keys is None or not version.n_partitions or {*version.partition_key} - {*keys.columns}:
+            return self._read(version, keys)
+        wanted = keys.select(_key_range(version, version.n_partitions)).distinct()
+        return self._read(version, keys, [number for (number,) in wanted.collect()])
 
-    def read_slices(self, count: int, version: Version) -> list[DataFrame]:
-        """Disjoint slices that add up to `read(version)` and read each base file only once.
+    def read_slice(self, number: int, count: int, version: Version) -> DataFrame:
+        """One of `count` disjoint slices, counted from 0, that add up to `read(version)`.
 
-        The same arguments always give the same slices.
+        A hash of its key decides a document's slice, however the collection is stored.
         """
-        uris = sorted(self._scan(version, version.base).inputFiles())
-        files = [Part(unquote(uri)) for uri in uris]
-        slices = [
-            self._surviving(version, self._scan(version, files[start::count]), version.changes)
-            for start in range(min(count, len(files)))
-        ]
-        return [*slices, _live(self._net_changes(version, 0))] if version.changes else slices
+        n = version.n_partitions or 1
+        overlapping = range(number * n // count, -(-(number + 1) * n // count))
+        return self._read(version, None, overlapping).where(_key_range(version, count) == number)
 
     def rejects(self, since: int = 1) -> DataFrame:
-        """The rows quarantined by the writes from the given version on, with their `_reason`."""
-        folders = [self._path(v.quarantine) for v in self.history(since) if v.quarantine]
-        current = self.version()
+        """The rows quarantined by the writes from the given version on, with their `_reason`.
+
+        A column whose type changed between those writes comes as text.
+        """
+        current, folders = self.version(), {}
+        for version in self.history(since):
+            if version.quarantine:
+                folders.setdefault(version.quarantine_schema, []).append(version.quarantine)
         if not folders:
             keys = self._scan(current, ()).select(*current.key)
             return keys.withColumn(REASON, F.lit(None).cast("string"))
-        reader = self.spark.read.format(current.format).options(**current.options)
-        return reader.option("mergeSchema", True).load(folders)
+        return schemas.union_of(
+            self._scan(current, [*map(Part, some)], StructType.fromJson(json.loads(schema)))
+            for schema, some in folders.items()
+        )
 
     # Writing
 
@@ -156,19 +164,20 @@ class Collection:
         *,
         rejects: Sequence[DataFrame] = (),
         onto: Version | None = None,
-        own_keys: bool = False,
+        check_keys: bool = False,
     ) -> Version:
         """Replace or add whole documents, and remove those flagged `_deleted`.
 
         `rows` holds each key at most once. Fields that the collection lacks extend its schema.
         `rejects` are further rows for the quarantine, with a `_reason` and any other columns.
-        `own_keys` promises that the collection has all the keys, so that a write which turns out
-        to cover every document leaves nothing to merge.
+        With `check_keys`, the staged keys are read back, and a repeated one fails the write.
         """
-        draft = self._with_room_for_changes(onto or self.version())
-        result = self._with_rows(draft, rows, rejects)
-        if own_keys and DELETED not in rows.columns and result.written == draft.size:
-            result = replace(result, base=result.changes, changes=())
+        result = self._with_rows(self._with_room_for_changes(onto or self.version()), rows, rejects)
+        if check_keys and result.written:
+            staged = self._scan(result, [*result.base, *result.changes][-1:])
+            repeats = staged.groupBy(*result.key).agg(F.count("*").alias("_rows"))
+            if repeated := repeats.where("_rows > 1").drop("_rows").first():
+                raise RepeatedKeyError(f"the write has several rows for {repeated.asDict()}")
         return self._publish(result, progress)
 
     def attach(self, path: str, schema: StructType | str, key: Sequence[str] = (ID,)) -> Version:
@@ -200,25 +209,16 @@ class Collection:
             )
         return converted
 
-    def compact(self) -> Version:
-        """Fold all changes into the base, so that reading is a plain scan again."""
-        current = self.version()
-        return self._publish(self._compacted(current)) if current.changes else current
-
-    def restore(self, version: Version) -> Version:
-        """Go back to an earlier version. No data is copied."""
-        return self._publish(
-            replace(version.without_outcome(), number=self._versions.last_number())
-        )
+    def compact(self, only_if_costly: bool = False) -> Version:
+        """Fold all changes into the base, so that reading is a plain scan again.
 
-    def clone(self, original: Collection) -> Version:
-        """Become a copy of another collection that shares its files, to rehearse writes on."""
-        version = original.version()
-        base, changes = (
-            [replace(part, folder=original._path(part.folder)) for part in parts]
-            for parts in (version.base, version.changes)
-        )
-        return self.restore(replace(version, base=base, changes=changes))
+        With `only_if_costly`, this is done only if every read would otherwise shuffle the base.
+        """
+        current = self.version()
+        is_cheap = _has_few_keys(current.changes) or all(part.buckets for part in current.base)
+        if not current.changes or (only_if_costly and is_cheap):
+            return current
+        return self._publish(self._compacted(current))
 
     # Reports
 
@@ -243,50 +243,53 @@ class Collection:
         schema = schemas.as_schema(schema).toNullable()
         if not set(key) <= set(schema.names):
             raise ValueError(f"the schema of {self.name!r} lacks a column of the key {key}")
+        if {"buckets", "partitions"} <= set(settings or ()):
+            raise ValueError("a collection has buckets or partitions, not both")
         return Version(0, schema, key, self._format, self._options, settings or {})
 
     def _path(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._root.path}/{folder}"
 
     def _scan(
-        self, version: Version, parts: Sequence[Part], schema: StructType | None = None
+        self,
+        version: Version,
+        parts: Sequence[Part],
+        schema: StructType | None = None,
+        partitions: Sequence[int] | None = None,
     ) -> DataFrame:
         paths, schema = [self._path(part.folder) for part in parts], schema or version.schema
         if len(parts) == 1 and parts[0].buckets:
             layout = version.format, version.options, version.key, parts[0].buckets
             return buckets.load(self.spark, paths[0], schema, *layout)
-        return self.spark.read.load(paths, version.format, schema, **version.options)
-
-    def _net_changes(
-        self, version: Version, first: int, keys: DataFrame | None = None
+        reader = self.spark.read.format(version.format).options(**version.options)
+        if not (version.n_partitions and paths):
+            return reader.schema(schema).load(paths)
+        reader = reader.schema(StructType([*schema]).add(_PARTITION, "integer"))
+        rows = reduce(DataFrame.union, map(reader.load, paths))
+        if partitions is not None:
+            rows = rows.where(f"{_PARTITION} IN ({', '.join(map(str, [-1, *partitions]))})")
+        return rows.drop(_PARTITION)
+
+    def _read(
+        self, version: Version, keys: DataFrame | None, partitions: Sequence[int] | None = None
     ) -> DataFrame:
-        """The last change of each key, deletions included, in the change sets from `first` on."""
-        schema = StructType([*version.schema, StructField(DELETED, BooleanType())])
-        parts = version.changes[first:]
-        layers = [
-            self._surviving(version, self._scan(version, [part], schema), parts[i + 1 :], keys)
-            for i, part in enumerate(parts)
-        ]
-        return reduce(DataFrame.union, layers)
-
-    def _surviving(
-        self,
-        version: Version,
-        rows: DataFrame,
-        later: Sequence[Part],
-        keys: DataFrame | None = None,
-    ) -> DataFrame:
-        """The wanted rows whose keys none of the `later` change sets holds."""
-        columns = [quoted(name) for name in rows.columns]
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(columns)
-        if not later:
-            return rows
         key = StructType([version.schema[name] for name in version.key])
-        changed, sizes = self._scan(version, later, key), [part.key_bytes for part in later]
-        if None not in sizes and sum(sizes) <= MAX_BROADCAST_BYTES:
-            changed = F.broadcast(changed)
-        return rows.join(changed, key.names, "left_anti").select(columns)
+
+        def layer(parts: Sequence[Part], schema: StructType, later: Sequence[Part]) -> DataFrame:
+            """The wanted rows whose keys none of the `later` change sets holds."""
+            rows = _live(self._scan(version, parts, schema, partitions))
+            if keys is not None:
+                rows = rows.join(keys, keys.columns, "left_semi")
+            if later:
+                changed = self._scan(version, later, key, partitions)
+                changed = F.broadcast(changed) if _has_few_keys(later) else changed
+                rows = rows.join(changed, key.names, "left_anti")
+            return rows.select(*map(quoted, version.schema.names))
+
+        flagged = StructType([*version.schema, StructField(DELETED, BooleanType())])
+        changes = version.changes
+        layers = [layer([part], flagged, changes[i + 1 :]) for i, part in enumerate(changes)]
+        return reduce(DataFrame.union, layers, layer(version.base, version.schema, changes))
 
     def _with_rows(
         self, draft: Version, rows: DataFrame, rejects: Sequence[DataFrame] = ()
@@ -298,6 +301,10 @@ class Collection:
         n_buckets = draft.settings.get("buckets") if draft.is_blank else None
         if draft.is_blank:
             rows = _live(rows).repartition(n_buckets, *draft.key) if n_buckets else _live(rows)
+        written_schema, folders = rows.schema.toNullable().json(), []
+        if draft.n_partitions:
+            rows = rows.withColumn(_PARTITION, _key_range(draft, draft.n_partitions))
+            rows, folders = rows.hint("rebalance", _PARTITION), [_PARTITION]
 
         # Counted in the last stage, where Spark counts a retried task only once.
         reason, counts = REASON if REASON in rows.columns else "NULL", Observation()
@@ -308,12 +315,10 @@ class Collection:
             total_bytes(draft.key).alias("key_bytes"),
         )
         folder = documents = f"{self._home}/data/{draft.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write
         if REASON in rows.columns:
-            kind = F.expr(f"nvl2({REASON}, 'rejects', 'documents')")
-            writer = rows.withColumn(_KIND, kind).write.partitionBy(_KIND)
-            documents = f"{folder}/{_KIND}=documents"
-        writer = writer.format(draft.format).options(**draft.options)
+            rows = rows.withColumn(_KIND, F.expr(f"nvl2({REASON}, 'rejects', 'documents')"))
+            documents, folders = f"{folder}/{_KIND}=documents", [_KIND, *folders]
+        writer = rows.write.partitionBy(*folders).format(draft.format).options(**draft.options)
         if n_buckets:
             buckets.save(self.spark, writer, self._path(folder), draft.key, n_buckets)
         else:
@@ -322,43 +327,41 @@ class Collection:
         written, rejected, key_bytes = (counts.get[n] for n in ("written", "rejected", "key_bytes"))
         if written:
             draft = draft.with_part(Part(documents, written, key_bytes, n_buckets))
-        quarantine = f"{folder}/{_KIND}=rejects" if rejected else None
-        return replace(
-            draft, schema=schema, written=written, rejected=rejected, quarantine=quarantine
-        )
+        draft = replace(draft.without_outcome(), schema=schema, written=written, rejected=rejected)
+        if not rejected:
+            return draft
+        quarantine = f"{folder}/{_KIND}=rejects"
+        return replace(draft, quarantine=quarantine, quarantine_schema=written_schema)
 
     def _compacted(self, version: Version) -> Version:
         return self._with_rows(version.emptied(version.schema), self.read(version))
 
     def _with_room_for_changes(self, version: Version) -> Version:
-        """Keep the number of change sets that a reader must merge within bounds.
-
-        A change set is rewritten only when the later ones have grown as large as it is.
-        """
-        if len(version.changes) < MAX_CHANGE_SETS:
-            return version
-        base, sizes = (
-            [Folder(self.spark, self._path(part.folder)).size() for part in parts]
-            for parts in (version.base, version.changes)
-        )
-        if sum(sizes) >= COMPACTION_SHARE * sum(base):
-            return self._compacted(version)
-        outgrown = [i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])]
-        first = min([*outgrown, len(sizes) - 2])
-        older = replace(version, changes=version.changes[:first])
-        return self._with_rows(older, self._net_changes(version, first))
+        """Compact if a reader would otherwise have to merge too many change sets."""
+        return self._compacted(version) if len(version.changes) >= MAX_CHANGE_SETS else version
 
     def _publish(self, draft: Version, progress: Mapping[str, object] | None = None) -> Version:
         version = replace(
             draft, number=draft.number + 1, progress={**draft.progress, **(progress or {})}
         )
-        self._versions.publish(version.number, version.to_json())
+        self._versions.publish(version.number, {"name": self.name, **version.to_json()})
         log.info("%s: version %d, %d written", self.location, version.number, version.written)
         if version.rejected:
             log.info("%s: %d rejected", self._path(version.quarantine), version.rejected)
         return version
 
 
+def _key_range(version: Version, count: int) -> Column:
+    """In which of `count` equal ranges the hash of a row's partition key lies."""
+    columns = ", ".join(map(quoted, version.partition_key))
+    return F.expr(f"int(shiftright(shiftrightunsigned(xxhash64({columns}), 33) * {count}, 31))")
+
+
+def _has_few_keys(parts: Sequence[Part]) -> bool:
+    sizes = [part.key_bytes for part in parts]
+    return None not in sizes and sum(sizes) <= MAX_BROADCAST_BYTES
+
+
 def _live(rows: DataFrame) -> DataFrame:
     """Leave out deletions. A refused deletion stays, on its way to quarantine."""
     if DELETED not in rows.columns:

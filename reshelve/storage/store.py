@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from urllib.parse import quote, unquote, unquote_plus
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.columns import ID, document_schema
 from reshelve.errors import MissingCollectionError
-from reshelve.functions.json_text import EXACT_TIMES
+from reshelve.functions.json_text import ANY_LENGTH, EXACT_TIMES
 from reshelve.session import scratch_folder
 from reshelve.storage.collection import Collection
 from reshelve.storage.files import Folder, VersionFiles
 
-_ROUTE = "routed_to"
+# Left to itself, Spark reads a very long JSON string or a broken line as null.
+JSON_OPTIONS = {**EXACT_TIMES, **ANY_LENGTH, "mode": "FAILFAST"}
+# File systems refuse names of more than 255 bytes.
+MAX_FOLDER_NAME = 200
+
+_ROUTE, _ROUTE_NAME = "routed_to", "_route_name"
 
 
 class Store:
@@ -33,7 +39,7 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root)
         self.format = format
-        self.options = {**(EXACT_TIMES if format == "json" else {}), **(options or {})}
+        self.options = {**(JSON_OPTIONS if format == "json" else {}), **(options or {})}
 
     @classmethod
     def scratch(
@@ -54,10 +60,10 @@ class Store:
         return Alias(self, name)
 
     def collection_names(self) -> list[str]:
-        return sorted(map(_plain_name, self.root.names("collections")))
+        return self._names("collections", "/versions")
 
     def alias_names(self) -> list[str]:
-        return sorted(map(_plain_name, self.root.names("aliases")))
+        return self._names("aliases", "")
 
     def describe(self, name: str) -> dict:
         """The schema, key, settings and aliases of a collection."""
@@ -90,24 +96,18 @@ class Store:
         One pass without a shuffle writes all collections, however uneven their sizes. Missing
         ones are created. Returns the names of those that got documents.
         """
-        folder = f"routed/{uuid.uuid4().hex}"
-        # The prefix keeps an empty name apart from a null one.
-        route = F.concat(F.lit("_"), F.url_encode(by))
+        folder = f"{self.root.path}/routed/{uuid.uuid4().hex}"
         no_name = F.raise_error(F.lit(f"a document has no {by} to be routed by"))
-        routed = documents.withColumn(_ROUTE, F.coalesce(route, no_name)).drop(by)
-        writer = routed.write.format(self.format).options(**self.options)
-        writer.partitionBy(_ROUTE).save(f"{self.root.path}/{folder}")
-
-        schema = documents.drop(by).schema
-        prefix = f"{_ROUTE}=_"
-        parts = {
-            unquote_plus(unquote(part.removeprefix(prefix))): part
-            for part in self.root.names(folder)
-            if part.startswith(prefix)
-        }
-        for name, part in parts.items():
-            self.collection(name).attach(f"{self.root.path}/{folder}/{part}", schema, key)
-        return sorted(parts)
+        routed = documents.withColumn(_ROUTE, F.coalesce(F.sha2(by, 256), no_name))
+        routed = routed.withColumnRenamed(by, _ROUTE_NAME)
+        routed.write.partitionBy(_ROUTE).save(folder, self.format, **self.options)
+
+        schema, names = documents.drop(by).schema, []
+        written = self.spark.read.load(folder, self.format, routed.schema, **self.options)
+        for digest, name in written.select(_ROUTE, _ROUTE_NAME).distinct().toLocalIterator():
+            self.collection(name).attach(f"{folder}/{_ROUTE}={digest}", schema, key)
+            names.append(name)
+        return sorted(names)
 
     def read(self, names: Sequence[str], label: str = "member") -> DataFrame:
         """The documents of several collections, led by a column `label` that says whose."""
@@ -118,6 +118,15 @@ class Store:
         ]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
+    def _names(self, kind: str, versions: str) -> list[str]:
+        """A name that is too long for a folder is found in the first version file."""
+        return sorted(
+            unquote(folder[1:])
+            if folder.startswith("@")
+            else VersionFiles(self.root, f"{kind}/{folder}{versions}").read(1)["name"]
+            for folder in self.root.names(kind)
+        )
+
 
 class Alias:
     """A name for a set of collections. Every change of members is one step for readers."""
@@ -143,7 +152,7 @@ class Alias:
         before = self._members(number)
         after = sorted(set(before) - set(remove) | add)
         if after != before:
-            self._versions.publish(number + 1, {"members": after})
+            self._versions.publish(number + 1, {"name": self.name, "members": after})
 
     def switch(self, source: str, target: str) -> None:
         """Move readers from `source` to `target`. Other members stay."""
@@ -155,8 +164,5 @@ class Alias:
 
 def _folder_name(name: str) -> str:
     """Names may come from data: make any text, even '' or '..', a harmless folder name."""
-    return "@" + quote(name, safe="")
-
-
-def _plain_name(folder_name: str) -> str:
-    return unquote(folder_name[1:])
+    spelled = "@" + quote(name, safe="")
+    return spelled if len(spelled) <= MAX_FOLDER_NAME else hashlib.sha256(name.encode()).hexdigest()

@@ -36,6 +36,7 @@ class Version:
     written: int = 0
     rejected: int = 0
     quarantine: str | None = None
+    quarantine_schema: str | None = None
 
     @property
     def is_blank(self) -> bool:
@@ -47,6 +48,14 @@ class Version:
         sizes = [part.rows for part in self.base]
         return None if self.changes or None in sizes else sum(sizes)
 
+    @property
+    def n_partitions(self) -> int | None:
+        return self.settings.get("partitions")
+
+    @property
+    def partition_key(self) -> Sequence[str]:
+        return self.settings.get("partition_by", self.key)
+
     def emptied(self, schema: StructType) -> Version:
         return replace(self, schema=schema, base=(), changes=())
 
@@ -57,7 +66,7 @@ class Version:
         return replace(self, base=[*self.base, part])
 
     def without_outcome(self) -> Version:
-        return replace(self, written=0, rejected=0, quarantine=None)
+        return replace(self, written=0, rejected=0, quarantine=None, quarantine_schema=None)
 
     def to_json(self) -> dict:
         return asdict(replace(self, schema=self.schema.jsonValue()))
@@ -65,4 +74,5 @@ class Version:
     @classmethod
     def from_json(cls, stored: dict) -> Version:
         parts = {name: [Part(**part) for part in stored[name]] for name in ("base", "changes")}
+        stored = {name: value for name, value in stored.items() if name != "name"}
         return cls(**{**stored, **parts, "schema": StructType.fromJson(stored["schema"])})

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reshelve.columns import ACTION, DELETED, ID, REASON, SEQ
 from reshelve.operators import feeds, verbs
-from reshelve.operators.lookup import STREAM_SALTS, Lookup
+from reshelve.operators.lookup import Lookup
 from reshelve.operators.skew import SALT, salt
-from reshelve.session import materialize
+from reshelve.session import materialize, parallelism
 from reshelve.sources import scroll
 from reshelve.storage.collection import Collection
 from reshelve.streaming.runner import for_each_batch, start
@@ -67,7 +67,7 @@ def hourly_progress(
     document_fact = f"NULL, NULL, {ID}, {SALT}"
     facts = (
         feed.where("sent_at IS NOT NULL")
-        .withColumn(SALT, salt([SEQ], STREAM_SALTS))
+        .withColumn(SALT, salt([SEQ], parallelism(feed.sparkSession)))
         .selectExpr(
             f"{hour} AS hour_start",
             f"if({ACTION} IN {verbs.ACTIONS}, {ACTION}, 'invalid') AS verb",
@@ -144,8 +144,10 @@ def match_answers(
         .withColumn("slots", F.sequence(_slot("received_at", length), _slot("due_at", length)))
         .selectExpr("* EXCEPT (slots)", "explode(slots) AS slot")
     )
-    taken = answers.where("http_status = 200").select(
-        SEQ, _slot("acked_at", length).alias("slot"), "acked_at", "attempt"
+    taken = (
+        answers.where("http_status = 200")
+        .dropDuplicates([SEQ, "attempt"])
+        .select(SEQ, _slot("acked_at", length).alias("slot"), "acked_at", "attempt")
     )
     confirmed = waiting.join(taken, [SEQ, "slot"]).where("acked_at BETWEEN received_at AND due_at")
     events = sent.unionByName(confirmed.drop("slot", "due_at"), allowMissingColumns=True)

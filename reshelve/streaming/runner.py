@@ -11,6 +11,7 @@ from reshelve.session import scratch_folder
 from reshelve.storage.files import Folder
 
 DELIVERIES = 3
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -80,22 +81,18 @@ class Replay:
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        batch_bytes = BATCH_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(f"{self._folder.path}/inbox")
 
 
-def rehearse(
-    start_query: Callable[..., StreamingQuery],
-    *tables: DataFrame,
-    after_first: Callable[[], object] | None = None,
-) -> None:
+def rehearse(start_query: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
     """Replay tables through a query, which stops after each delivery and restarts for the next.
 
-    `start_query` gets one stream per table. `after_first` runs during the first stop.
+    `start_query` gets one stream per table.
     """
     replays = [Replay(table) for table in tables]
     for number in range(DELIVERIES):
         for replay in replays:
             replay.deliver(number)
         start_query(*(replay.stream() for replay in replays)).awaitTermination()
-        if after_first and number == 0:
-            after_first()

@@ -1,7 +1,8 @@
 """Keep stored collections current from streams of documents or changes.
 
 A batch writes only the documents that it touches, and writing them again does no harm. So a
-batch that is repeated after a crash loses and doubles nothing.
+batch that is repeated after a crash loses and doubles nothing. Journals, parents and claims are
+partitioned by a hash of the id, so a batch also reads only the partitions of its own documents.
 """
 
 from collections.abc import Callable
@@ -17,11 +18,13 @@ from reshelve.errors import MissingCollectionError
 from reshelve.operators import compare, feeds, verbs
 from reshelve.operators.lookup import KeySet
 from reshelve.plans.migration import Migration, Transform
+from reshelve.session import materialize
 from reshelve.storage.collection import Collection
 from reshelve.streaming.runner import for_each_batch
 
 # The journal is rewritten without its obsolete changes whenever it has this many folders.
 MAX_JOURNAL_FOLDERS = 32
+DEFAULT_PARTITIONS = 16
 
 PARENT = "parent_key"
 
@@ -61,12 +64,16 @@ class FeedFollower:
     from them and from the source as it was at the start. Invalid changes go to the journal's
     quarantine. `target` may be the source itself. `transform` reshapes the resulting documents,
     which have a `last_seq`; it must keep their rows and any columns that it does not know.
+
+    Create the source with `partitions`, or every batch has to scan it. If the target starts empty,
+    set `backfill_slices`: each batch then also copies one such slice of the untouched documents.
     """
 
     source: Collection
     target: Collection
     journal: Collection
     transform: Transform = lambda documents: documents
+    backfill_slices: int = 0
 
     def follow(
         self, feed: DataFrame, checkpoint: str, interval: str | None = None
@@ -74,22 +81,30 @@ class FeedFollower:
         """Start following the feed. Fails at once if there is no target."""
         if not self.target.exists():
             raise MissingCollectionError(f"there is no target {self.target.name!r}")
-        start = {"source_version": self.source.version().number}
-        self.journal.create(feed.schema, key=(), settings=start)
+        origin = self.source.version()
+        settings = {
+            "source_version": origin.number,
+            "partitions": origin.n_partitions or DEFAULT_PARTITIONS,
+            "partition_by": origin.partition_key,
+        }
+        self.journal.create(feed.schema, key=(), settings=settings)
         return for_each_batch(feed, partial(self._apply, checkpoint), checkpoint, interval)
 
-    def backfill(self) -> None:
-        """Copy the source documents that no change has touched. Run it while `follow` is stopped.
+    def backfill(self, max_slices: int | None = None) -> None:
+        """Copy further slices of the source. Call it only while `follow` is stopped.
 
-        The touched ones are the stream's business, so none is overwritten or revived.
+        Documents that a change has touched are left out, so none is overwritten or revived.
         """
-        before, journal = self.target.version(), self.journal.version()
-        original = self.source.read(self.source.version(journal.settings["source_version"]))
-        touched = self.journal.read(journal).select(*before.key).distinct()
-        untouched = original.join(touched, list(before.key), "left_anti")
+        journal = self.journal.version()
+        origin = self.source.version(journal.settings["source_version"])
         no_seq = F.lit(None).cast(journal.schema[SEQ].dataType)
-        copies = self.transform(untouched.withColumn(feeds.LAST_SEQ, no_seq))
-        self.target.upsert(copies, onto=before)
+        done, count = self.target.version().progress.get("backfill", (0, self.backfill_slices))
+        for number in range(done, count)[:max_slices]:
+            touched = self.journal.read_slice(number, count, journal).select(*origin.key).distinct()
+            original = self.source.read_slice(number, count, origin)
+            untouched = original.join(touched, list(origin.key), "left_anti")
+            copies = self.transform(untouched.withColumn(feeds.LAST_SEQ, no_seq))
+            self.target.upsert(copies, {"backfill": (number + 1, count)})
 
     def rejects(self) -> DataFrame:
         """Each invalid change, once."""
@@ -105,47 +120,61 @@ class FeedFollower:
             checked = batch.withColumn(REASON, feeds.invalid_reason())
             journal = self.journal.append(checked, progress={checkpoint: batch_id})
 
-        touched = KeySet(feeds.valid_changes(batch).select(*key))
-        changes = touched.pick(self.journal.read(journal), spread_by=[SEQ])
-        original = self.source.read(origin, touched.keys).drop(feeds.LAST_SEQ)
+        touched = KeySet(feeds.valid_changes(batch).select(*key)).keys
+        changes = materialize(self.journal.read(journal, touched), "touched-changes")
+        original = self.source.read(origin, touched).drop(feeds.LAST_SEQ)
         self.target.upsert(self.transform(feeds.fold(changes, original, key)))
+        self.backfill(max_slices=1)
 
 
 def follow_split(
     feed: DataFrame,
     children_of: Callable[[DataFrame], DataFrame],
     parents: Collection,
+    claims: Collection,
     children: Collection,
     checkpoint: str,
     interval: str | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> StreamingQuery:
     """Keep `children` equal to the split of the parents that a feed indexes and deletes.
 
     `children_of` maps parents, which have `parent_key` and `seq`, to children with their own
     `_id`, their `_position`, and those two columns. Among children with one id the latest parent
-    wins, then the later position. `parents` keeps the last change of each parent, so that the
-    loser of a collision can return when the winner goes. Both collections are created if need be.
+    wins, then the later position. `parents` keeps the last change of each parent, and `claims` the
+    ids that it asks for, so that the loser of a collision can return when the winner goes. Only
+    changed parents and winners are ever split. The three collections are created if need be.
     """
     whole = feed.where(f"{ID} IS NOT NULL AND {ACTION} IN ('index', 'delete')")
 
-    def claims(changes: DataFrame) -> DataFrame:
+    def split(changes: DataFrame) -> DataFrame:
         return children_of(changes.where(f"{ACTION} = 'index'").withColumn(PARENT, F.col(ID)))
 
+    def claims_of(changes: DataFrame) -> DataFrame:
+        return split(changes).select(ID, SEQ, F.col(POSITION).alias("position"), PARENT)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = KeySet(batch.select(ID)).keys
+        stored = materialize(parents.read(keys=KeySet(batch.select(ID)).keys), "old-parents")
         latest = verbs.collapse(batch, [ID], F.col(SEQ), "index").drop(CLAIMS)
-        parents.upsert(compare.newer_documents(latest, parents.read(keys=touched), SEQ))
-
-        # Each id that a touched parent holds or claims is contested afresh by all parents. A
-        # deletion takes part with the lowest rank, and so wins if no parent is left to claim it.
-        held = children.read().join(touched.toDF(PARENT), PARENT, "left_semi")
-        affected = KeySet(held.select(ID).union(claims(batch).select(ID)))
-        rivals = affected.pick(claims(parents.read()), spread_by=[SEQ]).unionByName(
-            affected.rows.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
-        )
-        children.upsert(verbs.collapse(rivals, [ID], F.struct(SEQ, POSITION), "index"))
-
-    parents.create(whole.schema)
-    if not children.exists():
-        children.create(document_schema(claims(parents.read())))
+        newer = materialize(compare.newer_documents(latest, stored, SEQ), "new-parents")
+        withdrawn = claims_of(stored.join(newer, ID, "left_semi")).withColumn(DELETED, F.lit(True))
+        changed = claims_of(newer).unionByName(withdrawn, allowMissingColumns=True)
+        claims.upsert(changed)
+
+        affected = KeySet(changed.select(ID))
+        best = F.max(F.struct(SEQ, "position", PARENT)).alias("best")
+        winners = claims.read(keys=affected.keys).groupBy(ID).agg(best).select(ID, "best.*")
+        winners = materialize(winners.withColumnRenamed("position", POSITION), "winners")
+        unchanged = winners.select(F.col(PARENT).alias(ID)).join(newer, ID, "left_anti")
+        owners = newer.unionByName(parents.read(keys=KeySet(unchanged).keys))
+        won = split(owners).join(winners, [ID, SEQ, POSITION], "left_semi")
+        vacated = affected.rows.join(winners, ID, "left_anti").withColumn(DELETED, F.lit(True))
+        children.upsert(won.unionByName(vacated, allowMissingColumns=True))
+        # Parents come last: until they are written, a repeated batch does all of the above again.
+        parents.upsert(newer)
+
+    layout = {"partitions": partitions, "partition_by": [ID]}
+    parents.create(whole.schema, settings=layout)
+    claims.create(claims_of(whole).schema, [ID, SEQ, "position"], layout)
+    children.create(document_schema(split(whole)))
     return for_each_batch(whole, update, checkpoint, interval)
