@@ -1,22 +1,38 @@
 """Act on the stored migration plans: describe, create, copy, and move aliases."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reshelve.columns import COLLECTION_KEY, DUMP_KEY, SOURCE
+from reshelve.functions import json_text, variants
 from reshelve.jobs.tables import SCHEMAS, read_table, table_path
-from reshelve.operators import mappings
+from reshelve.operators import mappings, schemaless, typed_tables
+from reshelve.operators.callbacks import Callback
 from reshelve.operators.python_rows import from_records
 from reshelve.plans import indices
 from reshelve.plans.settings import Plan, of_type, run_plan
 from reshelve.storage.store import Store
 
-CONCURRENT_PLANS = 8
+CONCURRENT_RUNS = 8
 PLAN_REPORT = """plan_id bigint, status string, matched bigint, skipped bigint, rejected bigint,
     applied bigint, target_rows bigint"""
+SERIES_REPORT = """plan_id bigint, status string, report struct<matched: bigint, processed: bigint,
+    dropped: bigint, emitted: bigint, rejected: bigint, superseded: bigint, written: bigint>"""
+FIELD_REPORT = """_index string, _type string, field_path string, field_type string,
+    n_values bigint, max_value double, n_misfits bigint"""
+TYPE_PATCH = """{"properties": {
+    "score": {"type": "float"},
+    "age": {"type": "byte"},
+    "legs": {"properties": {"nights": {"type": "short"}}},
+    "address": {"properties": {"zip": {"type": "integer"}}},
+    "nick": {"type": "keyword"},
+    "votes": {"type": "flattened"}
+}}"""
 
 
 def describe_collections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +57,7 @@ def create_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_copy_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each stored plan that has no query, on a private copy of its target, and report on it.
 
-    The copies share the files of the dump, so a run costs only what it reads and changes.
+    An update replaces a stored body that is not an object.
     """
     original, listed = _loaded_dump(spark, data_dir)
     stored_plans = read_table(spark, data_dir, "migration_plans").where("search_query IS NULL")
@@ -49,8 +65,10 @@ def run_copy_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     def rehearse(plan: Plan) -> dict:
         private = Store.scratch(spark, f"plan-{plan.plan_id}")
         if plan.to_index in listed:
-            private.collection(plan.to_index).clone(original.collection(plan.to_index))
-        return _run_and_report(plan, original, private)
+            target = original.collection(plan.to_index)
+            documents, definition = of_type(target.read(), plan.to_type), target.version().settings
+            private.save(plan.to_index, documents, indices.INDEX_KEY, definition)
+        return _run_and_report(replace(plan, repair=True), original, private)
 
     return _rehearse_all(stored_plans, rehearse)
 
@@ -72,6 +90,67 @@ def run_query_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rehearse_all(stored_plans, rehearse)
 
 
+def marking_callback(plan: Plan) -> Callback:
+    """Note a document's id under a key that names the plan. Empty bodies stay empty."""
+    mark = f"plan_{plan.plan_id}"
+    return lambda body, doc_id: body and {**body, mark: doc_id}
+
+
+def run_plan_series(
+    spark: SparkSession, data_dir: str, callback_for: Callable[[Plan], Callback] = marking_callback
+) -> DataFrame:
+    """Run the stored plans that have no query one after another on one store, with a callback.
+
+    Returns the final documents. The collection 'plan_report' gets each plan's status and counts.
+    """
+    store, listed = _loaded_dump(spark, data_dir)
+    reports, outcomes = Store.scratch(spark, "reports"), []
+    stored_plans = read_table(spark, data_dir, "migration_plans").where("search_query IS NULL")
+    for row in indices.settings_rows(stored_plans, "plan_id"):
+        plan = Plan(**row.asDict(), record_plan_id=True)
+        # An index that has documents but is not in the catalog is no target.
+        targets = store if plan.to_index in listed else Store.scratch(spark, "nowhere")
+        outcome = run_plan(plan, store, targets, callback_for(plan))
+        outcomes.append({"plan_id": plan.plan_id, **asdict(outcome)})
+    reports.save("plan_report", from_records(spark, outcomes, SERIES_REPORT), ["plan_id"])
+
+    schema = f"_index string, {indices.INDEX_SCHEMA.toDDL()}, plan_id bigint"
+    documents = from_records(spark, [], schema)
+    if names := store.collection_names():
+        documents = documents.unionByName(store.read(names, "_index"), allowMissingColumns=True)
+    top_keys = F.sort_array(F.map_keys(variants.members(schemaless.BODY)))
+    return schemaless.with_body(documents).select(
+        *DUMP_KEY, F.col("plan_id").alias("last_plan_id"), top_keys.alias("top_keys"), SOURCE
+    )
+
+
+def load_collections_by_mapping(
+    spark: SparkSession, data_dir: str, patch: str = TYPE_PATCH
+) -> DataFrame:
+    """Make a typed table of each collection by its patched mapping, and report on every field.
+
+    A table is named by the JSON list of its index and type.
+    """
+    overlay = json_text.load_object(patch)
+    if overlay is None:
+        raise ValueError("the patch must be a JSON object")
+    (store, _), tables = _loaded_dump(spark, data_dir), Store.scratch(spark, "typed")
+
+    def load(collection: Row) -> list[dict]:
+        index = store.collection(collection["_index"])
+        declared = json_text.load_object(index.version().settings.get("mappings")) or {}
+        mapping = json_text.merge(declared.get(collection["_type"]), overlay)
+        fields = typed_tables.declared_fields(mapping) or []
+        typed = typed_tables.to_table(of_type(index.read(), collection["_type"]), fields)
+        table = tables.save(json_text.dump(list(collection)), typed)
+        report = typed_tables.field_report(table.read(), table.rejects(), fields)
+        return [collection.asDict() | figures for figures in report]
+
+    collections = read_table(spark, data_dir, "raw_docs").select(*COLLECTION_KEY).distinct()
+    reports = _concurrently(spark, load, indices.settings_rows(collections, "_index"))
+    return from_records(spark, [row for report in reports for row in report], FIELD_REPORT)
+
+
 def switch_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each plan's alias from its source to its target, and list what readers then reach."""
     store, listed = _loaded_dump(spark, data_dir)
@@ -111,12 +190,14 @@ def _rehearse_all(stored_plans: DataFrame, rehearse: Callable[[Plan], dict]) ->
     """Run several plans at a time. No alias is moved, since all runs may share a source store."""
     spark = stored_plans.sparkSession
     rows = indices.settings_rows(stored_plans.drop("alias_name"), "plan_id")
-    with ThreadPoolExecutor(CONCURRENT_PLANS) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(spark)(rehearse), Plan(**row.asDict()))
-            for row in rows
-        ]
-        return from_records(spark, [run.result() for run in runs], PLAN_REPORT)
+    reports = _concurrently(spark, rehearse, (Plan(**row.asDict()) for row in rows))
+    return from_records(spark, reports, PLAN_REPORT)
+
+
+def _concurrently(spark: SparkSession, run: Callable, arguments: Iterable) -> list:
+    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(run), one) for one in arguments]
+        return [one.result() for one in runs]
 
 
 def _run_and_report(plan: Plan, source: Store, target: Store) -> dict:

@@ -1,18 +1,43 @@
 """Profile, repair and reshape the dump of schemaless collections."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshelve.columns import COLLECTION_KEY, DUMP_KEY, EMPTY, ID, ORIGIN, POSITION, REASON, SOURCE
+from reshelve.columns import (
+    ACTION,
+    COLLECTION_KEY,
+    DUMP_KEY,
+    EMPTY,
+    ID,
+    ORIGIN,
+    POSITION,
+    REASON,
+    SOURCE,
+)
 from reshelve.functions import variants
-from reshelve.jobs.tables import read_spread, read_table
-from reshelve.jobs.workspace import saved, stored_copy
-from reshelve.operators import callbacks, mappings, profiling, schemaless
+from reshelve.jobs.tables import SCHEMAS, read_spread, read_table
+from reshelve.jobs.workspace import empty_collection, saved, stored_copy
+from reshelve.operators import body_queries, callbacks, mappings, profiling, schemaless
 from reshelve.plans.migration import Migration
+from reshelve.storage.store import Store
 
 # What `far` holds before the document's id.
 STAMP_PREFIX = "FAAAAAAR"
 REVIEW_SCHEMA = "id bigint, score double, verified boolean, posted timestamp_ntz, remark string"
+WORTH_KEEPING = """{
+    "query": {"bool": {
+        "should": [
+            {"range": {"score": {"gte": 4.5}}},
+            {"range": {"legs.nights": {"gt": 10}}},
+            {"match": {"tags": "Île"}}
+        ],
+        "must_not": [{"term": {"state": "cancelled"}}, {"term": {"opt_in": false}}]
+    }},
+    "_source": ["id", "tags", "address.town", "legs.nights"]
+}"""
 
 
 def stamp_fields_in_place(
@@ -32,8 +57,8 @@ def stamp_fields_in_place(
     stamping = Migration(transform=lambda docs: callbacks.map_documents(docs, stamp, key=DUMP_KEY))
     stamping.run(dump, dump)
     return (
-        dump.read()
-        .withColumn("members", variants.members(variants.parse(spark, SOURCE)))
+        schemaless.with_body(dump.read())
+        .withColumn("members", variants.members(schemaless.BODY))
         .selectExpr(
             *DUMP_KEY,
             "string(members['far']) AS far",
@@ -76,6 +101,42 @@ def flat_map_documents(
     return table.read().unionByName(without_id, allowMissingColumns=True).drop(REASON)
 
 
+def migrate_with_callback(
+    spark: SparkSession,
+    data_dir: str,
+    callback: callbacks.Callback = split_legs,
+    actions: Sequence[str] = ("index", "create"),
+) -> DataFrame:
+    """Write what a callback makes of every document by its new id, once under each action.
+
+    Of results with one id, `index` keeps the last and `create` the first.
+    """
+    transform = partial(callbacks.flat_map_documents, callback=callback, key=DUMP_KEY)
+    provenance = {"parent_key": F.col(ORIGIN), "leg_pos": F.col(POSITION)}
+    migrations = [Migration(transform=transform, action=a, provenance=provenance) for a in actions]
+    source, store = read_spread(spark, data_dir, "raw_docs"), Store.scratch(spark, "migrated")
+    schema = transform(source).withColumns(provenance).select(*DUMP_KEY, *provenance, SOURCE).schema
+    for migration in migrations:
+        target = store.collection(migration.action)
+        target.create(schema, DUMP_KEY)
+        migration.run(source, target)
+    return store.read(actions, ACTION)
+
+
+def copy_schemaless_by_request(
+    spark: SparkSession, data_dir: str, request: str = WORTH_KEEPING
+) -> DataFrame:
+    """Copy the documents that a JSON search request selects, cut down to its list of fields."""
+    search = body_queries.to_request(request)
+    cut = partial(body_queries.select_fields, paths=search.fields, key=DUMP_KEY)
+    migration = Migration(
+        where=search.where, transform=schemaless.pass_objects if search.fields is None else cut
+    )
+    target = empty_collection(spark, "selected", SCHEMAS["raw_docs"], DUMP_KEY)
+    migration.run(read_table(spark, data_dir, "raw_docs"), target)
+    return profiling.with_scalar_counts(target.read()).select(*DUMP_KEY, "n_scalars", SOURCE)
+
+
 def init_schema(
     spark: SparkSession, data_dir: str, type_name: str = "review", schema: str = REVIEW_SCHEMA
 ) -> DataFrame:

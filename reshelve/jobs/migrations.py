@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.columns import CLAIMS, ID, REASON
-from reshelve.functions import history, nested
+from reshelve.functions import history, nested, schemas
 from reshelve.jobs import sales
 from reshelve.jobs.tables import SCHEMAS, read_spread, read_table, table_path
-from reshelve.jobs.workspace import bucketed_copy, empty_collection, stored_copy
-from reshelve.operators import results, verbs
+from reshelve.jobs.workspace import bucketed_copy, empty_collection, key_partitions, stored_copy
+from reshelve.operators import flattening, results, verbs
 from reshelve.operators.paging import Page
 from reshelve.plans import moves
 from reshelve.plans.migration import Migration
@@ -24,6 +24,16 @@ SCHEMA_PATCH = """
     added boolean
 """
 
+# The relational tables of a sale: the list that each is made from, and its renamed columns.
+FLAT_TABLES = {
+    "sales": ("", {}),
+    "units": ("bus", {}),
+    "locales": ("bus.locales", {}),
+    "images": ("bus.locales.images", {"value": "image"}),
+    "criteria": ("bus.locales.criteria_filters", {}),
+    "history": ("tech_histo", {"code": "history_code"}),
+}
+
 
 def copy_unpublished_sales(
     spark: SparkSession,
@@ -138,7 +148,9 @@ def rekey_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_migration(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
     """Add a history entry to every sale exactly once, although the run is stopped and restarted."""
-    collection = stored_copy(spark, data_dir, "sale_docs")
+    layout = {"partitions": key_partitions(spark, data_dir, "sale_docs")}
+    documents = read_table(spark, data_dir, "sale_docs")
+    collection = Store.scratch(spark, "sale_docs").save("sale_docs", documents, settings=layout)
     migration = Migration(
         transform=lambda docs: docs.withColumn(history.HISTORY, history.appended(9, "v9"))
     )
@@ -161,6 +173,20 @@ def copy_across_stores(
     return restore.save("sale_restored", dumped.read()).read()
 
 
+def flatten_sales_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales as flat, linked tables for a relational target, and read them all back.
+
+    Each table scans only its own fields, so together they read the source about once.
+    """
+    store, schema = Store.scratch(spark, "relational"), schemas.as_schema(SCHEMAS["sale_docs"])
+    for name, (list_path, renamed) in FLAT_TABLES.items():
+        needed = schemas.keep_paths(schema, [ID, *flattening.own_paths(schema, list_path)])
+        rows = flattening.flat_table(read_table(spark, data_dir, "sale_docs", needed), list_path)
+        table = store.save(name, rows.withColumnsRenamed(renamed), [ID, "item_path"])
+        table.report("flattening", {"rows": table.version().written})
+    return store.read(list(FLAT_TABLES), "table_name").drop("parent_path")
+
+
 def rebuild_and_switch_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild 'sale' as 'sale_v2', and show what readers of its alias see afterwards."""
     store = Store.scratch(spark, "rebuild")
