@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 def table(data_dir, name):
@@ -87,6 +88,22 @@ def shuffled_columns(frame):
     return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
 
 
+def largest_partition(frame):
+    sizes = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*"))).collect()
+    return max(size for _, size, _ in sizes)
+
+
+def counting_reads(frame, counter):
+    """The same rows, which add to the accumulator `counter` whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)
+
+
 def escaped(key):
     """One step of a JSON pointer."""
     return "/" + str(key).replace("~", "~0").replace("/", "~1")

@@ -1,27 +1,21 @@
 """What jobs leave in their stores besides the result: reports, quarantines, models and maps."""
 
-from pathlib import Path
+from statistics import mean
 
 import pytest
 
-from reshelve import Store
-from reshelve.jobs import enrichment, migrations, splits, traffic
-from reshelve.session import CHECKPOINT_DIR
+from reshelve.jobs import changes, enrichment, migrations, splits, streams, traffic, versions
+from reshelve.jobs.sales import MARKETS
+from reshelve.operators.verbs import ACTIONS
 from tests.helpers import assert_same_rows, records, table, tuples
 
 
-@pytest.fixture
-def left_behind(spark):
-    """Find a collection by name among the stores that the test's jobs made."""
-    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
-    older = set(scratch.iterdir())
-
-    def find(name):
-        roots = {folder.parents[1] for folder in scratch.glob(f"*/collections/@{name}")}
-        (root,) = roots - older
-        return Store(spark, str(root)).collection(name)
-
-    return find
+def invalid_changes(data_dir):
+    return {
+        (change["seq"], "missing_id" if change["_id"] is None else "unknown_action")
+        for change in table(data_dir, "bulk_changes")
+        if change["_id"] is None or change["bulk_action"] not in ACTIONS
+    }
 
 
 def test_the_split_reports_what_its_dry_run_foretold(spark, awkward_dir, left_behind):
@@ -63,3 +57,65 @@ def test_the_stored_cost_model_gives_the_returned_predictions(spark, awkward_dir
     model = left_behind("request_size").version().settings["model"]
     terms = [weight * row[name] for name, weight in model["weights"].items()]
     assert row.predicted_ms == pytest.approx(model["intercept"] + sum(terms))
+
+
+def test_the_cost_model_reports_its_error_on_later_requests(spark, sample_dir, left_behind):
+    later = traffic.learn_bulk_cost(spark, sample_dir).where("NOT is_training").dropna().collect()
+    (report,) = left_behind("request_size").reports()
+    errors = [abs(row.took_ms - row.predicted_ms) for row in later]
+    assert report["mean_absolute_error_ms"] == pytest.approx(mean(errors))
+
+
+def test_undelivered_changes_are_filed_whole_under_their_decision(spark, awkward_dir, new_folder):
+    decisions = dict(tuples(changes.resend_failed_changes(spark, awkward_dir), "seq", "decision"))
+    filed = spark.read.parquet(f"{new_folder('undelivered-*')}/decision=resend")
+    expected = {
+        change["seq"]: {name: change[name] for name in ("seq", "_id", "title", "bus")}
+        for change in table(awkward_dir, "bulk_changes")
+        if decisions.get(change["seq"]) == "resend"
+    }
+    assert expected
+    assert_same_rows(records(filed.select("seq", "_id", "title", "bus")), expected.values())
+
+
+def test_the_cleaned_feed_quarantines_each_invalid_change_once(spark, awkward_dir, new_folder):
+    streams.stream_enrich_changes(spark, awkward_dir)
+    quarantine = spark.read.parquet(new_folder("clean-feed-*")).where("verdict = 'invalid'")
+    assert tuples(quarantine, "seq", "_reason") == invalid_changes(awkward_dir) != set()
+
+
+def test_the_export_lists_the_changes_that_it_left_out(spark, awkward_dir, left_behind):
+    traffic.export_bulk_files(spark, awkward_dir)
+    assert tuples(left_behind("left_out").read(), "seq", "reason") == invalid_changes(awkward_dir)
+
+
+def test_routing_reports_the_published_units_without_an_id(spark, sample_dir, left_behind):
+    splits.split_enrich_and_route(spark, sample_dir)
+    expected = {
+        (sale["_id"], place)
+        for sale in table(sample_dir, "sale_docs")
+        for place, unit in enumerate(sale["bus"] or [])
+        if unit and unit["active"] == "published"
+        if sale["id"] is None or unit["bu"] not in MARKETS
+    }
+    unrouted = left_behind("unrouted_unit")
+    assert tuples(unrouted.read(), "_id", "unit_pos") == expected
+    assert unrouted.reports() == [{"title": "routing", "unrouted": len(expected)}]
+
+
+def test_enrichment_reports_the_sales_without_a_provider(spark, awkward_dir, left_behind):
+    enrichment.enrich_with_provider(spark, awkward_dir)
+    known = {provider["provider_id"] for provider in table(awkward_dir, "providers")}
+    unmatched = sum(sale["provider_id"] not in known for sale in table(awkward_dir, "sale_docs"))
+    assert left_behind("sale").reports() == [{"title": "enrichment", "unmatched": unmatched}]
+
+
+def test_pending_versions_are_reported_one_by_one(spark, awkward_dir, left_behind):
+    versions.apply_pending_versions(spark, awkward_dir)
+    codes = [
+        {entry["code"] for entry in sale["tech_histo"] or [] if entry}
+        for sale in table(awkward_dir, "sale_docs")
+    ]
+    expected = {f"version_{n}": sum(n not in had for had in codes) for n in (1, 2, 3)}
+    report = left_behind("sale_docs").reports()[-1]
+    assert report == {"title": "versions", "documents": len(codes), **expected}

@@ -7,7 +7,7 @@ from reshelve.errors import RepeatedKeyError
 from reshelve.operators.lookup import KeySet, Lookup
 from reshelve.operators.running import OrderedGroups, number_rows
 from reshelve.operators.skew import spread_join
-from tests.helpers import assert_same_rows, plan_of, shuffled_columns
+from tests.helpers import assert_same_rows, largest_partition, plan_of, shuffled_columns
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 ROWS = 6000
@@ -20,8 +20,7 @@ def rows(spark):
 
 
 def largest_share(frame):
-    sizes = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*"))).collect()
-    return max(size for _, size, _ in sizes) / ROWS
+    return largest_partition(frame) / ROWS
 
 
 def test_running_aggregates_equal_plain_windows(rows):

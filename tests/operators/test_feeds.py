@@ -6,7 +6,7 @@ import pytest
 
 from reshelve.operators import feeds, verbs
 from reshelve.plans import feed_writes
-from tests.helpers import tuples
+from tests.helpers import counting_reads, tuples
 
 BODY = "a int, inner struct<b: int, deeper: struct<c: int>>"
 FEED = f"seq long, bulk_action string, _id string, {BODY}"
@@ -95,3 +95,15 @@ def test_dropping_obsolete_changes_is_safe_whatever_arrives_later(spark):
     assert len(kept) < len(early) / 2
     for arriving in ([], late[:20], late):
         assert one_by_one([*kept, *arriving], STORED)[0] == one_by_one(early + arriving, STORED)[0]
+
+
+@pytest.mark.parametrize("action", [*verbs.ACTIONS, None])
+def test_a_feed_is_read_at_most_twice(spark, store, action):
+    rows, n_read = made_up_feed(0), spark.sparkContext.accumulator(0)
+    feed = counting_reads(spark.createDataFrame(rows, FEED), n_read)
+    target = store.save("target", spark.createDataFrame([("0", 0, None)], f"_id string, {BODY}"))
+    if action:
+        feed_writes.apply_one_action(target, feed, action)
+    else:
+        feed_writes.apply_feed(target, feed)
+    assert len(rows) <= n_read.value <= 2 * len(rows)

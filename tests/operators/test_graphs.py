@@ -1,7 +1,9 @@
 from collections import defaultdict
 
+import pytest
+
 from reshelve.operators import graphs
-from tests.helpers import tuples
+from tests.helpers import largest_partition, tuples
 
 
 def test_long_chains_merging_chains_and_cycles(spark):
@@ -20,3 +22,42 @@ def test_components_of_a_long_path_and_a_large_star(spark):
     for node, component in sorted(graphs.connected_components(links).collect()):
         members[component].append(node)
     assert list(members.values()) == [[-2, -1], list(range(301)), list(range(1000, 3000))]
+
+
+@pytest.fixture
+def hub(spark):
+    """Half of all links lead to one node. Spark's skew thresholds shrink with the data."""
+    names = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    session = spark.newSession()
+    for name in names:
+        session.conf.set(f"spark.sql.adaptive.{name}", "8k")
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session.range(1, 40_001, 1, 16).selectExpr("id", "if(id % 2 = 0, 10000000, -id)")
+
+
+def test_no_task_follows_all_moves_into_a_hub(hub, monkeypatch):
+    store, largest = graphs.materialize_measured, []
+
+    def measured(rows, *label, **measures):
+        largest.append(largest_partition(rows))
+        return store(rows, *label, **measures)
+
+    monkeypatch.setattr(graphs, "materialize_measured", measured)
+    assert graphs.follow_chains(hub.toDF("start", "end")).where("hops = 1").count() == 40_000
+    assert max(largest) < 0.2 * 40_000
+
+
+def test_no_task_relabels_all_links_of_a_hub(hub, monkeypatch):
+    relabel, largest = graphs.relabelled, []
+
+    def measured(links, labels):
+        largest.append(largest_partition(relabel(links, labels)))
+        return relabel(links, labels)
+
+    monkeypatch.setattr(graphs, "relabelled", measured)
+    components = graphs.connected_components(hub.toDF("a", "b"))
+    assert components.select("component").distinct().count() == 20_001
+    assert max(largest) < 0.2 * 40_000

@@ -4,10 +4,12 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from reshelve import Migration, Page, Report
-from reshelve.errors import MissingCollectionError, SchemaConflictError
+from reshelve.errors import MissingCollectionError, RepeatedKeyError, SchemaConflictError
 from reshelve.jobs import sales
 from reshelve.operators import callbacks, results
 from reshelve.plans.migration import addressed
+from reshelve.plans.resumable import run_resumable
+from reshelve.storage import collection as collection_module
 from tests.helpers import shuffled_columns, tuples
 
 FLAT = "_id string, a int, b string"
@@ -138,10 +140,10 @@ def test_in_place_keeps_the_documents_that_a_transform_leaves_out(target):
     assert tuples(target.read()) == {("1", 0, "x"), ("2", 20, "y")}
 
 
-def test_a_whole_rewrite_in_place_leaves_nothing_to_merge(target):
-    Migration(transform=lambda docs: docs.withColumn("a", F.lit(0))).run(target, target)
-    assert not target.version().changes
-    assert tuples(target.read()) == {("1", 0, "x"), ("2", 0, "y")}
+def test_writing_as_many_rows_as_are_stored_drops_none_of_them(target):
+    renumber = Migration(transform=lambda docs: docs.withColumn("_id", F.col("a").cast("string")))
+    renumber.run(target, target)
+    assert tuples(target.read(), "_id") == {("1",), ("2",), ("10",), ("20",)}
 
 
 def test_a_callback_runs_once_per_document(spark, source, target):
@@ -155,7 +157,7 @@ def test_a_callback_runs_once_per_document(spark, source, target):
         transform=lambda docs: callbacks.flat_map_documents(docs, callback, "a int"),
         action="create",
     )
-    assert migration.run(source, target) == Report(2, 2, 0, 6, 3, 1, 2)
+    assert migration.run(source, target) == Report(2, 2, 0, 6, 4, 0, 2)
     assert calls.value == 2
 
 
@@ -202,3 +204,34 @@ def test_a_patch_is_the_whole_schema_of_a_schemaless_source(spark, blank):
     )
     assert tuples(blank.read()) == {("1", 7)}
     assert tuples(blank.rejects(), "_id", "_raw", "_reason") == {(*texts[1], "n")}
+
+
+def test_a_join_that_repeats_an_id_fails_and_loses_nothing(spark, store):
+    stored = {("1", 1, "a"), ("2", 2, "b"), ("3", 3, "c")}
+    collection = store.save("sale", spark.createDataFrame(list(stored), FLAT))
+    lookup = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "a int, extra string")
+    with pytest.raises(RepeatedKeyError, match="'_id': '1'"):
+        Migration(transform=lambda docs: docs.join(lookup, "a")).run(collection, collection)
+    assert tuples(collection.read()) == stored
+
+
+def test_a_resumable_run_on_one_file_stops_part_way(spark, store):
+    collection = store.save("one", spark.range(0, 400, 1, 1).selectExpr("string(id) _id", "0 AS n"))
+    count_up = Migration(transform=lambda docs: docs.withColumn("n", F.col("n") + 1))
+    assert run_resumable("up", count_up, collection, collection, steps=2, stop_after=1) == 1
+    assert 150 < collection.read().where("n = 1").count() < 250
+    assert run_resumable("up", count_up, collection, collection, steps=2) == 0
+    assert tuples(collection.read()) == {(str(n), 1) for n in range(400)}
+
+
+def test_a_misfit_keeps_its_original_value_in_the_quarantine(source, blank):
+    Migration(schema_patch="b int").run(source, blank)
+    assert tuples(blank.rejects(), "_id", "_reason", "_raw") == {
+        ("3", "wrong_type:b", '{"a":30,"b":"z"}')
+    }
+
+
+def test_a_write_too_large_to_merge_cheaply_is_compacted(source, target, monkeypatch):
+    monkeypatch.setattr(collection_module, "MAX_BROADCAST_BYTES", 0)
+    Migration().run(source, target)
+    assert target.version().size == 3

@@ -107,3 +107,46 @@ def test_created_targets_are_stored_and_not_created_again(spark, store, sample_d
         }
         assert store.collection(row.to_index).read().isEmpty()
     assert indices.create_targets(store, plans, catalog).where("outcome = 'created'").isEmpty()
+
+
+def memos(spark, store, name, type_name, *bodies):
+    rows = [(type_name, str(n), body) for n, body in enumerate(bodies)]
+    return store.save(name, spark.createDataFrame(rows, indices.INDEX_SCHEMA), indices.INDEX_KEY)
+
+
+def test_a_delete_plan_judges_fields_that_no_mapping_declares(spark, store):
+    memos(spark, store, "old", "memo", '{"state":"ok"}', '{"state":"bad"}')
+    target = memos(spark, store, "new", "note", "{}", "{}")
+    delete = NAMES | {"bulk_action": "delete"}
+    assert run_plan(Plan(**delete, search_query='{"size":5}'), store).status == "bad_query"
+    query = '{"bool":{"must_not":{"term":{"state":"ok"}}}}'
+    assert run_plan(Plan(**delete, search_query=query), store).status == "done"
+    assert tuples(target.read(), "_id") == {("0",)}
+
+
+def test_a_field_list_and_a_splitting_callback_on_schemaless_documents(store, target):
+    def split(body, doc_id):
+        return [{"id": f"{doc_id}-{n}", **body} for n in range(2)]
+
+    plan = Plan(**NAMES, search_query='{"query":{"term":{"n":1}},"_source":["a.y"]}')
+    assert run_plan(plan, store, callback="split").status == "bad_callback"
+    assert run_plan(plan, store, callback=split).report.written == 2
+    assert ("1-1", '{"id":"1-1","a":{"y":2}}') in tuples(target.read(), "_id", "_source")
+
+
+def test_colliding_schemaless_updates_all_take_effect(store, target):
+    run_plan(Plan(**NAMES, bulk_action="update"), store, callback=lambda b, _: [{"id": 1, **b}])
+    (merged,) = target.read().collect()
+    assert json.loads(merged["_source"]) == {"a": {"x": 1, "y": 2}, "id": 1, "n": 2}
+
+
+@pytest.mark.parametrize(
+    "declared, status", [("long", "bad_patch"), ("geo_shape", "bad_patch"), ("float", "done")]
+)
+def test_a_patch_is_applied_whole_or_refused(spark, store, declared, status):
+    documents = spark.createDataFrame([("1", "3.5")], "_id string, n string")
+    store.save("old", documents)
+    target = store.save("new", documents)
+    patch = json.dumps({"properties": {"n": {"type": declared}}})
+    assert run_plan(Plan(**NAMES, mapping_patch=patch), store).status == status
+    assert target.read().dtypes[1] == ("n", declared if status == "done" else "string")

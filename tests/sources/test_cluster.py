@@ -8,6 +8,7 @@ import urllib.request
 import pytest
 
 from reshelve.errors import ClusterError, MissingCollectionError
+from reshelve.operators.callbacks import flat_map_documents
 from reshelve.plans.transfer import transfer
 from reshelve.sources.cluster import HttpTransport, SearchIndex
 from tests.helpers import tuples
@@ -37,8 +38,8 @@ def page(*ids, total=3):
     )
 
 
-def items(*statuses):
-    return 200, json.dumps({"items": [{"index": {"status": status}} for status in statuses]})
+def items(*statuses, action="index"):
+    return 200, json.dumps({"items": [{action: {"status": status}} for status in statuses]})
 
 
 def test_a_transfer_survives_expiry_lost_pages_and_throttling(store):
@@ -105,3 +106,26 @@ def test_http_errors_are_answers(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert HttpTransport("http://search.invalid/")("POST", "/i/_bulk", "é\n") == (429, "later")
+
+
+@pytest.mark.parametrize(
+    "action, sent",
+    [("index", {"f2": 2}), ("create", {"f1": 1}), ("update", {"f1": 1, "f2": 2})],
+)
+def test_colliding_ids_are_folded_by_the_action_of_the_transfer(store, action, sent):
+    def to_one_id(documents):
+        return flat_map_documents(documents, lambda body, key: [{"id": 9, f"f{key}": body["n"]}])
+
+    source = scripted(page(1, 2, total=2), page(total=2), OK)
+    target = scripted(OK, items(200, action=action))
+    transfer(source, target, store, transform=to_one_id, action=action, connections=1)
+    (change,) = store.collection("outbox").read().collect()
+    assert json.loads(change["_source"]) == {"id": 9, **sent}
+
+
+@pytest.mark.parametrize("query", [{"term": {"n": 1}}, {"query": {"term": {"n": 1}}}])
+def test_a_query_is_sent_wrapped_exactly_once(spark, query):
+    empty = json.loads(page(total=0)[1])
+    echoing = SearchIndex(lambda method, path, body: (200, json.dumps(empty | {"echo": body})), "i")
+    sent = json.loads(echoing.scan(spark, 1, query).first().response)["echo"]
+    assert json.loads(sent)["query"] == {"term": {"n": 1}}

@@ -1,3 +1,4 @@
+import json
 import random
 import shutil
 from datetime import datetime
@@ -62,13 +63,12 @@ def test_a_failed_write_leaves_the_collection_intact(letters):
     assert tuples(letters.read()) == {("1", "a"), ("2", "b")}
 
 
-def test_a_reader_keeps_its_version_and_a_version_can_be_restored(letters):
+def test_a_reader_keeps_its_version_and_old_versions_stay_readable(letters):
     first, reader = letters.version(), letters.read()
     letters.replace(reader.selectExpr("_id", "upper(v) AS v"))
     assert tuples(reader) == {("1", "a"), ("2", "b")}
     assert tuples(letters.read()) == {("1", "A"), ("2", "B")}
-    letters.restore(first)
-    assert tuples(letters.read()) == tuples(reader)
+    assert tuples(letters.read(first)) == tuples(reader)
 
 
 def test_a_write_onto_an_outdated_version_is_refused(spark, letters):
@@ -86,21 +86,18 @@ def test_new_fields_extend_the_schema_but_types_do_not_change(spark, letters):
         letters.upsert(spark.createDataFrame([("2", 7)], "_id string, v int"))
 
 
-@pytest.mark.parametrize("share, base_is_rewritten", [(0, True), (1000, False)])
-def test_change_sets_stay_few(spark, letters, monkeypatch, share, base_is_rewritten):
+def test_change_sets_stay_few(spark, letters, monkeypatch):
     monkeypatch.setattr(collection_module, "MAX_CHANGE_SETS", 2)
-    monkeypatch.setattr(collection_module, "COMPACTION_SHARE", share)
     base = letters.version().base
     letters.upsert(changes(spark, ("1", None, True, None)))
     for n in range(3):
         assert len(letters.upsert(changes(spark, ("3", str(n), None, None))).changes) <= 2
     assert tuples(letters.read()) == {("2", "b"), ("3", "2")}
-    assert (letters.version().base != base) == base_is_rewritten
+    assert letters.version().base != base
 
 
 def test_a_long_series_of_writes_equals_a_dictionary(spark, letters, monkeypatch):
     monkeypatch.setattr(collection_module, "MAX_CHANGE_SETS", 4)
-    monkeypatch.setattr(collection_module, "COMPACTION_SHARE", 1000)
     dice, expected = random.Random(1), {"1": "a", "2": "b"}
     for step, size in enumerate([3000, 3, 3, 3, 3, 3, 2000, 2000, 3, 3]):
         rows = [(str(key), str(step), dice.random() < 0.4, None) for key in range(size)]
@@ -117,7 +114,7 @@ def test_reading_by_key_slices_and_compaction_agree_with_read(spark, letters):
     expected = {("2", "b"), ("3", "C")}
     keys = spark.createDataFrame([("1",), ("3",), ("9",)], "_id string")
     assert tuples(letters.read(keys=keys)) == {("3", "C")}
-    sliced = [row for part in letters.read_slices(3, version) for row in part.collect()]
+    sliced = [row for n in range(3) for row in letters.read_slice(n, 3, version).collect()]
     assert sorted(sliced) == sorted(expected)
     assert letters.compact().size == 2
     assert tuples(letters.read()) == expected
@@ -151,20 +148,42 @@ def test_buckets_go_together_with_rejects_and_format_options(spark, tmp_path):
     assert tuples(collection.rejects(), "_id", "_reason") == {("2", "bad")}
 
 
-def test_attached_and_cloned_files_are_left_as_they_are(spark, store, tmp_path):
+def test_attached_files_are_left_as_they_are(spark, store, tmp_path):
     path = str(tmp_path / "outside")
     spark.createDataFrame([("1", "a")], "_id string, v string").write.parquet(path)
     attached = store.collection("attached")
     attached.attach(path, "_id string, v string")
-    clone = Store(spark, str(tmp_path / "elsewhere")).collection("clone")
-    attached.upsert(changes(spark, ("2", "b", None, None)))
-    clone.clone(attached)
-    clone.upsert(changes(spark, ("1", "changed", None, None)))
-    assert tuples(clone.read()) == {("1", "changed"), ("2", "b")}
-    assert tuples(attached.read()) == {("1", "a"), ("2", "b")}
+    attached.upsert(changes(spark, ("1", "changed", None, None), ("2", "b", None, None)))
+    assert tuples(attached.read()) == {("1", "changed"), ("2", "b")}
     assert tuples(spark.read.parquet(path)) == {("1", "a")}
 
 
 def test_a_copy_of_a_store_reads_its_own_files(spark, letters, tmp_path):
     copy = Store(spark, str(shutil.copytree(tmp_path / "a store", tmp_path / "copy")))
     assert all("/copy/" in file for file in copy.collection("letters").read().inputFiles())
+
+
+def test_slices_do_not_depend_on_the_layout_and_open_only_their_partitions(spark, store, tmp_path):
+    numbers = spark.range(200).selectExpr("string(id) AS _id", "id AS v")
+    plain = store.save("plain", numbers.coalesce(1))
+    parted = store.save("parted", numbers, settings={"partitions": 4})
+    slices = [tuples(plain.read_slice(n, 3, plain.version())) for n in range(3)]
+    assert [tuples(parted.read_slice(n, 3, parted.version())) for n in range(3)] == slices
+    assert min(map(len, slices)) > 40 and sum(map(len, slices)) == 200
+
+    for file in tmp_path.glob("**/key_range=[23]/*.parquet"):
+        file.write_bytes(b"corrupted on purpose")
+    assert tuples(parted.read_slice(0, 3, parted.version())) == slices[0]
+    wanted = plain.read_slice(0, 3, plain.version()).select("_id")
+    assert tuples(parted.read(keys=wanted)) == slices[0]
+
+
+def test_the_quarantine_can_be_read_across_a_change_of_type(spark, store):
+    before, after = (
+        spark.sql(f"SELECT '1' AS _id, {value} AS v, struct({value} AS v) AS m, 'bad' AS _reason")
+        for value in ("'x'", 7)
+    )
+    collection = store.save("changing", before)
+    collection.replace(after)
+    found = {(row.v, json.loads(row.m)["v"]) for row in collection.rejects().collect()}
+    assert found == {("x", "x"), ("7", 7)}

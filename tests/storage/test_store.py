@@ -63,3 +63,12 @@ def test_every_format_keeps_every_value(spark, tmp_path, format):
     schema = "_id string, at timestamp_ntz, meta struct<tag: string>, tags array<string>"
     stored = Store(spark, str(tmp_path), format).save("c", spark.createDataFrame(rows, schema))
     assert sorted(stored.read().collect()) == rows
+
+
+def test_very_long_names_can_be_routed_to_listed_and_aliased(spark, store):
+    names = ["я" * 200, "я" * 199 + "ю", "short"]
+    documents = spark.createDataFrame([("1", name) for name in names], "_id string, to string")
+    assert store.route(documents, "to") == store.collection_names() == sorted(names)
+    store.alias(names[0]).update(add=names)
+    assert store.alias_names() == [names[0]]
+    assert sorted(store.alias(names[0]).read().collect()) == [(name, "1") for name in sorted(names)]

@@ -3,7 +3,9 @@
 import itertools
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reshelve import Migration
 from reshelve.errors import MissingCollectionError
@@ -24,7 +26,8 @@ def assert_equals_its_sql(spark, data_dir, name):
     [
         ("stream_migrate_documents", {2}),
         ("stream_apply_changes", {1, 4}),
-        ("stream_split_upkeep", {3, 5}),
+        ("stream_catch_up_rebuild", {1, 3, 7}),
+        ("stream_split_upkeep", {3, 7, 9}),
         ("stream_hourly_progress", {2}),
         ("stream_scroll_stalls", {2}),
     ],
@@ -50,12 +53,43 @@ def test_a_crash_between_write_and_checkpoint(spark, awkward_dir, monkeypatch, n
 
         monkeypatch.setattr(VersionFiles, "publish", publish_and_crash)
         runner.rehearse(restart_until_done, *tables)
+        monkeypatch.setattr(VersionFiles, "publish", publish)
 
     monkeypatch.setattr(streams, "rehearse", rehearse_with_restarts)
     assert_equals_its_sql(spark, awkward_dir, name)
     assert len(crashes) == len(crashes_after)
 
 
+@pytest.mark.parametrize("name", ["stream_enrich_changes", "stream_match_acks"])
+def test_a_crash_after_some_files_of_a_batch(spark, awkward_dir, tmp_path, monkeypatch, name):
+    """While the trap is set, the task of the last partition fails, after others have written."""
+    trap, write_stream, deliveries = tmp_path / "trap", DataFrame.writeStream, itertools.count()
+    last_partition = int(spark.conf.get("spark.sql.shuffle.partitions")) - 1
+
+    def crash_if_trapped(batches):
+        yield from batches
+        if TaskContext.get().partitionId() == last_partition and trap.read_text():
+            raise OSError("a crash, made up for the test")
+
+    def with_trap(rows):
+        return write_stream.fget(rows.mapInArrow(crash_if_trapped, rows.schema))
+
+    def rehearse_with_a_crash(start_query, *tables):
+        def start(*arriving):
+            if next(deliveries) == 1:
+                trap.write_text("set")
+                with pytest.raises(StreamingQueryException, match="made up for the test"):
+                    start_query(*arriving).awaitTermination()
+            trap.write_text("")
+            return start_query(*arriving)
+
+        runner.rehearse(start, *tables)
+
+    monkeypatch.setattr(DataFrame, "writeStream", property(with_trap))
+    monkeypatch.setattr(streams, "rehearse", rehearse_with_a_crash)
+    assert_equals_its_sql(spark, awkward_dir, name)
+
+
 def test_tidying_the_journal_does_not_change_the_result(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(upkeep, "MAX_JOURNAL_FOLDERS", 1)
     assert_equals_its_sql(spark, awkward_dir, "stream_apply_changes")

@@ -48,3 +48,17 @@ def test_a_migration_from_start_to_end(reshelve, spark, awkward_dir, tmp_path):
         for row in Store(spark, str(root)).alias("readers").read().select("meta.tag").collect()
     }
     assert tags == {"beach", "Ski", None}
+
+
+def test_a_migration_with_a_callback_from_a_file(reshelve, spark, store, tmp_path):
+    store.save("old", spark.createDataFrame([("1", 2), ("2", 0)], "_id string, n int"))
+    store.collection("new").create("_id string")
+    plan = {"from_index": "old", "to_index": "new", "from_type": "t", "to_type": "t"}
+    (tmp_path / "plan.json").write_text(json.dumps(plan | {"from_host": store.root.path}))
+    (tmp_path / "steps.py").write_text(
+        "def count(body, doc_id):\n    return [{'id': 10 + n} for n in range(body['n'])]\n"
+    )
+    command = "migrate", tmp_path / "plan.json", "--schema", "id int", "--callback"
+    assert "bad_callback" in reshelve(*command, f"{tmp_path}/steps.py:absent")[1]
+    assert reshelve(*command, f"{tmp_path}/steps.py:count")[0] == 0
+    assert sorted(store.collection("new").read().collect()) == [("10", 10), ("11", 11)]
