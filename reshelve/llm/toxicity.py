@@ -11,7 +11,6 @@ The examples' vectors form a block-max index, which is broadcast; the corpus is
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -36,13 +35,16 @@ from reshelve.llm.labelled import SampleBound, labelled_sample
 from reshelve.llm.words import PUNCTUATION_AND_SPACE, Words, places_in
 
 STEM_BYTES = (5, 7)
-# A term tells if its examples are mostly toxic, at a chi-square that chance reaches once in 10^6.
+# A term is a candidate if its examples are mostly toxic, at a chi-square that chance reaches less
+# than once in a thousand. It tells if it also explains toxic examples that stronger terms do not.
 MIN_TOXIC_SHARE = 0.5
-MIN_CHI_SQUARE = 24
-MIN_TOXIC_EXAMPLES = 4
+MIN_CHI_SQUARE = 12
+HITS_TO_EXPLAIN = 2
+MIN_EXPLAINED = 2
+MIN_EXPLAINED_SHARE = 0.002
 
 REST_TERM, TELLING_TERM, FIRST_WORD_TERM = 0, 1, 2
-REST_WEIGHT, TELLING_WEIGHT = 30.0, 15.0
+REST_WEIGHT, TELLING_WEIGHT = 8.0, 6.0
 # Keeps the vote of an example at distance 0 finite.
 MIN_DISTANCE = 0.05
 N_EVIDENCE = 3
@@ -80,15 +82,12 @@ class ToxicityClassifier:
         every score is 0.
         """
         examples = labelled_sample(docs, labels, label, sample)
-        terms = _telling_terms(examples, max_terms)
-        counted = per_row(
-            F.col("text"), partial(_count_lists, terms), "numbers array<int>, counts array<int>"
-        )
-        table = with_fields(examples, counted).drop("text").toArrow().sort_by("fingerprint")
-        numbers, bounds = flat_values(table["numbers"].combine_chunks())
-        counts = SparseRows(bounds, numbers, flat_values(table["counts"].combine_chunks())[0])
+        candidates = _candidate_terms(examples, max_terms)
+        in_toxic, _ = _term_counts(examples.where("label = 1"), candidates)
+        terms = candidates.filter(_are_telling(in_toxic, len(candidates)))
+        counts, table = _term_counts(examples, terms)
 
-        n_having = np.bincount(numbers, minlength=FIRST_WORD_TERM + len(terms))
+        n_having = np.bincount(counts.numbers, minlength=FIRST_WORD_TERM + len(terms))
         weights = 1 + np.log((1 + len(table)) / (1 + n_having))
         weights[[REST_TERM, TELLING_TERM]] = REST_WEIGHT, TELLING_WEIGHT
         firsts, rows = _distinct(counts)
@@ -184,14 +183,15 @@ def _forms(spellings: pa.Array) -> list[pa.Array]:
     return [spellings, *stems]
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+    """The terms that go with toxic examples, strongest first."""
     n, toxic = map(float, examples.selectExpr("count(*)", "zeroifnull(sum(label))").first())
     schema = "term binary, n_having bigint, n_toxic bigint"
     n_having, n_toxic = F.sum("n_having"), F.sum("n_toxic")
     chi_square = F.try_divide(
         n * (n_toxic * n - n_having * toxic) ** 2, n_having * (n - n_having) * toxic * (n - toxic)
     )
-    is_toxic = (n_toxic >= MIN_TOXIC_EXAMPLES) & (n_toxic > MIN_TOXIC_SHARE * n_having)
+    is_toxic = (n_toxic >= MIN_EXPLAINED) & (n_toxic > MIN_TOXIC_SHARE * n_having)
     chosen = (
         per_batch(examples, F.struct("text", "label"), _tally_terms, schema)
         .groupBy("term")
@@ -218,9 +218,32 @@ def _tally_terms(examples: pa.StructArray) -> dict:
     }
 
 
-def _count_lists(terms: pa.Array, texts: pa.Array) -> dict:
-    bounds, numbers, counts = count_terms(terms, texts)
-    return {"numbers": list_array(numbers, bounds), "counts": list_array(counts, bounds)}
+def _are_telling(in_toxic: SparseRows, n_candidates: int) -> np.ndarray:
+    """Leave out the words that only happen to stand beside telling ones, as in edited copies."""
+    hits, rows = np.zeros(len(in_toxic.bounds) - 1), owners(in_toxic.bounds)
+    needed = max(MIN_EXPLAINED, MIN_EXPLAINED_SHARE * len(hits))
+    by_term = np.argsort(in_toxic.numbers, kind="stable")
+    bounds = in_toxic.numbers[by_term].searchsorted(FIRST_WORD_TERM + np.arange(n_candidates + 1))
+    is_telling = np.zeros(n_candidates, bool)
+    for term, (start, stop) in enumerate(pairwise(bounds)):
+        entries = by_term[start:stop]
+        if np.count_nonzero(hits[rows[entries]] < HITS_TO_EXPLAIN) >= needed:
+            is_telling[term] = True
+            hits[rows[entries]] += in_toxic.values[entries]
+    return is_telling
+
+
+def _term_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, pa.Table]:
+    """Fetch the examples' counts and their other columns, in a fixed order."""
+
+    def as_lists(texts: pa.Array) -> dict:
+        bounds, numbers, counts = count_terms(terms, texts)
+        return {"numbers": list_array(numbers, bounds), "counts": list_array(counts, bounds)}
+
+    counted = per_row(F.col("text"), as_lists, "numbers array<int>, counts array<int>")
+    table = with_fields(examples, counted).drop("text").toArrow().sort_by("fingerprint")
+    numbers, bounds = flat_values(table["numbers"].combine_chunks())
+    return SparseRows(bounds, numbers, flat_values(table["counts"].combine_chunks())[0]), table
 
 
 def _distinct(counts: SparseRows) -> tuple[np.ndarray, np.ndarray]:
