@@ -16,6 +16,7 @@ import numpy as np
 from reshelve.llm.arrays import sigmoid
 
 NGRAMS_PER_STEP = 1024
+MIN_STEPS = 64
 NOISE_SAMPLES = 64
 LEARNING_RATE = 0.1
 # The precision of a Gaussian prior on the vectors. Its pull fades as the corpus grows.
@@ -36,7 +37,8 @@ class LogBilinear(NamedTuple):
         """A model with small random vectors that predicts about the `unigram` probabilities."""
         inputs, outputs = np.random.default_rng(seed).normal(0, 0.05, (2, len(unigram), dimensions))
         mixers = np.tile(np.eye(dimensions), (context, 1))
-        return cls(*(part.astype(np.float32) for part in (inputs, mixers, outputs, np.log(unigram))))
+        parts = inputs, mixers, outputs, np.log(unigram)
+        return cls(*(part.astype(np.float32) for part in parts))
 
     def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
         """For each context, the natural logarithms of a distribution over all units."""
@@ -64,18 +66,26 @@ class LogBilinear(NamedTuple):
         n_corpus_tokens: int,
         random: np.random.Generator,
     ) -> LogBilinear:
-        """The model after one pass of AdaGrad over distinct n-grams, weighted by their counts."""
+        """The model after a pass of AdaGrad over distinct n-grams, weighted by their counts.
+
+        Very few n-grams are gone through several times, or they would hardly move the model.
+        """
         model = LogBilinear(*(part.copy() for part in self))
         squares = [np.ones_like(part) for part in self]
         weights = (counts / counts.mean()).astype(np.float32)
-        n_steps = math.ceil(len(ngrams) / NGRAMS_PER_STEP)
-        for step, rows in enumerate(np.array_split(random.permutation(len(ngrams)), n_steps)):
+        steps_per_pass = math.ceil(len(ngrams) / NGRAMS_PER_STEP)
+        steps = [
+            rows
+            for _ in range(math.ceil(MIN_STEPS / steps_per_pass))
+            for rows in np.array_split(random.permutation(len(ngrams)), steps_per_pass)
+        ]
+        for step, rows in enumerate(steps):
             samples = random.choice(len(noise), NOISE_SAMPLES, p=noise)
             gradients = model.gradients(ngrams[rows], weights[rows], samples, noise)
             decay = PRIOR_PRECISION * len(rows) / n_corpus_tokens
             gradients.inputs[:] += decay * model.inputs
             gradients.outputs[:] += decay * model.outputs
-            rate = LEARNING_RATE * (1 - step / n_steps)
+            rate = LEARNING_RATE * (1 - step / len(steps))
             for part, gradient, square in zip(model, gradients, squares):
                 square += np.square(gradient)
                 part -= rate * gradient / np.sqrt(square)
