@@ -95,7 +95,8 @@ def parse_turns(text: Column) -> Column:
         name, said = (F.regexp_extract(written, other_turn, group) for group in (1, 2))
         parsed = turn(unescape(name), said)
         for role, (opening, closing) in MARKERS.items():
-            said = F.substring(written, len(opening) + 1, F.length(written) - len(opening + closing))
+            length = F.length(written) - len(opening + closing)
+            said = F.substring(written, len(opening) + 1, length)
             parsed = F.when(written.startswith(opening), turn(F.lit(role), said)).otherwise(parsed)
         return parsed
 
@@ -112,7 +113,7 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     fresh = F.filter(parse_turns(text), lambda _, place: place >= F.col("n_repeated"))
-    lines = F.transform(fresh, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(fresh, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     targets = F.transform(
         "loss_spans", lambda span: unescape(F.substring(text, span["start"] + 1, span["length"]))
     )
@@ -218,11 +219,12 @@ def _gather_cells(placed: DataFrame) -> DataFrame:
 
 def _cut_windows(cells: DataFrame) -> DataFrame:
     """A cell is one window, or two if its last turn reaches too far beyond it."""
+    own_turns = "filter(turns, turn -> turn.cell = cell)"
     return (
         cells.selectExpr(
             "*",
-            "array_min(filter(turns, turn -> turn.cell = cell).start) AS first",
-            "array_min(filter(turns, turn -> turn.cell = cell AND NOT turn.is_system).start) AS body",
+            f"array_min({own_turns}.start) AS first",
+            f"array_min(filter({own_turns}, turn -> NOT turn.is_system).start) AS body",
             "array_max(turns.start) AS last",
             "array_max(transform(turns, turn -> turn.start + turn.n_tokens)) AS end",
         )

@@ -173,7 +173,9 @@ def _search_shard(block: Broadcast, window: int, texts: pa.Array) -> dict:
             is_hit |= covered(places, places + matches.length, len(is_hit))
             quoted.append(pairs)
 
-        last = _last_per_key(quotes.low, items.item[quotes.suffixes], items.item_word[quotes.suffixes])
+        # Each step finds longer quotes, which replace those that their texts had.
+        sources = items.item[quotes.suffixes], items.item_word[quotes.suffixes]
+        last = _last_per_key(quotes.low, *sources)
         suffixes, hit_texts, places = _locate_all(index, _where(quotes, last))
         last = _last_per_key(hit_texts, places)
         hit_texts, suffixes = hit_texts[last], suffixes[last]

@@ -24,7 +24,6 @@ from reshelve.llm.arrays import (
     flat_values,
     list_array,
     owners,
-    ranges,
     row_sums,
     sigmoid,
 )

@@ -51,7 +51,9 @@ class ShardTable:
             raise ValueError(f"the slots must be a prime from {len(weights)} to {MAX_SLOTS}")
 
         owners: list[int | None] = [None] * n_slots
-        turns = sorted((1 / weights[shard], shard, 1, *_stride(shard, n_slots)) for shard in weights)
+        turns = sorted(
+            (1 / weight, shard, 1, *preference(shard, n_slots)) for shard, weight in weights.items()
+        )
         for _ in range(n_slots):
             _, shard, turn, slot, step = turns[0]
             while owners[slot] is not None:
@@ -93,7 +95,7 @@ class ShardTable:
         return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
-def _stride(shard: int, n_slots: int) -> tuple[int, int]:
+def preference(shard: int, n_slots: int) -> tuple[int, int]:
     """A shard's favourite slot and its step. In a prime-sized table, any step visits all slots."""
     digest = hashlib.sha256(str(shard).encode()).digest()
     return int.from_bytes(digest[:8]) % n_slots, int.from_bytes(digest[8:16]) % (n_slots - 1) + 1
