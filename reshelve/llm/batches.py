@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,10 +18,21 @@ from reshelve.columns import quoted
 from reshelve.llm.arrays import slices_within
 
 BATCH_BYTES = 4 * 2**20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Sequence]
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Set up a job: unless the session says otherwise, send Python one batch at a time.
+
+    By default Spark sends up to 64 MB at once, which the JVM and each worker hold several times.
+    It ends a transfer only after passing the limit, so some room is left for the last text.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, BATCH_BYTES * 15 // 16)
+
+
 def utf8(text: Column | str) -> Column:
     return F.coalesce(_column(text).cast("binary"), F.lit(b""))
 
@@ -31,12 +42,7 @@ def unused_name(label: str) -> str:
     return f"_{label}_{uuid.uuid4().hex[:12]}"
 
 
-def per_row(
-    values: Column,
-    compute: Callable[[pa.Array], Columns],
-    schema: str,
-    batch_bytes: int = BATCH_BYTES,
-) -> Column:
+def per_row(values: Column, compute: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct of the columns that `compute` returns, with one row for each of the `values`.
 
     The values are binary, or structs whose first field is.
@@ -46,27 +52,21 @@ def per_row(
 
     @F.arrow_udf(result)
     def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for array in arrays:
-            for part in _parts(array, batch_bytes):
-                yield _as_batch(compute(part), arrow_schema).to_struct_array()
+        for part in _parts(arrays):
+            yield _as_batch(compute(part), arrow_schema).to_struct_array()
 
     return computed(values)
 
 
 def per_batch(
-    rows: DataFrame,
-    values: Column,
-    compute: Callable[[pa.Array], Columns],
-    schema: str,
-    batch_bytes: int = BATCH_BYTES,
+    rows: DataFrame, values: Column, compute: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """As `per_row`, but `compute` returns any number of rows, such as partial counts."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def computed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _parts(batch.column(0), batch_bytes):
-                yield _as_batch(compute(part), arrow_schema)
+        for part in _parts(batch.column(0) for batch in batches):
+            yield _as_batch(compute(part), arrow_schema)
 
     return rows.select(values.alias("values")).mapInArrow(computed, schema)
 
@@ -85,10 +85,13 @@ def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def _parts(values: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
-    texts = values.field(0) if pa.types.is_struct(values.type) else values
-    for part in slices_within(pc.binary_length(texts).to_numpy(), batch_bytes):
-        yield values[part]
+def _parts(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    for values in arrays:
+        texts = values.field(0) if pa.types.is_struct(values.type) else values
+        for part in slices_within(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+            yield values[part]
+    # Workers outlive their tasks, and would otherwise keep the memory of their largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

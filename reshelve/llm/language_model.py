@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reshelve.llm.arrays import flat_bytes, list_array, row_sums
 from reshelve.llm.batches import per_batch, per_row, utf8, with_fields
+from reshelve.llm.frequent import most_frequent
 from reshelve.llm.log_bilinear import LogBilinear
 from reshelve.llm.words import Words, places_in
 from reshelve.session import materialize, materialize_measured
@@ -38,8 +39,6 @@ SMOOTHING = 0.5
 MAX_NGRAMS = 2**28
 NGRAMS_PER_SHARD = 2**17
 MAX_BROADCAST_WORD_BYTES = 64
-# Larger batches repeat fewer of their partial counts.
-COUNTING_BATCH_BYTES = 8 * 2**20
 
 _ENDINGS = 2**16
 
@@ -104,7 +103,7 @@ class LanguageModel:
             raise ValueError(f"so many units in such a context make over {MAX_NGRAMS} n-grams")
         schema = "word binary, ending int, count bigint"
         vocabulary, totals = materialize_measured(
-            per_batch(docs, utf8("text"), _count_words, schema, COUNTING_BATCH_BYTES)
+            per_batch(docs, utf8("text"), _count_words, schema)
             .groupBy("word")
             .agg(F.max("ending").alias("ending"), F.sum("count").alias("count")),
             "vocabulary",
@@ -137,7 +136,8 @@ class LanguageModel:
         score_batch = partial(_score_batch, self.units, self.unit_masses, self.network, shared)
         schema = """n_tokens bigint, n_known bigint, log_counts double, log_rest double,
             rare_words array<binary>"""
-        scored = with_fields(docs.select("doc_id", "text"), per_row(utf8("text"), score_batch, schema))
+        figures = per_row(utf8("text"), score_batch, schema)
+        scored = with_fields(docs.select("doc_id", "text"), figures)
         scored = materialize(
             scored.drop("text").withColumn("row", F.monotonically_increasing_id()), "scores"
         )
@@ -186,7 +186,7 @@ def _ngram_shards(docs: DataFrame, units: Units) -> DataFrame:
     """One row for each `shard`, with about `NGRAMS_PER_SHARD` n-gram `keys` and their `counts`."""
     schema = "key int, count bigint"
     ngrams, found = materialize_measured(
-        per_batch(docs, utf8("text"), partial(_count_ngrams, units), schema, COUNTING_BATCH_BYTES)
+        per_batch(docs, utf8("text"), partial(_count_ngrams, units), schema)
         .groupBy("key")
         .agg(F.sum("count").alias("count")),
         "ngrams",
@@ -214,15 +214,8 @@ def _train_epoch(network: LogBilinear, shards: DataFrame, train: partial) -> Log
 
 
 def _frequent_words(vocabulary: DataFrame, max_words: int) -> tuple[pa.Array, np.ndarray]:
-    """At most `max_words` short words with their counts, chosen from a histogram, not a sort."""
     short = vocabulary.where(F.length("word") <= MAX_BROADCAST_WORD_BYTES)
-    magnitude = F.floor(4 * F.log2("count"))
-    least, n_words = math.inf, 0
-    for step, n_more in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
-        n_words += n_more
-        if n_words <= max_words:
-            least = step
-    table = short.where(magnitude >= least).select("word", "count").toArrow()
+    table = most_frequent(short.select("word", "count"), max_words)
     return table["word"].combine_chunks().cast(pa.large_binary()), table["count"].to_numpy()
 
 
@@ -268,7 +261,8 @@ def _train_shards(
             order = np.argsort(keys.values.to_numpy())
             ngrams = units.ngrams(keys.values.to_numpy()[order])
             random = np.random.default_rng([*seed, shard.as_py()])
-            model = network.trained(ngrams, counts.values.to_numpy()[order], unigram, n_tokens, random)
+            weights = counts.values.to_numpy()[order]
+            model = network.trained(ngrams, weights, unigram, n_tokens, random)
             values = np.concatenate([part.ravel() for part in model])
             parameters = np.arange(len(values), dtype=np.int32)
             yield pa.record_batch({"parameter": parameters, "value": values})

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.jobs.tables import read_table
+from reshelve.llm.batches import limit_transfers
 from reshelve.llm.bpe import BytePairTokenizer, read_ranks
 from reshelve.llm.decontamination import find_contamination
 from reshelve.llm.html_text import extract_text
@@ -46,7 +47,8 @@ def load_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Byt
 
 def fit_quality(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The only metadata is the order of magnitude of the recorded length."""
-    return QualityClassifier.fit(*_training_set(spark, data_dir), metadata=["floor(log2(n_chars))"])
+    magnitude = "floor(log2(coalesce(n_chars, length(text))))"
+    return QualityClassifier.fit(*_training_set(spark, data_dir), metadata=[magnitude])
 
 
 def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityClassifier:
@@ -58,7 +60,7 @@ def tokenize_documents(
 ) -> DataFrame:
     """Encode every document, decode its ids again, and digest both."""
     tokenizer = load_tokenizer(spark, tokenizer_dir)
-    encoded = tokenizer.encode(read_table(spark, data_dir, "documents"))
+    encoded = tokenizer.encode(_read(spark, data_dir, "documents"))
     return tokenizer.decode(encoded).select(
         "doc_id",
         "n_tokens",
@@ -69,19 +71,19 @@ def tokenize_documents(
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents into shard folders, and list from those files where each one lies."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _read(spark, data_dir, "documents")
     written = ShardTable.fill(range(N_SHARDS)).write(docs, scratch_folder(spark, "shards"))
     return written.select("doc_id", "shard", "slot", F.sha2("text", 256).alias("text_sha256"))
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every web page as plain text."""
-    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+    return extract_text(_read(spark, data_dir, "pages")).select("page_id", "url", "text")
 
 
 def screen_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply quality rules that wrongly reject at most 5% of the good documents of any language."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = (_read(spark, data_dir, name) for name in ("documents", "labels"))
     return screen(docs, labels).verdicts.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),
@@ -90,7 +92,7 @@ def screen_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that lie in ten-word quotes of benchmark items."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (_read(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
@@ -106,13 +108,13 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a factorisation machine fitted on the quality labels."""
-    scored = fit_quality(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    scored = fit_quality(spark, data_dir).score(_read(spark, data_dir, "documents"))
     return scored.select(*_prediction(MIN_QUALITY))
 
 
 def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model trained on four fifths of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_HOLDOUT)
+    docs, held_out = _read(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_HOLDOUT)
     model = LanguageModel.fit(docs.where(~held_out))
     return model.score(docs).select(
         *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
@@ -122,13 +124,13 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _read(spark, data_dir, "documents")
     return near_duplicate_groups(docs, Similarity(width=4, percent=85))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by its nearest labelled examples, and name the nearest."""
-    scored = fit_toxicity(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    scored = fit_toxicity(spark, data_dir).score(_read(spark, data_dir, "documents"))
     nearest = F.get("evidence", 0)
     return scored.select(
         *_prediction(MIN_TOXICITY),
@@ -137,9 +139,14 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_transfers(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    labels = read_table(spark, data_dir, "labels").where(~in_fold(CLASSIFIER_HOLDOUT))
-    return read_table(spark, data_dir, "documents"), labels
+    labels = _read(spark, data_dir, "labels").where(~in_fold(CLASSIFIER_HOLDOUT))
+    return _read(spark, data_dir, "documents"), labels
 
 
 def _prediction(min_score: float) -> list[Column | str]:
