@@ -2,7 +2,7 @@
 
 1. Exact copies become one node. Each node posts the block keys that the pigeonhole principle asks
    of it (see `parity_sketches`), and prefers keys that are not common in the corpus.
-2. The nodes with one key meet at the least of them, their pivot. Every similar pair meets somewhere.
+2. The nodes with one key meet at the least of them, their pivot. So every similar pair meets.
 3. Each meeting is cut into tiles of bounded size, in which sketches are compared by Hamming
    distance. The closest pairs are verified on their texts, and their components are merged.
 
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from reshelve.llm.arrays import bounds_of, list_array
 from reshelve.llm.batches import per_batch, per_row, unused_name, utf8, with_fields
+from reshelve.llm.frequent import most_frequent
 from reshelve.llm.parity_sketches import Similarity, folded, refolded
-from reshelve.operators.graphs import connected_components
+from reshelve.operators.graphs import connected_components, relabelled
 from reshelve.operators.lookup import KeySet
 from reshelve.session import materialize, materialize_measured
 
@@ -34,9 +35,10 @@ MAX_COMMON_KEYS = 2**18
 # A key is taken for common if this many different texts of one batch have it.
 MIN_COMMON_TEXTS = 3
 
-NODES_PER_CHUNK = 1024
+NODES_PER_CHUNK = 256
 SKETCH_BYTES_PER_CHUNK = 4 * 2**20
-EFFORT_GROWTH = 32
+EFFORT_GROWTH = 64
+PROPOSALS_PER_BATCH = 2**16
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -55,8 +57,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     grouped = materialize(_grouped(docs, similarity).where("group_size > 1"), "duplicates")
     digest, identity = unused_name("digest"), unused_name("identity")
     contested = KeySet(grouped.select(F.col("digest").alias(digest)))
-    winners = grouped.where("doc_id <=> component_id").groupBy("component")
-    winners = KeySet(winners.agg(F.min(F.struct("doc_id", "digest")).alias(identity)).select(identity))
+    least = F.min(F.struct("doc_id", "digest")).alias(identity)
+    winners = KeySet(
+        grouped.where("doc_id <=> component_id").groupBy("component").agg(least).select(identity)
+    )
     unique = docs.join(contested.keys, _digest() == F.col(digest), "left_anti")
     named = docs.withColumn(identity, F.struct("doc_id", _digest().alias("digest")))
     chosen = named.join(winners.keys, identity, "left_semi").dropDuplicates([identity])
@@ -81,7 +85,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         rows.select("row", "doc_id", "n_shingles", "digest").join(nodes, "digest", "left"), "rows"
     )
     copies = KeySet(placed.where("row != node").select("row"))
-    meetings = _meetings(rows.join(copies.keys, "row", "left_anti").withColumnRenamed("row", "node"))
+    originals = rows.join(copies.keys, "row", "left_anti")
+    meetings = _meetings(originals.withColumnRenamed("row", "node"))
 
     wanted = KeySet(nodes.join(meetings, "node", "left_semi"))
     sketch = per_row(F.col("text"), partial(_sketch, similarity), "size bigint, sketch binary")
@@ -105,15 +110,9 @@ def _common_keys(texts: DataFrame, similarity: Similarity) -> Broadcast:
 
     Any order of the keys gives the same result. This one keeps boilerplate out of the join.
     """
-    table = (
-        per_batch(texts, F.col("text"), partial(_count_keys, similarity), "key bigint, n bigint")
-        .groupBy("key")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "key")
-        .limit(MAX_COMMON_KEYS)
-        .toArrow()
-        .sort_by("key")
-    )
+    tallies = per_batch(texts, F.col("text"), partial(_count_keys, similarity), "key long, n long")
+    counts = materialize(tallies.groupBy("key").agg(F.sum("n").alias("count")), "keys")
+    table = most_frequent(counts, MAX_COMMON_KEYS).sort_by("key")
     return texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in table.columns])
 
 
@@ -186,26 +185,27 @@ def _plan_chunks(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, reach: int) -> DataFrame:
-    """One row for each two chunks that lie less than `reach` apart and must meet."""
-    dealt = f"xxhash64({reach}L, pivot, node)"
+    """One row for each two chunks that lie less than `reach` apart and must meet.
+
+    A meeting that this does not finish is dealt out twice, so that its chunks' groups interlock.
+    """
+    dealt = f"xxhash64({reach}L, deal, pivot, node)"
     chunk = f"""if(component <=> major, n_mixed + pmod({dealt}, n_chunks - n_mixed),
                    pmod({dealt}, n_mixed))"""
+    # As one struct, the key cannot be served by an earlier partitioning by pivot alone.
+    tile = "struct(pivot, deal, least(chunk, other) AS low, greatest(chunk, other) AS high)"
     return (
-        members.withColumn("chunk", F.expr(chunk))
+        members.withColumn("deal", F.expr(f"explode(sequence(0, int(n_chunks > {reach})))"))
+        .withColumn("chunk", F.expr(chunk))
         .selectExpr(
             "*",
             f"greatest(chunk - {reach} + 1, 0) AS first",
             f"least(chunk + {reach}, if(chunk < n_mixed, n_chunks, n_mixed)) - 1 AS last",
         )
         .where("first <= last")
-        .selectExpr(
-            "pivot",
-            "struct(size, node, component, chunk, sketch) AS member",
-            "explode(sequence(first, last)) AS other",
-        )
-        .groupBy("pivot", F.least("member.chunk", "other"), F.greatest("member.chunk", "other"))
-        .agg(F.collect_list("member").alias("members"))
-        .toDF("pivot", "low_chunk", "high_chunk", "members")
+        .withColumn("other", F.expr("explode(sequence(first, last))"))
+        .groupBy(F.expr(tile).alias("tile"))
+        .agg(F.expr("collect_list(struct(size, node, component, chunk, sketch)) AS members"))
     )
 
 
@@ -224,12 +224,9 @@ def _verified(proposals: DataFrame, involved: DataFrame, similarity: Similarity)
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after the linked nodes' components have become one."""
-    between = links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b")
-    merged = connected_components(between.selectExpr("`from` AS a", "`to` AS b"))
-    relabelled = labels.join(merged.toDF("component", "merged"), "component", "left")
-    return materialize(
-        relabelled.selectExpr("node", "coalesce(merged, component) AS component"), "labels"
-    )
+    merged = connected_components(relabelled(links, labels)).toDF("component", "merged")
+    both = labels.join(merged, "component", "left")
+    return materialize(both.selectExpr("node", "coalesce(merged, component) component"), "labels")
 
 
 def _count_keys(similarity: Similarity, texts: pa.Array) -> dict:
@@ -272,10 +269,10 @@ def _compare_tiles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         proposals = []
-        for pivot, low_chunk, high_chunk, members in zip(*batch.columns):
-            pairs = _closest_pairs(similarity, members.values, low_chunk == high_chunk, quota)
-            proposals += [(pivot.as_py(), *pair) for pair in pairs]
-            if len(proposals) > NODES_PER_CHUNK**2 // 16:
+        for tile, members in zip(batch["tile"].to_pylist(), batch["members"]):
+            pairs = _closest_pairs(similarity, members.values, tile["low"] == tile["high"], quota)
+            proposals += [(tile["pivot"], *pair) for pair in pairs]
+            if len(proposals) >= PROPOSALS_PER_BATCH:
                 yield _proposal_batch(proposals)
                 proposals = []
         if proposals:
@@ -297,7 +294,8 @@ def _closest_pairs(
         for one in range(first, first + n_same):
             later = slice(one + 1, ends[one])
             is_open = components[later] != components[one]
-            others = one + 1 + np.flatnonzero(is_open & (is_one_chunk | (chunks[later] != chunks[one])))
+            is_in_tile = is_one_chunk | (chunks[later] != chunks[one])
+            others = one + 1 + np.flatnonzero(is_open & is_in_tile)
             distances = np.bitwise_count(bits[others - first] ^ bits[one - first]).sum(axis=1)
             is_close = distances <= similarity.max_difference(sizes[one], sizes[others])
             close = others[is_close][np.argsort(distances[is_close], kind="stable")]

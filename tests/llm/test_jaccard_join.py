@@ -96,9 +96,10 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypa
         return verify(proposals, *others)
 
     monkeypatch.setattr(jaccard_join, "_verified", counted)
-    texts = [edited(prose(1, 200), 1, seed) for seed in range(3000)]
+    texts = [edited(prose(1, 200), 1, seed) for seed in range(2000)]
+    texts += [prose(2, 50) + " " * padding for padding in range(2000)]
     groups = near_duplicate_groups(numbered(spark, texts + texts[:1] * 3000))
-    assert groups.select("component_id", "group_size").distinct().collect() == [(0, 6000)]
+    assert set(groups.select("component_id", "group_size").collect()) == {(0, 5000), (2000, 2000)}
     assert sum(n_verified) < 10 * len(texts)
 
 
