@@ -90,7 +90,5 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def struct_array(mask: np.ndarray | None = None, **fields: np.ndarray | pa.Array) -> pa.Array:
-    """Structs of the given fields, null where `mask` is true."""
-    nulls = None if mask is None else pa.array(mask)
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=nulls)
+def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -10,18 +10,19 @@ Words are runs of ASCII letters, digits and any characters beyond ASCII, with A
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.llm.arrays import bounds_of, covered, list_array, owners, ranges, struct_array
 from reshelve.llm.batches import per_batch, per_row, unused_name, utf8, with_fields
-from reshelve.llm.suffix_arrays import Matches, SuffixArray
+from reshelve.llm.suffix_arrays import SuffixArray, first_per_key
 from reshelve.llm.words import PUNCTUATION_AND_SPACE, Words
 from reshelve.session import materialize
 
@@ -43,8 +44,8 @@ def find_contamination(
     - `n_words`; `hit_spans`, the runs of words inside such quotes, counted from 0; `n_hit`, the
       words in them; and `contaminated`, true if there are any;
     - `item_ids`, the quoted items as sorted strings;
-    - `longest_match`, the length and both locations of the longest quote, and among equals of the
-      last one. It is null for a clean document.
+    - `longest_match`, the length and both locations of the longest verbatim match, and among
+      equals of the first. It is null unless that has at least `window` words.
 
     Null texts have no words, and items without words match nothing. Items that share an id count
     once, and a null id reads as empty. With an empty benchmark, every document is clean.
@@ -77,16 +78,12 @@ def longest_matches(
     values = F.struct(utf8("text").alias("text"), F.col("doc_id").cast("bigint"))
     schema = "item_id string, n_words bigint, item_word bigint, doc_id bigint, doc_word bigint"
     best = F.struct((-F.col("n_words")).alias("rank"), "n_words", "item_word", "doc_id", "doc_word")
-
-    def best_per_item(matches: DataFrame) -> DataFrame:
-        grouped = matches.groupBy("item_id").agg(F.min(best).alias("best"))
-        return grouped.select("item_id", "best.*").drop("rank")
-
     per_block = [
         per_batch(texts, values, partial(_longest_per_item, block), schema)
         for block in _blocks(benchmark, block_bytes)
     ]
-    return best_per_item(reduce(DataFrame.union, per_block))
+    per_item = reduce(DataFrame.union, per_block).groupBy("item_id").agg(F.min(best).alias("best"))
+    return per_item.select("item_id", "best.*").drop("rank")
 
 
 def _search(
@@ -134,11 +131,13 @@ def _merged(a: Column, b: Column) -> Column:
         return F.when(last["stop"] >= span["start"], joined).otherwise(F.array_append(spans, span))
 
     spans = F.sort_array(F.concat(a["hit_spans"], b["hit_spans"]))
+    matches = a["longest_match"], b["longest_match"]
+    ranked = [F.when(m.isNotNull(), F.struct(-m["n_words"], m.alias("match"))) for m in matches]
     return F.struct(
         a["n_words"].alias("n_words"),
         F.aggregate(spans, F.slice(spans, 1, 0), extend).alias("hit_spans"),
         F.sort_array(F.array_union(a["item_ids"], b["item_ids"])).alias("item_ids"),
-        F.greatest(a["longest_match"], b["longest_match"]).alias("longest_match"),
+        F.least(*ranked)["match"].alias("longest_match"),
     )
 
 
@@ -147,116 +146,94 @@ def _words(texts: pa.Array) -> Words:
 
 
 class _Items:
-    """A block of the benchmark. Its arrays have one value for each suffix."""
+    """A block of the benchmark. Rows with one id share a number, which sorts like the id."""
 
     def __init__(self, block: Broadcast):
         item_ids, words = block.value
+        distinct = item_ids.dictionary_encode()
         self.words = Words(**words)
-        rows, distinct = owners(self.words.bounds), item_ids.dictionary_encode()
         self.names = distinct.dictionary
-        self.item = distinct.indices.to_numpy().astype(np.int64)[rows]
-        self.item_length = self.words.lengths()[rows]
-        self.item_word = np.arange(len(rows)) - self.words.bounds[rows]
+        self.numbers = distinct.indices.to_numpy().astype(np.int64)
+        self.suffix_rows = owners(self.words.bounds)
 
 
 def _search_shard(block: Broadcast, window: int, texts: pa.Array) -> dict:
     items, shard = _Items(block), _words(texts)
-    index, needed = SuffixArray(shard), np.minimum(items.item_length, window)
-    is_hit = np.zeros(len(shard.ids), bool)
-    quoted = [np.empty(0, np.int64)]
-    length, doc_word, item, item_word = np.zeros((4, len(texts)), np.int64)
-    for matches in index.search(items.words):
-        quotes = _where(matches, needed[matches.suffixes] <= matches.length)
-        windows = _where(quotes, needed[quotes.suffixes] == matches.length)
-        if len(windows.suffixes):
-            places, pairs = _occurrences(index, windows, items.item[windows.suffixes])
-            is_hit |= covered(places, places + matches.length, len(is_hit))
-            quoted.append(pairs)
-
-        # Each step finds longer quotes, which replace those that their texts had.
-        sources = items.item[quotes.suffixes], items.item_word[quotes.suffixes]
-        last = _last_per_key(quotes.low, *sources)
-        suffixes, hit_texts, places = _locate_all(index, _where(quotes, last))
-        last = _last_per_key(hit_texts, places)
-        hit_texts, suffixes = hit_texts[last], suffixes[last]
-        length[hit_texts] = matches.length
-        doc_word[hit_texts] = places[last] - shard.bounds[hit_texts]
-        item[hit_texts], item_word[hit_texts] = items.item[suffixes], items.item_word[suffixes]
-
-    quoting_texts, quoted_items = np.divmod(np.unique(np.concatenate(quoted)), 2**32)
-    item_bounds = np.searchsorted(quoting_texts, np.arange(len(texts) + 1))
-    is_clean = length == 0
+    index = SuffixArray(shard)
+    lengths = np.minimum(items.words.lengths(), window)[items.suffix_rows]
+    is_hit, quotes = np.zeros(len(shard.ids), bool), [np.empty(0, np.int64)]
+    for found in index.find(items.words, lengths):
+        if len(found.suffixes):
+            # A window that many items share is located only once.
+            _, firsts, windows = np.unique(found.low, return_index=True, return_inverse=True)
+            occurring, hit_texts, words = index.occurrences(found.take(firsts))
+            starts = shard.bounds[hit_texts] + words
+            is_hit |= covered(starts, starts + found.lengths[0], len(is_hit))
+            quoted = items.numbers[items.suffix_rows[found.suffixes]]
+            quotes.append(_pair_up(occurring, hit_texts, windows, quoted))
+
+    quoting, quoted = np.divmod(np.unique(np.concatenate(quotes)), 2**32)
+    span_texts, starts, stops = _spans(is_hit, shard.bounds)
+    passages = Words(shard.ids[is_hit], bounds_of(stops - starts), shard.spellings)
+    matched_texts, matches = _longest_per_text(items, passages, span_texts, starts, window)
+    rows = np.arange(len(texts) + 1)
     return {
         "n_words": shard.lengths(),
-        "hit_spans": _spans(is_hit, shard.bounds),
-        "item_ids": list_array(items.names.take(quoted_items), item_bounds),
-        "longest_match": struct_array(
-            is_clean,
-            n_words=length,
-            doc_word=doc_word,
-            item_id=items.names.take(pa.array(item, mask=is_clean)),
-            item_word=item_word,
+        "hit_spans": list_array(
+            struct_array(start=starts, stop=stops), span_texts.searchsorted(rows)
         ),
+        "item_ids": list_array(items.names.take(quoted), quoting.searchsorted(rows)),
+        "longest_match": matches.take(pc.index_in(rows[:-1], pa.array(matched_texts))),
     }
 
 
+def _longest_per_text(
+    items: _Items, passages: Words, texts: np.ndarray, starts: np.ndarray, min_words: int
+) -> tuple[np.ndarray, pa.Array]:
+    """`passages` are the runs of hit words, which lie in `texts` from `starts` on."""
+    index, spans = SuffixArray(items.words), owners(passages.bounds)
+    found = index.longest(passages, texts[spans])
+    found = found.take(found.lengths >= min_words)
+    numbers, rows, item_words = index.occurrences(found)
+    first, spans = first_per_key(numbers, items.numbers[rows], item_words), spans[found.suffixes]
+    matches = struct_array(
+        n_words=found.lengths,
+        doc_word=starts[spans] + found.suffixes - passages.bounds[spans],
+        item_id=items.names.take(items.numbers[rows[first]]),
+        item_word=item_words[first],
+    )
+    return texts[spans], matches
+
+
 def _longest_per_item(block: Broadcast, docs: pa.StructArray) -> dict:
-    items, shard, doc_ids = _Items(block), _words(docs.field(0)), docs.field(1).to_numpy()
-    index = SuffixArray(shard)
-    length, low, high = np.zeros((3, len(items.item)), np.int64)
-    for matches in index.search(items.words):
-        length[matches.suffixes] = matches.length
-        low[matches.suffixes], high[matches.suffixes] = matches.low, matches.high
-    best = _last_per_key(items.item, length, -items.item_word)
-    suffixes, texts, places = _locate_all(index, Matches(0, best, low[best], high[best]))
-    doc_words = places - shard.bounds[texts]
-    first = _last_per_key(suffixes, ~doc_ids[texts], -doc_words)
+    items, index = _Items(block), SuffixArray(_words(docs.field(0)))
+    found = index.longest(items.words, items.suffix_rows)
+    numbers, texts, doc_words = index.occurrences(found)
+    doc_ids, rows = docs.field(1).to_numpy()[texts], items.suffix_rows[found.suffixes]
+    first = first_per_key(numbers, doc_ids, doc_words)
     return {
-        "item_id": items.names.take(items.item[suffixes[first]]),
-        "n_words": length[suffixes[first]],
-        "item_word": items.item_word[suffixes[first]],
-        "doc_id": doc_ids[texts[first]],
+        "item_id": items.names.take(items.numbers[rows]),
+        "n_words": found.lengths,
+        "item_word": found.suffixes - items.words.bounds[rows],
+        "doc_id": doc_ids[first],
         "doc_word": doc_words[first],
     }
 
 
-def _occurrences(
-    index: SuffixArray, windows: Matches, items: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where the windows occur, and the pairs of text and item that this makes, packed as one.
-
-    A window that many items share is located once, and paired once with each text that has it.
-    """
-    distinct = _where(windows, np.unique(windows.low, return_index=True)[1])
-    lows = np.repeat(distinct.low, distinct.high - distinct.low)
-    _, texts, places = _locate_all(index, distinct)
-    lows, texts = np.divmod(np.unique(lows << 32 | texts), 2**32)
-    item_lows, items = np.divmod(np.unique(windows.low << 32 | items), 2**32)
-    starts, stops = (np.searchsorted(item_lows, lows, side) for side in ("left", "right"))
-    return places, np.repeat(texts, stops - starts) << 32 | items[ranges(starts, stops)]
-
-
-def _locate_all(index: SuffixArray, matches: Matches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Test suffix, text and place of every occurrence."""
-    suffixes = np.repeat(matches.suffixes, matches.high - matches.low)
-    return suffixes, *index.locate(ranges(matches.low, matches.high))
-
-
-def _where(matches: Matches, chosen: np.ndarray) -> Matches:
-    return Matches(matches.length, *(column[chosen] for column in matches[1:]))
-
-
-def _last_per_key(keys: np.ndarray, *order: Sequence[int]) -> np.ndarray:
-    """The index of each key's greatest row by `order`. Keys are not negative."""
-    rows = np.lexsort((*reversed(order), keys))
-    return rows[np.diff(keys[rows], append=-1) != 0]
+def _pair_up(
+    text_windows: np.ndarray, texts: np.ndarray, item_windows: np.ndarray, items: np.ndarray
+) -> np.ndarray:
+    """The pairs of a text and an item that share a window, each packed into one number."""
+    text_windows, texts = np.divmod(np.unique(text_windows << 32 | texts), 2**32)
+    item_windows, items = np.divmod(np.unique(item_windows << 32 | items), 2**32)
+    starts, stops = (item_windows.searchsorted(text_windows, side) for side in ("left", "right"))
+    return np.repeat(texts, stops - starts) << 32 | items[ranges(starts, stops)]
 
 
-def _spans(is_hit: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The runs of hit words in each text."""
+def _spans(is_hit: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each run of hit words, and its start and stop in that text."""
     gaps = np.insert(is_hit, bounds, False).astype(np.int8)
     text_starts = bounds[:-1] + np.arange(len(bounds) - 1)
     starts, stops = (np.flatnonzero(np.diff(gaps) == change) for change in (1, -1))
     texts = np.searchsorted(text_starts, starts, "right") - 1
-    spans = struct_array(start=starts - text_starts[texts], stop=stops - text_starts[texts])
-    return list_array(spans, bounds_of(np.bincount(texts, minlength=len(text_starts))))
+    return texts, starts - text_starts[texts], stops - text_starts[texts]

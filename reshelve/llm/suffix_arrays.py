@@ -2,65 +2,106 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from reshelve.llm.arrays import owners
-from reshelve.llm.words import Words, places_in
+from reshelve.llm.arrays import owners, ranges
+from reshelve.llm.words import Words, places_in, renumbered
 
 
 class Matches(NamedTuple):
-    """Test suffixes whose first `length` words occur, at the ranks from `low` up to `high`."""
+    """Test suffixes whose first `lengths` words occur, at the ranks from `low` up to `high`."""
 
-    length: int
     suffixes: np.ndarray
+    lengths: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> Matches:
+        return Matches(*(column[chosen] for column in self))
+
 
 class SuffixArray:
     """The suffixes of a shard's texts in sorted order. No match runs from one text to the next."""
 
     def __init__(self, shard: Words):
-        self._spellings = shard.spellings
+        self._shard = shard
         n_texts = len(shard.bounds) - 1
         end_marks = len(shard.spellings) + np.arange(n_texts)
         self._ids = np.insert(shard.ids, shard.bounds[1:], end_marks)
         self._texts = owners(shard.bounds + np.arange(n_texts + 1))
         self._order = sort_suffixes(self._ids)
 
-    def locate(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text of each ranked suffix, and the place of its first word in the whole shard."""
-        texts = self._texts[self._order[ranks]]
-        return texts, self._order[ranks] - texts
-
-    def search(self, tests: Words) -> Iterator[Matches]:
-        """Binary-search every suffix of `tests` one word at a time, until none matches further."""
-        wanted = np.append(places_in(tests.spellings, self._spellings)[tests.ids], -1)
-        ends = tests.bounds[1:][owners(tests.bounds)]
-        suffixes = np.flatnonzero(wanted >= 0)
-        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self._order))
-        length = 0
-        while len(suffixes):
-            words = np.where(suffixes + length < ends[suffixes], wanted[suffixes + length], -1)
-            low = self._first_not_below(words, length, low, high)
-            high = self._first_not_below(words + 1, length, low, high)
-            suffixes, low, high = (column[low < high] for column in (suffixes, low, high))
-            length += 1
-            yield Matches(length, suffixes, low, high)
-
-    def _first_not_below(
-        self, words: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
+    def occurrences(self, matches: Matches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each occurrence: which match it is, its text, and its first word in that text."""
+        starts = self._order[ranges(matches.low, matches.high)]
+        texts = self._texts[starts]
+        numbers = np.repeat(np.arange(len(matches.low)), matches.high - matches.low)
+        return numbers, texts, starts - texts - self._shard.bounds[texts]
+
+    def find(self, tests: Words, lengths: np.ndarray) -> Iterator[Matches]:
+        """Binary-search for the first `lengths` words of every suffix, one word at a time."""
+        wanted, starts = self._translated(tests)
+        suffixes = np.arange(len(starts))
+        open_matches = Matches(suffixes, lengths, *self._everything(suffixes))
+        depth = 0
+        while len(open_matches.suffixes):
+            words = wanted[starts[open_matches.suffixes] + depth]
+            ahead, (*_, low, high) = self._ids[depth:], open_matches
+            low = self._bisect(low, high, lambda i, suffix: ahead[suffix] < words[i])
+            high = self._bisect(low, high, lambda i, suffix: ahead[suffix] == words[i])
+            found = open_matches._replace(low=low, high=high).take(low < high)
+            depth += 1
+            yield found.take(found.lengths == depth)
+            open_matches = found.take(found.lengths > depth)
+
+    def longest(self, tests: Words, groups: np.ndarray) -> Matches:
+        """Binary-search for every suffix, and return the first longest match of each group.
+
+        Suffixes are compared in steps of powers of two, so very long matches cost little more.
+        """
+        wanted, starts = self._translated(tests)
+        ids, starts = np.r_[self._ids, wanted], starts + len(self._ids)
+        levels = _doubling_ids(ids, starts, len(self._ids))
+        if not levels:
+            return Matches(*np.empty((4, 0), np.int64))
+
+        def is_below(i: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+            shared = _shared_words(levels, suffix, starts[i])
+            return ids[suffix + shared] < ids[starts[i] + shared]
+
+        ranks = self._bisect(*self._everything(starts), is_below)
+        beside = (self._order.take(ranks + side, mode="clip") for side in (-1, 0))
+        lengths = np.maximum(*(_shared_words(levels, suffix, starts) for suffix in beside))
+        best = first_per_key(groups, -lengths)
+        best = best[lengths[best] > 0]
+
+        def matches(i: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+            return _shared_words(levels, suffix, starts[best[i]]) == lengths[best[i]]
+
+        low, high = self._everything(best)
+        low = self._bisect(low, ranks[best], lambda i, suffix: ~matches(i, suffix))
+        return Matches(best, lengths[best], low, self._bisect(ranks[best], high, matches))
+
+    def _translated(self, tests: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Tests in the shard's ids, with -1 for other words and ends, and where each word went."""
+        ids = places_in(tests.spellings, self._shard.spellings)[tests.ids]
+        return np.insert(ids, tests.bounds[1:], -1), np.arange(len(ids)) + owners(tests.bounds)
+
+    def _everything(self, searches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros_like(searches), np.full_like(searches, len(self._order))
+
+    def _bisect(self, low: np.ndarray, high: np.ndarray, is_before: Callable) -> np.ndarray:
+        """For each search, the first rank whose suffix fails `is_before(search, suffix)`."""
         low, high = low.copy(), high.copy()
         unsettled = np.flatnonzero(low < high)
         while len(unsettled):
             middle = (low[unsettled] + high[unsettled]) // 2
-            is_below = self._ids[self._order[middle] + depth] < words[unsettled]
-            low[unsettled[is_below]] = middle[is_below] + 1
-            high[unsettled[~is_below]] = middle[~is_below]
+            goes_up = is_before(unsettled, self._order[middle])
+            low[unsettled[goes_up]] = middle[goes_up] + 1
+            high[unsettled[~goes_up]] = middle[~goes_up]
             unsettled = unsettled[low[unsettled] < high[unsettled]]
         return low
 
@@ -80,3 +121,25 @@ def sort_suffixes(ids: np.ndarray) -> np.ndarray:
         keys = ranks[suffixes] * size + ranks[suffixes + sorted_length]
         sorted_length *= 2
     return order
+
+
+def first_per_key(keys: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """The index of each key's first row by `order`. Keys are not negative."""
+    rows = np.lexsort((*reversed(order), keys))
+    return rows[np.diff(keys[rows], prepend=-1) != 0]
+
+
+def _doubling_ids(ids: np.ndarray, test_starts: np.ndarray, n_own: int) -> list[np.ndarray]:
+    """Ids for the runs of 1, 2, 4... words at each place, as long as tests and shard share one."""
+    levels, runs = [], ids + 1
+    while np.isin(runs[test_starts], runs[:n_own], kind="table").any():
+        levels.append(runs.astype(np.int32))
+        runs = renumbered(runs << 32 | np.roll(runs, -(2 ** (len(levels) - 1))))
+    return levels
+
+
+def _shared_words(levels: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    shared = np.zeros_like(one)
+    for power, runs in reversed(list(enumerate(levels))):
+        shared += (runs[one + shared] == runs[other + shared]) * 2**power
+    return shared

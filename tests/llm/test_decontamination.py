@@ -48,11 +48,12 @@ def findings_by_brute_force(text, items, window):
     ]
     hit = sorted({i + k for length, i, *_ in quotes for k in range(length)})
     runs = [list(run) for _, run in groupby(hit, lambda place: place - hit.index(place))]
+    long_quotes = [quote for quote in quotes if quote[0] >= window]
     return {
         "n_words": len(words_of(text)),
         "hit_spans": [(run[0], run[-1] + 1) for run in runs],
         "item_ids": sorted({quote[2] for quote in quotes}),
-        "longest_match": max(quotes, default=None),
+        "longest_match": min(long_quotes, key=lambda q: (-q[0], q[1:]), default=None),
         "n_hit": len(hit),
         "contaminated": bool(hit),
     }
@@ -102,6 +103,16 @@ def test_only_quoting_documents_go_and_nothing_is_shuffled(spark):
     assert [row[:2] for row in kept.collect()] == clean
 
 
+def test_very_long_and_repetitive_items_are_matched_whole(spark):
+    items = [prose(0, 50_000), "x " * 50_000]
+    docs = numbered(spark, [f"before {items[0]} after", "x " * 70_000])
+    found = sorted(find_contamination(docs, frame(spark, enumerate(items), ITEMS)).collect())
+    assert [(row.n_hit, *row.longest_match) for row in found] == [
+        (50_000, 50_000, 1, "0", 0),
+        (70_000, 50_000, 0, "1", 0),
+    ]
+
+
 def test_empty_tables(spark):
     docs, items = numbered(spark, [None, "a b"]), frame(spark, [(0, "a")], ITEMS)
     assert decontaminate(docs, frame(spark, [], ITEMS)).count() == 2
