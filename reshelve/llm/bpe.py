@@ -237,8 +237,7 @@ class _Codec:
         new = phrases.filter(places < 0)
         places[places < 0] = len(self._known_phrases) + np.arange(len(new))
         words, bounds = self._split(new)
-        words = words.dictionary_encode()
-        encoded = _joined(self._encode_words(words.dictionary).take(words.indices), bounds)
+        encoded = _joined(self._encode_words(words), bounds)
         tokens = pa.concat_arrays([self._known_tokens, encoded])
         if self._known_phrases.nbytes + new.nbytes + tokens.nbytes <= MEMO_BYTES:
             self._known_phrases = pa.concat_arrays([self._known_phrases, new])
@@ -261,7 +260,7 @@ class _Codec:
         single, short, long = (np.flatnonzero(kinds == kind) for kind in range(3))
         encoded = [
             list_array(whole[single], np.arange(len(single) + 1)),
-            self._contract(*flat_bytes(words.take(short)), CONTRACT_LEFTMOST),
+            self._contract(words.take(short), CONTRACT_LEFTMOST),
             self._encode_long_words(words.take(long)),
         ]
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([single, short, long])))
@@ -276,16 +275,15 @@ class _Codec:
         content, bounds = flat_bytes(words)
         cuts = np.union1d(bounds, np.arange(0, len(content), SEGMENT_BYTES))
         for n_passes in count():
-            segments = self._contract(content, cuts, CONTRACT_WITH_REPEATS)
+            segments = self._contract(binary_array(content, cuts), CONTRACT_WITH_REPEATS)
             tokens, token_bounds = flat_values(segments)
             inner = np.flatnonzero(~np.isin(cuts, bounds))
             left, right = tokens[token_bounds[inner] - 1], tokens[token_bounds[inner]]
             starts = cuts[inner] - self._token_lengths[left]
             stops = cuts[inner] + self._token_lengths[right]
             seams = np.frombuffer(content, np.uint8)[ranges(starts, stops)].tobytes()
-            again, seam_bounds = flat_values(
-                self._contract(seams, bounds_of(stops - starts), CONTRACT_WITH_REPEATS)
-            )
+            seams = binary_array(seams, bounds_of(stops - starts))
+            again, seam_bounds = flat_values(self._contract(seams, CONTRACT_WITH_REPEATS))
             holds = (np.diff(seam_bounds) == 2) & (again[seam_bounds[:-1]] == left)
             if holds.all():
                 return _joined(segments, np.searchsorted(cuts, bounds))
@@ -293,20 +291,22 @@ class _Codec:
             undone = covered(spoiled, np.minimum(spoiled + 4**n_passes, len(inner)), len(inner))
             cuts = np.delete(cuts, inner[undone])
 
-    def _contract(self, content: bytes, bounds: np.ndarray, sql: str) -> pa.Array:
+    def _contract(self, words: pa.Array, sql: str) -> pa.Array:
         """The tokens of each word, as lists."""
+        distinct = words.dictionary_encode()
+        content, bounds = flat_bytes(distinct.dictionary)
         tokens = self._byte_tokens[np.frombuffer(content, np.uint8)]
         following = np.roll(tokens, -1)
         following[bounds[1:] - 1] = -1
-        words = owners(bounds).astype(np.int32)
-        positions = pa.table({"word": words, "token": tokens, "next": following})
+        numbers = owners(bounds).astype(np.int32)
+        positions = pa.table({"word": numbers, "token": tokens, "next": following})
         done = [positions.select(["word", "token"]).slice(0, 0)]
         for part in slices_within(np.diff(bounds), ROWS_PER_QUERY):
             rows = positions[bounds[part.start] : bounds[part.stop]]
             starts = pa.array(np.arange(len(rows), dtype=np.int32))
             done.append(self._query(sql, rows.append_column("start", starts)))
-        words, tokens = (column.to_numpy() for column in pa.concat_tables(done).columns)
-        return list_array(tokens, bounds_of(np.bincount(words, minlength=len(bounds) - 1)))
+        numbers, tokens = (column.to_numpy() for column in pa.concat_tables(done).columns)
+        return list_array(tokens, bounds_of(np.bincount(numbers))).take(distinct.indices)
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -38,7 +38,7 @@ def tokenizer(spark):
 
 def test_odd_texts_match_tiktoken(spark, tokenizer):
     chance = random.Random(1)
-    pieces = [*"'s 't 'LL a é 1 ² ! 語 😀 <|endoftext|>".split(), *" \n\t\x1c\x85\xa0 　", "  "]
+    pieces = [*"'s 't 'LL a é 1 ² ! 語 😀 <|endoftext|>".split(), *" \n\t\x1c\x85\xa0 \u3000", "  "]
     mixes = ["".join(chance.choices(pieces, k=30)) for _ in range(200)]
     assigned = [c for c in map(chr, range(0x3100)) if unicodedata.ucd_3_2_0.category(c) != "Cn"]
     assert_like_tiktoken(spark, tokenizer, [*ODD_TEXTS, *mixes, " a".join(assigned)])
