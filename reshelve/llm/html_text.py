@@ -57,7 +57,7 @@ def extract_text(pages: DataFrame, html: Column | str = "html") -> DataFrame:
 
 
 def render(page: str) -> str:
-    page = page.removeprefix("﻿").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
+    page = page.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
     return "\n".join(_lines(visible_tree(page)))
 
 
@@ -198,7 +198,8 @@ def _place_cells(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
             while column in reaching_down and reaching_down[column][0] > number:
                 column = reaching_down[column][1]
             end_column = column + max(_integer(cell, "colspan", 1), 1)
-            reaching_down[column] = number + _integer(cell, "rowspan", 1), end_column
+            if column < MAX_TABLE_WIDTH:
+                reaching_down[column] = number + _integer(cell, "rowspan", 1), end_column
             if lines := _lines(cell):
                 placed.append(_Cell(column, end_column, lines))
             column = end_column
