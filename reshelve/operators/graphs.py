@@ -6,12 +6,12 @@ partition of an id that very many others point at.
 """
 
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reshelve.session import materialize, materialize_measured
+from reshelve.session import Measured, materialize, materialize_measured
 
 JUMPS_PER_PASS = 3
 
@@ -64,15 +64,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, found = materialize_measured(ordered.distinct(), "links", links=F.count("*"))
         if not found["links"]:
             break
-        merge = materialize(_pick_leaders(links, seed=step // 2), "leaders")
+        merge = Measured(_pick_leaders(links, seed=step // 2), "leaders")
         merges.append(merge)
-        links = relabelled(links, merge)
+        links = relabelled(links, merge.joinable)
     if not merges:
         return links.toDF("node", "component")
     # Composing from the last pass backwards joins the largest table only once.
-    leaders = merges.pop()
-    while merges:
-        leaders = _follow(merges.pop(), leaders)
+    leaders = merges[-1].rows
+    for later, earlier in pairwise(reversed(merges)):
+        leaders = _follow(earlier.rows, F.broadcast(leaders) if later.is_small else leaders)
     return leaders.toDF("node", "component")
 
 

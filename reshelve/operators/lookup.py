@@ -10,7 +10,7 @@ from reshelve.columns import ID, quoted
 from reshelve.errors import RepeatedKeyError
 from reshelve.operators.running import OrderedGroups
 from reshelve.operators.skew import SALT, in_column_order, salt, spread_join
-from reshelve.session import MAX_BROADCAST_BYTES, materialize_measured, parallelism, total_bytes
+from reshelve.session import MAX_BROADCAST_BYTES, Measured, parallelism, total_bytes
 
 MIN_STREAM_SALTS = 16
 
@@ -53,18 +53,16 @@ class Lookup:
         return in_column_order(salted.join(copies, [*self.key, SALT], "left"), rows, table)
 
 
-class KeySet:
+class KeySet(Measured):
     """Distinct keys, computed once and measured, by which to pick rows out of large tables."""
 
-    def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        size = total_bytes(keys.columns)
-        self.rows, found = materialize_measured(keys.distinct(), "keys", n_bytes=size)
-        self.is_small = found["n_bytes"] <= max_broadcast_bytes
+    def __init__(self, keys: DataFrame, max_broadcast_bytes: int | None = None):
+        super().__init__(keys.distinct(), "keys", max_broadcast_bytes)
 
     @property
     def keys(self) -> DataFrame:
         """The keys as the right side of a join: broadcast if they are few."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        return self.joinable
 
     def pick(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """The rows that have one of the keys, of which any one may be busy."""

@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column makes nested expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A migration runs many short queries, which share more generated code than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -80,3 +82,18 @@ def materialize_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named), label), observation.get
+
+
+class Measured:
+    """A materialized table whose size is known, so that it can be broadcast if it is small."""
+
+    def __init__(self, rows: DataFrame, label: str, max_broadcast_bytes: int | None = None):
+        self.rows, found = materialize_measured(rows, label, n_bytes=total_bytes(rows.columns))
+        limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
+        self.is_empty = found["n_bytes"] == 0
+        self.is_small = found["n_bytes"] <= limit
+
+    @property
+    def joinable(self) -> DataFrame:
+        """The rows as the right side of a join."""
+        return F.broadcast(self.rows) if self.is_small else self.rows

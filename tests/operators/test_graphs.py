@@ -25,8 +25,9 @@ def test_components_of_a_long_path_and_a_large_star(spark):
 
 
 @pytest.fixture
-def hub(spark):
+def hub(spark, monkeypatch):
     """Half of all links lead to one node. Spark's skew thresholds shrink with the data."""
+    monkeypatch.setattr("reshelve.session.MAX_BROADCAST_BYTES", 0)
     names = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
     session = spark.newSession()
     for name in names:
