@@ -3,9 +3,11 @@
 Deep merges cannot be combined two by two, and a busy document may have more updates than one
 task should hold. But an update is just a set of assignments to paths, and of the assignments to
 one path only the last matters. So the updates since a document's last whole body are flattened
-and reduced per path by an aggregation, and only the survivors are gathered and applied.
+and reduced per path by an aggregation. Those below a path that was overwritten later are dropped
+too, so what is gathered and applied is no larger than the document that results.
 """
 
+import hashlib
 import json
 from collections.abc import Iterator, Sequence
 
@@ -90,25 +92,40 @@ def joint_updates(updates: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _last_assignments(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, in order, the last assignment of a value and of `{}` to each path."""
-    outputs = "path string, value string"
-    assignments = expand_rows(updates, _assignments, [SOURCE], outputs, keep=[*key, SEQ])
+    outputs = "path string, value string, node binary, ancestors array<binary>"
+    last = materialize(
+        expand_rows(updates, _assignments, [SOURCE], outputs, keep=[*key, SEQ])
+        .groupBy(*key, "node", F.expr("value != '{}' AS overwrites"))
+        .agg(F.expr(f"max(struct({SEQ}, path, value)) last"), F.expr("first(ancestors) above")),
+        "assignments",
+    )
+    overwrites = last.where("overwrites").selectExpr(*key, "node AS above", f"last.{SEQ} AS at")
+    buried = (
+        last.selectExpr(*key, "node", "overwrites", f"last.{SEQ}", "explode(above) AS above")
+        .join(overwrites, [*key, "above"])
+        .where(f"{SEQ} < at")
+    )
     return (
-        assignments.groupBy(*key, "path", F.expr("value = '{}'"))
-        .agg(F.max(F.struct(SEQ, "path", "value")).alias("last"))
+        last.join(buried, [*key, "node", "overwrites"], "left_anti")
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list("last")).alias("_assignments"))
     )
 
 
-def _assignments(update: str) -> Iterator[tuple[str, str]]:
-    """Yield the path and value, both as JSON, of each leaf. An empty object is a leaf too."""
-    pending = [([], json_text.load_object(update)["doc"])]
+def _assignments(update: str) -> Iterator[tuple]:
+    """Yield the path and value of each leaf as JSON, and digests of the path and of its parents.
+
+    An empty object is a leaf too.
+    """
+    pending = [([], [b""], json_text.load_object(update)["doc"])]
     while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict) and value:
-            pending.extend(([*path, key], item) for key, item in value.items())
-        else:
-            yield json.dumps(path), json_text.dump(value)
+        path, nodes, value = pending.pop()
+        if not (isinstance(value, dict) and value):
+            yield json.dumps(path), json_text.dump(value), nodes[-1], nodes[1:-1]
+            continue
+        for key, item in value.items():
+            node = hashlib.blake2b(nodes[-1] + json.dumps(key).encode(), digest_size=16).digest()
+            pending.append(([*path, key], [*nodes, node], item))
 
 
 def _assign(text: str | None, paths: list[str] | None, values: list[str] | None) -> Iterator[tuple]:
