@@ -11,6 +11,7 @@ from reshelve.jobs import sales
 from reshelve.jobs.tables import SCHEMAS, read_spread, read_table, table_path
 from reshelve.jobs.workspace import bucketed_copy, empty_collection, key_partitions, stored_copy
 from reshelve.operators import flattening, results, verbs
+from reshelve.operators.lookup import KeySet
 from reshelve.operators.paging import Page
 from reshelve.plans import moves
 from reshelve.plans.migration import Migration
@@ -202,7 +203,8 @@ def upsert_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy sales without overwriting later edits in the target, and say what became of each."""
     target = stored_copy(spark, data_dir, "target_docs")
     outcomes = moves.upsert_newer(read_table(spark, data_dir, "sale_docs"), target, "updated_at")
-    return target.read().join(outcomes, ID)
+    offered = KeySet(outcomes.where("outcome != 'untouched'"))
+    return target.read().join(offered.keys, ID, "left").fillna({"outcome": "untouched"})
 
 
 def archive_stale_sales(

@@ -28,7 +28,7 @@ def apply_one_action(target: Collection, feed: DataFrame, action: str) -> Versio
     if action == "index":
         # No valid change can fail, so there is no need to store the headers.
         documents = _joint(feeds.valid_changes(feed), key, action)
-        return target.upsert(documents, rejects=[feeds.invalid_changes(feed, key)], onto=before)
+        return _write(target, before, documents, [feeds.invalid_changes(feed, key)])
 
     headers = feeds.Headers.of(feed, key)
     changes = headers.valid() if action == "delete" else feeds.valid_changes(feed)
@@ -36,7 +36,7 @@ def apply_one_action(target: Collection, feed: DataFrame, action: str) -> Versio
     stored = addressed(target, before, headers.valid()) if is_update else target.read(before)
     documents = verbs.apply_action(_joint(changes, key, action), stored, key, action)
     failures = [headers.invalid(), _failed(headers.valid(), stored, key, action)]
-    return target.upsert(documents.where(f"{REASON} IS NULL"), rejects=failures, onto=before)
+    return _write(target, before, documents.where(f"{REASON} IS NULL"), failures)
 
 
 def apply_feed(target: Collection, feed: DataFrame) -> Version:
@@ -46,7 +46,7 @@ def apply_feed(target: Collection, feed: DataFrame) -> Version:
     stored = addressed(target, before, headers.valid())
     documents = feeds.fold(feeds.valid_changes(feed), stored, before.key, headers)
     failures = [headers.invalid(), feeds.failed_changes(headers, stored)]
-    return target.upsert(documents.drop(feeds.LAST_SEQ), rejects=failures, onto=before)
+    return _write(target, before, documents.drop(feeds.LAST_SEQ), failures)
 
 
 def replay_requests(target: Collection, requests: DataFrame) -> Version:
@@ -64,7 +64,15 @@ def replay_requests(target: Collection, requests: DataFrame) -> Version:
     )
     unusable = feed.where(f"{REASON} IS NOT NULL")
     failed = replay.failed_json_changes(changes, stored, key)
-    return target.upsert(documents, rejects=[unusable, failed], onto=before)
+    return _write(target, before, documents, [unusable, failed])
+
+
+def _write(
+    target: Collection, before: Version, documents: DataFrame, rejects: Sequence[DataFrame]
+) -> Version:
+    written = target.upsert(documents, rejects=rejects, onto=before)
+    target.compact(only_if_costly=True)
+    return written
 
 
 def _joint(changes: DataFrame, key: Sequence[str], action: str) -> DataFrame:

@@ -187,6 +187,8 @@ class Collection:
         """
         added = self._blank(schema, key)
         draft = self._with_room_for_changes(self.version()) if self.exists() else added
+        if draft.n_partitions:
+            raise ValueError(f"{self.name!r} is partitioned, so files must be copied in by upsert")
         part = Part(Folder(self.spark, path).path.removeprefix(f"{self._root.path}/"))
         schema = schemas.extend(draft.schema, added.schema)
         return self._publish(replace(draft.with_part(part).without_outcome(), schema=schema))

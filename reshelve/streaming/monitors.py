@@ -63,21 +63,22 @@ def hourly_progress(
     seen. A busy document is seen per salt first, so that its rows do not meet in one task.
     """
     hour = "timestampadd(HOUR, hour(sent_at), CAST(to_date(sent_at) AS TIMESTAMP_NTZ))"
-    change_fact = f"{SEQ}, {_micros_between('sent_at', 'received_at')}, NULL, NULL"
-    document_fact = f"NULL, NULL, {ID}, {SALT}"
-    facts = (
-        feed.where("sent_at IS NOT NULL")
-        .withColumn(SALT, salt([SEQ], parallelism(feed.sparkSession)))
-        .selectExpr(
-            f"{hour} AS hour_start",
-            f"if({ACTION} IN {verbs.ACTIONS}, {ACTION}, 'invalid') AS verb",
-            f"stack(2, {change_fact}, {document_fact}) AS ({SEQ}, lag, {ID}, {SALT})",
-        )
+    sent = feed.where("sent_at IS NOT NULL").selectExpr(
+        f"{hour} AS hour_start",
+        f"if({ACTION} IN {verbs.ACTIONS}, {ACTION}, 'invalid') AS verb",
+        f"{_micros_between('sent_at', 'received_at')} AS lag",
+        SEQ,
+        ID,
+    )
+    changes = sent.drop(ID).dropDuplicates([SEQ])
+    documents = (
+        sent.withColumn(SALT, salt([SEQ], parallelism(feed.sparkSession)))
+        .drop(SEQ, "lag")
+        .dropDuplicates()
+        .dropDuplicates(["hour_start", "verb", ID])
     )
-    fact = ["hour_start", "verb", SEQ, ID]
     totals = (
-        facts.dropDuplicates([*fact, SALT])
-        .dropDuplicates(fact)
+        changes.unionByName(documents, allowMissingColumns=True)
         .groupBy("hour_start", "verb")
         .agg(
             F.count(SEQ).alias("n_changes"),
