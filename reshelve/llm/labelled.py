@@ -1,12 +1,16 @@
 """Pair documents with their labels, for the operators that learn."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reshelve.llm.batches import utf8
+from reshelve.llm.arrays import SparseRows, bounds_of, list_array
+from reshelve.llm.batches import per_row, utf8, with_fields
 from reshelve.session import materialize, materialize_measured
 
 
@@ -40,6 +44,7 @@ def labelled_sample(
 
     The texts with the least fingerprints are taken, so the sample is uniform and does not depend
     on partitioning. Copies count once, with their majority label (1 on a tie) and least `doc_id`.
+    A text that would fill over a quarter of the sample is passed over.
     """
     narrow = docs.select(
         "doc_id", fingerprint("text").alias("fingerprint"), F.length(utf8("text")).alias("n_bytes")
@@ -60,6 +65,7 @@ def labelled_sample(
     so_far = Window.partitionBy(F.lit(0)).orderBy("fingerprint")
     chosen = (
         candidates.where(F.col("fingerprint") / 2.0**64 + 0.5 <= share)
+        .where(F.col("n_bytes") <= bound.n_bytes // 4)
         .orderBy("fingerprint")
         .limit(bound.n_texts)
         .withColumn("n_bytes", F.sum("n_bytes").over(so_far))
@@ -78,3 +84,20 @@ def labelled_sample(
         .select("fingerprint", "label", "doc_id", "example.*")
     )
     return materialize(examples, "examples")
+
+
+def fetch_vectors(
+    examples: DataFrame, inputs: Column, vectorize: Callable[[pa.Array], SparseRows]
+) -> tuple[SparseRows, dict[str, np.ndarray]]:
+    """Vectorize a sample in tasks. Returns the vectors, and `fingerprint`, `label` and `doc_id`."""
+
+    def as_lists(batch: pa.Array) -> dict:
+        bounds, numbers, values = vectorize(batch)
+        return {"numbers": list_array(numbers, bounds), "values": list_array(values, bounds)}
+
+    names = "fingerprint", "label", "doc_id"
+    vectors = per_row(inputs, as_lists, "numbers array<int>, values array<float>")
+    table = with_fields(examples, vectors).select(*names, "numbers", "values").toArrow()
+    bounds = bounds_of(pc.list_value_length(table["numbers"]).to_numpy())
+    entries = [pc.list_flatten(table[name]).to_numpy() for name in ("numbers", "values")]
+    return SparseRows(bounds, *entries), {name: np.array(table[name]) for name in names}

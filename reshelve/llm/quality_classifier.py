@@ -18,17 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reshelve.llm.arrays import (
-    SparseRows,
-    bounds_of,
-    flat_values,
-    list_array,
-    owners,
-    row_sums,
-    sigmoid,
-)
+from reshelve.llm.arrays import SparseRows, bounds_of, flat_values, owners, row_sums, sigmoid
 from reshelve.llm.batches import per_row, utf8, with_fields
-from reshelve.llm.labelled import SampleBound, labelled_sample
+from reshelve.llm.labelled import SampleBound, fetch_vectors, labelled_sample
 from reshelve.llm.text_statistics import count_structure
 from reshelve.llm.words import Words, count_bytes, hashes
 
@@ -71,14 +63,9 @@ class QualityClassifier:
         Without any labels, every score is 0.5.
         """
         examples = labelled_sample(docs, labels, label, sample, [_hashed(metadata)])
-        vectors = per_row(
-            F.struct("text", "metadata"), _feature_lists, "numbers array<int>, values array<float>"
-        )
-        table = with_fields(examples, vectors).drop("text", "metadata").toArrow()
-        numbers, bounds = flat_values(table["numbers"].combine_chunks())
-        features = SparseRows(bounds, numbers, flat_values(table["values"].combine_chunks())[0])
-        order = np.argsort(table["fingerprint"].to_numpy())
-        return cls(_train(features, table["label"].to_numpy(), order, rank, seed), tuple(metadata))
+        features, known = fetch_vectors(examples, F.struct("text", "metadata"), featurize)
+        order = np.argsort(known["fingerprint"])
+        return cls(_train(features, known["label"], order, rank, seed), tuple(metadata))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability of label 1. A null text is scored as an empty one."""
@@ -101,7 +88,7 @@ class QualityClassifier:
 
 def logits(parameters: np.ndarray, features: SparseRows) -> tuple[np.ndarray, np.ndarray]:
     """Each document's log-odds, and the sum of its features' vectors."""
-    terms = parameters[features.numbers] * features.values[:, None]
+    terms = parameters.take(features.numbers, axis=0) * features.values[:, None]
     sums = row_sums(terms, features.bounds)
     squares = row_sums(np.einsum("ij,ij->i", terms[:, 1:], terms[:, 1:]), features.bounds)
     return sums[:, 0] + (np.square(sums[:, 1:]).sum(axis=1) - squares) / 2, sums[:, 1:]
@@ -129,7 +116,8 @@ def featurize(batch: pa.StructArray) -> SparseRows:
             ),
         ),
     )
-    order = np.argsort(rows, kind="stable")
+    # A fixed order of the features makes rounding, and so a text's score, the same in any batch.
+    order = np.argsort(rows << 32 | numbers)
     return SparseRows(
         bounds_of(np.bincount(rows)),
         numbers[order].astype(np.int32),
@@ -150,7 +138,7 @@ def _structure(texts: pa.Array, words: Words, n_distinct: np.ndarray) -> np.ndar
     statistics = [
         np.log2(n_words) / 16,
         n_chars / n_words / 16,
-        n_distinct / n_words,
+        np.maximum(n_distinct, 1) / n_words,
         np.sqrt(counts["n_symbols"] / n_words),
         np.sqrt(counts["n_stutters"] / n_words),
         np.sqrt(counts["n_dup_lines"] / n_lines),
@@ -178,9 +166,10 @@ def _train(
     for _ in range(max(MIN_EPOCHS, MIN_STEPS // steps_per_epoch)):
         for rows in np.array_split(random.permutation(order), steps_per_epoch):
             numbers, gradient = _gradient(parameters, features.take(rows), labels[rows])
-            gradient += decay * parameters[numbers]
-            squares[numbers] += np.square(gradient)
-            parameters[numbers] -= rates * gradient / np.sqrt(squares[numbers])
+            touched = parameters.take(numbers, axis=0)
+            gradient += decay * touched
+            squares[numbers] = totals = squares.take(numbers, axis=0) + np.square(gradient)
+            parameters[numbers] = touched - rates * gradient / np.sqrt(totals)
     return parameters
 
 
@@ -189,18 +178,14 @@ def _gradient(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that occur, and the gradient of the summed loss for each."""
     log_odds, sums = logits(parameters, features)
-    rows, values = owners(features.bounds), features.values[:, None]
-    slopes = np.ones((len(rows), parameters.shape[1]), np.float32)
-    slopes[:, 1:] = sums[rows] - parameters[features.numbers, 1:] * values
+    order = np.argsort(features.numbers)
+    rows, values = owners(features.bounds)[order], features.values[order, None]
+    slopes = np.pad(sums, ((0, 0), (1, 0))).take(rows, axis=0)
+    slopes -= parameters.take(features.numbers[order], axis=0) * values
+    slopes[:, 0] = 1
     slopes *= values * (sigmoid(log_odds) - labels).astype(np.float32)[rows, None]
-    order = np.argsort(features.numbers, kind="stable")
     numbers, counts = np.unique(features.numbers, return_counts=True)
-    return numbers, row_sums(slopes[order], bounds_of(counts))
-
-
-def _feature_lists(batch: pa.StructArray) -> dict:
-    bounds, numbers, values = featurize(batch)
-    return {"numbers": list_array(numbers, bounds), "values": list_array(values, bounds)}
+    return numbers, row_sums(slopes, bounds_of(counts))
 
 
 def _hashed(metadata: Sequence[str]) -> Column:

@@ -11,6 +11,7 @@ The examples' vectors form a block-max index, which is broadcast; the corpus is
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from reshelve.llm.arrays import (
     SparseRows,
     bounds_of,
-    flat_values,
     list_array,
     owners,
     row_sums,
@@ -31,7 +31,7 @@ from reshelve.llm.arrays import (
 )
 from reshelve.llm.batches import per_batch, per_row, utf8, with_fields
 from reshelve.llm.block_max import BlockMaxIndex
-from reshelve.llm.labelled import SampleBound, labelled_sample
+from reshelve.llm.labelled import SampleBound, fetch_vectors, labelled_sample
 from reshelve.llm.words import PUNCTUATION_AND_SPACE, Words, places_in
 
 STEM_BYTES = (5, 7)
@@ -85,17 +85,17 @@ class ToxicityClassifier:
         candidates = _candidate_terms(examples, max_terms)
         in_toxic, _ = _term_counts(examples.where("label = 1"), candidates)
         terms = candidates.filter(_are_telling(in_toxic, len(candidates)))
-        counts, table = _term_counts(examples, terms)
+        counts, known = _term_counts(examples, terms)
 
         n_having = np.bincount(counts.numbers, minlength=FIRST_WORD_TERM + len(terms))
-        weights = 1 + np.log((1 + len(table)) / (1 + n_having))
+        weights = 1 + np.log((1 + len(known["label"])) / (1 + n_having))
         weights[[REST_TERM, TELLING_TERM]] = REST_WEIGHT, TELLING_WEIGHT
         firsts, rows = _distinct(counts)
         vectors = tf_idf(counts.take(firsts), weights)
-        n_examples, n_toxic = np.bincount(rows), np.bincount(rows, table["label"].to_numpy())
-        postings, doc_ids = tuple(BlockMaxIndex.of(vectors)), table["doc_id"].to_numpy()[firsts]
+        n_examples, n_toxic = np.bincount(rows), np.bincount(rows, known["label"])
+        postings, doc_ids = tuple(BlockMaxIndex.of(vectors)), known["doc_id"][firsts]
         raw = cls(terms, weights, postings, doc_ids, n_examples, n_toxic, k)
-        return replace(raw, calibration=raw._calibrate(vectors)) if len(table) else raw
+        return replace(raw, calibration=raw._calibrate(vectors)) if len(rows) else raw
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability of label 1, and the nearest examples as `evidence`.
@@ -159,7 +159,7 @@ def count_terms(terms: pa.Array, texts: pa.Array) -> SparseRows:
     ]
     keys, counts = np.unique(np.concatenate(entries), return_counts=True)
     rows, numbers = np.divmod(keys, 2**32)
-    return SparseRows(bounds_of(np.bincount(rows)), numbers, counts)
+    return SparseRows(bounds_of(np.bincount(rows)), numbers, counts.astype(np.float32))
 
 
 def tf_idf(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
@@ -233,17 +233,11 @@ def _are_telling(in_toxic: SparseRows, n_candidates: int) -> np.ndarray:
     return is_telling
 
 
-def _term_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, pa.Table]:
-    """Fetch the examples' counts and their other columns, in a fixed order."""
-
-    def as_lists(texts: pa.Array) -> dict:
-        bounds, numbers, counts = count_terms(terms, texts)
-        return {"numbers": list_array(numbers, bounds), "counts": list_array(counts, bounds)}
-
-    counted = per_row(F.col("text"), as_lists, "numbers array<int>, counts array<int>")
-    table = with_fields(examples, counted).drop("text").toArrow().sort_by("fingerprint")
-    numbers, bounds = flat_values(table["numbers"].combine_chunks())
-    return SparseRows(bounds, numbers, flat_values(table["counts"].combine_chunks())[0]), table
+def _term_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, dict[str, np.ndarray]]:
+    """The examples' counts and their other columns, in a fixed order."""
+    counts, known = fetch_vectors(examples, F.col("text"), partial(count_terms, terms))
+    order = np.argsort(known["fingerprint"])
+    return counts.take(order), {name: column[order] for name, column in known.items()}
 
 
 def _distinct(counts: SparseRows) -> tuple[np.ndarray, np.ndarray]:
