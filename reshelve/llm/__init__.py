@@ -1,8 +1,9 @@
 """Prepare text corpora for the training of language models.
 
 A corpus is a DataFrame with an integer `doc_id` and a string `text`. Unless an operator says
-otherwise, a null text counts as empty, repeated rows each get their own result, and results
-replace input columns of the same names while all other columns pass through.
+otherwise, a null text counts as empty, a text of any length is processed whole, repeated rows each
+get their own result, an empty table gives an empty result, and results replace input columns of
+the same names while all other columns pass through, nulls and all.
 
 `queries` applies each operator to a folder of tables. Nothing else in the library depends on
 this package.

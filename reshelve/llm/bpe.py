@@ -154,7 +154,9 @@ class BytePairTokenizer:
     def encode(self, docs: DataFrame, text: Column | str = "text") -> DataFrame:
         """Add `token_ids` and `n_tokens`. A null or empty text has no tokens.
 
-        Texts and words of any length are encoded whole, and so are bytes that are not UTF-8.
+        Texts and words of any length are encoded whole, and so are bytes that are not UTF-8. Of
+        pairs with equal rank the leftmost merges first. Every row, repeated or not, gives one row,
+        in which the two results replace any columns of their names.
         """
         codec = _Codec(self._tables, self._pattern)
         schema = "token_ids binary, n_tokens bigint"

@@ -48,7 +48,9 @@ def find_contamination(
       equals of the first. It is null unless that has at least `window` words.
 
     Null texts have no words, and items without words match nothing. Items that share an id count
-    once, and a null id reads as empty. With an empty benchmark, every document is clean.
+    once, and a null id reads as empty. With an empty benchmark, every document is clean. Texts and
+    items may have any length. Every document row, repeated or not, gives one row, in which the
+    results replace any columns of their names.
     """
     found = unused_name("found")
     spans = F.col(found)["hit_spans"]

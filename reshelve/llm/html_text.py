@@ -47,7 +47,8 @@ def extract_text(pages: DataFrame, html: Column | str = "html") -> DataFrame:
 
     A page is never refused or cut, however long, deep or broken it is. One that is null or shows
     nothing gets an empty text. Visibility follows tags, attributes and inline styles; style
-    sheets and scripts are not run.
+    sheets and scripts are not run. Every row, repeated or not, gives one row, in which the result
+    replaces any column `text`.
     """
 
     def render_batch(batch: pa.Array) -> dict:

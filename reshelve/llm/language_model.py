@@ -128,7 +128,8 @@ class LanguageModel:
         - `base_score`, the log10 probability under the smoothed unigram model;
         - `score`, the log10 probability under the neural model.
 
-        Other columns are ignored. `max_broadcast_words` changes only the plan.
+        Texts are scored whole, a null id is passed on, other columns are ignored, and no rows give
+        no rows. `max_broadcast_words` changes only the plan.
         """
         shared = docs.sparkSession.sparkContext.broadcast(
             _frequent_words(self.vocabulary, max_broadcast_words)

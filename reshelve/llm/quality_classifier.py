@@ -68,7 +68,10 @@ class QualityClassifier:
         return cls(_train(features, known["label"], order, rank, seed), tuple(metadata))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `score`, the probability of label 1. A null text is scored as an empty one."""
+        """Add `score`, the probability of label 1, in place of any such column.
+
+        Texts are scored whole, and a null one as empty. Every row, repeated or not, gives one row.
+        """
         return with_fields(docs, self._scored(docs))
 
     def keep(self, docs: DataFrame, min_score: float) -> DataFrame:

@@ -94,7 +94,8 @@ def screen(
 
     A null or empty text fails the base rules. Null is a stratum like any other. Null labels and
     ids match nothing, copies of a text count as one example, and repeated rows each get a verdict.
-    Other columns are ignored.
+    Texts are counted whole, a value on a cutoff passes, and other columns are ignored. Empty
+    tables give no verdicts and no thresholds.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1 and rules):
         raise ValueError("the rate and the confidence must lie between 0 and 1, and rules be given")

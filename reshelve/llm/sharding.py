@@ -66,7 +66,8 @@ class ShardTable:
         """Add `slot` and `shard`, by one hash and one lookup per row and without a shuffle.
 
         The key is hashed as text, so its type does not matter. Rows with equal keys share a
-        shard, and so do all rows whose key is null. No other column plays a part.
+        shard, and so do all rows whose key is null. No other column plays a part, whatever it
+        holds. Every row gives one row, in which the results replace any columns of their names.
         """
         key = F.col(key) if isinstance(key, str) else key
         slot = F.pmod(F.xxhash64(key.cast("string")), F.lit(len(self.owners))).cast("int")

@@ -101,7 +101,9 @@ class ToxicityClassifier:
         """Add `score`, the probability of label 1, and the nearest examples as `evidence`.
 
         Null and empty texts are scored like any text without telling words. Examples at equal
-        distance are taken in a fixed order, so results do not depend on partitioning.
+        distance are taken in a fixed order, so results do not depend on partitioning. Texts are
+        read whole. Every row, repeated or not, gives one row, in which the results replace any
+        columns of their names.
         """
         return with_fields(docs, self._scored(docs))
 
