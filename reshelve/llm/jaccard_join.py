@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from reshelve.llm.frequent import most_frequent
 from reshelve.llm.parity_sketches import Similarity, folded, refolded
 from reshelve.operators.graphs import connected_components, relabelled
 from reshelve.operators.lookup import KeySet
-from reshelve.session import materialize, materialize_measured
+from reshelve.session import Measured, materialize
 
 MAX_COMMON_KEYS = 2**18
 # A key is taken for common if this many different texts of one batch have it.
@@ -38,6 +39,7 @@ MIN_COMMON_TEXTS = 3
 NODES_PER_CHUNK = 256
 SKETCH_BYTES_PER_CHUNK = 4 * 2**20
 EFFORT_GROWTH = 64
+FULL_EFFORT = 2**40
 PROPOSALS_PER_BATCH = 2**16
 
 
@@ -47,7 +49,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words lie between white space and have A to Z lower-cased. `component_id` is the least `doc_id`
     that links lead to, and `group_size` the number of rows they lead to; both include the
     document itself. A null text or one without words is linked with nothing. Rows are told apart
-    by their texts, so repeated and null ids do no harm. Other columns are ignored.
+    by their texts, so repeated and null ids do no harm. Texts are compared whole, and a pair
+    exactly at the threshold is linked. Other columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id", "group_size")
 
@@ -67,34 +70,67 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unique.union(chosen.drop(identity))
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts, and the documents that have each text.
+
+    A text goes by the least `doc_id` that has it. Links are rows of `text_id`, `other_text_id` and
+    `jaccard`, and memberships rows of `doc_id` and `text_id`; texts without words are in neither.
+    Links grow with the square of a group of near copies, so prefer the groups if they suffice.
+    """
+    rows, meetings, involved = _candidates(docs, similarity)
+    members = materialize(_members(meetings, involved), "members")
+    plans = Measured(_plan_chunks(members), "chunks")
+    proposals = materialize(_proposals(members, plans, similarity, FULL_EFFORT), "proposals")
+    names = involved.select("node", "text_id")
+    links = (
+        _verified(proposals, involved, similarity)
+        .join(names.toDF("a", "one"), "a")
+        .join(names.toDF("b", "other"), "b")
+        .selectExpr("least(one, other) text_id", "greatest(one, other) other_text_id", "jaccard")
+    )
+    return links, rows.where("n_shingles > 0").select("doc_id", "text_id")
+
+
+class _Candidates(NamedTuple):
+    """Each document's `node`, the meetings of nodes, and text and sketch of those that meet."""
+
+    rows: DataFrame
+    meetings: DataFrame
+    involved: DataFrame
+
+
 def _digest() -> Column:
     """128 bits that stand for a text."""
     return F.unhex(F.substring(F.sha2(utf8("text"), 256), 1, 32))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
     texts = docs.select("doc_id", _digest().alias("digest"), utf8("text").alias("text"))
     sign = partial(_sign, similarity, _common_keys(texts, similarity))
     schema = "n_shingles bigint, rare_keys array<bigint>, common_keys array<bigint>"
     signed = with_fields(texts, per_row(F.col("text"), sign, schema)).drop("text")
     rows = materialize(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
-    nodes = materialize(
-        rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")), "nodes"
-    )
+    firsts = F.min("row").alias("node"), F.min("doc_id").alias("text_id")
+    nodes = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(*firsts), "nodes")
     placed = materialize(
         rows.select("row", "doc_id", "n_shingles", "digest").join(nodes, "digest", "left"), "rows"
     )
-    copies = KeySet(placed.where("row != node").select("row"))
-    originals = rows.join(copies.keys, "row", "left_anti")
+    copies = Measured(placed.where("row != node").select("row"), "copies")
+    originals = rows.join(copies.joinable, "row", "left_anti")
     meetings = _meetings(originals.withColumnRenamed("row", "node"))
 
-    wanted = KeySet(nodes.join(meetings, "node", "left_semi"))
+    wanted = Measured(nodes.join(meetings, "node", "left_semi"), "wanted")
     sketch = per_row(F.col("text"), partial(_sketch, similarity), "size bigint, sketch binary")
-    involved = with_fields(texts.join(wanted.keys, "digest").dropDuplicates(["node"]), sketch)
-    involved = materialize(involved.drop("doc_id", "digest"), "involved")
+    involved = with_fields(texts.join(wanted.joinable, "digest").dropDuplicates(["node"]), sketch)
+    return _Candidates(placed, meetings, materialize(involved.drop("doc_id", "digest"), "involved"))
+
 
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    rows, meetings, involved = _candidates(docs, similarity)
     labelled = materialize(
-        placed.join(_components(meetings, involved, similarity), "node", "left").selectExpr(
+        rows.join(_components(meetings, involved, similarity), "node", "left").selectExpr(
             "doc_id", "n_shingles", "digest", "coalesce(component, node, row) AS component"
         ),
         "labelled",
@@ -135,28 +171,37 @@ def _meetings(signed: DataFrame) -> DataFrame:
 
 def _components(meetings: DataFrame, involved: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each involved `node`."""
-    labels = involved.selectExpr("node", "node AS component")
-    members = meetings.join(involved.drop("text"), "node").withColumn("component", F.col("node"))
+    labels = Measured(involved.selectExpr("node", "node AS component"), "labels")
+    members = _members(meetings, involved)
     for step in count():
         effort = EFFORT_GROWTH**step
         members = materialize(members, "members")
-        plans, found = materialize_measured(_plan_chunks(members), "chunks", n=F.count("*"))
-        if not found["n"]:
-            return labels
-        proposals, found = materialize_measured(
-            _tiles(members.join(plans, "pivot"), effort).mapInArrow(
-                partial(_compare_tiles, similarity, 2 * effort),
-                "pivot bigint, a bigint, b bigint, has_more boolean",
-            ),
-            "proposals",
-            n=F.count("*"),
-        )
-        if found["n"]:
-            labels = _merge(labels, _verified(proposals, involved, similarity))
-        unfinished = plans.where(F.col("n_chunks") > effort).select("pivot")
-        unfinished = KeySet(unfinished.union(proposals.where("has_more").select("pivot")))
+        plans = Measured(_plan_chunks(members), "chunks")
+        if plans.is_empty:
+            break
+        proposals = Measured(_proposals(members, plans, similarity, effort), "proposals")
+        if not proposals.is_empty:
+            labels = _merge(labels, _verified(proposals.rows, involved, similarity))
+        too_wide = plans.rows.where(F.col("n_chunks") > effort).select("pivot")
+        unfinished = KeySet(too_wide.union(proposals.rows.where("has_more").select("pivot")))
+        if unfinished.is_empty:
+            break
         members = members.join(unfinished.keys, "pivot", "left_semi")
-        members = members.drop("component").join(labels, "node")
+        members = members.drop("component").join(labels.joinable, "node")
+    return labels.joinable
+
+
+def _members(meetings: DataFrame, involved: DataFrame) -> DataFrame:
+    return meetings.join(involved.selectExpr("node", "size", "sketch", "node AS component"), "node")
+
+
+def _proposals(
+    members: DataFrame, plans: Measured, similarity: Similarity, effort: int
+) -> DataFrame:
+    """Pairs of nodes `a` and `b` from different components that pass the Hamming filter."""
+    compare = partial(_compare_tiles, similarity, 2 * effort)
+    tiles = _tiles(members.join(plans.joinable, "pivot"), effort)
+    return tiles.mapInArrow(compare, "pivot bigint, a bigint, b bigint, has_more boolean")
 
 
 def _plan_chunks(members: DataFrame) -> DataFrame:
@@ -212,21 +257,21 @@ def _tiles(members: DataFrame, reach: int) -> DataFrame:
 def _verified(proposals: DataFrame, involved: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = KeySet(proposals.selectExpr("explode(array(a, b)) AS node"))
     texts = involved.select("node", "text").join(nodes.keys, "node", "left_semi").hint("merge")
-    pairs = materialize(proposals.select("a", "b").distinct(), "pairs")
+    pairs = proposals.select("a", "b").distinct()
     pairs = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    verdict = per_row(
+    exact = per_row(
         F.struct("left", "right"),
-        lambda pair: {"is_link": similarity.verify(pair.field(0), pair.field(1))},
-        "is_link boolean",
+        lambda pair: dict(zip(("is_link", "jaccard"), similarity.verify(*pair.flatten()))),
+        "is_link boolean, jaccard double",
     )
-    return pairs.where(verdict["is_link"]).select("a", "b")
+    return with_fields(pairs, exact).where("is_link").select("a", "b", "jaccard")
 
 
-def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+def _merge(labels: Measured, links: DataFrame) -> Measured:
     """The labels after the linked nodes' components have become one."""
-    merged = connected_components(relabelled(links, labels)).toDF("component", "merged")
-    both = labels.join(merged, "component", "left")
-    return materialize(both.selectExpr("node", "coalesce(merged, component) component"), "labels")
+    merged = Measured(connected_components(relabelled(links, labels.joinable)), "merged")
+    both = labels.rows.join(merged.joinable.toDF("component", "merged"), "component", "left")
+    return Measured(both.selectExpr("node", "coalesce(merged, component) AS component"), "labels")
 
 
 def _count_keys(similarity: Similarity, texts: pa.Array) -> dict:

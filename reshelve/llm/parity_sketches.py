@@ -83,15 +83,16 @@ class Similarity:
             n_posted = self.max_difference(size, largest if size < 2**band else 2**band - 1) + 1
             yield (keys >> 1).view(np.int64), weights, n_posted
 
-    def verify(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Whether each pair of texts is similar enough, from their words and without hashing."""
+    def verify(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pair of texts is similar enough, and how similar, without any hashing."""
         ids, spans = self._padded(Words.of(pa.concat_arrays([left, right]), lower=True))
         shingles = window_ids(ids, self.width)
         sets = [_distinct(shingles[span]) for span in spans]
         pairs = list(zip(sets[: len(left)], sets[len(left) :]))
         total = np.array([len(a) + len(b) for a, b in pairs])
         union = np.array([len(_distinct(np.concatenate(pair))) for pair in pairs])
-        return (union > 0) & (100 * (total - union) >= self.percent * union)
+        shared = total - union
+        return (union > 0) & (100 * shared >= self.percent * union), shared / np.maximum(union, 1)
 
     def _padded(self, words: Words) -> tuple[np.ndarray, list[slice]]:
         """Word ids with short texts filled up to one shingle, and where shingles begin in them."""

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from reshelve.llm import jaccard_join
 from reshelve.llm.equivalent_sql import NEAR_DUPLICATE_GROUPS
-from reshelve.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from reshelve.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from reshelve.llm.parity_sketches import Similarity, folded, refolded
 from reshelve.llm.queries import group_near_duplicates
 from tests.llm.corpus import (
@@ -52,7 +52,7 @@ def test_neither_filter_loses_a_similar_pair(n_shared, only_left, only_right, pe
     similarity = Similarity(1, percent)
     texts = as_batch([counting(-only_left, n_shared), counting(0, n_shared + only_right)])
     is_similar = 100 * n_shared >= percent * (n_shared + only_left + only_right)
-    assert similarity.verify(texts[:1], texts[1:]).tolist() == [is_similar]
+    assert similarity.verify(texts[:1], texts[1:])[0].tolist() == [is_similar]
     sketches = list(similarity.sketches(texts))
     bits = [folded(sketch) for sketch in sketches]
     left, right = (refolded(some, min(map(len, bits))) for some in bits)
@@ -79,7 +79,8 @@ def test_odd_texts_chains_and_pairs_at_the_threshold_match_brute_force(spark):
 
 
 def test_large_loose_groups_and_boilerplate_match_brute_force(spark, as_at_scale, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "NODES_PER_CHUNK", 8)
+    monkeypatch.setattr(jaccard_join, "NODES_PER_CHUNK", 4)
+    monkeypatch.setattr("reshelve.session.MAX_BROADCAST_BYTES", 0)
     chance, base, footer = random.Random(0), prose(1, 90), prose(2, 50)
     texts = [edited(base, chance.choice([1, 1, 2, 3]), seed) for seed in range(350)]
     texts += [f"{prose(seed, chance.randrange(3, 14))} {footer}" for seed in range(250)]
@@ -103,6 +104,19 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypa
     assert sum(n_verified) < 10 * len(texts)
 
 
+def test_all_pairs_of_different_texts_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "NODES_PER_CHUNK", 16)
+    texts = [edited(prose(seed % 3, 120), 1 + seed % 2, seed) for seed in range(120)]
+    links, members = similar_pairs(numbered(spark, [*texts, texts[7], None]))
+    sets = [shingles_of(text, 5) for text in texts]
+    assert sorted(links.collect()) == [
+        (i, j, len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if are_linked(a, b, 80)
+    ]
+    assert sorted(members.collect()) == [*((i, i) for i in range(120)), (120, 7)]
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c = (prose(seed, 100) for seed in range(3))
     stay = [(1, a), (4, b), (None, c), (5, None), (5, None), (6, " "), (1, "another text")]
