@@ -64,4 +64,4 @@ def test_no_depth_of_nesting_fails_the_job(spark):
     texts = [(str(depth), '{"a.b":' * depth + "1" + "}" * depth) for depth in (1200, 200_000)]
     documents = spark.createDataFrame(texts, "_id string, _source string")
     renamed = schemaless.replace_in_keys(documents, ".", "_", ["_id"])
-    assert tuples(renamed, "n_renamed", "_reason") == {(1200, None), (None, "unreadable")}
+    assert tuples(renamed, "n_renamed", "_reason") == {(1200, None), (200_000, None)}
