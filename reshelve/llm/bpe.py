@@ -238,6 +238,8 @@ class _Codec:
         places = places_in(phrases, self._known_phrases).copy()
         new = phrases.filter(places < 0)
         places[places < 0] = len(self._known_phrases) + np.arange(len(new))
+        # Arrow, Python and DuckDB each have their own heap. Make room for the other two.
+        pa.default_memory_pool().release_unused()
         words, bounds = self._split(new)
         encoded = _joined(self._encode_words(words), bounds)
         tokens = pa.concat_arrays([self._known_tokens, encoded])
