@@ -28,6 +28,7 @@ from reshelve.llm.arrays import bounds_of, list_array
 from reshelve.llm.batches import per_batch, per_row, unused_name, utf8, with_fields
 from reshelve.llm.frequent import most_frequent
 from reshelve.llm.parity_sketches import Similarity, folded, refolded
+from reshelve.llm.sieve import one_per_key, without_keys
 from reshelve.operators.graphs import connected_components, relabelled
 from reshelve.operators.lookup import KeySet
 from reshelve.session import Measured, materialize
@@ -58,16 +59,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`, unchanged: that with the least id."""
     grouped = materialize(_grouped(docs, similarity).where("group_size > 1"), "duplicates")
-    digest, identity = unused_name("digest"), unused_name("identity")
-    contested = KeySet(grouped.select(F.col("digest").alias(digest)))
-    least = F.min(F.struct("doc_id", "digest")).alias(identity)
-    winners = KeySet(
-        grouped.where("doc_id <=> component_id").groupBy("component").agg(least).select(identity)
+    identity = unused_name("identity")
+    grouped = grouped.withColumn(identity, F.struct("doc_id", "digest"))
+    winners = (
+        grouped.where("doc_id <=> component_id")
+        .groupBy("component", identity)
+        .agg(F.count("*").alias("n_rows"))
+        .groupBy("component")
+        .agg(F.min(F.struct(identity, "n_rows")).alias("winner"))
+        .select("winner.*")
     )
-    unique = docs.join(contested.keys, _digest() == F.col(digest), "left_anti")
+    surplus = KeySet(grouped.select(identity).join(winners.where("n_rows = 1"), identity, "anti"))
     named = docs.withColumn(identity, F.struct("doc_id", _digest().alias("digest")))
-    chosen = named.join(winners.keys, identity, "left_semi").dropDuplicates([identity])
-    return unique.union(chosen.drop(identity))
+    kept = without_keys(named, surplus, identity).drop(identity)
+    # Rows that repeat both id and text cannot be told apart, so all went and one comes back.
+    repeated = KeySet(winners.where("n_rows > 1").select(identity))
+    if repeated.is_empty:
+        return kept
+    return kept.union(one_per_key(named, repeated, identity).drop(identity))
 
 
 def similar_pairs(
@@ -118,12 +127,11 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
         rows.select("row", "doc_id", "n_shingles", "digest").join(nodes, "digest", "left"), "rows"
     )
     copies = Measured(placed.where("row != node").select("row"), "copies")
-    originals = rows.join(copies.joinable, "row", "left_anti")
-    meetings = _meetings(originals.withColumnRenamed("row", "node"))
+    meetings = _meetings(without_keys(rows, copies, "row").withColumnRenamed("row", "node"))
 
     wanted = Measured(nodes.join(meetings, "node", "left_semi"), "wanted")
     sketch = per_row(F.col("text"), partial(_sketch, similarity), "size bigint, sketch binary")
-    involved = with_fields(texts.join(wanted.joinable, "digest").dropDuplicates(["node"]), sketch)
+    involved = with_fields(one_per_key(texts, wanted, "digest"), sketch)
     return _Candidates(placed, meetings, materialize(involved.drop("doc_id", "digest"), "involved"))
 
 

@@ -11,6 +11,7 @@ from reshelve.llm.equivalent_sql import NEAR_DUPLICATE_GROUPS
 from reshelve.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from reshelve.llm.parity_sketches import Similarity, folded, refolded
 from reshelve.llm.queries import group_near_duplicates
+from reshelve.session import MAX_BROADCAST_BYTES
 from tests.llm.corpus import (
     ODD_TEXTS,
     as_batch,
@@ -117,7 +118,9 @@ def test_all_pairs_of_different_texts_match_brute_force(spark, monkeypatch):
     assert sorted(members.collect()) == [*((i, i) for i in range(120)), (120, 7)]
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_one_row_of_each_group_stays(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("reshelve.session.MAX_BROADCAST_BYTES", max_broadcast_bytes)
     a, b, c = (prose(seed, 100) for seed in range(3))
     stay = [(1, a), (4, b), (None, c), (5, None), (5, None), (6, " "), (1, "another text")]
     go = [(1, a), (2, a), (3, edited(a, 1, 0)), (None, b), (None, c)]
