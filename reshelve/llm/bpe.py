@@ -45,6 +45,8 @@ ID_TYPE = np.dtype("<u4")
 MAX_VOCABULARY = 2**19
 ROWS_PER_QUERY = 2**17
 SEGMENT_BYTES = 48
+# Splitting makes a Python object of each word, so it takes this much text at a time.
+SPLIT_BYTES = 2**18
 MEMO_BYTES = 24 * 2**20
 
 # A row is a token and knows the one after it. A pair's rank and its left token's start and stop are
@@ -234,15 +236,20 @@ class _Codec:
         return np.append(ranks, np.int32(-1))[places_in(words, spellings)]
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.Array:
-        """The task remembers the first phrases that it meets, which include the frequent ones."""
-        places = places_in(phrases, self._known_phrases).copy()
+        """Encode distinct phrases. A task remembers its first, among them the frequent ones."""
+        # This way round, the hash table is built of the batch and not of the larger memo.
+        in_batch = places_in(self._known_phrases, phrases)
+        places = np.full(len(phrases), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new = phrases.filter(places < 0)
         places[places < 0] = len(self._known_phrases) + np.arange(len(new))
         # Arrow, Python and DuckDB each have their own heap. Make room for the other two.
         pa.default_memory_pool().release_unused()
-        words, bounds = self._split(new)
-        encoded = _joined(self._encode_words(words), bounds)
-        tokens = pa.concat_arrays([self._known_tokens, encoded])
+        encoded = [self._known_tokens]
+        for part in slices_within(pc.binary_length(new).to_numpy(), SPLIT_BYTES):
+            words, bounds = self._split(new[part])
+            encoded.append(_joined(self._encode_words(words), bounds))
+        tokens = pa.concat_arrays(encoded)
         if self._known_phrases.nbytes + new.nbytes + tokens.nbytes <= MEMO_BYTES:
             self._known_phrases = pa.concat_arrays([self._known_phrases, new])
             self._known_tokens = tokens

@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from reshelve.llm.batches import BATCH_BYTES
 from reshelve.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, read_ranks
 from reshelve.llm.queries import RANK_FILE, tokenize_documents
 from tests.helpers import plan_of, table
@@ -51,6 +52,14 @@ def test_very_long_texts_and_words_match_tiktoken(spark, tokenizer):
     assert_like_tiktoken(spark, tokenizer, [prose(0, 200_000), *words, *runs])
 
 
+def test_phrases_remembered_from_earlier_batches_match_tiktoken(spark, tokenizer):
+    # Each text is a batch of its own: many new phrases, then some known ones, then only those.
+    first, second = (prose(seed, 60_000, n_distinct=10**9) for seed in range(2))
+    texts = [text * (BATCH_BYTES // 2 // len(text) + 1) for text in (first, second, first)]
+    encoded = tokenizer.encode(numbered(spark, texts).coalesce(1)).select("token_ids").collect()
+    assert [sha256(row.token_ids) for row in encoded] == list(map(sha256, expected_ids(texts)))
+
+
 def test_the_leftmost_of_equal_pairs_is_contracted(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"ab": 257, b"aaaa": 258}
     texts = ["aaa", "aaab", "aaaaab", "baaaaaaa"]
