@@ -2,8 +2,9 @@
 
 A few words make a long text toxic, and over all words the nearest texts would merely share its
 topic. So the terms are those words and word stems that the labels tie to toxicity, plus two
-summary terms: one counts all telling words, and one stands for the rest of the text. With them, a
-text with one telling word lies near others with one, which are often harmless mentions.
+summary terms: one counts all telling words, and one all the other words. Frequencies are taken
+relative to the latter, so the cosine follows the density of telling words: a long text with a few
+stray ones lies near the texts that have none.
 
 The examples' vectors form a block-max index, which is broadcast; the corpus is never shuffled.
 """
@@ -45,6 +46,7 @@ MIN_EXPLAINED_SHARE = 0.002
 
 REST_TERM, TELLING_TERM, FIRST_WORD_TERM = 0, 1, 2
 REST_WEIGHT, TELLING_WEIGHT = 8.0, 6.0
+WORDS_PER_PASSAGE = 200
 # Keeps the vote of an example at distance 0 finite.
 MIN_DISTANCE = 0.05
 N_EVIDENCE = 3
@@ -90,8 +92,7 @@ class ToxicityClassifier:
         n_having = np.bincount(counts.numbers, minlength=FIRST_WORD_TERM + len(terms))
         weights = 1 + np.log((1 + len(known["label"])) / (1 + n_having))
         weights[[REST_TERM, TELLING_TERM]] = REST_WEIGHT, TELLING_WEIGHT
-        firsts, rows = _distinct(counts)
-        vectors = tf_idf(counts.take(firsts), weights)
+        vectors, firsts, rows = _distinct(tf_idf(counts, weights))
         n_examples, n_toxic = np.bincount(rows), np.bincount(rows, known["label"])
         postings, doc_ids = tuple(BlockMaxIndex.of(vectors)), known["doc_id"][firsts]
         raw = cls(terms, weights, postings, doc_ids, n_examples, n_toxic, k)
@@ -120,9 +121,7 @@ class ToxicityClassifier:
     def _judge(self, texts: pa.Array) -> dict:
         if not self.calibration:
             return {"score": np.zeros(len(texts)), "evidence": [[]] * len(texts)}
-        counts = count_terms(self.terms, texts)
-        firsts, queries = _distinct(counts)
-        vectors = tf_idf(counts.take(firsts), self.term_weights)
+        vectors, _, queries = _distinct(tf_idf(count_terms(self.terms, texts), self.term_weights))
         rows, cosines = BlockMaxIndex(*self.postings).nearest(vectors, self.k)
         votes = _vote(cosines, self.n_examples[rows], self.n_toxic[rows], self.k)
         slope, intercept = self.calibration
@@ -148,7 +147,10 @@ class ToxicityClassifier:
 
 
 def count_terms(terms: pa.Array, texts: pa.Array) -> SparseRows:
-    """How often each text has each of the `terms` and the two summary terms."""
+    """How often each text has each of the `terms`, and its numbers of telling and other words.
+
+    Every row begins with `REST_TERM`, even where its count is 0.
+    """
     words = _words(texts)
     places = np.array([places_in(form, terms) for form in _forms(words.spellings)])
     telling = np.flatnonzero((places >= 0).any(axis=0)[words.ids])
@@ -160,15 +162,22 @@ def count_terms(terms: pa.Array, texts: pa.Array) -> SparseRows:
         (rows << 32 | FIRST_WORD_TERM + places)[places >= 0],
     ]
     keys, counts = np.unique(np.concatenate(entries), return_counts=True)
+    counts[keys % 2**32 == REST_TERM] = words.lengths() - np.bincount(rows, minlength=len(texts))
     rows, numbers = np.divmod(keys, 2**32)
     return SparseRows(bounds_of(np.bincount(rows)), numbers, counts.astype(np.float32))
 
 
 def tf_idf(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
-    """Vectors of unit length, with sublinear term frequencies."""
-    values = (1 + np.log(counts.values)) * term_weights[counts.numbers]
+    """Vectors of unit length, with sublinear frequencies per passage of other words.
+
+    Each text is granted one more passage, so that a single mention in a few words is not dense.
+    """
+    rows, is_rest = owners(counts.bounds), counts.numbers == REST_TERM
+    passages = 1 + counts.values[is_rest].astype(float) / WORDS_PER_PASSAGE
+    frequencies = np.where(is_rest, 1, counts.values / passages[rows])
+    values = np.log1p(frequencies) * term_weights[counts.numbers]
     lengths = np.sqrt(row_sums(np.square(values), counts.bounds))
-    return counts._replace(values=values / lengths[owners(counts.bounds)])
+    return counts._replace(values=values / lengths[rows])
 
 
 def _words(texts: pa.Array) -> Words:
@@ -242,14 +251,15 @@ def _term_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, dict
     return counts.take(order), {name: column[order] for name, column in known.items()}
 
 
-def _distinct(counts: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-    """The first row with each distinct vector, and each row's place among those.
+def _distinct(vectors: SparseRows) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The distinct vectors, the first row with each, and each row's place among them.
 
     The vectors are in lexical order, which puts similar ones side by side.
     """
-    entries = np.column_stack([counts.numbers, counts.values]).astype(">i4")
-    spelled = [entries[start:stop].tobytes() for start, stop in pairwise(counts.bounds)]
-    return np.unique(np.array(spelled, object), return_index=True, return_inverse=True)[1:]
+    entries = np.column_stack([vectors.numbers, vectors.values]).astype(">f8")
+    spelled = [entries[start:stop].tobytes() for start, stop in pairwise(vectors.bounds)]
+    _, firsts, places = np.unique(np.array(spelled, object), return_index=True, return_inverse=True)
+    return vectors.take(firsts), firsts, places
 
 
 def _vote(cosines: np.ndarray, n_examples: np.ndarray, n_toxic: np.ndarray, k: int) -> np.ndarray:
