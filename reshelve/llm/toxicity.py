@@ -33,16 +33,15 @@ from reshelve.llm.arrays import (
 from reshelve.llm.batches import per_batch, per_row, utf8, with_fields
 from reshelve.llm.block_max import BlockMaxIndex
 from reshelve.llm.labelled import SampleBound, fetch_vectors, labelled_sample
+from reshelve.llm.near_copies import with_group_weights
 from reshelve.llm.words import PUNCTUATION_AND_SPACE, Words, places_in
 
 STEM_BYTES = (5, 7)
-# A term is a candidate if its examples are mostly toxic, at a chi-square that chance reaches less
-# than once in a thousand. It tells if it also explains toxic examples that stronger terms do not.
+# A term tells if its examples are mostly toxic, at a chi-square that chance reaches less than once
+# in a thousand.
 MIN_TOXIC_SHARE = 0.5
 MIN_CHI_SQUARE = 12
-HITS_TO_EXPLAIN = 2
-MIN_EXPLAINED = 2
-MIN_EXPLAINED_SHARE = 0.002
+MIN_TOXIC_EXAMPLES = 2
 
 REST_TERM, TELLING_TERM, FIRST_WORD_TERM = 0, 1, 2
 REST_WEIGHT, TELLING_WEIGHT = 8.0, 6.0
@@ -74,19 +73,16 @@ class ToxicityClassifier:
         labels: DataFrame,
         label: str = "toxic",
         k: int = 15,
-        max_terms: int = 8192,
         sample: SampleBound = SampleBound(),
     ) -> ToxicityClassifier:
         """Index the labelled documents, or as many of them as `sample` allows.
 
-        Labels other than 0 and 1 are ignored, and copies of a text count once. Votes are
-        calibrated on the examples, each of which is left out of its own vote. Without any labels,
-        every score is 0.
+        Labels other than 0 and 1 are ignored, and copies of a text count once. So do near copies
+        when the terms are chosen, or their harmless words would tell. Votes are calibrated on the
+        examples, each of which is left out of its own vote. Without any labels, every score is 0.
         """
         examples = labelled_sample(docs, labels, label, sample)
-        candidates = _candidate_terms(examples, max_terms)
-        in_toxic, _ = _term_counts(examples.where("label = 1"), candidates)
-        terms = candidates.filter(_are_telling(in_toxic, len(candidates)))
+        terms = _telling_terms(with_group_weights(examples))
         counts, known = _term_counts(examples, terms)
 
         n_having = np.bincount(counts.numbers, minlength=FIRST_WORD_TERM + len(terms))
@@ -194,22 +190,23 @@ def _forms(spellings: pa.Array) -> list[pa.Array]:
     return [spellings, *stems]
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that go with toxic examples, strongest first."""
-    n, toxic = map(float, examples.selectExpr("count(*)", "zeroifnull(sum(label))").first())
-    schema = "term binary, n_having bigint, n_toxic bigint"
-    n_having, n_toxic = F.sum("n_having"), F.sum("n_toxic")
-    chi_square = F.try_divide(
-        n * (n_toxic * n - n_having * toxic) ** 2, n_having * (n - n_having) * toxic * (n - toxic)
-    )
-    is_toxic = (n_toxic >= MIN_EXPLAINED) & (n_toxic > MIN_TOXIC_SHARE * n_having)
+def _telling_terms(examples: DataFrame) -> pa.Array:
+    """All terms that go with toxic examples, strongest first. An example counts by its `weight`."""
+    totals = [F.round(F.zeroifnull(F.sum(F.expr(of))), 6) for of in ("weight", "weight * label")]
+    n, toxic = examples.select(totals).first()
+    schema = "term binary, n_having double, n_toxic double"
+    # Rounded, so that the order of the sums cannot move a term across a threshold.
+    n_having, n_toxic = (F.round(F.sum(name), 6) for name in ("n_having", "n_toxic"))
+    # Yates's correction: without it, any word that two toxic examples share by chance would pass.
+    excess = F.greatest(n_toxic * n - n_having * toxic - n / 2, F.lit(0))
+    chi_square = F.try_divide(n * excess**2, n_having * (n - n_having) * toxic * (n - toxic))
+    is_toxic = (n_toxic >= MIN_TOXIC_EXAMPLES) & (n_toxic > MIN_TOXIC_SHARE * n_having)
     chosen = (
-        per_batch(examples, F.struct("text", "label"), _tally_terms, schema)
+        per_batch(examples, F.struct("text", "label", "weight"), _tally_terms, schema)
         .groupBy("term")
         .agg(F.when(is_toxic, chi_square).alias("chi_square"))
         .where(F.col("chi_square") >= MIN_CHI_SQUARE)
         .orderBy(F.desc("chi_square"), "term")
-        .limit(max_terms)
     )
     return pa.array([bytes(row["term"]) for row in chosen.collect()], pa.large_binary())
 
@@ -222,28 +219,14 @@ def _tally_terms(examples: pa.StructArray) -> dict:
     numbers = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, word_ids]
     pairs, _ = np.unique((rows << 32 | numbers)[numbers >= 0], return_counts=True)
     rows, numbers = np.divmod(pairs, 2**32)
+    weights = examples.field(2).to_numpy()
     return {
         "term": terms.dictionary,
-        "n_having": np.bincount(numbers),
-        "n_toxic": np.bincount(numbers, labels[rows]).astype(np.int64),
+        "n_having": np.bincount(numbers, weights[rows]),
+        "n_toxic": np.bincount(numbers, (weights * labels)[rows]),
     }
 
 
-def _are_telling(in_toxic: SparseRows, n_candidates: int) -> np.ndarray:
-    """Leave out the words that only happen to stand beside telling ones, as in edited copies."""
-    hits, rows = np.zeros(len(in_toxic.bounds) - 1), owners(in_toxic.bounds)
-    needed = max(MIN_EXPLAINED, MIN_EXPLAINED_SHARE * len(hits))
-    by_term = np.argsort(in_toxic.numbers, kind="stable")
-    bounds = in_toxic.numbers[by_term].searchsorted(FIRST_WORD_TERM + np.arange(n_candidates + 1))
-    is_telling = np.zeros(n_candidates, bool)
-    for term, (start, stop) in enumerate(pairwise(bounds)):
-        entries = by_term[start:stop]
-        if np.count_nonzero(hits[rows[entries]] < HITS_TO_EXPLAIN) >= needed:
-            is_telling[term] = True
-            hits[rows[entries]] += in_toxic.values[entries]
-    return is_telling
-
-
 def _term_counts(examples: DataFrame, terms: pa.Array) -> tuple[SparseRows, dict[str, np.ndarray]]:
     """The examples' counts and their other columns, in a fixed order."""
     counts, known = fetch_vectors(examples, F.col("text"), partial(count_terms, terms))
