@@ -67,6 +67,11 @@ def with_parsed(
     return with_computed(rows, name, values if is_list else values[0])
 
 
+def is_refused(text: Column) -> Column:
+    """Whether the JVM cannot parse `text`. Its variant is then unfit to be written back as JSON."""
+    return _parse(text, refuse_wide_numbers=False).isNull()
+
+
 def at(value: Column | str, path: Column | str) -> Column:
     """The value at a JSON path such as `$.hits.total`, or null."""
     return F.try_variant_get(value, path, "variant")

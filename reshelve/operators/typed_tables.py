@@ -3,6 +3,9 @@
 A field with `properties` takes an object or a list of objects, and is stored as a list of structs.
 Numbers are stored at their declared width. A field of any other type than a number, a boolean or a
 date takes anything: strings of a text type are stored as they are, all else as JSON text.
+
+That text is made in Python from the original body, because a variant holds neither nesting of any
+depth nor numbers of any precision. Spark then checks and casts the declared members.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from pyspark.sql.types import DataType, FractionalType, NumericType, StringType
 from reshelve.columns import BOOKKEEPING, DUMP_KEY, ID, RAW, REASON, SOURCE, quoted
 from reshelve.functions import json_text, variants
 from reshelve.functions.nested import bind, with_computed
-from reshelve.operators import schemaless
 from reshelve.operators.mappings import COLUMN_TYPES
+from reshelve.operators.python_rows import expand_rows
 
 MISFITS = "wrong_type:"
 
@@ -67,8 +70,14 @@ def to_table(
     A body that is not an object or has misfits is rejected, and kept in `_raw`. Its reason is
     'unreadable', or `MISFITS` followed by a JSON list of the paths.
     """
-    body = F.col(schemaless.BODY)
-    checked = with_computed(schemaless.with_body(documents), "_checked", _object(fields, body))
+
+    def narrow(text: str | None) -> Iterator[tuple]:
+        found = json_text.load_object(text)
+        yield (None if found is None else json_text.dump(_declared_members(fields, found)),)
+
+    narrowed = expand_rows(documents, narrow, [SOURCE], "_declared string", keep=[*key, SOURCE])
+    parsed, body = variants.with_parsed(narrowed, "_declared", "_body"), F.col("_body")
+    checked = with_computed(parsed, "_checked", _object(fields, body))
     misfits = F.col("_checked.misfits")
     reason = F.when(body.isNull(), "unreadable").when(
         F.size(misfits) > 0, F.concat(F.lit(MISFITS), F.to_json(F.array_distinct(misfits)))
@@ -105,6 +114,29 @@ def field_report(table: DataFrame, rejects: DataFrame, fields: Sequence[Field])
     ]
 
 
+def _declared_members(fields: Sequence[Field], found: dict) -> dict:
+    """What `_object` reads of an object: its declared members or, without any, its whole text."""
+    if not fields:
+        return {"text": json_text.dump(found)}
+    return {f.name: _member(f, found[f.name]) for f in fields if found.get(f.name) is not None}
+
+
+def _member(field: Field, value: object) -> object:
+    def shallow(item: object) -> object:
+        """A list or an object is a misfit here, whatever it holds."""
+        return [] if isinstance(item, (list, dict)) else item
+
+    if field.fields is not None:
+        return [
+            _declared_members(field.fields, item) if isinstance(item, dict) else shallow(item)
+            for item in (value if isinstance(value, list) else [value])
+        ]
+    data_type = field.data_type
+    if data_type is None or (isinstance(data_type, StringType) and not isinstance(value, str)):
+        return json_text.dump(value)
+    return shallow(value)
+
+
 def _checked(typed: Column, misfits: Iterable[Column]) -> Column:
     none = F.array().cast("array<string>")
     return F.struct(typed.alias("typed"), F.concat(none, *misfits).alias("misfits"))
@@ -114,7 +146,7 @@ def _object(fields: Sequence[Field], value: Column) -> Column:
     """The `typed` struct for an object, and the paths of the `misfits` in it."""
     if not fields:
         # A struct without fields cannot be stored.
-        return _checked(F.when(variants.is_object(value), F.to_json(value)), [])
+        return _checked(variants.as_string(variants.at(value, "$.text")), [])
     members = [
         bind(variants.fields(value, f.name)[f.name], partial(_field, f)).alias(f.column)
         for f in fields
@@ -144,9 +176,7 @@ def _field(field: Field, value: Column) -> Column:
             ),
         )
     if data_type is None or data_type == StringType():
-        as_json = F.when(is_present, F.to_json(value))
-        stored = F.coalesce(variants.as_string(value), as_json) if data_type else as_json
-        return _checked(stored, [])
+        return _checked(variants.as_string(value), [])
     typed = variants.as_scalar(value, data_type, allow_text=isinstance(data_type, NumericType))
     if isinstance(data_type, FractionalType):
         typed = bind(typed, lambda number: F.when(F.abs(number) < float("inf"), number))

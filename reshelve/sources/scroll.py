@@ -4,9 +4,12 @@ A page has a `response_id` in order of fetching, a `scan_id`, a `page_no` and th
 whose documents are the list at `hits.hits`. Rows with one `response_id` are copies.
 """
 
+import sys
 from collections.abc import Iterator
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,10 +37,11 @@ def read_hits(pages: DataFrame, body: StructType) -> DataFrame:
     A response without a list of hits gives one rejected row. So does each hit that lacks a
     string id or whose body does not fit `body`; the other hits of its response are unaffected.
     """
+    response = F.col("response")
     hits = with_hits(pages).select(
         "response_id",
         F.expr("hits IS NULL AS _is_bad"),
-        F.expr("if(hits IS NULL, response, NULL) AS response"),
+        F.when(F.isnull("hits") | variants.is_refused(response), response).alias("response"),
         F.expr(f"posexplode(coalesce(hits, array(NULL))) AS ({POSITION}, hit)"),
     )
     parts = with_computed(hits, "_parts", variants.fields(F.col("hit"), ID, SOURCE))
@@ -48,7 +52,11 @@ def read_hits(pages: DataFrame, body: StructType) -> DataFrame:
         .when(~variants.is_object(source), "missing_source")
         .otherwise(F.concat(F.lit("wrong_type:"), variants.first_misfit(source, body)))
     )
-    raw = F.expr(f"nvl2({REASON}, coalesce(response, to_json(hit)), NULL)")
+    is_rejected = F.isnotnull(REASON)
+    original = _original_hit(F.when(is_rejected & ~F.col("_is_bad"), response), F.col(POSITION))
+    raw = F.when(F.col("_is_bad"), response).when(
+        is_rejected, F.coalesce(original, F.to_json("hit"))
+    )
     return (
         with_computed(parts, REASON, reason)
         .withColumn("_body", F.when(F.isnull(REASON), source.try_cast(body)))
@@ -115,6 +123,21 @@ def audit_scans(pages: DataFrame) -> DataFrame:
     )
 
 
+def _original_hit(response: Column, position: Column) -> Column:
+    """The JSON text of one hit of a good response, at any depth. Null for a null response."""
+
+    @F.arrow_udf("string")
+    def spelled(responses: pa.Array, positions: pa.Array) -> pa.Array:
+        load, texts = lru_cache(1)(json_text.load), [None] * len(responses)
+        sys.setrecursionlimit(json_text.RECURSION_LIMIT)
+        for row in responses.is_valid().to_numpy(zero_copy_only=False).nonzero()[0]:
+            hits = load(responses[row].as_py())["hits"]["hits"]
+            texts[row] = json_text.dump(hits[positions[row].as_py()])
+        return pa.array(texts, pa.string())
+
+    return spelled(response, position)
+
+
 def _hits_as_text(response: str | None) -> Iterator[tuple]:
     """In Python, because Spark would respell numbers, and so change the types a target infers."""
     listing = (json_text.load_object(response) or {}).get("hits")

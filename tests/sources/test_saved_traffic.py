@@ -67,6 +67,15 @@ def test_replay_quarantines_every_failure_with_its_reason(spark, store):
     assert tuples(dump.read(), "_source", "last_request_id") == {('{"b":2,"a":1}', 7)}
 
 
+def test_a_rejected_hit_is_kept_whole_at_any_depth(spark):
+    deep = '{"_source":' + '{"a":[' * 1500 + "]}" * 1500 + "}"
+    response = '{"hits":{"hits":[{"_id":"1","_source":{}},' + deep + "]}}"
+    saved = spark.createDataFrame([(1, response), (2, "{")], "response_id long, response string")
+    read = scroll.read_hits(saved, StructType.fromDDL("a int"))
+    expected = {(None, None), ("missing_id", deep), ("bad_response", "{")}
+    assert tuples(read, "_reason", "_raw") == expected
+
+
 def test_a_bad_hit_does_not_spoil_its_response(spark):
     hits = [
         {"_id": "3", "_source": {"a": 30}},
