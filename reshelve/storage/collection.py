@@ -117,6 +117,19 @@ class Collection:
         wanted = keys.select(_key_range(version, version.n_partitions)).distinct()
         return self._read(version, keys, [number for (number,) in wanted.collect()])
 
+    def partitions_of(self, keys: DataFrame, holder: Version) -> list[int] | None:
+        """The partitions in which to look for `keys`, or None if their columns do not tell.
+
+        `holder` has a row for each of the keys, so its folder names are the answer. Only if it is
+        blank are the keys read.
+        """
+        if not holder.n_partitions or {*holder.partition_key} - {*keys.columns}:
+            return None
+        if holder.is_blank:
+            return keys.agg(F.collect_set(_key_range(holder, holder.n_partitions))).first()[0]
+        paths = [self._path(part.folder) for part in (*holder.base, *holder.changes)]
+        return sorted({number for path in paths for number in self._partitions_in(path)})
+
     def read_partitions(self, numbers: Sequence[int] | None, version: Version) -> DataFrame:
         """The documents in the partitions that `partitions_of` found. Without partitions, all."""
         return self._read(version, None, numbers)
@@ -268,13 +281,22 @@ class Collection:
             layout = version.format, version.options, version.key, parts[0].buckets
             return buckets.load(self.spark, paths[0], schema, *layout)
         reader = self.spark.read.format(version.format).options(**version.options)
-        if not (version.n_partitions and paths):
-            return reader.schema(schema).load(paths)
-        reader = reader.schema(StructType([*schema]).add(_PARTITION, "integer"))
-        rows = reduce(DataFrame.union, map(reader.load, paths))
-        if partitions is not None:
-            rows = rows.where(f"{_PARTITION} IN ({', '.join(map(str, [-1, *partitions]))})")
-        return rows.drop(_PARTITION)
+        if version.n_partitions:
+            reader = reader.option("recursiveFileLookup", True)
+            if partitions is not None:
+                paths = [folder for path in paths for folder in self._folders(path, partitions)]
+        return reader.schema(schema).load(paths)
+
+    def _folders(self, path: str, partitions: Sequence[int]) -> list[str]:
+        """Where a part keeps these partitions. If it has no others, that is its own folder."""
+        present, wanted = self._partitions_in(path), set(partitions)
+        if present <= wanted:
+            return [path]
+        return [f"{path}/{_PARTITION}={number}" for number in sorted(present & wanted)]
+
+    def _partitions_in(self, path: str) -> set[int]:
+        names, prefix = Folder(self.spark, path).names(), f"{_PARTITION}="
+        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
     def _read(
         self, version: Version, keys: DataFrame | None, partitions: Sequence[int] | None = None
@@ -357,13 +379,6 @@ class Collection:
         return version
 
 
-def partitions_of(version: Version, columns: Sequence[str]) -> Column:
-    """Aggregate: the partitions that hold these columns' values, or null if any of them may."""
-    if not version.n_partitions or {*version.partition_key} - {*columns}:
-        return F.lit(None)
-    return F.collect_set(_key_range(version, version.n_partitions))
-
-
 def _key_range(version: Version, count: int) -> Column:
     """In which of `count` equal ranges the hash of a row's partition key lies."""
     columns = ", ".join(map(quoted, version.partition_key))

@@ -19,7 +19,7 @@ from reshelve.operators import compare, feeds, verbs
 from reshelve.operators.lookup import KeySet
 from reshelve.plans.migration import Migration, Transform
 from reshelve.session import materialize
-from reshelve.storage.collection import Collection, partitions_of
+from reshelve.storage.collection import Collection
 from reshelve.streaming.runner import for_each_batch
 
 # The journal is rewritten without its obsolete changes whenever it has this many folders.
@@ -122,9 +122,10 @@ class FeedFollower:
             journal = self.journal.append(checked, progress={checkpoint: batch_id})
 
         touched = KeySet(feeds.last_resets(feeds.valid_changes(batch), key))
-        (partitions,) = touched.rows.agg(partitions_of(journal, key)).first()
         # The folder just added is needed whole. A repeated batch is among the earlier ones instead.
-        changes = self.journal.read(replace(journal, base=journal.base[len(earlier) :]))
+        added = replace(journal, base=journal.base[len(earlier) :])
+        partitions = self.journal.partitions_of(touched.rows, added)
+        changes = self.journal.read(added)
         if earlier:
             history = self.journal.read_partitions(partitions, replace(journal, base=earlier))
             needed = feeds.since_resets(history, touched.keys, key)

@@ -9,7 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from reshelve import Store
 from reshelve.errors import ConcurrentWriteError, MissingCollectionError, SchemaConflictError
 from reshelve.storage import collection as collection_module
-from tests.helpers import shuffled_columns, tuples
+from tests.helpers import assert_same_rows, counting_reads, plan_of, shuffled_columns, tuples
+
+BY_ID = {"partitions": 8, "partition_by": ["_id"]}
 
 
 @pytest.fixture
@@ -178,6 +180,29 @@ def test_slices_do_not_depend_on_the_layout_and_open_only_their_partitions(spark
     assert tuples(parted.read(keys=wanted)) == slices[0]
 
 
+def test_the_folders_of_a_partitioned_journal_share_one_scan(spark, store):
+    rows = [(None, 1), ("", None), *[(str(n % 20), 2) for n in range(30)]]
+    entries = spark.createDataFrame(rows, "_id string, v int")
+    journal = store.save("journal", entries, key=(), settings=BY_ID)
+    journal.append(entries.limit(0))
+    version = journal.append(entries)
+    slices = [journal.read_slice(n, 2, version) for n in range(2)]
+    assert_same_rows(journal.read().collect(), rows * 2)
+    assert_same_rows([row for one in slices for row in one.collect()], rows * 2)
+    assert [plan_of(one).count(") Scan parquet") for one in (journal.read(), *slices)] == [1] * 3
+
+
+def test_folder_names_tell_the_partitions_of_keys_just_written(spark, store):
+    keys = spark.createDataFrame([("1",), ("1",), (None,)], "_id string")
+    journal = store.save("journal", keys, key=(), settings=BY_ID)
+    n_read, version = spark.sparkContext.accumulator(0), journal.version()
+    found = journal.partitions_of(counting_reads(keys, n_read), version)
+    assert n_read.value == 0
+    assert found == sorted(journal.partitions_of(keys, journal.version(1)))
+    assert_same_rows(journal.read_partitions(found, version).collect(), keys.collect())
+    assert journal.read_partitions([], version).isEmpty()
+
+
 def test_the_quarantine_can_be_read_across_a_change_of_type(spark, store):
     before, after = (
         spark.sql(f"SELECT '1' AS _id, {value} AS v, struct({value} AS v) AS m, 'bad' AS _reason")
