@@ -13,7 +13,7 @@ from reshelve.jobs.workspace import bucketed_copy, saved
 from reshelve.operators import feeds, regression, schemaless
 from reshelve.operators.running import number_rows
 from reshelve.plans import feed_writes
-from reshelve.session import materialize
+from reshelve.session import materialize_measured
 from reshelve.sources import batches, bulk, scroll
 from reshelve.storage.store import Store
 
@@ -39,11 +39,13 @@ def export_bulk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     store = Store.scratch(spark, "export")
     folder = f"{store.root.path}/requests"
-    bulk.write_files(feeds.valid_changes(feed), folder)
-    store.save("left_out", feeds.invalid_changes(feed).withColumnRenamed(REASON, "reason"), [SEQ])
+    left_out, n_valid = feeds.screen(feed)
+    store.save("left_out", left_out.withColumnRenamed(REASON, "reason"), [SEQ])
+    bulk.write_files(feeds.valid_changes(feed), folder, n_changes=n_valid)
 
     items = bulk.read_files(spark, folder).select("file", "item_no", ID, ACTION, "body")
-    numbered = number_rows(materialize(items, "items"), [ID], ["file", "item_no"], "nth")
+    items, found = materialize_measured(items, "items", n_rows=F.count("*"))
+    numbered = number_rows(items, [ID], ["file", "item_no"], "nth", found["n_rows"])
     decoded = numbered.selectExpr(ID, "nth + 1 AS nth", ACTION, "body")
     return bulk.typed_bodies(decoded, schemas.as_schema(SALE_BODY))
 

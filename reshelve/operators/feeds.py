@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reshelve.columns import ACTION, DELETED, ID, REASON, SEQ, body_schema, quoted
@@ -79,6 +79,15 @@ def invalid_changes(feed: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     return invalid.distinct().withColumn(REASON, invalid_reason())
 
 
+def screen(feed: DataFrame) -> tuple[DataFrame, int]:
+    """The `invalid_changes` of a feed and the number of its valid rows, from one scan."""
+    counted = Observation()
+    headers = feed.select(SEQ, ID, ACTION).observe(counted, F.expr(f"count_if({_IS_VALID}) AS n"))
+    # Stored before any shuffle, because Spark loses the count if that turns out to be empty.
+    invalid = materialize(headers.where(invalid_reason().isNotNull()), "invalid-changes")
+    return invalid_changes(invalid), counted.get["n"]
+
+
 def fold(
     changes: DataFrame,
     stored: DataFrame,

@@ -108,9 +108,15 @@ class OrderedGroups:
         return replace(self, _rows=rows)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 0. Without keys, all rows are one group."""
-    return OrderedGroups.of(rows, keys, order).sum_before(name, F.lit(1)).rows()
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, n_rows: int | None = None
+) -> DataFrame:
+    """Number the rows of each group from 0. Without keys, all rows are one group.
+
+    If the number of all rows is known, give it as `n_rows` to spare a scan.
+    """
+    sampled = None if n_rows is None else (rows, n_rows)
+    return OrderedGroups.of(rows, keys, order, sampled).sum_before(name, F.lit(1)).rows()
 
 
 def _sample_cuts(places: DataFrame, n_rows: int) -> tuple[list[str], list[int]]:

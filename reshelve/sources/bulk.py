@@ -45,14 +45,20 @@ def encoded(changes: DataFrame) -> Column:
     return F.concat_ws("\n", header, line.when(F.col(ACTION) != "delete", body))
 
 
-def write_files(changes: DataFrame, folder: str, changes_per_file: int = CHANGES_PER_FILE) -> None:
+def write_files(
+    changes: DataFrame,
+    folder: str,
+    changes_per_file: int = CHANGES_PER_FILE,
+    n_changes: int | None = None,
+) -> None:
     """Write valid changes, each once, to a new folder. Every file is a whole bulk request.
 
     Taken in name order, the files follow `seq`. They are cut by position and not by id, so a
     busy document is spread over all writers. Files hold more than `changes_per_file` only if
-    there would otherwise be too many to name in order.
+    there would otherwise be too many to name in order. If the number of rows is known, give it as
+    `n_changes` to spare a scan.
     """
-    n_changes = changes.count()
+    n_changes = changes.count() if n_changes is None else n_changes
     changes_per_file = max(changes_per_file, -(-n_changes // (MAX_WRITERS * FILES_PER_WRITER)))
     writers = math.ceil(n_changes / (changes_per_file * FILES_PER_WRITER))
     writers = max(writers, min(changes.sparkSession.sparkContext.defaultParallelism, MAX_WRITERS))
